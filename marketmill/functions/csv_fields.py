@@ -38,7 +38,7 @@ def ends_inside_quotes(line: ColumnOrName) -> Column:
 
 
 def is_missing(field: Column) -> Column:
-    return field.rlike(rf"\A(?:{'|'.join(MISSING_TOKENS)})\z")
+    return F.array_contains(F.expr(f"array{MISSING_TOKENS}"), field)
 
 
 def parse_field(field: Column, data_type: DataType) -> Column:

@@ -7,13 +7,13 @@ to lie on it.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from marketmill.functions.columns import named, quoted
+from marketmill.functions.columns import any_of, named, quoted
 from marketmill.operators.joins import broadcast_if_small, lookup
 from marketmill.operators.ordering import with_running_sums
 from marketmill.runtime import checkpoint, literal_table
@@ -22,11 +22,11 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
 IQR_FACTOR = 1.5
 
-# The sketch errs by at most 1 / SKETCH_ACCURACY of the rows. Brackets reach ten times as far to each side of
-# a quantile, which from MIN_BRACKETED_VALUES on also covers the two values it is interpolated between.
-SKETCH_ACCURACY = 2_000
-BRACKET_REACH = 10 / SKETCH_ACCURACY
-MIN_BRACKETED_VALUES = 2_000
+# Exact quantiles first place the values in buckets that each span about 0.2% of their magnitude.
+BUCKETS_PER_E_FOLD = 512
+
+# A sketched quantile is off by at most one in this many of the rows.
+SKETCH_ACCURACY = 10_000
 
 # At this many bandwidths from its centre, a Gaussian kernel underflows to exactly zero.
 KERNEL_REACH = 39
@@ -70,7 +70,7 @@ def box_stats(values: DataFrame, by: Sequence[str], factor: float = IQR_FACTOR)
 def approx_box_stats(values: DataFrame, by: Sequence[str], factor: float = IQR_FACTOR) -> DataFrame:
     """Fences from sketched quartiles, and the exact count outside them. Two scans, and no values are shuffled."""
     values = values.select(*by, (F.col("value") / F.col("units")).alias("value"))
-    quartiles = F.percentile_approx("value", [QUARTILES["q1"], QUARTILES["q3"]], 5 * SKETCH_ACCURACY)
+    quartiles = F.percentile_approx("value", [QUARTILES["q1"], QUARTILES["q3"]], SKETCH_ACCURACY)
     summary = values.groupBy(*by).agg(*named(value_count=F.count("*"), q1=quartiles[0], q3=quartiles[1]))
     return _count_outliers(values, broadcast_if_small(_with_fences(summary, factor)), by)
 
@@ -78,41 +78,55 @@ def approx_box_stats(values: DataFrame, by: Sequence[str], factor: float = IQR_F
 def _describe_in_units(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Find exact quantiles without holding a group in memory, as Spark's `percentile` would.
 
-    A first scan sketches a narrow bracket around each quantile. The second moves every value outside the
-    brackets down to the nearest bracket, which keeps the order but leaves only a few per cent of the distinct
-    values. A running count over those finds the values on either side of each quantile.
+    A first scan counts the values per logarithmic bucket, which shows the few buckets that hold the quantiles.
+    The second keeps only their values, and a running count finds those on either side of each quantile.
     """
-    groups = [*by, "units"]
     value, count = F.col("value"), F.col("value_count")
-    edges = [min(max(p + reach, 0.0), 1.0) for p in quantiles.values() for reach in (-BRACKET_REACH, BRACKET_REACH)]
-    summary = broadcast_if_small(
-        values.groupBy(*groups).agg(
-            *named(
-                value_count=F.count("*"),
-                mean=F.avg(value),
-                stddev=F.stddev_samp(value),
-                min_value=F.min(value),
-                max_value=F.max(value),
-                edges=F.percentile_approx(value, edges, SKETCH_ACCURACY),
-            )
-        )
-    )
+    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_E_FOLD)
+    values, key = values.select(*by, "units", "value", bucket.alias("bucket")), [*by, "bucket"]
+    positions = {name: (count - 1) * probability for name, probability in quantiles.items()}
+    wanted = broadcast_if_small(_buckets_holding(values, by, positions.values()))
 
-    brackets = (f"if(value >= edges[{i}], least(value, edges[{i + 1}]), NULL)" for i in range(0, len(edges), 2))
-    moved = F.when(count < MIN_BRACKETED_VALUES, value).otherwise(F.greatest("min_value", *map(F.expr, brackets)))
-    frequencies = (
-        lookup(values, summary, groups, "inner", match_nulls=True).groupBy(*groups, count, moved.alias("value")).count()
-    )
-    counted = with_running_sums(checkpoint(frequencies), {"values_so_far": "count"}, ["value"], groups)
+    frequencies = lookup(values, wanted.select(*key), key, "left_semi", match_nulls=True).groupBy(*key, value).count()
+    counted = with_running_sums(frequencies, {"so_far_in_bucket": "count"}, ["value"], key)
+    so_far = F.col("values_before") + F.col("so_far_in_bucket")
 
-    def interpolated(probability: float) -> Column:
-        position = (count - 1) * probability
-        below = F.min(F.when(F.col("values_so_far") > position, value))
-        above = F.min(F.when(F.col("values_so_far") > F.ceil(position), value))
+    def interpolated(position: Column) -> Column:
+        below, above = F.min(F.when(so_far > position, value)), F.min(F.when(so_far > F.ceil(position), value))
         return F.when(below == above, below).otherwise(below + (above - below) * (position % 1))
 
-    found = counted.groupBy(*groups, count).agg(*(interpolated(p).alias(name) for name, p in quantiles.items()))
-    return lookup(found, summary.drop("value_count", "edges"), groups, "inner", match_nulls=True)
+    return (
+        lookup(counted, wanted, key, "inner", match_nulls=True)
+        .groupBy(*wanted.drop("bucket", "values_before").columns)
+        .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
+    )
+
+
+def _buckets_holding(values: DataFrame, by: Sequence[str], positions: Iterable[Column]) -> DataFrame:
+    """The buckets with the values next to the zero-based positions, each with the statistics of its whole group.
+
+    The range of a double limits a group, and so each window, to some 700,000 buckets.
+    """
+    buckets = values.groupBy(*by, "units", "bucket").agg(
+        *named(
+            size=F.count("*"), centre=F.avg("value"), spread=F.var_pop("value"), low=F.min("value"), high=F.max("value")
+        )
+    )
+    group, size, before = Window.partitionBy(*by), F.col("size"), F.col("values_before")
+    statistics = {
+        "values_before": F.sum(size).over(group.orderBy("bucket")) - size,
+        "value_count": F.sum(size).over(group),
+        "mean": F.sum(size * F.col("centre")).over(group) / F.sum(size).over(group),
+        "min_value": F.min("low").over(group),
+        "max_value": F.max("high").over(group),
+    }
+    squares = F.sum(size * (F.col("spread") + (F.col("centre") - F.col("mean")) ** 2)).over(group)
+    return (
+        buckets.withColumns(statistics)
+        .withColumn("stddev", F.sqrt(F.try_divide(squares, F.col("value_count") - 1)))
+        .where(any_of((before <= F.ceil(position)) & (position < before + size) for position in positions))
+        .select(*by, "units", "bucket", *statistics, "stddev")
+    )
 
 
 def _with_fences(summary: DataFrame, factor: float) -> DataFrame:

@@ -26,9 +26,9 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
-def count_copies(df: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of its `copies`. Missing equals missing."""
-    return nan_to_null(df).groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("copies"))
+def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
+    """Each distinct row once, with the number of its copies. Missing equals missing."""
+    return nan_to_null(df).groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(name))
 
 
 def drop_exact_duplicates(df: DataFrame) -> DataFrame:

@@ -211,22 +211,24 @@ def prepare_ledger(ledger: Ledger) -> Ledger:
 
 def preparation_report(raw: Ledger, prepared: Ledger) -> DataFrame:
     """One row: what `prepare_ledger` removed, corrected and marked."""
-    removed = raw.orders.select("order_id").join(prepared.orders, "order_id", "left_anti")
     faults = _payment_faults()
-    counters = side_by_side(
-        raw.orders.agg(F.count("*").alias("orders_before")),
-        prepared.orders.agg(
-            *named(
-                orders_after=F.count("*"),
-                gift_orders=F.count_if("is_gift_order"),
-                fragmented_orders=F.count_if("has_fragmented_vouchers"),
-            )
-        ),
-        lookup(raw.payments, removed, "order_id", "left_anti").agg(
-            *named(
-                installments_corrected=F.count_if(faults["anomaly_zero_installments"]),
-                payment_types_corrected=F.count_if(faults["anomaly_invalid_type"]),
-            )
-        ),
+    repairs = {
+        "installments_corrected": faults["anomaly_zero_installments"],
+        "payment_types_corrected": faults["anomaly_invalid_type"],
+    }
+    corrections = (
+        raw.payments.where(any_of(repairs.values()))
+        .groupBy("order_id")
+        .agg(*(F.count_if(needed).alias(name) for name, needed in repairs.items()))
+        .join(prepared.payments.select("order_id").distinct(), "order_id", "left_semi")
+        .agg(*(total(name).alias(name) for name in repairs))
+    )
+    marks = prepared.orders.agg(
+        *named(
+            orders_after=F.count("*"),
+            gift_orders=F.count_if("is_gift_order"),
+            fragmented_orders=F.count_if("has_fragmented_vouchers"),
+        )
     )
+    counters = side_by_side(raw.orders.agg(F.count("*").alias("orders_before")), marks, corrections)
     return counters.withColumn("orders_removed", F.col("orders_before") - F.col("orders_after"))

@@ -26,7 +26,7 @@ GAP_BANDS = {"same_day": f"{GAP} = 0", "very_short": f"{GAP} <= 1", "very_long":
 def order_intervals(orders: DataFrame) -> DataFrame:
     """Each order with the time of the person's previous one and the gap. Orders without a time come last."""
     sequenced = with_previous(
-        checkpoint(orders.select(PERSON, "order_id", PURCHASED)),
+        orders.select(PERSON, "order_id", PURCHASED),
         PURCHASED,
         "previous_order_timestamp",
         order_by=[F.asc_nulls_last(PURCHASED), "order_id"],

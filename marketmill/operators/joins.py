@@ -23,14 +23,15 @@ def lookup(
     partitioning, which fails as soon as the table is an aggregate on the same key. Joining on the key's hash as
     well gives the join a partitioning of its own, so that the split is always possible.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    same_typed = (f"try_cast({alias} AS {rows.schema[key].dataType.simpleString()})" for key, alias in renamed.items())
-    conditions = [
-        f"xxhash64({', '.join(map(quoted, keys))}) = xxhash64({', '.join(same_typed)})",
-        *(f"{quoted(key)} {'<=>' if match_nulls else '='} {alias}" for key, alias in renamed.items()),
-    ]
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
+    keys = {f"_key_{index}": rows.schema[name] for index, name in enumerate([on] if isinstance(on, str) else on)}
+    own = ", ".join(quoted(key.name) for key in keys.values())
+    other = ", ".join(f"try_cast({alias} AS {key.dataType.simpleString()})" for alias, key in keys.items())
+    equalities = (
+        f"{quoted(key.name)} {'<=>' if match_nulls and key.nullable else '='} {alias}" for alias, key in keys.items()
+    )
+    condition = F.expr(" AND ".join([f"xxhash64({own}) = xxhash64({other})", *equalities]))
+    renamed = table.withColumnsRenamed({key.name: alias for alias, key in keys.items()})
+    return rows.join(renamed, condition, how).drop(*keys)
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:

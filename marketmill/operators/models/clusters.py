@@ -2,9 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.functions.columns import named
 from marketmill.runtime import checkpoint
 
 SEED = 42
@@ -26,16 +27,19 @@ def rfm_clusters(measures: DataFrame, segments: int = 5) -> DataFrame:
         "_frequency": F.log("frequency"),
         "_monetary": F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))),
     }
-    count, *moments = customers.agg(
-        F.count("*"), *(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in axes.values())
+    moments = customers.agg(
+        *(
+            F.struct(*named(mean=F.avg(axis), stddev=F.stddev_pop(axis), varies=F.min(axis) < F.max(axis))).alias(name)
+            for name, axis in axes.items()
+        )
     ).first()
-    if count == 0:
+    coordinates = {
+        name: (axis - moments[name].mean) / moments[name].stddev for name, axis in axes.items() if moments[name].varies
+    }
+    if not coordinates:
         return customers.withColumn("segment", F.lit(0))
 
-    def standardised(axis: Column, mean: float, stddev: float, varies: bool) -> Column:
-        return (axis - mean) / stddev if varies else F.lit(0.0)
-
-    coordinates = {name: standardised(axis, *found) for (name, axis), found in zip(axes.items(), moments, strict=True)}
-    points = VectorAssembler(inputCols=list(axes), outputCol="features").transform(customers.withColumns(coordinates))
+    assembler = VectorAssembler(inputCols=list(coordinates), outputCol="features")
+    points = assembler.transform(customers.withColumns(coordinates))
     learner = KMeans(k=segments, seed=SEED, tol=CONVERGED_SHIFT, maxIter=MAX_ITERATIONS, predictionCol="segment")
     return learner.fit(points).transform(points).select(*customers.columns, "segment")

@@ -3,34 +3,60 @@
 A plain window sends a whole group to one task, and a window without groups sends the whole table there. These
 functions range-partition the rows into slices of similar size instead, work within each slice, and correct
 the result with what the earlier slices hand on. That hand-over has one row per slice, which bounds it by the
-number of shuffle partitions and makes it safe to broadcast.
+number of shuffle partitions and makes it safe to fetch and to broadcast.
 
 `order_by` should tell rows apart: rows that tie on it stay in one slice, in no particular order.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from marketmill.functions.columns import ColumnOrName, as_column, count_true, named
+from marketmill.functions.columns import ColumnOrName, count_true, named, quoted
 from marketmill.operators.joins import lookup, union_all
 from marketmill.runtime import checkpoint
 
 SLICE = "_slice"
+CARRIED = "_carried"
 
-# monotonically_increasing_id() keeps the partition above this bit and the row's index in it below.
+# monotonically_increasing_id() keeps the partition above this bit, and the row's index in it below.
 PARTITION_SHIFT = 33
 
 
-def with_position(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
-    """Number all rows from 1."""
-    rows = checkpoint(df.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
-    rows = rows.withColumn(SLICE, F.shiftright(name, PARTITION_SHIFT))
-    rows_before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
-    offsets = rows.groupBy(SLICE).count().select(SLICE, rows_before.alias("_offset"))
-    position = F.col("_offset") + F.col(name) % (1 << PARTITION_SHIFT) + 1
-    return rows.join(F.broadcast(offsets), SLICE).withColumn(name, position).drop(SLICE, "_offset")
+class _SlicedWindow:
+    """A window whose groups are cut wherever a slice ends."""
+
+    def __init__(self, order_by: Sequence[ColumnOrName], partition_by: Sequence[str]):
+        self.order_by = order_by
+        self.partition_by = partition_by
+        self.spec = Window.partitionBy(SLICE, *partition_by).orderBy(*order_by)
+
+    def evaluate(self, df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+        """Add columns over `spec`. Slices are cut by sampling, so only a checkpoint keeps them the same on every read."""
+        sliced = df.repartitionByRange(*self.partition_by, *self.order_by).withColumn(SLICE, F.spark_partition_id())
+        return checkpoint(sliced.withColumns({**columns, "_last": F.lead(SLICE).over(self.spec).isNull()}))
+
+    def stitch(
+        self, rows: DataFrame, handed_on: Sequence[str], carried: Column, corrections: Mapping[str, Column]
+    ) -> DataFrame:
+        """Apply the corrections, in which CARRIED is null unless the row's group goes on from the slice before.
+
+        `carried` is worked out on the `handed_on` columns of the last row of each slice.
+        """
+        last_row = F.max(F.struct(*self.partition_by, *handed_on)).alias("last_row")
+        last_rows = rows.where("_last").groupBy(SLICE).agg(last_row).select(SLICE, "last_row.*")
+        fetched = last_rows.toArrow()
+        if fetched.num_rows <= 1:
+            return rows
+        hand_overs = rows.sparkSession.createDataFrame(fetched, last_rows.schema).select(
+            *self.partition_by, F.lead(SLICE).over(Window.orderBy(SLICE)).alias(SLICE), carried.alias(CARRIED)
+        )
+        joined = lookup(rows, F.broadcast(hand_overs), [SLICE, *self.partition_by], match_nulls=True)
+        return joined.withColumns(dict(corrections))
 
 
 def with_running_sums(
@@ -40,62 +66,38 @@ def with_running_sums(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null value from the group's first row through the current one."""
-
-    def within_slice(window: WindowSpec) -> dict[str, Column]:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {name: F.sum(value).over(so_far) for name, value in sums.items()}
-
-    rows, last_rows = _window_in_slices(df, order_by, partition_by, within_slice, handed_on=list(sums))
-    group_so_far = Window.partitionBy(*partition_by).orderBy(SLICE)
-    carried = F.struct(*(F.sum(name).over(group_so_far).alias(name) for name in sums))
-    return (
-        _hand_over(rows, last_rows, partition_by, carried)
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in sums})
-        .select(*map(as_column, df.columns), *sums)
+    window = _SlicedWindow(order_by, partition_by)
+    rows_so_far = window.spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices_so_far = Window.partitionBy(*partition_by).orderBy(SLICE)
+    rows = window.stitch(
+        window.evaluate(df, {name: F.sum(value).over(rows_so_far) for name, value in sums.items()}),
+        handed_on=list(sums),
+        carried=F.struct(*(F.sum(name).over(slices_so_far).alias(name) for name in sums)),
+        corrections={name: F.col(name) + F.zeroifnull(f"{CARRIED}.{name}") for name in sums},
     )
+    return rows.selectExpr(*map(quoted, [*df.columns, *sums]))
 
 
 def with_previous(
-    df: DataFrame, column: str, name: str, order_by: Sequence[ColumnOrName], partition_by: Sequence[str]
+    df: DataFrame, column: str, name: str, order_by: Sequence[ColumnOrName], partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the value that `column` has on the group's preceding row; null on its first row."""
-
-    def within_slice(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag(column).over(window), "_first": F.lag(SLICE).over(window).isNull()}
-
-    rows, last_rows = _window_in_slices(df, order_by, partition_by, within_slice, handed_on=[column])
-    previous = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col(name))
-    return _hand_over(rows, last_rows, partition_by, F.col(column)).select(
-        *map(as_column, df.columns), previous.alias(name)
-    )
-
-
-def _window_in_slices(
-    df: DataFrame,
-    order_by: Sequence[ColumnOrName],
-    partition_by: Sequence[str],
-    columns: Callable[[WindowSpec], dict[str, Column]],
-    handed_on: Sequence[str],
-) -> tuple[DataFrame, DataFrame]:
-    """The rows with window columns computed per slice, and the last row of each slice.
-
-    Slice boundaries come from sampling, so the checkpoint is what makes both results see the same slices.
-    """
-    window = Window.partitionBy(SLICE, *partition_by).orderBy(*order_by)
-    rows = checkpoint(
-        df.repartitionByRange(*partition_by, *order_by)
-        .withColumn(SLICE, F.spark_partition_id())
-        .withColumns({**columns(window), "_last": F.lead(SLICE).over(window).isNull()})
+    window = _SlicedWindow(order_by, partition_by)
+    is_first = F.lag(SLICE).over(window.spec).isNull()
+    rows = window.stitch(
+        window.evaluate(df, {name: F.lag(column).over(window.spec), "_first": is_first}),
+        handed_on=[column],
+        carried=F.col(column),
+        corrections={name: F.when(F.col("_first"), F.col(CARRIED)).otherwise(F.col(name))},
     )
-    last_row = F.max(F.struct(*partition_by, *handed_on)).alias("last_row")
-    return rows, rows.where("_last").groupBy(SLICE).agg(last_row).select(SLICE, "last_row.*")
+    return rows.selectExpr(*map(quoted, [*df.columns, name]))
 
 
-def _hand_over(rows: DataFrame, last_rows: DataFrame, partition_by: Sequence[str], carried: Column) -> DataFrame:
-    """Give `_carried` to the rows of a group that continues from the slice before."""
-    next_slice = F.lead(SLICE).over(Window.orderBy(SLICE)).alias(SLICE)
-    hand_overs = last_rows.select(*partition_by, next_slice, carried.alias("_carried"))
-    return lookup(rows, F.broadcast(hand_overs), [SLICE, *partition_by], match_nulls=True)
+def with_position(
+    df: DataFrame, name: str, order_by: Sequence[ColumnOrName], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each group from 1."""
+    return with_running_sums(df, {name: F.lit(1)}, order_by, partition_by)
 
 
 def with_rank(df: DataFrame, column: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -106,42 +108,60 @@ def with_rank(df: DataFrame, column: str, name: str, partition_by: Sequence[str]
     keys = [*partition_by, column]
     ties = df.groupBy(*keys).agg(F.count("*").alias("_ties"))
     counted = with_running_sums(ties, {"_so_far": "_ties"}, [F.desc_nulls_last(column)], partition_by)
-    ranks = counted.select(*keys, (F.col("_so_far") - F.col("_ties") + 1).alias(name))
-    return lookup(df, ranks, keys, match_nulls=True)
+    return lookup(df, counted.selectExpr(*keys, f"_so_far - _ties + 1 AS {quoted(name)}"), keys, match_nulls=True)
+
+
+def rows_at(df: DataFrame, order_by: Sequence[ColumnOrName], positions: Callable[[int], Iterable[int]]) -> list[Row]:
+    """Fetch a few rows of the sorted table, by zero-based `positions` that are a function of its row count."""
+    rows = checkpoint(df.orderBy(*order_by).withColumn("_id", F.monotonically_increasing_id()))
+    last_ids = rows.groupBy(F.shiftright("_id", PARTITION_SHIFT)).agg(F.max("_id")).collect()
+    slices = [range(index << PARTITION_SHIFT, last_id + 1) for index, last_id in sorted(last_ids)]
+    starts = [0, *accumulate(map(len, slices))]
+
+    def id_at(position: int) -> int:
+        index = bisect_right(starts, position) - 1
+        return slices[index][position - starts[index]]
+
+    ids = [id_at(position) for position in positions(starts[-1])]
+    found = {row["_id"]: row for row in rows.where(F.col("_id").isin(ids)).collect()}
+    return [found[row_id] for row_id in ids]
 
 
 def with_tiles(df: DataFrame, scores: Mapping[str, Column], key: str, tiles: int) -> DataFrame:
-    """Add, under each name, SQL's `ntile(tiles)` by ascending numeric value, nulls first, then by the unique key.
+    """Add, under each name, SQL's `ntile(tiles)` by ascending value, nulls first, then by the unique key.
 
-    All scores share one sort. Only the last row of each tile is fetched from it, and the rows are scored by
-    comparison with these, without a join.
+    Values compare as doubles. All scores share one sort. Only the last row of each tile is fetched from it, and
+    the rows are scored by comparison with these, without a join.
     """
     rows = checkpoint(df)
-    size, larger_tiles = divmod(count := rows.count(), tiles)
-    tile_ends = [tile * size + min(tile, larger_tiles) for tile in range(1, tiles)]
-    stacked = rows.select(F.posexplode(F.array(*scores.values())).alias("score", "value"), F.col(key).alias("key"))
-    last_rows = (
-        with_position(stacked, ["score", "value", "key"])
-        .where(F.col("position").isin([score * count + end for score in range(len(scores)) for end in tile_ends]))
-        .collect()
-    )
+    values = [F.coalesce(value.cast("double"), F.lit(-math.inf)) for value in scores.values()]
+    own_key = F.col(key)
+
+    def tile_ends(stacked_rows: int) -> list[int]:
+        count = stacked_rows // len(scores)
+        size, larger_tiles = divmod(count, tiles)
+        ends = [tile * size + min(tile, larger_tiles) - 1 for tile in range(1, min(tiles, count))]
+        return [score * count + end for score in range(len(scores)) for end in ends]
+
+    stacked = rows.select(F.posexplode(F.array(*values)).alias("score", "value"), own_key.alias("key"))
+    last_rows = rows_at(stacked, ["score", "value", "key"], tile_ends)
 
-    def comes_after(value: Column, last_value: object, last_key: object) -> Column:
-        if last_value is None:
-            return value.isNotNull() | (F.col(key) > last_key)
-        return F.when(value == last_value, F.col(key) > last_key).when(value > last_value, True).otherwise(False)
+    def comes_after(last: Row) -> Column:
+        value = values[last.score]
+        return (value > last.value) | (value == last.value) & (own_key > last.key)
 
     return rows.withColumns(
         {
-            name: 1 + count_true(comes_after(value, last.value, last.key) for last in last_rows if last.score == score)
-            for score, (name, value) in enumerate(scores.items())
+            name: 1 + count_true(comes_after(last) for last in last_rows if last.score == score)
+            for score, name in enumerate(scores)
         }
     )
 
 
 def top(df: DataFrame, order_by: Sequence[ColumnOrName], n: int) -> DataFrame:
     """The first `n` rows, led by their `position`."""
-    return df.orderBy(*order_by).limit(n).select(F.row_number().over(Window.orderBy(*order_by)).alias("position"), "*")
+    position = F.row_number().over(Window.orderBy(*order_by))
+    return df.orderBy(*order_by).limit(n).select(position.alias("position"), "*")
 
 
 def top_per_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[ColumnOrName], n: int) -> DataFrame:

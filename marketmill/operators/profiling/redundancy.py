@@ -14,8 +14,10 @@ from marketmill.operators.profiling.cells import PAIR_ID, ColumnPairs, Pair, Tab
 
 def duplicate_rows(tables: Tables) -> DataFrame:
     """Per table: its rows, and the number and percentage of those beyond the first copy of each."""
-    figures = named(row_count=total("copies"), duplicate_rows=total("copies") - F.count("*"))
-    counted = union_all(count_copies(df).agg(F.lit(name).alias("dataset"), *figures) for name, df in tables.items())
+    figures = named(row_count=total("_copies"), duplicate_rows=total("_copies") - F.count("*"))
+    counted = union_all(
+        count_copies(df, "_copies").agg(F.lit(name).alias("dataset"), *figures) for name, df in tables.items()
+    )
     return counted.withColumn("duplicate_pct", percent_half_even("duplicate_rows", "row_count"))
 
 

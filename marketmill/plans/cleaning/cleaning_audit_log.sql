@@ -9,6 +9,9 @@ WITH blocked AS (
                    product_length_cm, product_height_cm, product_width_cm]) AS value,
            unnest([name_median, description_median, weight_median, length_median, height_median, width_median]) AS used
     FROM $product_medians
+    -- The global medians are logged even without any product.
+    UNION ALL VALUES (NULL, 'global', 'product_name_length', NULL, NULL),
+                     (NULL, 'global', 'product_description_length', NULL, NULL)
 )
 SELECT dataset, 'drop_duplicates' AS action, 'all_columns' AS detail,
        removed_rows - coalesce(blocked_rows, 0) AS removed, 0::BIGINT AS filled, NULL::DOUBLE AS median_value

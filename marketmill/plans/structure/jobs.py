@@ -59,9 +59,9 @@ def write_index_advice(tables: Tables, store: Store) -> DataFrame:
     sections = {
         "indexes": lambda: advice.layout_advice(tables, columns.column_statistics(tables)),
         "candidate_keys": lambda: keys.candidate_keys(tables),
-        "foreign_key_candidates": lambda: relations.foreign_key_candidates(tables),
+        "foreign_key_discovery": lambda: relations.foreign_key_candidates(tables),
         "referential_integrity": lambda: _integrity(tables),
-        "suggested_constraints": lambda: advice.suggest_constraints(tables),
+        "suggest_constraints": lambda: advice.suggest_constraints(tables),
     }
     return store.section("index_advice").write_all(sections)["indexes"]
 

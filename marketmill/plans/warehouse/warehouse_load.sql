@@ -12,10 +12,7 @@ WITH judged(table_name, control, loads) AS (
            length(product_id) <= 50
                AND greatest(length(product_category_name), length(product_category_name_english)) <= 100
     FROM $products_with_translations
-    UNION ALL
-    SELECT 'order_items', price, count(*) OVER (PARTITION BY order_id, order_item_id) = 1
-               AND greatest(length(order_id), length(product_id), length(seller_id)) <= 50
-    FROM order_items
+    UNION ALL SELECT 'order_items', price, loads FROM $judged_items
     UNION ALL
     SELECT 'reviews', review_score,
            greatest(length(review_id), length(order_id)) <= 50 AND coalesce(review_score, 1) BETWEEN 1 AND 5

@@ -8,6 +8,10 @@ SETTINGS = {
     # Joins count on adaptive execution to split the partition that holds a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins whose partitions turn out this small are hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A full run generates far more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Lets Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a wide plan.

@@ -1,7 +1,8 @@
 """Well-formed CSV tables, through Spark's own reader and writer."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from marketmill.functions.columns import as_column
 from marketmill.functions.csv_fields import parse_field
@@ -35,8 +36,13 @@ def read_csv_table(
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files, each with a header. Null and empty text are both written as nothing."""
-    df.write.options(**DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode=mode)
+    """Write a folder of CSV files, each with a header.
+
+    Null and empty text are both written as nothing. Arrays and other nested values are written as JSON.
+    """
+    nested = [field.name for field in df.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+    flat = df.withColumns({name: F.to_json(as_column(name)) for name in nested})
+    flat.write.options(**DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode=mode)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -35,7 +35,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     )
-    file_numbers = with_position(lines.select("file_path").distinct(), ["file_path"], "file_number")
+    file_numbers = with_position(lines.select("file_path").distinct(), "file_number", ["file_path"])
 
     ends = F.col("ends_record")
     numbered = with_running_sums(

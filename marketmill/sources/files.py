@@ -21,10 +21,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """The path's modification time in milliseconds; None if there is no such path."""
+def modified_at(spark: SparkSession, path: str) -> int:
     file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
+    return file_system.getFileStatus(location).getModificationTime()
 
 
 def as_uri(spark: SparkSession, path: str) -> str:

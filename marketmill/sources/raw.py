@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,8 @@ EXPORT_FILE_PATTERNS = {
     "category_translation": "*category_name_translation.csv",
 }
 
+NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 class RawTables(Mapping[str, DataFrame]):
     """The nine raw tables by name, each read on first use with its declared column names and types.
@@ -40,8 +43,8 @@ class RawTables(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            stored = self._read_parquet(name, RAW_SCHEMAS[name])
-            self._tables[name] = self._read_csv(name) if stored is None else stored
+            schema, path = RAW_SCHEMAS[name], self._parquet_path(name)
+            self._tables[name] = self._read_parquet(path, schema) if path else self._read_csv(name)
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -98,35 +101,36 @@ class RawTables(Mapping[str, DataFrame]):
         """Unparsed CSV records: those of the files in `csv_folder`, or else the `csv_records` table."""
         if csv_folder:
             return read_records(self.spark, csv_folder)
-        records = self._read_parquet("csv_records", CSV_RECORDS_SCHEMA)
-        if records is None:
+        if (path := self._parquet_path("csv_records")) is None:
             raise FileNotFoundError(f"no table csv_records in {self.folder}, and no folder of CSV files given")
-        return records
+        return self._read_parquet(path, CSV_RECORDS_SCHEMA)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream, including those that arrive later."""
-        if (stored := self._locate_parquet(name)) is None:
+        if (path := self._parquet_path(name)) is None:
             raise FileNotFoundError(f"no Parquet table {name} in {self.folder}")
-        path, stored_schema = stored
-        reader = self.spark.readStream.schema(stored_schema)
+        reader = self.spark.readStream.schema(self._stored_schema(path, RAW_SCHEMAS[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file only in the form of a pattern.
         pattern = files.join(files.escape_pattern(self.folder), "{" + path.rpartition("/")[2] + "}")
         return _declared(reader.parquet(pattern), RAW_SCHEMAS[name])
 
-    def _locate_parquet(self, name: str) -> tuple[str, StructType] | None:
-        for entry in (f"{name}.parquet", name):
-            path = files.join(self.folder, entry)
-            if (modified := files.modified_at(self.spark, path)) is not None:
-                return path, _stored_schema(self.spark, path, modified)
-        return None
+    def _parquet_path(self, name: str) -> str | None:
+        paths = (files.join(self.folder, entry) for entry in (f"{name}.parquet", name))
+        return next((path for path in paths if files.exists(self.spark, path)), None)
+
+    def _stored_schema(self, path: str, declared: StructType) -> StructType:
+        """Reading with the declared schema alone would silently turn a missing or renamed column into nulls."""
+        try:
+            return _footer_schema(self.spark, path, files.modified_at(self.spark, path))
+        except AnalysisException as error:
+            if error.getCondition() == NO_FILES_YET:
+                return declared
+            raise
 
-    def _read_parquet(self, name: str, schema: StructType) -> DataFrame | None:
-        if (stored := self._locate_parquet(name)) is None:
-            return None
-        path, stored_schema = stored
-        return _declared(self.spark.read.schema(stored_schema).parquet(path), schema)
+    def _read_parquet(self, path: str, schema: StructType) -> DataFrame:
+        return _declared(self.spark.read.schema(self._stored_schema(path, schema)).parquet(path), schema)
 
     def _read_csv(self, name: str) -> DataFrame:
         for pattern in (f"{name}.csv", EXPORT_FILE_PATTERNS[name]):
@@ -142,6 +146,6 @@ def _declared(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 @lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
+def _footer_schema(spark: SparkSession, path: str, modified: int) -> StructType:
     """Reading a footer takes a Spark job, so the schema is remembered for as long as `modified` stays the same."""
     return spark.read.parquet(path).schema

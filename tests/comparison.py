@@ -17,7 +17,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     for name in (*RAW_SCHEMAS, "csv_records"):
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
     return connection
 
 
@@ -45,13 +46,24 @@ def assert_matches_definition(df: DataFrame, name: str, folder: str) -> None:
         assert_same_rows(df, expected.fetchall())
 
 
+def defined_rows(name: str, folder: str) -> list[dict]:
+    with connect(folder) as connection:
+        result = connection.sql(sql_definition(name))
+        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan; after an action on `df`, the one that really ran."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _spark_type(duckdb_type: str) -> str:
     names = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "DOUBLE[]": "array<double>"}
     return names.get(duckdb_type, duckdb_type.lower())
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, (float, list))]
+    exact = ["" if isinstance(value, (float, list)) else repr(value) for value in row]
     return exact, [round(value, 7) for value in row if isinstance(value, float)]
 
 
