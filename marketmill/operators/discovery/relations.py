@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.columns import named
 from marketmill.operators.ordering import top_per_group
 from marketmill.operators.profiling.cells import COLUMN_ID, Cells, Tables, list_columns
-from marketmill.runtime import checkpoint, literal_table
+from marketmill.runtime import literal_table
 
 LINK_ID = "_link"
 
@@ -50,51 +50,70 @@ def compare_columns(tables: Tables, links: Sequence[Link], samples: int) -> Data
     """Per link: each side's distinct non-null values, those absent from the other side, and more about side `a`.
 
     For `a` there are also the rows holding such a value, the rows holding null, and the lowest `samples` such
-    values. Columns that are linked, directly or not, form a family whose values are counted side by side, so
-    every column is scanned and shuffled once, whatever the number of its links.
+    values.
     """
-    families = _families(links)
-    place = {end: (family, member) for family, ends in enumerate(families) for member, end in enumerate(ends)}
-    cells = Cells(tables, lambda column: (column.dataset, column.name) in place)
+    linked = {end for link in links for end in link.ends}
+    cells = Cells(tables, lambda column: (column.dataset, column.name) in linked)
     _check_types(cells, links)
-    members = literal_table(
-        cells.spark, [(c.id, *place[c.dataset, c.name]) for c in cells.columns], f"{COLUMN_ID} int, family int, member int"
-    )
-    catalog = literal_table(
-        cells.spark,
-        [(index, *place[link.ends[0]], place[link.ends[1]][1], *link) for index, link in enumerate(links)],
-        f"{LINK_ID} int, family int, member_a int, member_b int, {', '.join(f'{name} string' for name in Link._fields)}",
-    )
+    values = _rows_per_value(cells, links)
 
-    rows_by_member = (f"count_if(member = {member})" for member in range(max(map(len, families), default=1)))
-    values = checkpoint(
-        cells.rows()
-        .join(F.broadcast(members), COLUMN_ID)
-        .groupBy("family", *cells.slots)
-        .agg(F.expr(f"array({', '.join(rows_by_member)}) AS rows"))
-    ).join(F.broadcast(catalog), "family")
-
-    rows_a, present = F.get("rows", "member_a"), cells.is_present()
-    in_a, in_b = present & (rows_a > 0), present & (F.get("rows", "member_b") > 0)
+    rows_a, present = F.col("rows_a"), cells.is_present()
+    in_a, in_b = rows_a > 0, F.col("rows_b") > 0
     counts = {
-        "distinct_a": F.count_if(in_a),
-        "distinct_b": F.count_if(in_b),
-        "only_in_a": F.count_if(in_a & ~in_b),
-        "only_in_b": F.count_if(in_b & ~in_a),
-        "rows_only_in_a": F.sum(F.when(in_a & ~in_b, rows_a)),
+        "distinct_a": F.count_if(present & in_a),
+        "distinct_b": F.count_if(present & in_b),
+        "only_in_a": F.count_if(present & in_a & ~in_b),
+        "only_in_b": F.count_if(present & in_b & ~in_a),
+        "rows_only_in_a": F.sum(F.when(present & ~in_b, rows_a)),
         "null_rows_a": F.sum(F.when(~present, rows_a)),
     }
+    # Null is ranked last rather than filtered out first, so that both uses of the values share one shuffle.
     in_order = F.sort_array(F.collect_list(F.struct("position", cells.value("string").alias("text"))))["text"]
     lowest = (
-        top_per_group(values.where(in_a & ~in_b), [LINK_ID], cells.slots, samples)
+        top_per_group(values.where(in_a & ~in_b), [LINK_ID], [present.desc(), *cells.slots], samples)
+        .where(present)
         .groupBy(LINK_ID)
         .agg(F.array_join(in_order, ",").alias("sample_only_in_a"))
     )
+    catalog = literal_table(
+        cells.spark,
+        [(index, *link) for index, link in enumerate(links)],
+        f"{LINK_ID} int, table_a string, column_a string, table_b string, column_b string",
+    )
     return (
         catalog.join(F.broadcast(values.groupBy(LINK_ID).agg(*named(**counts))), LINK_ID, "left")
         .join(F.broadcast(lowest), LINK_ID, "left")
         .fillna(0, list(counts))
-        .select(*Link._fields, *counts, "sample_only_in_a")
+        .drop(LINK_ID)
+    )
+
+
+def _rows_per_value(cells: Cells, links: Sequence[Link]) -> DataFrame:
+    """Per link and value, null included: `rows_a` and `rows_b`, the rows that hold it on each side.
+
+    Columns that are linked, directly or not, form a family whose values are counted side by side. Every column
+    is so scanned and shuffled once, whatever the number of its links.
+    """
+    families = _families(links)
+    place = {end: (family, member) for family, ends in enumerate(families) for member, end in enumerate(ends)}
+    members = literal_table(
+        cells.spark,
+        [(column.id, *place[column.dataset, column.name]) for column in cells.columns],
+        f"{COLUMN_ID} int, family int, member int",
+    )
+    sides = literal_table(
+        cells.spark,
+        [(index, *place[a], place[b][1]) for index, (a, b) in enumerate(link.ends for link in links)],
+        f"{LINK_ID} int, family int, member_a int, member_b int",
+    )
+    rows_by_member = (f"count_if(member = {member})" for member in range(max(map(len, families), default=1)))
+    return (
+        cells.rows()
+        .join(F.broadcast(members), COLUMN_ID)
+        .groupBy("family", *cells.slots)
+        .agg(F.expr(f"array({', '.join(rows_by_member)}) AS rows"))
+        .join(F.broadcast(sides), "family")
+        .selectExpr(LINK_ID, *cells.slots, "rows[member_a] AS rows_a", "rows[member_b] AS rows_b")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.columns import any_of, flag, named
 from marketmill.functions.numbers import MONEY, money_total, total
-from marketmill.operators.duplicates import drop_key_collisions, repeated_keys
+from marketmill.operators.duplicates import drop_key_collisions
 from marketmill.operators.joins import broadcast_if_small, lookup, side_by_side, union_all
 from marketmill.operators.orders import has_status
 from marketmill.runtime import checkpoint
@@ -149,9 +149,14 @@ def clean_items(items: DataFrame) -> DataFrame:
     return drop_key_collisions(items, ITEM_KEY).withColumn("is_duplicate", F.lit(False))
 
 
-def financial_report(ledger: Ledger, reconciliation: DataFrame) -> DataFrame:
-    """One row of counters on the financial health of the raw tables."""
-    orders = reconciliation.agg(
+def check_ledger(ledger: Ledger) -> Ledger:
+    """The reconciled orders, with the cleaned items and payments. The reconciliation still counts every raw row."""
+    return Ledger(reconcile_orders(ledger), clean_items(ledger.items), clean_payments(ledger.payments))
+
+
+def financial_report(raw: Ledger, checked: Ledger) -> DataFrame:
+    """One row of counters on the financial health of the raw tables, given what `check_ledger` made of them."""
+    orders = checked.orders.agg(
         *named(
             total_orders=F.count("*"),
             orders_with_items=F.count("item_count"),
@@ -160,20 +165,21 @@ def financial_report(ledger: Ledger, reconciliation: DataFrame) -> DataFrame:
             amount_mismatches=F.count_if("anomaly_amount_mismatch"),
         )
     )
-    items = repeated_keys(ledger.items, ITEM_KEY).agg(total("copies").alias("duplicates_removed_items"))
-    copies = F.col("copies")
-    payments = (
-        ledger.payments.groupBy(*PAYMENT_KEY)
-        .agg(*named(copies=F.count("*"), is_zero=F.bool_or(F.col("payment_value") == 0)))
-        .agg(
-            *named(
-                duplicates_removed_payments=total(F.when(copies > 1, copies)),
-                zero_amount_payments=F.count_if((copies == 1) & F.col("is_zero")),
-            )
-        )
+    counters = side_by_side(
+        orders,
+        raw.items.agg(F.count("*").alias("raw_items")),
+        raw.payments.agg(F.count("*").alias("raw_payments")),
+        checked.items.agg(F.count("*").alias("kept_items")),
+        checked.payments.agg(*named(kept_payments=F.count("*"), zero_payments=F.count_if("anomaly_zero_amount"))),
     )
-    return side_by_side(orders, items, payments).withColumn(
-        "critical_anomalies_investigation_needed", F.col("delivered_orders_without_payment")
+    return counters.select(
+        *orders.columns,
+        *named(
+            duplicates_removed_items=F.col("raw_items") - F.col("kept_items"),
+            duplicates_removed_payments=F.col("raw_payments") - F.col("kept_payments"),
+            zero_amount_payments=F.col("zero_payments"),
+            critical_anomalies_investigation_needed=F.col("delivered_orders_without_payment"),
+        ),
     )
 
 

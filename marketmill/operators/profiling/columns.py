@@ -8,7 +8,6 @@ from marketmill.functions.numbers import percent_half_even
 from marketmill.functions.text import mentions, word_count
 from marketmill.operators.ordering import top_per_group, with_position
 from marketmill.operators.profiling.cells import COLUMN_ID, NUMERIC_KINDS, Cells, Tables, stack
-from marketmill.runtime import checkpoint
 
 # The severity of a gap whose rounded percentage is above the bound.
 SEVERITIES = {"CRITICAL": 50, "HIGH": 20, "MEDIUM": 5}
@@ -128,14 +127,16 @@ def frequent_values(tables: Tables, n: int = 5, distinct_below: float | None = N
     of the rows, which are candidates for dimension tables.
     """
     cells = Cells(tables)
-    frequencies = checkpoint(cells.frequencies())
+    frequencies = cells.frequencies()
     columns = frequencies.groupBy(COLUMN_ID).agg(
         *named(row_count=F.sum("frequency"), distinct_count=F.count_if(cells.is_present()))
     )
     if distinct_below is not None:
         columns = columns.where(F.col("distinct_count") / F.col("row_count") < distinct_below)
-    candidates = frequencies.where(cells.is_present()).join(F.broadcast(columns), COLUMN_ID)
-    return cells.labelled(top_per_group(candidates, [COLUMN_ID], [F.desc("frequency"), *cells.slots], n)).select(
+    # Nulls are ranked last rather than filtered out first, so that both uses of the frequencies share one shuffle.
+    order = [cells.is_present().desc(), F.desc("frequency"), *cells.slots]
+    commonest = top_per_group(frequencies.join(F.broadcast(columns), COLUMN_ID), [COLUMN_ID], order, n)
+    return cells.labelled(commonest.where(cells.is_present())).select(
         "dataset",
         "column_name",
         "position",

@@ -1,5 +1,7 @@
 """Roll the single checks up into a summary per table and a list of things to do."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,23 @@ from marketmill.functions.numbers import percent_half_even, total
 from marketmill.operators.joins import union_all
 from marketmill.operators.profiling.cells import NUMERIC_KINDS
 
-# The action and priority for a column whose missing percentage is above the bound.
-GAP_ACTIONS = {50: ("drop_column", "HIGH"), 20: ("impute_or_drop_rows", "HIGH"), 5: ("impute", "MEDIUM")}
+PRIORITIES = ["HIGH", "MEDIUM", "LOW"]
+
+# The action and priority for a column with gaps, by the first condition that holds.
+GAP_ACTIONS = {
+    "missing_pct > 50": ("drop_column", "HIGH"),
+    "missing_pct > 20": ("impute_or_drop_rows", "HIGH"),
+    "missing_pct > 5": ("impute", "MEDIUM"),
+    "true": ("impute", "LOW"),
+}
 
-# A milder scale for exploratory work, where gaps from 5% on are first looked at by a person.
-EXPLORATORY_GAP_ACTIONS = {50: ("drop_column", "HIGH"), 20: ("impute_or_drop_rows", "MEDIUM"), 4.995: ("review", "MEDIUM")}
+# A milder scale for exploratory work, where middling gaps are first looked at by a person.
+EXPLORATORY_GAP_ACTIONS = {
+    "missing_pct > 50": ("drop_column", "HIGH"),
+    "missing_pct > 20": ("impute_or_drop_rows", "MEDIUM"),
+    "missing_pct >= 5": ("review", "MEDIUM"),
+    "true": ("impute", "LOW"),
+}
 
 TOLERATED_OUTLIER_PCT = 5
 
@@ -56,7 +70,7 @@ def cleaning_recommendations(
     missing: DataFrame,
     duplicates: DataFrame,
     outliers: DataFrame | None = None,
-    gap_actions: dict[float, tuple[str, str]] = GAP_ACTIONS,
+    gap_actions: Mapping[str, tuple[str, str]] = GAP_ACTIONS,
 ) -> DataFrame:
     """An action and a priority for each finding of `missing_values`, `duplicate_rows` and `iqr_outliers`."""
 
@@ -67,8 +81,7 @@ def cleaning_recommendations(
         listed = df.select("dataset", as_column(column), F.lit(issue), affected, pct, what["action"], what["priority"])
         return listed.toDF("dataset", "column_name", "issue", "affected", "pct", "action", "priority")
 
-    by_share = (F.when(F.col("missing_pct") > bound, advice(*action)) for bound, action in gap_actions.items())
-    for_gaps = F.coalesce(*by_share, advice("impute", "LOW"))
+    for_gaps = F.coalesce(*(F.when(F.expr(condition), advice(*action)) for condition, action in gap_actions.items()))
     for_copies = advice("remove_duplicates", "MEDIUM")
     copied = duplicates.where(F.col("duplicate_rows") > 0)
     lists = [

@@ -89,8 +89,7 @@ def product_sales(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_products(sold: DataFrame, translation: DataFrame, n: int = 10) -> DataFrame:
     """The `n` products of `product_sales` with the most revenue. `total_orders` counts item rows."""
-    best = top(sold, [F.desc_nulls_last("total_revenue"), "product_id"], n)
-    return translate_categories(best, translation).select(
+    return top(translate_categories(sold, translation), [F.desc_nulls_last("total_revenue"), "product_id"], n).select(
         "position",
         "product_id",
         "product_category_name",

@@ -9,20 +9,22 @@ from marketmill.functions.columns import named
 from marketmill.functions.dates import day_of
 from marketmill.functions.numbers import money_sum, percent_half_up
 from marketmill.operators.ordering import with_tiles, with_top_flags
-from marketmill.operators.orders import PURCHASED, is_valid
-
-
-def new_vs_returning(orders: DataFrame, customer_key: str = "customer_id") -> DataFrame:
-    """Count the customers with exactly one valid order, and those with more."""
-    split = (
-        orders.where(is_valid())
-        .groupBy(customer_key)
-        .count()
-        .agg(
-            F.count("*").alias("customers"),
-            F.count_if(F.col("count") == 1).alias("New Customer"),
-            F.count_if(F.col("count") > 1).alias("Returning Customer"),
-        )
+from marketmill.operators.orders import PERSON, PURCHASED, is_valid
+
+
+def new_vs_returning(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Count the customers with exactly one valid order and those with more, by customer record and by person."""
+    valid = orders.where(is_valid() & F.isnotnull("customer_id"))
+    records = valid.groupBy("customer_id").agg(F.count("*").alias("orders"))
+    persons = records.join(customers, "customer_id").groupBy(PERSON).agg(F.sum("orders").alias("orders"))
+    return _split_by_orders(records, "customer_id").unionByName(_split_by_orders(persons, PERSON))
+
+
+def _split_by_orders(customers: DataFrame, customer_key: str) -> DataFrame:
+    split = customers.agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("orders") == 1).alias("New Customer"),
+        F.count_if(F.col("orders") > 1).alias("Returning Customer"),
     )
     return (
         split.unpivot("customers", None, "customer_type", "customer_count")

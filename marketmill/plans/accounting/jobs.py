@@ -7,7 +7,7 @@ from marketmill.operators.finance import Ledger
 from marketmill.sources.raw import RawTables
 from marketmill.sources.store import Store
 
-PREPARED_TABLES = ("orders", "order_items", "payments")
+LEDGER_TABLES = ("orders", "order_items", "payments")
 
 
 def financial_reconciliation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -16,17 +16,15 @@ def financial_reconciliation(spark: SparkSession, source: str, output: str | Non
     Cleaned items and payments, the cases to investigate and the counters are stored beside it.
     """
     ledger, store = Ledger.of(RawTables(spark, source)), Store(spark, output).section("reconciliation")
-    reconciled = store.write("orders", finance.reconcile_orders(ledger))
+    checked = _write_ledger(finance.check_ledger(ledger), store)
     store.write_all(
         {
-            "clean_items": lambda: finance.clean_items(ledger.items),
-            "clean_payments": lambda: finance.clean_payments(ledger.payments),
-            "critical_orders": lambda: finance.critical_orders(reconciled),
+            "critical_orders": lambda: finance.critical_orders(checked.orders),
             "suspicious_payments": lambda: finance.payment_anomalies(ledger.payments).where("is_suspicious"),
-            "financial_quality_report": lambda: finance.financial_report(ledger, reconciled),
+            "financial_quality_report": lambda: finance.financial_report(ledger, checked),
         }
     )
-    return reconciled
+    return checked.orders
 
 
 def advanced_financial_cleaning(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -36,7 +34,7 @@ def advanced_financial_cleaning(spark: SparkSession, source: str, output: str |
 
 def write_prepared_ledger(ledger: Ledger, store: Store) -> Ledger:
     section = store.section("prepared")
-    stored = Ledger(*section.write_all(dict(zip(PREPARED_TABLES, finance.prepare_ledger(ledger)))).values())
+    stored = _write_ledger(finance.prepare_ledger(ledger), section)
     section.write("report", finance.preparation_report(ledger, stored))
     return stored
 
@@ -65,7 +63,7 @@ def critical_orders(spark: SparkSession, source: str, *, over: int = 50, n: int
 def financial_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Summarise the financial health of the raw tables in one row of counters."""
     ledger = Ledger.of(RawTables(spark, source))
-    return finance.financial_report(ledger, finance.reconcile_orders(ledger))
+    return finance.financial_report(ledger, finance.check_ledger(ledger))
 
 
 def estimate_order_tax(spark: SparkSession, source: str) -> DataFrame:
@@ -78,3 +76,7 @@ def item_tax_allocation(spark: SparkSession, source: str) -> DataFrame:
     """Spread each order's estimated tax over its item lines by price, without losing a cent."""
     raw = RawTables(spark, source)
     return tax.allocate_tax(raw.order_items, raw.payments)
+
+
+def _write_ledger(ledger: Ledger, store: Store) -> Ledger:
+    return Ledger(*store.write_all(dict(zip(LEDGER_TABLES, ledger, strict=True))).values())

@@ -71,23 +71,23 @@ def payment_overview(spark: SparkSession, source: str, output: str | None = None
 
 def rank_decile_stats(spark: SparkSession, source: str) -> DataFrame:
     """Describe spend within each decile of the payment ranking, with the figures for a box plot."""
-    return spending.rank_decile_stats(_totals(RawTables(spark, source)))
+    return spending.rank_decile_stats(_totals(RawTables(spark, source))).orderBy("rank_decile")
 
 
 def spend_density_curve(spark: SparkSession, source: str, *, points: int = 200) -> DataFrame:
     """Estimate the smooth distribution of spend per person."""
-    return density_curve(_totals(RawTables(spark, source)), spending.SPEND, points)
+    return density_curve(_totals(RawTables(spark, source)), spending.SPEND, points).orderBy("point")
 
 
 def customer_histograms(spark: SparkSession, source: str) -> DataFrame:
     """Bin persons by total spend and by order count, and repeat orders by their gap."""
     raw = RawTables(spark, source)
-    return intervals.customer_histograms(_totals(raw), _intervals(raw))
+    return intervals.customer_histograms(_totals(raw), _intervals(raw)).orderBy("measure", "bin")
 
 
 def payment_method_summary(spark: SparkSession, source: str) -> DataFrame:
     """Compare payment types by number of orders, total amount and mean amount per order."""
-    return spending.payment_method_summary(_details(RawTables(spark, source)))
+    return spending.payment_method_summary(_details(RawTables(spark, source))).orderBy(F.desc("total_amount"))
 
 
 def payment_method_diversity(spark: SparkSession, source: str) -> DataFrame:
@@ -120,7 +120,7 @@ def interval_bands(spark: SparkSession, source: str, output: str | None = None)
 def monthly_repeat_orders(spark: SparkSession, source: str) -> DataFrame:
     """Follow the number of all orders and of repeat orders month by month."""
     raw = RawTables(spark, source)
-    return intervals.monthly_repeat_orders(with_person(raw.orders, raw.customers))
+    return intervals.monthly_repeat_orders(with_person(raw.orders, raw.customers)).orderBy("purchase_month")
 
 
 def _totals(raw: RawTables) -> DataFrame:

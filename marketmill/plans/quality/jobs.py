@@ -1,15 +1,22 @@
 """Jobs that audit the raw tables as they are, before any cleaning."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from marketmill.operators import duplicates
 from marketmill.operators.orders import APPROVED, DELIVERED, HANDED_TO_CARRIER
 from marketmill.operators.profiling import columns, numeric, order_dates, quality, redundancy
 from marketmill.operators.profiling.cells import Tables
-from marketmill.runtime import run_together
+from marketmill.runtime import checkpoint, run_together
 from marketmill.sources.raw import RawTables
+from marketmill.sources.schemas import RAW_SCHEMAS
 from marketmill.sources.store import Store
 
+TABLES_WITH_NUMBERS = [
+    name for name, schema in RAW_SCHEMAS.items() if any(isinstance(field.dataType, NumericType) for field in schema)
+]
+
 FENCED_COLUMNS = {
     "order_items": ("price", "freight_value"),
     "order_payments": ("payment_value",),
@@ -51,7 +58,7 @@ def write_quality_report(tables: Tables, store: Store) -> DataFrame:
 
 def missing_values(spark: SparkSession, source: str) -> DataFrame:
     """List every column with missing values, and grade how serious the gap is."""
-    return columns.missing_values(columns.null_counts(RawTables(spark, source)))
+    return columns.missing_values(columns.null_counts(RawTables(spark, source))).orderBy(F.desc("missing_pct"))
 
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -92,7 +99,7 @@ def missing_dates_by_status(spark: SparkSession, source: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Count the outliers of every numeric column by the interquartile rule, with exact quartiles."""
-    return numeric.iqr_outliers(RawTables(spark, source))
+    return numeric.iqr_outliers(RawTables(spark, source).only(*TABLES_WITH_NUMBERS)).orderBy(F.desc("outlier_count"))
 
 
 def approx_outlier_fences(spark: SparkSession, source: str) -> DataFrame:
@@ -102,8 +109,13 @@ def approx_outlier_fences(spark: SparkSession, source: str) -> DataFrame:
 
 def cleaning_recommendations(spark: SparkSession, source: str, *, exploratory: bool = False) -> DataFrame:
     """Turn gaps, copies and outliers into prioritised actions. The exploratory scale is milder and skips outliers."""
-    raw = RawTables(spark, source)
-    findings = columns.missing_values(columns.null_counts(raw)), redundancy.duplicate_rows(raw)
-    if exploratory:
-        return quality.cleaning_recommendations(*findings, gap_actions=quality.EXPLORATORY_GAP_ACTIONS)
-    return quality.cleaning_recommendations(*findings, numeric.iqr_outliers(raw))
+    tables = dict(RawTables(spark, source))
+    scans = {
+        "missing": lambda: checkpoint(columns.missing_values(columns.null_counts(tables))),
+        "duplicates": lambda: checkpoint(redundancy.duplicate_rows(tables)),
+    }
+    if not exploratory:
+        scans["outliers"] = lambda: checkpoint(numeric.iqr_outliers(tables))
+    scale = quality.EXPLORATORY_GAP_ACTIONS if exploratory else quality.GAP_ACTIONS
+    advice = quality.cleaning_recommendations(**run_together(spark, scans), gap_actions=scale)
+    return advice.orderBy(F.array_position(F.lit(quality.PRIORITIES), F.col("priority")), F.desc("pct"))

@@ -45,7 +45,7 @@ def kpi_marts_refresh(spark: SparkSession, source: str, output: str | None = Non
         {
             "cohort_ltv": lambda: cohorts.cohort_ltv(cohorts.lifetime_values(orders)),
             "rfm_grid": lambda: segments.rfm_grid(segments.rfm_measures(sold(orders), as_of)),
-            "new_vs_returning": lambda: _new_vs_returning(orders, raw.customers),
+            "new_vs_returning": lambda: segments.new_vs_returning(orders, raw.customers),
             "revenue_by_period": lambda: revenue.revenue_by_period(sold(orders)),
             "revenue_days": lambda: revenue.revenue_days(sold(orders)),
             "revenue_yoy": lambda: revenue.revenue_yoy(sold(orders)),
@@ -69,22 +69,22 @@ def kpi_marts_refresh(spark: SparkSession, source: str, output: str | None = Non
 
 def revenue_by_period(spark: SparkSession, source: str) -> DataFrame:
     """Compute the revenue of valid orders per day, month and year."""
-    return revenue.revenue_by_period(_sales(spark, source))
+    return revenue.revenue_by_period(_sales(spark, source)).orderBy("grain", "period_start")
 
 
 def revenue_daily(spark: SparkSession, source: str) -> DataFrame:
     """Compute the revenue of valid orders per day."""
-    return revenue.revenue_daily(_sales(spark, source))
+    return revenue.revenue_daily(_sales(spark, source)).orderBy("purchase_date")
 
 
 def revenue_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Compute the revenue of valid orders per month."""
-    return revenue.revenue_monthly(_sales(spark, source))
+    return revenue.revenue_monthly(_sales(spark, source)).orderBy("purchase_month")
 
 
 def revenue_yearly(spark: SparkSession, source: str) -> DataFrame:
     """Compute the revenue of valid orders per year."""
-    return revenue.revenue_yearly(_sales(spark, source))
+    return revenue.revenue_yearly(_sales(spark, source)).orderBy("purchase_year")
 
 
 def revenue_days(spark: SparkSession, source: str, *, n: int = 30, latest: bool = False) -> DataFrame:
@@ -123,7 +123,7 @@ def headline_metrics(spark: SparkSession, source: str) -> DataFrame:
 def new_vs_returning(spark: SparkSession, source: str) -> DataFrame:
     """Split customers into one-time and returning buyers, once by customer record and once by person."""
     raw = RawTables(spark, source)
-    return _new_vs_returning(raw.orders, raw.customers)
+    return segments.new_vs_returning(raw.orders, raw.customers)
 
 
 def rfm_scores(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -133,22 +133,22 @@ def rfm_scores(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> Data
 
 def rfm_grid(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> DataFrame:
     """Count the customers in each cell of the grid of recency and frequency quintiles."""
-    return segments.rfm_grid(segments.rfm_measures(_sales(spark, source), as_of))
+    return segments.rfm_grid(segments.rfm_measures(_sales(spark, source), as_of)).orderBy("r_score", "f_score")
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Track how many customers of each monthly cohort order again in each later month."""
-    return cohorts.cohort_retention(RawTables(spark, source).orders)
+    return cohorts.cohort_retention(RawTables(spark, source).orders).orderBy("cohort_month", "period_number")
 
 
 def retention_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Lay cohort retention out with one row per cohort and one cell per month since its first."""
-    return cohorts.retention_matrix(cohort_retention(spark, source))
+    return cohorts.retention_matrix(cohorts.cohort_retention(RawTables(spark, source).orders)).orderBy("cohort_month")
 
 
 def cohort_ltv(spark: SparkSession, source: str) -> DataFrame:
     """Compute the mean, exact median and total lifetime value of each monthly cohort."""
-    return cohorts.cohort_ltv(cohorts.lifetime_values(_orders(RawTables(spark, source))))
+    return cohorts.cohort_ltv(cohorts.lifetime_values(_orders(RawTables(spark, source)))).orderBy("cohort_month")
 
 
 def approx_cohort_ltv(spark: SparkSession, source: str) -> DataFrame:
@@ -180,7 +180,8 @@ def delivery_by_distance(spark: SparkSession, source: str, *, band_km: int = 250
     """Relate transit time and late delivery to the distance between seller and customer."""
     raw = RawTables(spark, source)
     areas = geography.zip_reference(raw.geolocation)
-    return fulfilment.delivery_by_distance(raw.orders, raw.order_items, raw.customers, raw.sellers, areas, band_km)
+    bands = fulfilment.delivery_by_distance(raw.orders, raw.order_items, raw.customers, raw.sellers, areas, band_km)
+    return bands.orderBy("band_start_km")
 
 
 def _orders(raw: RawTables) -> DataFrame:
@@ -193,8 +194,3 @@ def _sales(spark: SparkSession, source: str) -> DataFrame:
 
 def _standardized_customers(raw: RawTables) -> DataFrame:
     return geography.standardize_customers(raw.customers, geography.zip_reference(raw.geolocation))
-
-
-def _new_vs_returning(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    by_person = segments.new_vs_returning(with_person(orders, customers), PERSON)
-    return segments.new_vs_returning(orders).unionByName(by_person)

@@ -17,7 +17,7 @@ from marketmill.operators.finance import Ledger
 from marketmill.operators.joins import union_all
 from marketmill.operators.products import translate_categories
 from marketmill.operators.reviews import clean_reviews
-from marketmill.plans.accounting.jobs import PREPARED_TABLES, write_prepared_ledger
+from marketmill.plans.accounting.jobs import LEDGER_TABLES, write_prepared_ledger
 from marketmill.plans.cleaning.jobs import write_cleaned_tables
 from marketmill.plans.customers.jobs import write_order_intervals, write_payment_details, write_payment_rank
 from marketmill.plans.locations.jobs import write_enriched_customers, write_enriched_sellers, write_zip_reference
@@ -112,7 +112,7 @@ class FullRun:
             "customers": self.store.read("enriched_customers"),
             "sellers": self.store.read("enriched_sellers"),
             "products": self.store.read("products_with_translations"),
-            **{name: self.store.section("prepared").read(name) for name in PREPARED_TABLES},
+            **{name: self.store.section("prepared").read(name) for name in LEDGER_TABLES},
             "reviews": clean_reviews(self.store.section("cleaned").read("order_reviews")),
         }
         self.store.write("warehouse_load_report", self.warehouse.load(tables))

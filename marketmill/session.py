@@ -8,6 +8,8 @@ SETTINGS = {
     # Joins count on adaptive execution to split the partition that holds a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide that partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Joins whose partitions turn out this small are hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A full run generates far more classes than the 100 that Spark keeps by default.

@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from marketmill.functions.columns import as_column
 from marketmill.functions.csv_fields import parse_field
+from marketmill.sources.csv_records import read_records, under_header
 from marketmill.sources.schemas import resolve_columns
 
 # UTF-8 with a header; quotes are escaped by doubling, and white space belongs to the value.
@@ -18,23 +19,30 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# A file with line breaks inside fields is read by a single task, so exports are kept to a bounded size.
+# Spark reads a file with line breaks inside fields in a single task. Exports therefore keep their files small,
+# and a table with a larger file than this is put together from plain lines instead.
 ROWS_PER_FILE = 1_000_000
+MAX_UNSPLIT_BYTES = 512 * 2**20
 
 
-def read_csv_table(
-    spark: SparkSession, path: str | list[str], schema: StructType, *, multi_line: bool = False
-) -> DataFrame:
+def read_csv_table(spark: SparkSession, paths: list[str], schema: StructType, *, multi_line: bool = False) -> DataFrame:
     """Read someone else's CSV against a schema, matching columns by their header.
 
     Tokens such as NA and values that are not of their column's type become null. A record with the wrong
     number of fields stops the job; `csv_records.parse_records` quarantines such records instead.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multi_line, mode="FAILFAST", enforceSchema=False)
-    text = resolve_columns(reader.csv(path), schema.names)
+    if multi_line and _has_large_file(spark, paths):
+        text = under_header(read_records(spark, paths))
+    else:
+        text = spark.read.options(**DIALECT, multiLine=multi_line, mode="FAILFAST", enforceSchema=False).csv(paths)
+    text = resolve_columns(text, schema.names)
     return text.select(*(parse_field(as_column(field.name), field.dataType).alias(field.name) for field in schema))
 
 
+def _has_large_file(spark: SparkSession, paths: list[str]) -> bool:
+    return not spark.read.load(paths, "binaryFile").where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty()
+
+
 def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files, each with a header.
 

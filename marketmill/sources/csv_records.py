@@ -15,16 +15,20 @@ from marketmill.runtime import checkpoint
 from marketmill.sources import files
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every CSV file in a folder and its direct subfolders.
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of every CSV file in a folder and its direct subfolders. Spark logs and skips corrupt files."""
+    entries = files.join(files.escape_pattern(folder), "*")
+    return read_records(spark, [entries], pathGlobFilter="*.csv", ignoreCorruptFiles=True)
+
+
+def read_records(spark: SparkSession, paths: list[str], **options: str | bool) -> DataFrame:
+    """The records of CSV files whose fields may span lines. Empty lines between records are ignored.
 
     Files are read as plain lines, so that even one huge file is shared between tasks, and the lines of a
     record are joined afterwards. `record_id` follows the order of the paths, so it is stable as long as new
-    deliveries sort after the earlier ones. Spark logs and skips the files that it cannot read.
+    deliveries sort after the earlier ones.
     """
-    text = spark.read.options(lineSep="\n", ignoreCorruptFiles=True, pathGlobFilter="*.csv").text(
-        files.join(files.escape_pattern(folder), "*")
-    )
+    text = spark.read.options(lineSep="\n", **options).text(paths)
     lines = _mark_record_ends(
         text.select(
             *named(
@@ -94,6 +98,19 @@ def _follow_quotes(steps: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
+def under_header(records: DataFrame) -> DataFrame:
+    """The records of one table as text columns, named by its header. A record that does not fit stops the job."""
+    records = checkpoint(records.select("file_path", "record_no", split_fields("record_text").alias("fields")))
+    is_header = F.col("record_no") == 0
+    headers = [row.fields for row in records.where(is_header).select("fields").distinct().take(2)]
+    if len(headers) != 1:
+        raise ValueError(f"the files of a table need one common header, not {headers}")
+    names = headers[0]
+    complaint = F.raise_error(F.format_string("malformed record %d in %s", "record_no", "file_path"))
+    fields = F.when(F.size("fields") == len(names), F.col("fields")).otherwise(complaint)
+    return records.where(~is_header).select(*(fields[index].alias(name) for index, name in enumerate(names)))
+
+
 def parse_records(records: DataFrame, file_name: str, schema: StructType, key: str) -> tuple[DataFrame, DataFrame]:
     """Split the records of the files with this name into typed rows and a quarantine.
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from marketmill.sources import files
 from marketmill.sources.csv_files import read_csv_table
-from marketmill.sources.csv_records import read_records
+from marketmill.sources.csv_records import read_folder
 from marketmill.sources.schemas import CSV_RECORDS_SCHEMA, RAW_SCHEMAS, conform, resolve_columns
 from marketmill.sources.store import Store
 
@@ -100,7 +100,7 @@ class RawTables(Mapping[str, DataFrame]):
     def deliveries(self, csv_folder: str | None = None) -> DataFrame:
         """Unparsed CSV records: those of the files in `csv_folder`, or else the `csv_records` table."""
         if csv_folder:
-            return read_records(self.spark, csv_folder)
+            return read_folder(self.spark, csv_folder)
         if (path := self._parquet_path("csv_records")) is None:
             raise FileNotFoundError(f"no table csv_records in {self.folder}, and no folder of CSV files given")
         return self._read_parquet(path, CSV_RECORDS_SCHEMA)
@@ -135,7 +135,7 @@ class RawTables(Mapping[str, DataFrame]):
     def _read_csv(self, name: str) -> DataFrame:
         for pattern in (f"{name}.csv", EXPORT_FILE_PATTERNS[name]):
             if paths := files.find(self.spark, self.folder, pattern):
-                # Only review comments span lines, and a file read that way cannot be split between tasks.
+                # Only review comments span lines.
                 table = read_csv_table(self.spark, paths, RAW_SCHEMAS[name], multi_line=name == "order_reviews")
                 return Store(self.spark).write(name, table)
         raise FileNotFoundError(f"no table {name} in {self.folder}")

@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from marketmill.plans.deliveries import jobs
+from marketmill.sources import csv_files
 from marketmill.sources.csv_catalog import read_catalog
-from marketmill.sources.csv_records import read_records
+from marketmill.sources.csv_records import read_folder
 from marketmill.sources.raw import RawTables
 from marketmill.sources.schemas import RAW_SCHEMAS
 from marketmill.sources.store import Store
@@ -45,7 +46,7 @@ def test_records_are_found_wherever_a_file_is_split(spark, configure, tmp_path,
     records = [as_record(pair) for pair in zip(texts[::2], texts[1::2], strict=True)]
     records[20:20] = ['a 5" disk,stray quote', as_record(["long\n\n" * 60, '""\n' * 60])]
     folder = write_files(tmp_path, {"a+b c/x.csv": line_end.join(records) + line_end * 2, "y.csv": "h\n\n1"})
-    found = read_records(spark, folder).orderBy("record_id").collect()
+    found = read_folder(spark, folder).orderBy("record_id").collect()
     assert [(row.record_no, row.record_text) for row in found] == [*enumerate(records), (0, "h"), (1, "1")]
     assert found[0].file_path.endswith("/a+b c/x.csv")
 
@@ -121,6 +122,16 @@ def test_raw_csv_is_matched_by_header_and_must_be_well_formed(spark, tmp_path):
         raw.products.collect()
 
 
+@pytest.mark.parametrize("largest_unsplit", [10, 10**6])
+def test_raw_reviews_read_the_same_whether_or_not_their_file_is_split(spark, tmp_path, monkeypatch, largest_unsplit):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", largest_unsplit)
+    rows = [(f"r{n}", "o", 4, None, text, datetime(2023, 1, 1), None) for n, text in enumerate(awkward_texts(200))]
+    text = "\n".join([REVIEW_HEADER, *map(as_record, rows)])
+    assert_same_rows(RawTables(spark, write_files(tmp_path / "good", {"order_reviews.csv": text})).reviews, rows)
+    with pytest.raises(Exception, match="(?i)FAILED_READ_FILE|malformed"):
+        RawTables(spark, write_files(tmp_path / "bad", {"order_reviews.csv": f"{text}\ntoo,few"})).reviews.collect()
+
+
 def test_deliveries_may_be_applied_in_any_order_and_twice(spark, source, odd_source, output):
     tables = odd_tables()
     for day in ("d2", "d1", "d2"):

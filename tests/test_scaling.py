@@ -71,6 +71,13 @@ def test_revenue_reads_only_what_it_needs(spark, sample_source, configure):
     assert "ReadSchema: struct<order_id:string,price:decimal(10,2)>" in plan
 
 
+@pytest.mark.parametrize("name", ["new_vs_returning", "repetitive_columns", "referential_integrity"])
+def test_a_result_used_twice_is_shuffled_once(spark, sample_source, name):
+    result = JOBS[name](spark, sample_source)
+    result.collect()
+    assert re.search("ReusedExchange .* Exchange hashpartitioning", executed_plan(result))
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or runtime.shared_folder(spark)
     assert shared.removeprefix("file:") in runtime.scratch_folder(spark)
