@@ -39,7 +39,8 @@ class Cleaning:
         """Per table: rows and missing cells, before and after. `cleaned` should be read back from storage."""
 
         def measure(tables: Tables, rows: str, gaps: str) -> DataFrame:
-            return null_counts(tables).groupBy("dataset").agg(F.max("row_count").alias(rows), F.sum("null_count").alias(gaps))
+            by_table = null_counts(tables).groupBy("dataset")
+            return by_table.agg(F.max("row_count").alias(rows), F.sum("null_count").alias(gaps))
 
         before = measure(self._raw, "original_rows", "missing_cells_before")
         after = measure(cleaned, "cleaned_rows", "missing_cells_after")

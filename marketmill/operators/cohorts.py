@@ -78,7 +78,7 @@ def cohort_ltv(customers: DataFrame) -> DataFrame:
         )
     )
     medians = describe(measurements(customers, ["lifetime_value"], ["cohort_month"]), ["cohort_month"], MEDIAN)
-    return lookup(cohorts, medians, "cohort_month", match_nulls=True).select(
+    return lookup(cohorts, medians, "cohort_month", match_nulls=["cohort_month"]).select(
         "cohort_month", "cohort_size", "avg_ltv", F.col("median").alias("median_ltv"), "total_cohort_ltv"
     )
 

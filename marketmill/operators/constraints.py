@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.columns import any_of
 from marketmill.operators.duplicates import repeated_keys
-from marketmill.operators.joins import broadcast_if_small, lookup
+from marketmill.operators.joins import is_small, lookup
 from marketmill.runtime import checkpoint
 from marketmill.sources.schemas import WarehouseTable, conform, text_limits
 
@@ -17,11 +17,10 @@ PRIMARY_KEY = "primary_key"
 
 def row_rules(df: DataFrame, table: WarehouseTable) -> dict[tuple[str, str], str]:
     """By rule and column name, the SQL condition under which a single row breaks the rule."""
-    lengths = {("max_length", name): f"length({name}) > {limit}" for name, limit in text_limits(df.schema).items()}
-    ranges = {
-        ("score_range", name): f"{name} NOT BETWEEN {low} AND {high}" for name, (low, high) in table.score_ranges.items()
-    }
-    return lengths | ranges
+    rules = {("max_length", name): f"length({name}) > {limit}" for name, limit in text_limits(df.schema).items()}
+    for name, (low, high) in table.score_ranges.items():
+        rules["score_range", name] = f"{name} NOT BETWEEN {low} AND {high}"
+    return rules
 
 
 def constraint_violations(df: DataFrame, table: WarehouseTable) -> DataFrame:
@@ -49,7 +48,8 @@ def validate(df: DataFrame, table: WarehouseTable) -> tuple[DataFrame, DataFrame
         f"{rule}({column})": F.expr(broken) for (rule, column), broken in row_rules(rows, table).items()
     }
     if key := table.primary_key:
-        rows = lookup(rows, broadcast_if_small(repeated_keys(rows, key)), key)
+        repeated = checkpoint(repeated_keys(rows, key))
+        rows = lookup(rows, repeated, key, broadcast=is_small(repeated))
         faults[f"{PRIMARY_KEY}({','.join(key)})"] = F.isnotnull("copies") | any_of(map(F.isnull, key))
     reason = F.concat_ws("; ", *(F.when(broken, name) for name, broken in faults.items()))
     judged = rows.select(*table.schema.names, reason.alias("reason"))

@@ -28,14 +28,15 @@ QUANTITY_WORDS = ("price", "amount", "freight", "quantity", "count")
 
 def type_advice(statistics: DataFrame) -> DataFrame:
     """Per column: a narrower type that holds all its values, and whether its text looks like several fields."""
-    few_texts = (F.col("kind") == "text") & (F.col("distinct_count") > 0) & (F.col("distinct_ratio") < CATEGORY_BELOW_RATIO)
+    few_texts = F.isnotnull("word_total") & (F.col("distinct_ratio") < CATEGORY_BELOW_RATIO)
+    narrow_type = F.when(few_texts, "category").when(F.col("fits_float32"), "float32").otherwise(_narrowest_integer())
     words = F.try_divide("word_total", "non_null_count")
     return statistics.select(
         "dataset",
         "column_name",
         "distinct_ratio",
         *named(
-            narrow_type=F.coalesce(_narrowest_integer(), F.when(F.col("fits_float32"), "float32").when(few_texts, "category")),
+            narrow_type=narrow_type,
             average_word_count=words,
             split_candidate=flag((words > SPLIT_ABOVE_WORDS) & F.col("has_separator")),
         ),
@@ -112,7 +113,7 @@ def table_structure(statistics: DataFrame, inclusions: DataFrame) -> DataFrame:
 
 def suggest_constraints(tables: Tables) -> DataFrame:
     """The constraints that already hold: not_null and unique for id columns, non_negative for quantities."""
-    cells = Cells(tables, lambda column: column.is_named("id") or column.is_numeric and column.is_named(*QUANTITY_WORDS))
+    cells = Cells(tables, lambda c: c.is_named("id") or (c.is_numeric and c.is_named(*QUANTITY_WORDS)))
     offences = {
         "not_null": F.count_if(~cells.is_present()),
         "unique": F.count_if(F.col("frequency") > 1),
@@ -128,9 +129,7 @@ def suggest_constraints(tables: Tables) -> DataFrame:
     )
 
 
-def denormalization_advice(
-    tables: Tables, relation: Link, columns: Sequence[str], commonest: int = 10
-) -> DataFrame:
+def denormalization_advice(tables: Tables, relation: Link, columns: Sequence[str], commonest: int = 10) -> DataFrame:
     """Advise copying `columns` from the parent into the child, if it has any of the child's commonest keys.
 
     The result is one row with the number of such keys and of their rows, or no row.
@@ -138,7 +137,7 @@ def denormalization_advice(
     key = relation.column_a
     frequent = tables[relation.table_a].select(key).dropna().groupBy(key).count().orderBy(F.desc("count"), key)
     parent_keys = tables[relation.table_b].select(F.col(relation.column_b).alias(key)).distinct()
-    matched = lookup(parent_keys, F.broadcast(frequent.limit(commonest)), key, "inner")
+    matched = lookup(parent_keys, frequent.limit(commonest), key, "inner", broadcast=True)
     return matched.agg(
         *named(
             from_table=F.lit(relation.table_b),

@@ -1,13 +1,15 @@
 """Candidate keys and functional dependencies within a table."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import named
+from marketmill.operators.joins import union_all
 from marketmill.operators.profiling.cells import (
     COLUMN_ID,
     PAIR_ID,
@@ -22,7 +24,6 @@ from marketmill.operators.profiling.cells import (
     session_of,
     stack,
 )
-from marketmill.operators.joins import union_all
 from marketmill.runtime import literal_table
 
 FACT_TABLE_WORDS = ("order", "item", "payment")
@@ -39,21 +40,31 @@ class Candidate:
     def dataset(self) -> str:
         return self.columns[0].dataset
 
-    def slots(self) -> dict[tuple[str, int], ColumnInfo]:
-        """The columns by type and by their turn among the candidate's columns of that type."""
-        types = [column.wide_type for column in self.columns]
-        return {(types[index], types[:index].count(types[index])): column for index, column in enumerate(self.columns)}
+    @property
+    def names(self) -> str:
+        return ",".join(column.name for column in self.columns)
+
+    @property
+    def has_null_sql(self) -> str:
+        return " OR ".join(f"{column.sql} IS NULL" for column in self.columns)
+
+    @property
+    def slots(self) -> dict[tuple[str, int], str]:
+        """Each column's SQL, by its type and by its turn among the candidate's columns of that type."""
+        turns = defaultdict(count)
+        return {(column.wide_type, next(turns[column.wide_type])): column.sql for column in self.columns}
 
 
-def list_candidates(columns: Sequence[ColumnInfo]) -> list[Candidate]:
-    """For one table: every column, every pair of id columns and, in a fact table, its first ids with a date."""
-    candidates = [Candidate("single", (column,)) for column in columns]
-    candidates += [Candidate("pair", pair) for pair in combinations((c for c in columns if c.is_named("id")), 2)]
-    keys = [column for column in columns if column.is_named("id", "key")][:2]
-    dates = [column for column in columns if column.is_named("date")][:1]
-    if keys and dates and any(word in columns[0].dataset.lower() for word in FACT_TABLE_WORDS):
-        candidates.append(Candidate("fact", tuple(column for column in columns if column in keys + dates)))
-    return candidates
+def list_candidates(tables: Tables) -> Iterator[Candidate]:
+    """Every column, every pair of id columns and, in a fact table, its first two ids with its first date."""
+    for dataset, columns in by_dataset(list_columns(tables)).items():
+        ids = [column for column in columns if column.is_named("id")]
+        keys = [column for column in columns if column.is_named("id", "key")][:2]
+        dates = [column for column in columns if column.is_named("date")][:1]
+        yield from (Candidate("single", (column,)) for column in columns)
+        yield from (Candidate("pair", pair) for pair in combinations(ids, 2))
+        if keys and dates and any(word in dataset.lower() for word in FACT_TABLE_WORDS):
+            yield Candidate("fact", tuple(column for column in columns if column in keys + dates))
 
 
 def candidate_keys(tables: Tables) -> DataFrame:
@@ -61,32 +72,17 @@ def candidate_keys(tables: Tables) -> DataFrame:
 
     Null equals null. A single column must also be free of nulls. All candidates share one shuffle.
     """
-    candidates = dict(enumerate(c for columns in by_dataset(list_columns(tables)).values() for c in list_candidates(columns)))
-    slots = list(dict.fromkeys(slot for candidate in candidates.values() for slot in candidate.slots()))
-
-    def combinations_in(dataset: str) -> DataFrame:
-        own = {key: candidate.slots() for key, candidate in candidates.items() if candidate.dataset == dataset}
-        has_null = {key: " OR ".join(f"{c.sql} IS NULL" for c in columns.values()) for key, columns in own.items()}
-        values = (
-            choose_sql(CANDIDATE_ID, {key: columns[slot].sql for key, columns in own.items() if slot in columns}, slot[0])
-            for slot in slots
-        )
-        return repeat_rows(tables[dataset], CANDIDATE_ID, own).selectExpr(
-            CANDIDATE_ID,
-            f"{choose_sql(CANDIDATE_ID, has_null, 'boolean')} AS has_null",
-            *(f"{value} AS _slot_{index}" for index, value in enumerate(values)),
-        )
-
-    rows = union_all(map(combinations_in, tables))
+    candidates = dict(enumerate(list_candidates(tables)))
+    values, copies = _candidate_values(tables, candidates), F.col("count")
     figures = (
-        rows.groupBy(*rows.columns)
+        values.groupBy(*values.columns)
         .count()
         .groupBy(CANDIDATE_ID)
-        .agg(*named(surplus_rows=F.sum(F.col("count") - 1), null_rows=F.sum(F.when(F.col("has_null"), F.col("count")))))
+        .agg(*named(surplus_rows=F.sum(copies - 1), null_rows=F.sum(F.when(F.col("has_null"), copies))))
     )
     catalog = literal_table(
         session_of(tables),
-        [(key, c.dataset, c.kind, ",".join(column.name for column in c.columns)) for key, c in candidates.items()],
+        [(number, candidate.dataset, candidate.kind, candidate.names) for number, candidate in candidates.items()],
         f"{CANDIDATE_ID} int, dataset string, kind string, column_names string",
     )
     nulls_allowed = (F.col("kind") != "single") | (F.col("null_rows") == 0)
@@ -98,6 +94,22 @@ def candidate_keys(tables: Tables) -> DataFrame:
     )
 
 
+def _candidate_values(tables: Tables, candidates: Mapping[int, Candidate]) -> DataFrame:
+    """One row per candidate and row of its table. The values stand in typed slots that all candidates share."""
+    slots = dict.fromkeys(slot for candidate in candidates.values() for slot in candidate.slots)
+
+    def of_table(dataset: str) -> DataFrame:
+        own = {number: candidate for number, candidate in candidates.items() if candidate.dataset == dataset}
+        has_null = choose_sql(CANDIDATE_ID, {number: c.has_null_sql for number, c in own.items()}, "boolean")
+        columns = [CANDIDATE_ID, f"{has_null} AS has_null"]
+        for index, slot in enumerate(slots):
+            values = {number: candidate.slots[slot] for number, candidate in own.items() if slot in candidate.slots}
+            columns.append(f"{choose_sql(CANDIDATE_ID, values, data_type=slot[0])} AS _slot_{index}")
+        return repeat_rows(tables[dataset], CANDIDATE_ID, own).selectExpr(*columns)
+
+    return union_all(map(of_table, tables))
+
+
 def functional_dependencies(tables: Tables) -> DataFrame:
     """For each column and each column to its right: whether the first determines the second.
 

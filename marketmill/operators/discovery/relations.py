@@ -136,11 +136,13 @@ def _check_types(cells: Cells, links: Sequence[Link]) -> None:
 def foreign_key_candidates(tables: Tables, samples: int = 5, *, same_name: bool = True) -> DataFrame:
     """Compare the `links_by_name`, and say which side, if any, has all its values in the other."""
     relation = (
-        F.when(F.col("only_in_a") == 0, "a_references_b").when(F.col("only_in_b") == 0, "b_references_a").otherwise("none")
-    )
-    return compare_columns(tables, links_by_name(tables, same_name=same_name), samples).select(
-        *Link._fields, "distinct_a", "distinct_b", "only_in_a", "only_in_b", relation.alias("relation"), "sample_only_in_a"
+        F.when(F.col("only_in_a") == 0, "a_references_b")
+        .when(F.col("only_in_b") == 0, "b_references_a")
+        .otherwise("none")
     )
+    counts = ("distinct_a", "distinct_b", "only_in_a", "only_in_b")
+    compared = compare_columns(tables, links_by_name(tables, same_name=same_name), samples)
+    return compared.select(*Link._fields, *counts, relation.alias("relation"), "sample_only_in_a")
 
 
 def inclusion_dependencies(candidates: DataFrame) -> DataFrame:

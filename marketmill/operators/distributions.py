@@ -3,18 +3,21 @@
 The functions take measurements: rows with some grouping columns, a non-null double `value`, and `units`, the
 number that `value` has been multiplied by. Decimals are measured in whole units, such as cents. Doubles hold
 those and their halves, quarters and eighths exactly, so a price that lies on a fence or on a bin edge is seen
-to lie on it.
+to lie on it. `by` names at least one grouping column; `column_index` serves for whole columns.
 """
 
 import math
+import sys
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from marketmill.functions.columns import any_of, named, quoted
-from marketmill.operators.joins import broadcast_if_small, lookup
+from marketmill.functions.numbers import clamp
+from marketmill.operators.joins import is_small, lookup
 from marketmill.operators.ordering import with_running_sums
 from marketmill.runtime import checkpoint, literal_table
 
@@ -62,9 +65,7 @@ def describe(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float
 
 def box_stats(values: DataFrame, by: Sequence[str], factor: float = IQR_FACTOR) -> DataFrame:
     """`describe`, plus the outlier fences, the number of values strictly outside, and the whiskers inside them."""
-    groups = [*by, "units"]
-    fenced = broadcast_if_small(_with_fences(_describe_in_units(values, by, QUARTILES), factor))
-    return _in_original_scale(_count_outliers(values, fenced, groups), by)
+    return _in_original_scale(_with_outliers(_describe_in_units(values, by, QUARTILES), values, by, factor), by)
 
 
 def approx_box_stats(values: DataFrame, by: Sequence[str], factor: float = IQR_FACTOR) -> DataFrame:
@@ -72,7 +73,7 @@ def approx_box_stats(values: DataFrame, by: Sequence[str], factor: float = IQR_F
     values = values.select(*by, (F.col("value") / F.col("units")).alias("value"))
     quartiles = F.percentile_approx("value", [QUARTILES["q1"], QUARTILES["q3"]], SKETCH_ACCURACY)
     summary = values.groupBy(*by).agg(*named(value_count=F.count("*"), q1=quartiles[0], q3=quartiles[1]))
-    return _count_outliers(values, broadcast_if_small(_with_fences(summary, factor)), by)
+    return _with_outliers(summary, values, by, factor)
 
 
 def _describe_in_units(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
@@ -82,12 +83,14 @@ def _describe_in_units(values: DataFrame, by: Sequence[str], quantiles: Mapping[
     The second keeps only their values, and a running count finds those on either side of each quantile.
     """
     value, count = F.col("value"), F.col("value_count")
-    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_E_FOLD)
+    magnitude = F.log1p(F.least(F.abs(value), F.lit(sys.float_info.max)))
+    bucket = (F.signum(value) * magnitude * BUCKETS_PER_E_FOLD).cast("int")
     values, key = values.select(*by, "units", "value", bucket.alias("bucket")), [*by, "bucket"]
     positions = {name: (count - 1) * probability for name, probability in quantiles.items()}
-    wanted = broadcast_if_small(_buckets_holding(values, by, positions.values()))
+    wanted = checkpoint(_buckets_holding(values, by, positions.values()))
+    join_wanted = partial(lookup, table=wanted, on=key, match_nulls=by, broadcast=is_small(wanted))
 
-    frequencies = lookup(values, wanted.select(*key), key, "left_semi", match_nulls=True).groupBy(*key, value).count()
+    frequencies = join_wanted(values, how="left_semi").groupBy(*key, value).count()
     counted = with_running_sums(frequencies, {"so_far_in_bucket": "count"}, ["value"], key)
     so_far = F.col("values_before") + F.col("so_far_in_bucket")
 
@@ -96,7 +99,7 @@ def _describe_in_units(values: DataFrame, by: Sequence[str], quantiles: Mapping[
         return F.when(below == above, below).otherwise(below + (above - below) * (position % 1))
 
     return (
-        lookup(counted, wanted, key, "inner", match_nulls=True)
+        join_wanted(counted, how="inner")
         .groupBy(*wanted.drop("bucket", "values_before").columns)
         .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
     )
@@ -129,21 +132,14 @@ def _buckets_holding(values: DataFrame, by: Sequence[str], positions: Iterable[C
     )
 
 
-def _with_fences(summary: DataFrame, factor: float) -> DataFrame:
-    reach = (F.col("q3") - F.col("q1")) * factor
-    return summary.withColumns({"lower_bound": F.col("q1") - reach, "upper_bound": F.col("q3") + reach})
-
-
-def _count_outliers(values: DataFrame, fenced: DataFrame, groups: Sequence[str]) -> DataFrame:
-    value = F.col("value")
+def _with_outliers(quartiles: DataFrame, values: DataFrame, by: Sequence[str], factor: float) -> DataFrame:
+    value, reach = F.col("value"), (F.col("q3") - F.col("q1")) * factor
+    fenced = checkpoint(quartiles.withColumns({"lower_bound": F.col("q1") - reach, "upper_bound": F.col("q3") + reach}))
+    with_fences = partial(lookup, table=fenced, on=by, how="inner", match_nulls=by, broadcast=is_small(fenced))
     outside = (value < F.col("lower_bound")) | (value > F.col("upper_bound"))
     inside = F.when(~outside, value)
-    counts = (
-        lookup(values, fenced, groups, "inner", match_nulls=True)
-        .groupBy(*groups)
-        .agg(*named(lower_whisker=F.min(inside), upper_whisker=F.max(inside), outlier_count=F.count_if(outside)))
-    )
-    return lookup(counts, fenced, groups, "inner", match_nulls=True)
+    figures = named(lower_whisker=F.min(inside), upper_whisker=F.max(inside), outlier_count=F.count_if(outside))
+    return with_fences(with_fences(values).groupBy(*by).agg(*figures))
 
 
 def _in_original_scale(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -162,27 +158,24 @@ def histogram(values: DataFrame, by: Sequence[str], bins: int | Column = 50) ->
     The last bin is closed. If all values are equal, the range is widened by 0.5 each way. `bins` may be an
     expression of the grouping columns.
     """
-    groups = [*by, "units"]
-    padding = F.when(F.min("value") == F.max("value"), F.col("units") / 2).otherwise(0)
-    ranges = broadcast_if_small(
-        values.groupBy(*groups)
-        .agg(*named(low=F.min("value") - padding, high=F.max("value") + padding))
-        .withColumn("bins", F.lit(bins))
-    )
+    least, greatest = F.min("value"), F.max("value")
+    padding = F.when(least == greatest, F.col("units") / 2).otherwise(0)
+    ranges = values.groupBy(*by, "units").agg(*named(low=least - padding, high=greatest + padding))
+    ranges = checkpoint(ranges.withColumn("bins", F.lit(bins)))
+
+    low, high, bin_count, index = map(F.col, ("low", "high", "bins", "bin"))
     filled = (
-        lookup(values, ranges, groups, "inner", match_nulls=True)
-        .groupBy(*ranges.columns, bin_of(F.col("value"), F.col("low"), F.col("high"), F.col("bins")).alias("bin"))
+        lookup(values.drop("units"), ranges, by, "inner", match_nulls=by, broadcast=is_small(ranges))
+        .groupBy(*by, bin_of(F.col("value"), low, high, bin_count).alias("bin"))
         .count()
     )
-    empty = ranges.select("*", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"), F.lit(0).alias("count"))
 
-    def edge(index: Column) -> Column:
-        return (F.col("low") + (F.col("high") - F.col("low")) * index / F.col("bins")) / F.col("units")
+    def edge(bins_below: Column) -> Column:
+        return (low + (high - low) * bins_below / bin_count) / F.col("units")
 
-    return (
-        filled.unionByName(empty)
-        .groupBy(*by, "bin", *named(lower_edge=edge(F.col("bin")), upper_edge=edge(F.col("bin") + 1)))
-        .agg(F.sum("count").alias("frequency"))
+    all_bins = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), bin_count - 1)))
+    return lookup(all_bins, filled, [*by, "bin"], match_nulls=by).select(
+        *by, "bin", *named(lower_edge=edge(index), upper_edge=edge(index + 1), frequency=F.zeroifnull("count"))
     )
 
 
@@ -205,7 +198,7 @@ def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:
 
     x = F.col("point") * step + low
     centre, reach = (F.col("value") - low) / step, KERNEL_REACH * bandwidth / step
-    nearby = F.sequence(F.greatest(F.floor(centre - reach), F.lit(0)), F.least(F.ceil(centre + reach), F.lit(points - 1)))
+    nearby = F.sequence(clamp(F.floor(centre - reach), 0, points - 1), clamp(F.ceil(centre + reach), 0, points - 1))
     contributions = (
         values.groupBy("value")
         .count()

@@ -6,6 +6,7 @@ the amounts. All amounts are exact decimals.
 
 from collections.abc import Mapping
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.columns import any_of, flag, named
 from marketmill.functions.numbers import MONEY, money_total, total
 from marketmill.operators.duplicates import drop_key_collisions
-from marketmill.operators.joins import broadcast_if_small, lookup, side_by_side, union_all
+from marketmill.operators.joins import is_small, lookup, side_by_side, union_all
 from marketmill.operators.orders import has_status
 from marketmill.runtime import checkpoint
 from marketmill.sources.schemas import AMOUNT
@@ -186,11 +187,9 @@ def financial_report(raw: Ledger, checked: Ledger) -> DataFrame:
 def drop_corrupt_orders(ledger: Ledger) -> Ledger:
     """Remove the orders that were shipped without any item, and their payments."""
     shipped = ledger.orders.where(has_status("shipped")).select("order_id")
-    corrupt = broadcast_if_small(shipped.join(ledger.items.select("order_id").distinct(), "order_id", "left_anti"))
-    return ledger._replace(
-        orders=ledger.orders.join(corrupt, "order_id", "left_anti"),
-        payments=lookup(ledger.payments, corrupt, "order_id", "left_anti"),
-    )
+    corrupt = checkpoint(shipped.join(ledger.items.select("order_id").distinct(), "order_id", "left_anti"))
+    without_corrupt = partial(lookup, table=corrupt, on="order_id", how="left_anti", broadcast=is_small(corrupt))
+    return Ledger(without_corrupt(ledger.orders), ledger.items, without_corrupt(ledger.payments))
 
 
 def flag_unusual_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:

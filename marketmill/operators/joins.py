@@ -1,46 +1,54 @@
 """Joins and unions that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import quoted
-from marketmill.runtime import checkpoint
 
 # Rows of keys and a few statistics; this many come to some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: Collection[str] = (),
+    broadcast: bool = False,
 ) -> DataFrame:
     """Join `rows`, where one key may be hot, to a `table` with at most one row per key.
 
-    Spark broadcasts the table if it measures it as small, and otherwise splits the hot key's partition between
+    Null equals null in the key columns named in `match_nulls`. Pass `broadcast` only for a table that is known
+    to be small, for instance from `is_small`.
+
+    Otherwise Spark broadcasts the table if it finds it small, and else splits the hot key's partition between
     tasks. It only splits when both sides come straight from a shuffle and no later step counts on the join's
     partitioning, which fails as soon as the table is an aggregate on the same key. Joining on the key's hash as
     well gives the join a partitioning of its own, so that the split is always possible.
     """
     keys = {f"_key_{index}": rows.schema[name] for index, name in enumerate([on] if isinstance(on, str) else on)}
-    own = ", ".join(quoted(key.name) for key in keys.values())
-    other = ", ".join(f"try_cast({alias} AS {key.dataType.simpleString()})" for alias, key in keys.items())
-    equalities = (
-        f"{quoted(key.name)} {'<=>' if match_nulls and key.nullable else '='} {alias}" for alias, key in keys.items()
-    )
-    condition = F.expr(" AND ".join([f"xxhash64({own}) = xxhash64({other})", *equalities]))
-    renamed = table.withColumnsRenamed({key.name: alias for alias, key in keys.items()})
-    return rows.join(renamed, condition, how).drop(*keys)
-
-
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute a table of per-group statistics once, count it, and mark it for broadcast if it is small.
-
-    A larger one is left unmarked and is joined by shuffle.
-    """
-    summary = checkpoint(summary)
-    return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
+    table = table.withColumnsRenamed({key.name: alias for alias, key in keys.items()})
+    conditions = [
+        f"{quoted(key.name)} {'<=>' if key.nullable and key.name in match_nulls else '='} {alias}"
+        for alias, key in keys.items()
+    ]
+    if broadcast:
+        table = F.broadcast(table)
+    else:
+        own = ", ".join(quoted(key.name) for key in keys.values())
+        other = ", ".join(f"try_cast({alias} AS {key.dataType.simpleString()})" for alias, key in keys.items())
+        conditions.insert(0, f"xxhash64({own}) = xxhash64({other})")
+    return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*keys)
+
+
+def is_small(summary: DataFrame) -> bool:
+    """Whether a table of keys and statistics may be broadcast. This counts its rows, so checkpoint it first."""
+    return summary.count() <= MAX_BROADCAST_ROWS
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -71,8 +71,8 @@ def _with_features(history: DataFrame) -> DataFrame:
 
 def churn_report(scores: DataFrame) -> DataFrame:
     """One row: the churned share beside the mean probability, and the exact area under the ROC curve."""
-    levels = scores.groupBy("churn_probability").agg(*named(lost=F.count_if("churned"), kept=F.count_if(~F.col("churned"))))
-    lost, kept = F.col("lost"), F.col("kept")
+    churned, lost, kept = map(F.col, ("churned", "lost", "kept"))
+    levels = scores.groupBy("churn_probability").agg(*named(lost=F.count_if(churned), kept=F.count_if(~churned)))
     persons = total(lost + kept)
     pairs_in_order = F.sum(lost * (F.col("kept_so_far") - kept / 2))
     return with_running_sums(levels, {"kept_so_far": kept}, ["churn_probability"]).agg(

@@ -23,6 +23,10 @@ from marketmill.runtime import checkpoint
 SLICE = "_slice"
 CARRIED = "_carried"
 
+# Hashing gives some tasks several slices and others none. That evens out over many waves of tasks; up to this
+# many waves, each slice is sent to a task of its own instead.
+FEW_WAVES = 4
+
 # monotonically_increasing_id() keeps the partition above this bit, and the row's index in it below.
 PARTITION_SHIFT = 33
 
@@ -36,8 +40,11 @@ class _SlicedWindow:
         self.spec = Window.partitionBy(SLICE, *partition_by).orderBy(*order_by)
 
     def evaluate(self, df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-        """Add columns over `spec`. Slices are cut by sampling, so only a checkpoint keeps them the same on every read."""
+        """Add columns over `spec`. Slices are cut by sampling, so it takes a checkpoint to keep them the same."""
         sliced = df.repartitionByRange(*self.partition_by, *self.order_by).withColumn(SLICE, F.spark_partition_id())
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if partitions <= FEW_WAVES * df.sparkSession.sparkContext.defaultParallelism:
+            sliced = sliced.repartitionById(partitions, F.col(SLICE))
         return checkpoint(sliced.withColumns({**columns, "_last": F.lead(SLICE).over(self.spec).isNull()}))
 
     def stitch(
@@ -55,7 +62,7 @@ class _SlicedWindow:
         hand_overs = rows.sparkSession.createDataFrame(fetched, last_rows.schema).select(
             *self.partition_by, F.lead(SLICE).over(Window.orderBy(SLICE)).alias(SLICE), carried.alias(CARRIED)
         )
-        joined = lookup(rows, F.broadcast(hand_overs), [SLICE, *self.partition_by], match_nulls=True)
+        joined = lookup(rows, hand_overs, [SLICE, *self.partition_by], match_nulls=self.partition_by, broadcast=True)
         return joined.withColumns(dict(corrections))
 
 
@@ -108,7 +115,7 @@ def with_rank(df: DataFrame, column: str, name: str, partition_by: Sequence[str]
     keys = [*partition_by, column]
     ties = df.groupBy(*keys).agg(F.count("*").alias("_ties"))
     counted = with_running_sums(ties, {"_so_far": "_ties"}, [F.desc_nulls_last(column)], partition_by)
-    return lookup(df, counted.selectExpr(*keys, f"_so_far - _ties + 1 AS {quoted(name)}"), keys, match_nulls=True)
+    return lookup(df, counted.selectExpr(*keys, f"_so_far - _ties + 1 AS {quoted(name)}"), keys, match_nulls=keys)
 
 
 def rows_at(df: DataFrame, order_by: Sequence[ColumnOrName], positions: Callable[[int], Iterable[int]]) -> list[Row]:

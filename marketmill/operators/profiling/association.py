@@ -18,6 +18,8 @@ from marketmill.operators.profiling.cells import COLUMN_ID, PAIR_ID, ColumnPairs
 from marketmill.operators.profiling.numeric import numeric_cells
 from marketmill.runtime import checkpoint, literal_table
 
+SIZES = ("pair_count", "levels_a", "levels_b")
+
 # Phi-K compares a table with a standard bivariate normal cut into equal bins over this many deviations each way.
 NORMAL_RANGE = 5.0
 # Finer bins than these no longer change that normal's chi-squared noticeably.
@@ -63,7 +65,7 @@ def cramers_v_matrix(tables: Tables) -> DataFrame:
     # The corrected number of levels less one, factored so that it is exactly 0 for one level or for n levels.
     freedom = F.try_divide(F.least((rows - 1) * (n - rows), (columns - 1) * (n - columns)), n - 1)
     figures = chi_squared(pairs).withColumn("cramers_v", F.sqrt(F.try_divide(phi_squared, freedom))).drop("chi2")
-    return pairs.per_pair(figures, ["pair_count", "levels_a", "levels_b"])
+    return pairs.per_pair(figures, SIZES)
 
 
 def phi_k_matrix(tables: Tables, bins: int = 10) -> DataFrame:
@@ -73,12 +75,9 @@ def phi_k_matrix(tables: Tables, bins: int = 10) -> DataFrame:
     coefficient is then solved; it is null if either column has a single level.
     """
     pairs = ColumnPairs(_binned(tables, bins))
-    solved = [
-        (row[PAIR_ID], row.pair_count, row.levels_a, row.levels_b, phi_k(row.chi2, row.pair_count, row.levels_a, row.levels_b))
-        for row in chi_squared(pairs).collect()
-    ]
+    solved = [(pair, *sizes, phi_k(chi2, *sizes)) for pair, *sizes, chi2 in chi_squared(pairs).collect()]
     schema = f"{PAIR_ID} int, pair_count bigint, levels_a bigint, levels_b bigint, phi_k double"
-    return pairs.per_pair(literal_table(pairs.spark, solved, schema), ["pair_count", "levels_a", "levels_b"])
+    return pairs.per_pair(literal_table(pairs.spark, solved, schema), SIZES)
 
 
 def _binned(tables: Tables, bins: int) -> Tables:

@@ -208,11 +208,13 @@ class ColumnPairs:
         """Per pair, `x` and `y` from each row that has both."""
 
         def of_table(pairs: Sequence[Pair]) -> DataFrame:
-            return repeat_rows(self.tables[pairs[0].dataset], PAIR_ID, (pair.id for pair in pairs)).selectExpr(
-                PAIR_ID,
-                f"{choose_sql(PAIR_ID, {pair.id: pair.a.sql for pair in pairs}, as_type)} AS x",
-                f"{choose_sql(PAIR_ID, {pair.id: pair.b.sql for pair in pairs}, as_type)} AS y",
-            )
+            columns = dict.fromkeys(column for pair in pairs for column in (pair.a, pair.b))
+            casts = (f"cast({column.sql} AS {as_type}) AS _{column.id}" for column in columns)
+            converted = self.tables[pairs[0].dataset].selectExpr(*casts)
+            x = choose_sql(PAIR_ID, {pair.id: f"_{pair.a.id}" for pair in pairs}, as_type)
+            y = choose_sql(PAIR_ID, {pair.id: f"_{pair.b.id}" for pair in pairs}, as_type)
+            repeated = repeat_rows(converted, PAIR_ID, (pair.id for pair in pairs))
+            return repeated.selectExpr(PAIR_ID, f"{x} AS x", f"{y} AS y")
 
         frames = map(of_table, by_dataset(self.pairs).values())
         return stack(self.spark, frames, f"{PAIR_ID} int, x {as_type}, y {as_type}").dropna()

@@ -117,7 +117,8 @@ def value_counts(tables: Tables) -> DataFrame:
     cells = Cells(tables)
     values = cells.frequencies().select(COLUMN_ID, cells.value("string").alias("value"), "frequency").dropna()
     numbered = with_position(values, "position", [F.desc("frequency"), "value"], [COLUMN_ID])
-    return cells.labelled(numbered).select("dataset", "column_name", "value", "frequency", F.col("position").cast("int"))
+    position = F.col("position").cast("int")
+    return cells.labelled(numbered).select("dataset", "column_name", "value", "frequency", position)
 
 
 def frequent_values(tables: Tables, n: int = 5, distinct_below: float | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ def numeric_pairs(tables: Tables) -> ColumnPairs:
 def pearson_matrix(tables: Tables) -> DataFrame:
     """Pearson's r per pair; null if either column is constant on the pair's rows."""
     pairs = numeric_pairs(tables)
-    figures = pairs.values("double").groupBy(PAIR_ID).agg(*named(pair_count=F.count("*"), pearson_r=correlation("x", "y")))
-    return pairs.per_pair(figures, ["pair_count"])
+    figures = named(pair_count=F.count("*"), pearson_r=correlation("x", "y"))
+    return pairs.per_pair(pairs.values("double").groupBy(PAIR_ID).agg(*figures), ["pair_count"])
 
 
 def spearman_matrix(tables: Tables) -> DataFrame:
@@ -36,7 +36,8 @@ def spearman_matrix(tables: Tables) -> DataFrame:
         .groupBy(PAIR_ID, "side", "value")
         .agg(F.sum("count").alias("ties"))
     )
-    counted = with_running_sums(ties, {"so_far": "ties"}, ["value"], [PAIR_ID, "side"]).join(F.broadcast(sizes), PAIR_ID)
+    counted = with_running_sums(ties, {"so_far": "ties"}, ["value"], [PAIR_ID, "side"])
+    counted = lookup(counted, sizes, PAIR_ID, "inner", broadcast=True)
     # The values below less those above: twice the distance of the value's rank from the mean rank.
     centred_rank = (2 * F.col("so_far") - F.col("ties") - F.col("pair_count")).cast("double")
     ranked = combinations

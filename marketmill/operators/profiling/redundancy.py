@@ -29,5 +29,6 @@ def duplicate_columns(tables: Tables) -> DataFrame:
         counts = ", ".join(f"struct({pair.id}, count_if(NOT {pair.a.sql} <=> {pair.b.sql}))" for pair in of_table)
         return tables[of_table[0].dataset].selectExpr(f"inline(array({counts})) AS ({PAIR_ID}, differing_rows)")
 
-    counted = stack(pairs.spark, map(compare, by_dataset(pairs.pairs).values()), f"{PAIR_ID} int, differing_rows bigint")
+    per_table = map(compare, by_dataset(pairs.pairs).values())
+    counted = stack(pairs.spark, per_table, f"{PAIR_ID} int, differing_rows bigint")
     return pairs.per_pair(counted, ["differing_rows"]).withColumn("is_duplicate", F.col("differing_rows") == 0)

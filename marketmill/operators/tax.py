@@ -38,7 +38,8 @@ def allocate_tax(items: DataFrame, payments: DataFrame) -> DataFrame:
         .where(F.col("estimated_icms") > 0)
         .select("order_id", F.col("estimated_icms").alias("order_icms"))
     )
-    lines = checkpoint(lookup(items.groupBy(*ITEM_KEY).agg(positive_price.alias("line_price")), taxed_orders, "order_id"))
+    lines = items.groupBy(*ITEM_KEY).agg(positive_price.alias("line_price"))
+    lines = checkpoint(lookup(lines, taxed_orders, "order_id"))
     taxed = lines.where(F.isnotnull("order_icms"))
     bases = taxed.groupBy("order_id").agg(*named(order_price=money_total("line_price"), line_count=F.count("*")))
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.operators import geography, spellings
-from marketmill.operators.joins import broadcast_if_small
 from marketmill.sources.raw import RawTables
 from marketmill.sources.store import Store
 
@@ -83,7 +82,7 @@ def write_enriched_sellers(sellers: DataFrame, areas: DataFrame, store: Store) -
 def location_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Report how many customer and seller cities were standardised, and how well coordinates cover them."""
     raw = RawTables(spark, source)
-    areas = broadcast_if_small(geography.zip_reference(raw.geolocation))
+    areas = Store(spark).write("zip_code_reference", geography.zip_reference(raw.geolocation))
     customers, sellers = geography.enrich_customers(raw.customers, areas), geography.enrich_sellers(raw.sellers, areas)
     return geography.location_quality(customers, "customers", "city_name_standardized").unionByName(
         geography.location_quality(sellers, "sellers", "was_standardized")

@@ -29,6 +29,7 @@ from marketmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+AREAS = "zip_code_reference"
 REPORTS = ("customer_payment_rank", "order_payment_details", "customer_order_intervals")
 
 AMOUNT_COLUMNS = {
@@ -40,12 +41,16 @@ AMOUNT_COLUMNS = {
 
 
 class StepFailed(RuntimeError):
+    """Names the step at which a run stopped. The original error is its cause."""
+
     def __init__(self, step: str):
         super().__init__(f"step {step} failed")
         self.step = step
 
 
 class FullRun:
+    """One pass from a folder of raw tables to an output folder."""
+
     def __init__(self, raw: RawTables, store: Store, blocked: Sequence[str]):
         self.raw = raw
         self.store = store
@@ -63,8 +68,8 @@ class FullRun:
             "data_quality_report": lambda: write_quality_report(dict(raw), store),
             "clean_raw_tables": lambda: write_cleaned_tables(dict(raw), store, self.blocked),
             "zip_code_reference": lambda: write_zip_reference(raw.geolocation, store),
-            "enrich_customers": lambda: write_enriched_customers(raw.customers, store.read("zip_code_reference"), store),
-            "enrich_sellers": lambda: write_enriched_sellers(raw.sellers, store.read("zip_code_reference"), store),
+            "enrich_customers": lambda: write_enriched_customers(raw.customers, store.read(AREAS), store),
+            "enrich_sellers": lambda: write_enriched_sellers(raw.sellers, store.read(AREAS), store),
             "products_with_translations": self._translate_products,
             "advanced_financial_cleaning": lambda: write_prepared_ledger(Ledger.of(raw), store),
             "warehouse_load": self._load_warehouse,
@@ -90,17 +95,13 @@ class FullRun:
 
     def control_totals(self) -> DataFrame:
         """Per stored output: the rows read back from it and, where it holds money, their total."""
-        outputs = {name: self.store.read(name) for name in ("zip_code_reference", *REPORTS)} | self.warehouse.tables()
-        return union_all(
-            df.agg(
-                *named(
-                    output_name=F.lit(name),
-                    row_count=F.count("*"),
-                    total_amount=money_total(AMOUNT_COLUMNS[name]) if name in AMOUNT_COLUMNS else F.lit(None).cast(MONEY),
-                )
-            )
-            for name, df in outputs.items()
-        )
+
+        def totals(name: str, df: DataFrame) -> DataFrame:
+            amount = money_total(AMOUNT_COLUMNS[name]) if name in AMOUNT_COLUMNS else F.lit(None).cast(MONEY)
+            return df.agg(*named(output_name=F.lit(name), row_count=F.count("*"), total_amount=amount))
+
+        outputs = {name: self.store.read(name) for name in (AREAS, *REPORTS)} | self.warehouse.tables()
+        return union_all(totals(name, df) for name, df in outputs.items())
 
     def _translate_products(self) -> None:
         cleaned = self.store.section("cleaned")

@@ -44,7 +44,7 @@ class KeyedTable:
         return self._apply(parts[0], parts[1:]) if parts else None
 
     def commit(self, version: int, changes: DataFrame) -> DataFrame:
-        """Apply changed rows, at most one per key. Returns the version's stored rows, which include the changed ones."""
+        """Apply changed rows, at most one per key. Returns the version's rows: the changed ones, or all."""
         if version not in self._versions:
             earlier = self._since_snapshot(version)
             kind = CHANGES if 0 < len(earlier) < self.snapshot_every else SNAPSHOT
@@ -71,7 +71,7 @@ class KeyedTable:
         if len(changes) > 1:
             history = union_all(part.withColumn("_age", F.lit(-index)) for index, part in enumerate(changes))
             latest = history.groupBy(*self.key).agg(F.min_by(F.struct("*"), "_age").alias("row")).select("row.*")
-        unchanged = lookup(rows, latest.select(*self.key), self.key, "left_anti", match_nulls=True)
+        unchanged = lookup(rows, latest.select(*self.key), self.key, "left_anti", match_nulls=self.key)
         return unchanged.unionByName(_without_removed(latest).select(*rows.columns))
 
 

@@ -54,8 +54,8 @@ class Warehouse:
         accepted, rejected = validate(df, WAREHOUSE_TABLES[name])
         accepted, rejected = self.accepted.write(name, accepted), self.quarantine.write(name, rejected)
         accepted.createOrReplaceTempView(name)
-        outcomes = union_all([accepted.select(F.col(CONTROL_COLUMNS[name]).cast(MONEY).alias("control")), rejected.select("reason")])
-        return outcomes.agg(
+        controls = accepted.select(F.col(CONTROL_COLUMNS[name]).cast(MONEY).alias("control"))
+        return union_all([controls, rejected.select("reason")]).agg(
             *named(
                 table_name=F.lit(name),
                 loaded_rows=F.count_if(F.isnull("reason")),

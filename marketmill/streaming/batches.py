@@ -45,6 +45,6 @@ def accumulate(table: KeyedTable, version: int, rows: DataFrame, merge: Callable
     changed = merge(rows)
     if (stored := table.read(before=version)) is not None:
         changed = checkpoint(changed)
-        touched = lookup(stored, changed.select(*table.key), table.key, "left_semi", match_nulls=True)
+        touched = lookup(stored, changed.select(*table.key), table.key, "left_semi", match_nulls=table.key)
         changed = merge(touched.unionByName(changed))
     return table.commit(version, changed)

@@ -90,8 +90,8 @@ class Reviews:
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("review_id").agg(*named(row=first_row(reviews.PREFERENCE), times_seen=F.sum("times_seen")))
-        return merged.select("review_id", "row.*", "times_seen").select(*rows.columns)
+        merged = named(row=first_row(reviews.PREFERENCE), times_seen=F.sum("times_seen"))
+        return rows.groupBy("review_id").agg(*merged).select("*", "row.*").select(*rows.columns)
 
 
 class PaymentMismatches:

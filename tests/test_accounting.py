@@ -72,11 +72,13 @@ def test_preparing_twice_equals_preparing_once(spark, odd_source):
 def test_reconciliation_stores_what_finance_needs(spark, odd_source, output):
     jobs.financial_reconciliation(spark, odd_source, output)
     stored = Store(spark, output).section("reconciliation")
-    for name in ("clean_payments", "critical_orders", "financial_quality_report"):
+    assert_matches_definition(stored.read("payments"), "clean_payments", odd_source)
+    for name in ("critical_orders", "financial_quality_report"):
         assert_matches_definition(stored.read(name), name, odd_source)
     suspicious = [row.values() for row in defined_rows("payment_anomalies", odd_source) if row["is_suspicious"]]
     assert_same_rows(stored.read("suspicious_payments"), suspicious)
-    removed = RawTables(spark, odd_source).order_items.count() - stored.read("clean_items").where("NOT is_duplicate").count()
+    kept = stored.read("order_items").where("NOT is_duplicate")
+    removed = RawTables(spark, odd_source).order_items.count() - kept.count()
     assert removed == stored.read("financial_quality_report").first().duplicates_removed_items
 
 

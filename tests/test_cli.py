@@ -20,8 +20,9 @@ def test_options_take_the_types_of_the_jobs_parameters(tmp_path):
     parse = cli.build_parser().parse_args
     # Credentials made up for the test.
     login = {"user": "someone", "password": "not-a-secret"}
-    (tmp_path / "login.json").write_text(json.dumps(login))
-    assert parse(["warehouse_database_publish", "raw", "--properties", str(tmp_path / "login.json")]).properties == login
+    path = tmp_path / "login.json"
+    path.write_text(json.dumps(login))
+    assert parse(["warehouse_database_publish", "raw", "--properties", str(path)]).properties == login
     assert parse(["rfm_grid", "raw", "--as-of", "2024-02-29"]).as_of == date(2024, 2, 29)
     assert parse(["warehouse_load", "raw", "--blocked", "a", "b"]).blocked == ["a", "b"]
     assert "blocked" not in parse(["warehouse_load", "raw"])

@@ -47,7 +47,7 @@ def test_an_order_paid_in_two_ways_has_two_details(spark, source, output):
     folder = source(shop_customers=persons("a"), shop_orders=[order("o")], order_payments=payments)
     details = jobs.order_payment_details(spark, folder, output)
     assert_same_rows(details, [("a", "o", "credit_card", 80, 50.0), ("a", "o", "voucher", 20, 50.0)])
-    assert [record["payment_type"] for record in exported(output, "order_payment_details")] == ["credit_card", "voucher"]
+    assert [row["payment_type"] for row in exported(output, "order_payment_details")] == ["credit_card", "voucher"]
 
 
 def test_gaps_count_whole_24_hour_periods_across_a_persons_records(spark, source, output):
@@ -58,7 +58,7 @@ def test_gaps_count_whole_24_hour_periods_across_a_persons_records(spark, source
         shop_orders=[order(key, time, customer=key) for key, time in times.items()],
     )
     jobs.customer_order_intervals(spark, folder, output)
-    gaps = [(record["order_id"], record["days_between_orders"]) for record in exported(output, "customer_order_intervals")]
+    gaps = [(row["order_id"], row["days_between_orders"]) for row in exported(output, "customer_order_intervals")]
     assert gaps == [("4", ""), ("3", "0"), ("2", "1"), ("1", "")]
     bands = jobs.interval_bands(spark, folder, output)
     assert_same_rows(bands, [("same_day", 1, 1), ("very_short", 2, 1), ("very_long", 0, 0)])

@@ -104,8 +104,8 @@ def test_an_export_reads_back_intact_in_spark_and_elsewhere(spark, source, outpu
     read_back = jobs.csv_export_round_trip(spark, folder, output)
     assert_same_rows(read_back.select("review_id", "review_comment_message"), expected)
 
-    parts = Path(output, "export/order_reviews.csv").glob("*.csv")
-    records = [record for part in parts for record in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))]
+    parts = [part.read_bytes().decode() for part in Path(output, "export/order_reviews.csv").glob("*.csv")]
+    records = [record for part in parts for record in csv.DictReader(io.StringIO(part, newline=""))]
     assert_same_rows([(record["review_id"], record["review_comment_message"]) for record in records], expected)
 
 
@@ -136,5 +136,6 @@ def test_deliveries_may_be_applied_in_any_order_and_twice(spark, source, odd_sou
     tables = odd_tables()
     for day in ("d2", "d1", "d2"):
         records = [record for record in tables["csv_records"] if record["file_path"].startswith(day)]
-        orders = jobs.orders_upsert_from_csv(spark, source(shop_orders=tables["shop_orders"], csv_records=records), output)
+        folder = source(shop_orders=tables["shop_orders"], csv_records=records)
+        orders = jobs.orders_upsert_from_csv(spark, folder, output)
     assert_matches_definition(orders, "orders_upsert_from_csv", odd_source)

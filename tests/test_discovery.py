@@ -20,7 +20,12 @@ def library(table):
 
 @pytest.mark.parametrize(
     ("rows", "violating"),
-    [([(1, "x"), (1, None)], 0), ([(1, "x"), (2, None)], 1), ([(1, "x"), (1, "X")], 1), ([(None, "x"), (None, "y")], 0)],
+    [
+        ([(1, "x"), (1, None)], 0),
+        ([(1, "x"), (2, None)], 1),
+        ([(1, "x"), (1, "X")], 1),
+        ([(None, "x"), (None, "y")], 0),
+    ],
 )
 def test_a_determinant_needs_exactly_one_dependent_value(table, rows, violating):
     found = keys.functional_dependencies({"t": table(rows, "a int, b string")})
@@ -29,10 +34,8 @@ def test_a_determinant_needs_exactly_one_dependent_value(table, rows, violating)
 
 def test_a_pair_can_be_a_key_where_no_column_is(library):
     found = keys.candidate_keys({"loans": library["loans"]}).drop("dataset")
-    assert_same_rows(
-        found,
-        [("single", "BookID", 1, 1, False), ("single", "reader_id", 1, 0, False), ("pair", "BookID,reader_id", 0, 1, True)],
-    )
+    singles = [("single", "BookID", 1, 1, False), ("single", "reader_id", 1, 0, False)]
+    assert_same_rows(found, [*singles, ("pair", "BookID,reader_id", 0, 1, True)])
 
 
 def test_links_ignore_case_and_underscores(library):

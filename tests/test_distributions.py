@@ -5,7 +5,14 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from marketmill.operators.distributions import approx_box_stats, box_stats, density_curve, describe, histogram, measurements
+from marketmill.operators.distributions import (
+    approx_box_stats,
+    box_stats,
+    density_curve,
+    describe,
+    histogram,
+    measurements,
+)
 from tests.comparison import assert_same_rows
 
 STATISTICS = ("value_count", "mean", "stddev", "min_value", "q1", "median", "q3", "max_value")
@@ -31,15 +38,16 @@ def values(table, samples):
 
 
 def test_describe_agrees_with_numpy(values, samples):
+    quarters = np.linspace(0, 1, 5)
     expected = [
-        (name, len(xs), np.mean(xs), np.std(xs, ddof=1) if len(xs) > 1 else None, *np.quantile(xs, np.linspace(0, 1, 5)))
+        (name, len(xs), np.mean(xs), np.std(xs, ddof=1) if len(xs) > 1 else None, *np.quantile(xs, quarters))
         for name, xs in samples.items()
     ]
     assert_same_rows(describe(values, ["name"]).select("name", *STATISTICS), expected)
 
 
 def test_box_stats_of_a_whole_column(table):
-    boxes = box_stats(measurements(table([(1,), (2,), (3,), (10,)], "x int"), ["x"]), [])
+    boxes = box_stats(measurements(table([(1,), (2,), (3,), (10,)], "x int"), ["x"]), ["column_index"])
     figures = ("q1", "q3", "lower_bound", "upper_bound", "lower_whisker", "upper_whisker", "outlier_count")
     assert_same_rows(boxes.select(*figures), [(1.75, 4.75, -2.75, 9.25, 1.0, 3.0, 1)])
 
@@ -48,7 +56,7 @@ def test_box_stats_of_a_whole_column(table):
 def test_a_price_on_the_fence_is_inside(table, greatest, outliers):
     # In binary floating point, 0.3 + 1.5 * (0.3 - 0.2) falls just short of 0.45.
     prices = table([(Decimal(text),) for text in ("0.10", "0.20", "0.25", "0.30", greatest)], "price decimal(10,2)")
-    assert box_stats(measurements(prices, ["price"]), []).first().outlier_count == outliers
+    assert box_stats(measurements(prices, ["price"]), ["column_index"]).first().outlier_count == outliers
 
 
 def test_sketched_fences_count_their_outliers_exactly(values, samples):
@@ -71,7 +79,7 @@ def test_histogram_agrees_with_numpy(values, samples):
 
 def test_a_price_on_a_bin_edge_opens_the_bin(table):
     prices = table([(Decimal(cents) / 100,) for cents in range(10, 81, 10)], "price decimal(10,2)")
-    frequencies = histogram(measurements(prices, ["price"]), [], 7).select("bin", "frequency")
+    frequencies = histogram(measurements(prices, ["price"]), ["column_index"], 7).select("bin", "frequency")
     assert_same_rows(frequencies, enumerate([1, 1, 1, 1, 1, 1, 2]))
 
 

@@ -12,9 +12,13 @@ from tests.comparison import assert_matches_definition, assert_same_rows
 
 SAMPLES = "zip_code_prefix int, state string, city string, lat double, lng double"
 
-CANONICAL_SAMPLE = dict(
-    geolocation_zip_code_prefix=1, geolocation_state="AA", geolocation_city="canon", geolocation_lat=0, geolocation_lng=0
-)
+CANONICAL_SAMPLE = {
+    "geolocation_zip_code_prefix": 1,
+    "geolocation_state": "AA",
+    "geolocation_city": "canon",
+    "geolocation_lat": 0,
+    "geolocation_lng": 0,
+}
 
 
 def test_quality_tiers_start_at_10_and_50_samples(table):

@@ -108,7 +108,8 @@ def test_the_forecast_beats_the_mean_on_held_out_days(spark, sample_source, outp
 
 def test_the_backtest_does_not_see_its_own_days_and_never_goes_negative(table):
     def backtest(last_revenue):
-        days = [(date(2023, 1, 1) + timedelta(n), Decimal(900 - 11 * n if n < 80 else last_revenue)) for n in range(100)]
+        amounts = [900 - 11 * n for n in range(80)] + [last_revenue] * 20
+        days = [(date(2023, 1, 1) + timedelta(n), Decimal(amount)) for n, amount in enumerate(amounts)]
         return revenue_forecast(table(days, DAILY)).where("split = 'test'").drop("actual_revenue").collect()
 
     assert_same_rows(backtest(1), backtest(10**6))

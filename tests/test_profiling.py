@@ -105,7 +105,8 @@ def test_phi_k_recovers_a_normal_correlation_and_sees_curves(table):
     rng = np.random.default_rng(4)
     x, noise = rng.normal(size=(2, 20_000))
     rows = zip(x, 0.6 * x + 0.8 * noise, noise, np.where(abs(x) > 1, "tail", "centre"), ["same"] * len(x), strict=True)
-    matrix = association.phi_k_matrix({"t": table(rows, "x double, linked double, free double, curve string, flat string")})
+    schema = "x double, linked double, free double, curve string, flat string"
+    matrix = association.phi_k_matrix({"t": table(rows, schema)})
     found = dict(matrix.where("column_a = 'x'").select("column_b", "phi_k").collect())
     assert found["linked"] == pytest.approx(0.6, abs=0.05)
     assert found["free"] < 0.06
@@ -120,8 +121,9 @@ def test_phi_k_rises_from_0_to_1_with_chi_squared():
 
 
 def test_any_table_can_be_profiled(table):
+    noon = datetime(2024, 1, 1, 12)
     rows = [
-        (2**53 + n % 2, f"v{n % 3}", n % 2 == 0, date(2024, 1, 1 + n), Decimal(n) / 1000, n, n / 2, datetime(2024, 1, 1))
+        (2**53 + n % 2, f"v{n % 3}", n % 2 == 0, date(2024, 1, 1 + n), Decimal(n) / 1000, n, n / 2, noon)
         for n in range(12)
     ]
     schema = (

@@ -55,7 +55,7 @@ def test_retention_can_pass_100_percent_and_has_gaps(spark, source):
 
 
 def test_churn_runs_through_empty_months(spark, source):
-    orders = [order("1", "2023-01-10"), order("2", "2023-02-10"), order("3", "2023-05-10"), order("4", "2023-01-01", "b")]
+    orders = [order(str(month), date(2023, month, 10)) for month in (1, 2, 5)] + [order("once", "2023-01-01", "b")]
     churn = jobs.monthly_churn(spark, source(shop_orders=orders, shop_customers=persons("a", "b")))
     assert [row[1:] for row in churn.orderBy("month").collect()] == [
         (2, 2, 0, 0, 0, None),

@@ -23,7 +23,8 @@ def hot_rows(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    ids = spark.range(30_000, numPartitions=8)
+    return ids.selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -42,13 +43,14 @@ def test_lookup_matches_keys_of_different_widths_and_nulls_on_request(table):
     rows = table([(1,), (2,), (None,)], "key int")
     names = table([(1, "one"), (2**40, "large"), (None, "none")], "key bigint, name string")
     assert_same_rows(joins.lookup(rows, names, "key"), [(1, "one"), (2, None), (None, None)])
-    assert_same_rows(joins.lookup(rows, names, "key", match_nulls=True), [(1, "one"), (2, None), (None, "none")])
+    assert_same_rows(joins.lookup(rows, names, "key", match_nulls=["key"]), [(1, "one"), (2, None), (None, "none")])
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(30_000, True), (100, False)])
 def test_a_summary_is_broadcast_only_while_it_is_small(hot_rows, monkeypatch, limit, broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
-    joined = joins.lookup(hot_rows, joins.broadcast_if_small(hot_rows.groupBy("key").count()), "key")
+    summary = runtime.checkpoint(hot_rows.groupBy("key").count())
+    joined = joins.lookup(hot_rows, summary, "key", broadcast=joins.is_small(summary))
     assert len(joined.collect()) == 30_000
     assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
 
@@ -61,7 +63,8 @@ def test_a_hot_group_is_sequenced_by_many_tasks(hot_rows):
 
 
 def test_top_per_group_limits_before_the_shuffle(hot_rows):
-    assert re.search("WindowGroupLimit .* Partial", executed_plan(ordering.top_per_group(hot_rows, ["key"], ["text"], 5)))
+    leaders = ordering.top_per_group(hot_rows, ["key"], ["text"], 5)
+    assert re.search("WindowGroupLimit .* Partial", executed_plan(leaders))
 
 
 def test_revenue_reads_only_what_it_needs(spark, sample_source, configure):

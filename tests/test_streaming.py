@@ -74,7 +74,8 @@ def test_a_stream_may_start_before_its_first_file_and_quarantines_bad_scores(spa
     (folder / "order_reviews.parquet").mkdir(parents=True)
     assert jobs.stream_review_upsert(spark, str(folder), output).isEmpty()
     deliver(folder, "order_reviews", [dict(review_id="r", review_score=score) for score in (0, None, 6)])
-    assert_same_rows(jobs.stream_review_upsert(spark, str(folder), output).select("review_score", "times_seen"), [(None, 1)])
+    reviews = jobs.stream_review_upsert(spark, str(folder), output)
+    assert_same_rows(reviews.select("review_score", "times_seen"), [(None, 1)])
     quarantine = Store(spark, output).read("stream_review_upsert/quarantine")
     assert_same_rows(quarantine.select("review_score"), [(0,), (6,)])
 

@@ -12,6 +12,8 @@ from marketmill.sources.store import Store
 from marketmill.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_definition, assert_same_rows, executed_plan
 
+SCORES = "review_id string, review_score int"
+
 
 @pytest.fixture(scope="module")
 def loaded(spark, odd_source, tmp_path_factory):
@@ -31,7 +33,7 @@ def test_conforming_rounds_halves_away_from_zero_and_nulls_what_does_not_fit(tab
 def test_rejected_rows_carry_all_their_reasons(spark, table, output):
     rows = [("good", None), ("twice", 1), ("twice", 6), ("x" * 51, 5), (None, 3)]
     warehouse = Warehouse(Store(spark, output))
-    totals = warehouse.load({"reviews": table(rows, "review_id string, review_score int")})
+    totals = warehouse.load({"reviews": table(rows, SCORES)})
     assert_same_rows(totals, [("reviews", 1, 4, Decimal(0))])
     assert_same_rows(spark.sql("SELECT review_id FROM reviews"), [("good",)])
     assert_same_rows(
@@ -79,12 +81,12 @@ def test_publishing_replaces_the_tables_and_the_database_enforces_their_rules(sp
             assert_same_rows(target.read_sql(f"SELECT * FROM {name}"), df)
         for rows, complaint in (([("new", 6)], "check constraint"), ([("new", 1), ("new", 2)], "duplicate key")):
             with pytest.raises(Exception, match=complaint):
-                table(rows, "review_id string, review_score int").coalesce(1).write.jdbc(target.url, "reviews", "append")
+                table(rows, SCORES).coalesce(1).write.jdbc(target.url, "reviews", "append")
 
 
 def test_publishing_recovers_from_doubled_rows_and_rolls_back_bad_ones(spark, table, tmp_path, monkeypatch):
     def reviews(*rows):
-        return {"reviews": conform(table(rows, "review_id string, review_score int"), WAREHOUSE_TABLES["reviews"].schema)}
+        return {"reviews": conform(table(rows, SCORES), WAREHOUSE_TABLES["reviews"].schema)}
 
     write, repeats = DataFrameWriter.jdbc, iter([2])
 
@@ -108,7 +110,7 @@ def test_the_standard_dialect_limits_text():
     )
 
 
-def test_a_run_from_csv_names_its_failed_step_and_goes_on_from_there(spark, sample_source, tmp_path, output, monkeypatch):
+def test_a_run_from_csv_names_its_failed_step_and_resumes_there(spark, sample_source, tmp_path, output, monkeypatch):
     inputs = Store(spark, tmp_path / "csv")
     for name, df in RawTables(spark, sample_source).items():
         inputs.export(name, df)
