@@ -37,7 +37,7 @@ class _SlicedWindow:
     def __init__(self, order_by: Sequence[ColumnOrName], partition_by: Sequence[str]):
         self.order_by = order_by
         self.partition_by = partition_by
-        self.spec = Window.partitionBy(SLICE, *partition_by).orderBy(*order_by)
+        self.spec = Window.partitionBy(*partition_by, SLICE).orderBy(*order_by)
 
     def evaluate(self, df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Add columns over `spec`. Slices are cut by sampling, so it takes a checkpoint to keep them the same."""

@@ -4,7 +4,7 @@ Expressions that repeat per column are written as SQL text, which reaches Spark
 Results with one row per column, or per pair of columns, are bounded by the schemas and so may be broadcast.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, count, groupby
 from operator import attrgetter
@@ -80,6 +80,14 @@ def list_columns(tables: Tables) -> list[ColumnInfo]:
     ]
 
 
+def keep_columns(tables: Tables, kept: Collection[tuple[str, str]]) -> Tables:
+    """The tables with only the columns given as (dataset, name)."""
+    return {
+        dataset: df.selectExpr(*(quoted(name) for name in df.columns if (dataset, name) in kept))
+        for dataset, df in tables.items()
+    }
+
+
 def by_dataset[Item](items: Iterable[Item]) -> dict[str, list[Item]]:
     """Columns, or pairs of columns, under the name of their table."""
     return {dataset: list(group) for dataset, group in groupby(items, attrgetter("dataset"))}

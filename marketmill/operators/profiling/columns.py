@@ -7,7 +7,7 @@ from marketmill.functions.columns import named
 from marketmill.functions.numbers import percent_half_even
 from marketmill.functions.text import mentions, word_count
 from marketmill.operators.ordering import top_per_group, with_position
-from marketmill.operators.profiling.cells import COLUMN_ID, NUMERIC_KINDS, Cells, Tables, stack
+from marketmill.operators.profiling.cells import COLUMN_ID, NUMERIC_KINDS, Cells, Tables, keep_columns, stack
 
 # The severity of a gap whose rounded percentage is above the bound.
 SEVERITIES = {"CRITICAL": 50, "HIGH": 20, "MEDIUM": 5}
@@ -121,19 +121,25 @@ def value_counts(tables: Tables) -> DataFrame:
     return cells.labelled(numbered).select("dataset", "column_name", "value", "frequency", position)
 
 
-def frequent_values(tables: Tables, n: int = 5, distinct_below: float | None = None) -> DataFrame:
-    """Each column's `n` commonest non-null values, ties to the lower value in its own type.
+def repetitive_columns(tables: Tables, below: float = 0.1, n: int = 5) -> DataFrame:
+    """The `frequent_values` of the columns whose distinct values number less than this share of the rows.
 
-    With `distinct_below`, only repetitive columns are kept: those with fewer distinct values than that share
-    of the rows, which are candidates for dimension tables.
+    Sketches first rule out the columns with over twice as many, a margin of more than a hundred standard errors.
+    Those are also the costly ones to count exactly.
     """
+    estimates = approx_cardinality(tables).where(F.col("approx_distinct") <= 2 * below * F.col("row_count"))
+    candidates = {(row.dataset, row.column_name) for row in estimates.collect()}
+    frequent = frequent_values(keep_columns(tables, candidates), n)
+    return frequent.where(F.col("distinct_count") / F.col("row_count") < below).drop("row_count")
+
+
+def frequent_values(tables: Tables, n: int = 5) -> DataFrame:
+    """Each column's `n` commonest non-null values, ties to the lower in its own type, with the column's counts."""
     cells = Cells(tables)
     frequencies = cells.frequencies()
     columns = frequencies.groupBy(COLUMN_ID).agg(
         *named(row_count=F.sum("frequency"), distinct_count=F.count_if(cells.is_present()))
     )
-    if distinct_below is not None:
-        columns = columns.where(F.col("distinct_count") / F.col("row_count") < distinct_below)
     # Nulls are ranked last rather than filtered out first, so that both uses of the frequencies share one shuffle.
     order = [cells.is_present().desc(), F.desc("frequency"), *cells.slots]
     commonest = top_per_group(frequencies.join(F.broadcast(columns), COLUMN_ID), [COLUMN_ID], order, n)
@@ -148,4 +154,5 @@ def frequent_values(tables: Tables, n: int = 5, distinct_below: float | None = N
         ),
         "frequency",
         "distinct_count",
+        "row_count",
     )

@@ -1,14 +1,27 @@
 """Correlation between the numeric columns of each table. Each pair uses the rows where both values are present."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import named
-from marketmill.functions.numbers import clamp, correlation
-from marketmill.operators.joins import lookup
+from marketmill.functions.numbers import correlation
+from marketmill.operators.joins import MAX_BROADCAST_ROWS, lookup
 from marketmill.operators.ordering import with_running_sums
-from marketmill.operators.profiling.cells import PAIR_ID, ColumnPairs, Tables
-from marketmill.runtime import checkpoint
+from marketmill.operators.profiling.cells import (
+    COLUMN_ID,
+    PAIR_ID,
+    ColumnPairs,
+    Pair,
+    Tables,
+    by_dataset,
+    choose_sql,
+    repeat_rows,
+    stack,
+)
+from marketmill.runtime import run_together
 
 
 def numeric_pairs(tables: Tables) -> ColumnPairs:
@@ -23,31 +36,49 @@ def pearson_matrix(tables: Tables) -> DataFrame:
 
 
 def spearman_matrix(tables: Tables) -> DataFrame:
-    """Pearson's r of the ranks within each pair's rows, tied values sharing their mean rank.
+    """Pearson's r of the ranks within each pair's rows, tied values sharing their mean rank."""
+    pairs = numeric_pairs(tables)
+    actions = {name: partial(_rank_correlations, tables[name], own) for name, own in by_dataset(pairs.pairs).items()}
+    per_table = run_together(pairs.spark, actions).values()
+    figures = stack(pairs.spark, per_table, f"{PAIR_ID} int, pair_count bigint, spearman_rho double")
+    return pairs.per_pair(figures, ["pair_count"])
 
-    Rows are first merged into distinct combinations with a count, and only distinct values are sorted.
+
+def _rank_correlations(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Spearman's rho for all pairs of one table's columns, sorting and joining each column only once.
+
+    A value's rank depends on which rows the other column of the pair is missing from, so every distinct value
+    gets one rank for each of its column's partners.
     """
-    pairs = numeric_pairs(tables)
-    combinations = checkpoint(pairs.values("double").groupBy(PAIR_ID, "x", "y").count())
-    sizes = combinations.groupBy(PAIR_ID).agg(F.sum("count").alias("pair_count"))
+    columns = list(dict.fromkeys(column for pair in pairs for column in (pair.a, pair.b)))
+    rows = df.selectExpr(*(f"double({column.sql}) AS value_{index}" for index, column in enumerate(columns)))
+    ranks = _mean_ranks(rows)
+    distinct_values = dict(ranks.groupBy(COLUMN_ID).count().collect())
+    for index, name in enumerate(rows.columns):
+        own = ranks.where(F.col(COLUMN_ID) == index).selectExpr(f"value AS {name}", f"ranks AS ranks_{index}")
+        rows = lookup(rows, own, name, broadcast=distinct_values.get(index, 0) <= MAX_BROADCAST_ROWS)
+
+    places = {pair.id: (columns.index(pair.a), columns.index(pair.b)) for pair in pairs}
+    x = choose_sql(PAIR_ID, {pair: f"ranks_{a}[{b - 1}]" for pair, (a, b) in places.items()}, "double")
+    y = choose_sql(PAIR_ID, {pair: f"ranks_{b}[{a}]" for pair, (a, b) in places.items()}, "double")
+    ranked = repeat_rows(rows, PAIR_ID, places).selectExpr(PAIR_ID, f"{x} AS x", f"{y} AS y").dropna()
+    return ranked.groupBy(PAIR_ID).agg(*named(pair_count=F.count("*"), spearman_rho=correlation("x", "y")))
+
+
+def _mean_ranks(rows: DataFrame) -> DataFrame:
+    """Per column index and distinct value: its `ranks` among the rows that have each other column, in their order."""
+    names = dict(enumerate(rows.columns))
+    turns = range(len(names) - 1)
+
+    def partner(turn: int) -> str:
+        return choose_sql(COLUMN_ID, {index: names[turn + (turn >= index)] for index in names}, "double")
 
     ties = (
-        combinations.unpivot([PAIR_ID, "count"], ["x", "y"], "side", "value")
-        .groupBy(PAIR_ID, "side", "value")
-        .agg(F.sum("count").alias("ties"))
+        repeat_rows(rows, COLUMN_ID, names)
+        .groupBy(COLUMN_ID, F.expr(f"{choose_sql(COLUMN_ID, names, 'double')} AS value"))
+        .agg(*(F.expr(f"count({partner(turn)}) AS ties_{turn}") for turn in turns))
+        .where("value IS NOT NULL")
     )
-    counted = with_running_sums(ties, {"so_far": "ties"}, ["value"], [PAIR_ID, "side"])
-    counted = lookup(counted, sizes, PAIR_ID, "inner", broadcast=True)
-    # The values below less those above: twice the distance of the value's rank from the mean rank.
-    centred_rank = (2 * F.col("so_far") - F.col("ties") - F.col("pair_count")).cast("double")
-    ranked = combinations
-    for side in ("x", "y"):
-        ranks = counted.where(F.col("side") == side).select(PAIR_ID, "value", centred_rank)
-        ranked = lookup(ranked, ranks.toDF(PAIR_ID, side, f"rank_{side}"), [PAIR_ID, side], "inner")
-
-    def moment(first: str, second: str) -> Column:
-        return F.sum(F.col("count") * F.col(f"rank_{first}") * F.col(f"rank_{second}"))
-
-    rho = F.try_divide(moment("x", "y"), F.sqrt(moment("x", "x") * moment("y", "y")))
-    figures = ranked.groupBy(PAIR_ID).agg(*named(pair_count=F.sum("count"), spearman_rho=clamp(rho, -1.0, 1.0)))
-    return pairs.per_pair(figures, ["pair_count"])
+    counted = with_running_sums(ties, {f"so_far_{turn}": f"ties_{turn}" for turn in turns}, ["value"], [COLUMN_ID])
+    ranks = ", ".join(f"so_far_{turn} - (ties_{turn} - 1) / 2" for turn in turns)
+    return counted.selectExpr(COLUMN_ID, "value", f"array({ranks}) AS ranks")

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from marketmill.functions.columns import quoted
 from marketmill.operators.joins import union_all
 from marketmill.operators.ordering import top
 from marketmill.operators.profiling.association import cramers_v_matrix, phi_k_matrix
-from marketmill.operators.profiling.cells import Tables, by_dataset, list_columns
+from marketmill.operators.profiling.cells import Tables, keep_columns, list_columns
 from marketmill.operators.profiling.columns import column_statistics, frequent_values
 from marketmill.operators.profiling.correlation import pearson_matrix, spearman_matrix
 from marketmill.operators.profiling.numeric import describe_numeric, histograms
@@ -42,7 +41,7 @@ def profile_sections(tables: Tables, *, minimal: bool = False) -> dict[str, Call
         "overview": lambda: quality_summary(columns, duplicate_rows(tables)),
         "columns": lambda: columns,
         "numeric": partial(describe_numeric, tables),
-        "frequent_values": partial(frequent_values, tables),
+        "frequent_values": lambda: frequent_values(tables).drop("distinct_count", "row_count"),
         "histograms": partial(histograms, tables),
         "samples": partial(sample_rows, tables),
     }
@@ -53,19 +52,12 @@ def profile_sections(tables: Tables, *, minimal: bool = False) -> dict[str, Call
         sections |= {
             "pearson": partial(pearson_matrix, tables),
             "spearman": partial(spearman_matrix, tables),
-            "cramers_v": partial(cramers_v_matrix, _keep_columns(tables, categories)),
-            "phi_k": partial(phi_k_matrix, _keep_columns(tables, categories | numbers)),
+            "cramers_v": partial(cramers_v_matrix, keep_columns(tables, categories)),
+            "phi_k": partial(phi_k_matrix, keep_columns(tables, categories | numbers)),
         }
     return sections
 
 
-def _keep_columns(tables: Tables, kept: set[tuple[str, str]]) -> Tables:
-    return {
-        dataset: tables[dataset].select(*(quoted(c.name) for c in columns if (dataset, c.name) in kept))
-        for dataset, columns in by_dataset(list_columns(tables)).items()
-    }
-
-
 def profile_listing(sections: Mapping[str, DataFrame]) -> DataFrame:
     """All sections in one table, with a row per figure.
 

@@ -31,8 +31,6 @@ KEY_RELATIONS = (
     Link("products", "product_category_name", "category_translation", "product_category_name"),
 )
 
-REPETITIVE_BELOW_RATIO = 0.1
-
 
 def schema_optimization_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Advise on narrower types, column splits, dimension tables and denormalisation, under schema_optimization/."""
@@ -42,7 +40,7 @@ def schema_optimization_report(spark: SparkSession, source: str, output: str | N
 def write_schema_optimization(tables: Tables, store: Store) -> DataFrame:
     sections = {
         "type_advice": lambda: advice.type_advice(columns.column_statistics(tables)),
-        "repetitive_columns": lambda: columns.frequent_values(tables, distinct_below=REPETITIVE_BELOW_RATIO),
+        "repetitive_columns": lambda: columns.repetitive_columns(tables),
         "functional_dependencies": lambda: keys.functional_dependencies(tables),
     }
     if _zip_relations(tables, ZIP_REFERENCE):
@@ -84,7 +82,7 @@ def write_relational_schema(tables: Tables, store: Store) -> DataFrame:
 
 def repetitive_columns(spark: SparkSession, source: str) -> DataFrame:
     """Find the columns with few distinct values, candidates for dimension tables, with their five commonest."""
-    return columns.frequent_values(RawTables(spark, source), distinct_below=REPETITIVE_BELOW_RATIO)
+    return columns.repetitive_columns(RawTables(spark, source))
 
 
 def functional_dependencies(spark: SparkSession, source: str) -> DataFrame:

@@ -25,8 +25,7 @@ def read_records(spark: SparkSession, paths: list[str], **options: str | bool) -
     """The records of CSV files whose fields may span lines. Empty lines between records are ignored.
 
     Files are read as plain lines, so that even one huge file is shared between tasks, and the lines of a
-    record are joined afterwards. `record_id` follows the order of the paths, so it is stable as long as new
-    deliveries sort after the earlier ones.
+    record are joined afterwards. `record_id` follows the order of the paths, then that of the records.
     """
     text = spark.read.options(lineSep="\n", **options).text(paths)
     lines = _mark_record_ends(
@@ -114,8 +113,8 @@ def under_header(records: DataFrame) -> DataFrame:
 def parse_records(records: DataFrame, file_name: str, schema: StructType, key: str) -> tuple[DataFrame, DataFrame]:
     """Split the records of the files with this name into typed rows and a quarantine.
 
-    The typed rows have `record_id` and the schema's columns. A record with another number of fields, or
-    without its key, is quarantined as it came, with a `reason`. Headers are in neither.
+    The typed rows have `record_id`, `file_path` and the schema's columns. A record with another number of fields,
+    or without its key, is quarantined as it came, with a `reason`. Headers are in neither.
     """
     field_count = F.size("fields")
     reason = F.when(
@@ -127,5 +126,5 @@ def parse_records(records: DataFrame, file_name: str, schema: StructType, key: s
         .withColumn("reason", reason)
         .withColumn("record_text", F.when(F.isnotnull("reason"), F.col("record_text")))
     )
-    accepted = judged.where(F.isnull("reason")).select("record_id", *parse_fields("fields", schema))
+    accepted = judged.where(F.isnull("reason")).select("record_id", "file_path", *parse_fields("fields", schema))
     return accepted, judged.where(F.isnotnull("reason")).drop("fields")

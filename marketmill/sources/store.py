@@ -1,5 +1,6 @@
 """The folder of named tables that a job writes."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from urllib.parse import urlsplit
@@ -12,6 +13,8 @@ from marketmill.runtime import run_together, scratch_folder
 from marketmill.sources import files
 from marketmill.sources.csv_files import write_csv_table
 
+logger = logging.getLogger(__name__)
+
 
 class Store:
     """One subfolder per table. Writing a table replaces that table and touches nothing else in the folder.
@@ -59,12 +62,14 @@ class Store:
         report: Callable[[DataFrame], DataFrame],
         export_by: Sequence[ColumnOrName] = (),
     ) -> DataFrame:
-        """Write a table, and from it `<name>_report` and, given an order to `export_by`, a sorted CSV copy."""
+        """Write a table, its one-row `<name>_report` and, given an order to `export_by`, a sorted CSV copy."""
         stored = self.write(name, df)
         follow_ups = {"report": lambda: self.write(f"{name}_report", report(stored))}
         if export_by:
             follow_ups["export"] = lambda: self.export(name, stored.orderBy(*export_by))
-        run_together(self.spark, follow_ups)
+        figures = run_together(self.spark, follow_ups)["report"]
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s: %s", name, ", ".join(f"{key}={value}" for key, value in figures.first().asDict().items()))
         return stored
 
     def export(self, name: str, df: DataFrame) -> str:

@@ -139,3 +139,12 @@ def test_deliveries_may_be_applied_in_any_order_and_twice(spark, source, odd_sou
         folder = source(shop_orders=tables["shop_orders"], csv_records=records)
         orders = jobs.orders_upsert_from_csv(spark, folder, output)
     assert_matches_definition(orders, "orders_upsert_from_csv", odd_source)
+
+
+@pytest.mark.parametrize("days", [("day1", "day2"), ("day2", "day1")])
+def test_the_later_of_two_delivery_folders_wins(spark, empty_source, tmp_path, output, days):
+    contents = {"day1/orders.csv": "h\nx,c,,,,,,\no,c,shipped,,,,,", "day2/orders.csv": "h\no,c,delivered,,,,,"}
+    folder = write_files(tmp_path / "in", contents)
+    for day in days:
+        orders = jobs.orders_upsert_from_csv(spark, empty_source, output, csv_folder=f"{folder}/{day}")
+    assert_same_rows(orders.select("order_id", "order_status"), [("o", "delivered"), ("x", None)])

@@ -7,27 +7,16 @@ import pytest
 from marketmill.operators.models.churn import churn_scores
 from marketmill.operators.models.forecast import revenue_forecast
 from marketmill.operators.orders import with_person
-from marketmill.plans.definitions import sql_definition
 from marketmill.plans.predictions import jobs
 from marketmill.plans.sales.jobs import approx_cohort_ltv
 from marketmill.sources.raw import RawTables
 from marketmill.sources.store import Store
-from tests.comparison import assert_same_rows, connect, defined_rows
+from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows
 from tests.tables import items_of, order, persons
 
 DAILY = "purchase_date date, daily_revenue decimal(20,2)"
 
 
-def query(folder, statement):
-    with connect(folder) as connection:
-        for view in ("valid_orders", "sold_items"):
-            connection.execute(
-                f"CREATE VIEW {view} AS FROM ({sql_definition(view)}) JOIN shop_customers USING (customer_id)"
-                " WHERE order_purchase_timestamp IS NOT NULL"
-            )
-        return connection.sql(statement).fetchall()
-
-
 def test_clusters_are_compact_and_settled(spark, sample_source):
     found = jobs.rfm_clusters(spark, sample_source).toPandas()
     money = found.monetary.astype(float).clip(lower=0)
@@ -41,12 +30,7 @@ def test_clusters_are_compact_and_settled(spark, sample_source):
 
 
 def test_clusters_rest_on_each_persons_measures(spark, odd_source):
-    expected = query(
-        odd_source,
-        "SELECT customer_unique_id, DATE '2025-01-01' - max(purchase_date), count(*), coalesce(sum(price), 0)"
-        " FROM sold_items GROUP BY ALL",
-    )
-    assert_same_rows(jobs.rfm_clusters(spark, odd_source).drop("segment"), expected)
+    assert_matches_definition(jobs.rfm_clusters(spark, odd_source).drop("segment"), "person_measures", odd_source)
 
 
 def test_models_take_identical_customers(spark, source):
@@ -70,14 +54,8 @@ def test_churn_is_ranked_and_calibrated_on_unseen_outcomes(spark, sample_source,
 
 
 def test_churn_outcomes_and_histories(spark, odd_source):
-    expected = query(
-        odd_source,
-        "SELECT customer_unique_id, count(*) FILTER (day < '2024-07-01') AS earlier,"
-        " DATE '2024-07-01' - max(day) FILTER (day < '2024-07-01'),"
-        " NOT bool_or(day BETWEEN '2024-07-01' AND '2024-12-31')"
-        " FROM (SELECT *, order_purchase_timestamp::DATE AS day FROM valid_orders) GROUP BY ALL HAVING earlier > 0",
-    )
-    assert_same_rows(jobs.churn_model(spark, odd_source).drop("churn_probability"), expected)
+    histories = jobs.churn_model(spark, odd_source).drop("churn_probability")
+    assert_matches_definition(histories, "churn_outcomes", odd_source)
 
 
 def test_later_orders_change_no_probability(spark, sample_source):
@@ -119,16 +97,7 @@ def test_the_backtest_does_not_see_its_own_days_and_never_goes_negative(table):
 @pytest.mark.parametrize("tables", ["odd_source", "sample_source"])
 def test_estimated_cohort_medians_lie_in_the_middle(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    values = dict(
-        query(
-            folder,
-            "SELECT cohort, list(ltv ORDER BY ltv)"
-            " FROM (SELECT customer_unique_id, sum(price) AS ltv FROM sold_items WHERE price NOT NULL GROUP BY ALL)"
-            " JOIN (SELECT customer_unique_id, date_trunc('month', min(order_purchase_timestamp))::DATE AS cohort"
-            " FROM shop_orders JOIN shop_customers USING (customer_id) GROUP BY ALL) USING (customer_unique_id)"
-            " GROUP BY cohort",
-        )
-    )
+    values = dict(row.values() for row in defined_rows("person_cohorts", folder))
     cohorts = approx_cohort_ltv(spark, folder)
     assert_same_rows(cohorts.drop("approx_median_ltv"), [(month, len(ltv), sum(ltv)) for month, ltv in values.items()])
     for month, size, _, median in cohorts.collect():
