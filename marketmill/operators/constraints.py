@@ -42,8 +42,11 @@ def constraint_violations(df: DataFrame, table: WarehouseTable) -> DataFrame:
 
 
 def validate(df: DataFrame, table: WarehouseTable) -> tuple[DataFrame, DataFrame]:
-    """Conform rows to the table and split them into those to load and those rejected, with a `reason`."""
-    rows = checkpoint(conform(df, table.schema))
+    """Conform rows to the table and split them into those to load and those rejected, with a `reason`.
+
+    Only the keys are shuffled. `df` is read for them and for each result, so checkpoint it if it is costly.
+    """
+    rows = conform(df, table.schema)
     faults: dict[str, Column] = {
         f"{rule}({column})": F.expr(broken) for (rule, column), broken in row_rules(rows, table).items()
     }

@@ -77,9 +77,9 @@ def approx_box_stats(values: DataFrame, by: Sequence[str], factor: float = IQR_F
 
 
 def _describe_in_units(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Find exact quantiles without holding a group in memory, as Spark's `percentile` would.
+    """Find exact quantiles in two scans. Spark's `percentile` would hold each group in one task's memory.
 
-    A first scan counts the values per logarithmic bucket, which shows the few buckets that hold the quantiles.
+    The first counts the values per logarithmic bucket, which shows the few buckets that hold the quantiles.
     The second keeps only their values, and a running count finds those on either side of each quantile.
     """
     value, count = F.col("value"), F.col("value_count")

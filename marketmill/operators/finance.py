@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import any_of, flag, named
-from marketmill.functions.numbers import MONEY, money_total, total
+from marketmill.functions.numbers import MONEY, money_total
 from marketmill.operators.duplicates import drop_key_collisions
 from marketmill.operators.joins import is_small, lookup, side_by_side, union_all
 from marketmill.operators.orders import has_status
@@ -204,36 +204,38 @@ def flag_unusual_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return orders.join(counts, "order_id", "left").withColumns(flags).drop("payment_count")
 
 
-def prepare_ledger(ledger: Ledger) -> Ledger:
-    """Orders, items and payments as the warehouse takes them. Items start without tax; see `tax.allocate_tax`."""
-    sound = drop_corrupt_orders(ledger)
-    return Ledger(
-        orders=flag_unusual_orders(sound.orders, ledger.payments),
-        items=sound.items.withColumns({"icms_value": F.lit(0).cast(AMOUNT), "is_gift_item": F.lit(False)}),
-        payments=repair_payments(sound.payments),
-    )
+class Preparation:
+    """Makes a ledger ready for the warehouse: drops corrupt orders, marks unusual ones and repairs payments."""
 
+    def __init__(self, raw: Ledger):
+        self._raw = raw
+        self._sound = drop_corrupt_orders(raw)
 
-def preparation_report(raw: Ledger, prepared: Ledger) -> DataFrame:
-    """One row: what `prepare_ledger` removed, corrected and marked."""
-    faults = _payment_faults()
-    repairs = {
-        "installments_corrected": faults["anomaly_zero_installments"],
-        "payment_types_corrected": faults["anomaly_invalid_type"],
-    }
-    corrections = (
-        raw.payments.where(any_of(repairs.values()))
-        .groupBy("order_id")
-        .agg(*(F.count_if(needed).alias(name) for name, needed in repairs.items()))
-        .join(prepared.payments.select("order_id").distinct(), "order_id", "left_semi")
-        .agg(*(total(name).alias(name) for name in repairs))
-    )
-    marks = prepared.orders.agg(
-        *named(
-            orders_after=F.count("*"),
-            gift_orders=F.count_if("is_gift_order"),
-            fragmented_orders=F.count_if("has_fragmented_vouchers"),
+    def ledger(self) -> Ledger:
+        """Items start without tax; `tax.allocate_tax` gives an estimate."""
+        orders, items, payments = self._sound
+        return Ledger(
+            flag_unusual_orders(orders, self._raw.payments),
+            items.withColumns({"icms_value": F.lit(0).cast(AMOUNT), "is_gift_item": F.lit(False)}),
+            repair_payments(payments),
         )
-    )
-    counters = side_by_side(raw.orders.agg(F.count("*").alias("orders_before")), marks, corrections)
-    return counters.withColumn("orders_removed", F.col("orders_before") - F.col("orders_after"))
+
+    def report(self, prepared_orders: DataFrame) -> DataFrame:
+        """One row: what was removed, marked and corrected."""
+        faults = _payment_faults()
+        before = self._raw.orders.agg(F.count("*").alias("orders_before"))
+        after = prepared_orders.agg(
+            *named(
+                orders_after=F.count("*"),
+                gift_orders=F.count_if("is_gift_order"),
+                fragmented_orders=F.count_if("has_fragmented_vouchers"),
+            )
+        )
+        corrections = self._sound.payments.agg(
+            *named(
+                installments_corrected=F.count_if(faults["anomaly_zero_installments"]),
+                payment_types_corrected=F.count_if(faults["anomaly_invalid_type"]),
+            )
+        )
+        removed = F.col("orders_before") - F.col("orders_after")
+        return side_by_side(before, after, corrections).withColumn("orders_removed", removed)

@@ -9,7 +9,7 @@ from marketmill.functions.geometry import distance_km
 from marketmill.functions.numbers import money_sum
 from marketmill.operators.finance import Ledger, order_item_totals, order_payment_totals
 from marketmill.operators.geography import AREA
-from marketmill.operators.joins import is_small, lookup
+from marketmill.operators.joins import lookup
 from marketmill.operators.orders import (
     DELIVERED,
     PERSON,
@@ -21,7 +21,6 @@ from marketmill.operators.orders import (
     was_delivered_late,
 )
 from marketmill.operators.reviews import order_scores
-from marketmill.runtime import checkpoint
 
 UNKNOWN_DISTANCE = -1
 
@@ -81,13 +80,11 @@ def delivery_by_distance(
 
     A shipment is one seller's part of a delivered order. It goes in band -1 if either position is unknown.
     """
-    centres = checkpoint(areas.select(*AREA, "avg_latitude", "avg_longitude"))
-    few_areas = is_small(centres)
+    centres = areas.select(*AREA, "avg_latitude", "avg_longitude")
 
     def positions(parties: DataFrame, role: str) -> DataFrame:
         keyed = parties.select(f"{role}_id", *(F.col(f"{role}_{name}").alias(name) for name in AREA))
-        located = lookup(keyed, centres, AREA, "inner", broadcast=few_areas)
-        return located.drop(*AREA).toDF(f"{role}_id", f"{role}_lat", f"{role}_lng")
+        return lookup(keyed, centres, AREA, "inner").drop(*AREA).toDF(f"{role}_id", f"{role}_lat", f"{role}_lng")
 
     deliveries = (
         orders.where(has_status("delivered"))

@@ -12,7 +12,8 @@ from marketmill.functions.columns import ColumnOrName, any_of, count_true, flag,
 from marketmill.functions.geometry import KM_PER_DEGREE
 from marketmill.functions.numbers import most_frequent, percent_half_even, pooled_stddev
 from marketmill.functions.text import mentions, strip, text_before
-from marketmill.operators.joins import lookup
+from marketmill.operators.joins import is_small, lookup
+from marketmill.runtime import checkpoint
 from marketmill.sources.schemas import resolve_columns
 
 AREA = ("zip_code_prefix", "state")
@@ -117,6 +118,15 @@ def zip_reference(geolocation: DataFrame) -> DataFrame:
     )
 
 
+def area_lookup(geolocation: DataFrame) -> DataFrame:
+    """What customers and sellers take from the `zip_reference`, computed once and, if small, marked for broadcast.
+
+    Spark estimates it from the size of all samples, and would shuffle every customer before noticing otherwise.
+    """
+    areas = checkpoint(zip_reference(geolocation).select(*AREA, "canonical_city_name", *AREA_FACTS))
+    return F.broadcast(areas) if is_small(areas) else areas
+
+
 def zip_reference_report(areas: DataFrame) -> DataFrame:
     """One row: areas, distinct prefixes and states, and the count and share of each quality tier."""
     tiers = {tier.lower(): F.col("data_quality") == tier for tier in QUALITY_TIERS}

@@ -4,7 +4,7 @@ Only the occupied cells of a contingency table are ever formed, so columns may h
 """
 
 import math
-from collections.abc import Callable
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,10 +22,10 @@ SIZES = ("pair_count", "levels_a", "levels_b")
 
 # Phi-K compares a table with a standard bivariate normal cut into equal bins over this many deviations each way.
 NORMAL_RANGE = 5.0
-# Finer bins than these no longer change that normal's chi-squared noticeably.
-MAX_NORMAL_BINS = 256
-QUADRATURE_NODES = 48
-BISECTIONS = 30
+# For a larger table than this the normal is cut more coarsely than the table, which lowers Phi-K slightly.
+MAX_NORMAL_CELLS = 250_000
+QUADRATURE_NODES = 8
+BISECTIONS = 26
 
 
 def chi_squared(pairs: ColumnPairs) -> DataFrame:
@@ -101,32 +101,36 @@ def phi_k(chi2: float, count: int, rows: int, columns: int) -> float | None:
         return 0.0
     if math.isclose(chi2, greatest):
         return 1.0
+    fewer = min(rows, columns, math.isqrt(MAX_NORMAL_CELLS))
+    more = min(max(rows, columns), MAX_NORMAL_CELLS // fewer)
+    return _normal_correlation(fewer, more, (chi2 - noise) / (greatest - noise))
 
-    normal_chi2 = _normal_chi2(min(rows, MAX_NORMAL_BINS), min(columns, MAX_NORMAL_BINS))
-    target = normal_chi2(1.0) * (chi2 - noise) / (greatest - noise)
-    low, high = 0.0, 1.0
-    for _ in range(BISECTIONS):
-        middle = (low + high) / 2
-        low, high = (middle, high) if normal_chi2(middle) < target else (low, middle)
-    return (low + high) / 2
 
+def _normal_correlation(rows: int, columns: int, share: float) -> float:
+    """The correlation at which the binned normal's chi-squared is this share of what it is at correlation 1.
 
-def _normal_chi2(rows: int, columns: int) -> Callable[[float], float]:
-    """Chi-squared per observation of the binned normal, as a function of its correlation."""
+    Chi-squared follows from how far the joint distribution function exceeds the independent one. By Plackett's
+    identity that excess is an integral over the angle whose sine is the correlation, so each step of the
+    bisection only adds one more stretch of it.
+    """
     x = np.linspace(-NORMAL_RANGE, NORMAL_RANGE, rows + 1)[:, None]
     y = np.linspace(-NORMAL_RANGE, NORMAL_RANGE, columns + 1)[None, :]
-    cdf = np.vectorize(lambda z: math.erfc(-z / math.sqrt(2)) / 2)
-    independent = np.diff(cdf(x), axis=0) * np.diff(cdf(y), axis=1)
+    cdf_x, cdf_y = map(np.vectorize(NormalDist().cdf), (x, y))
+    independent = np.diff(cdf_x, axis=0) * np.diff(cdf_y, axis=1)
     nodes, weights = np.polynomial.legendre.leggauss(QUADRATURE_NODES)
 
-    def at(rho: float) -> float:
-        # How far the joint distribution function exceeds the independent one, by Plackett's integral.
-        if rho == 1:
-            excess = np.minimum(cdf(x), cdf(y)) - cdf(x) * cdf(y)
-        else:
-            half = math.asin(rho) / 2
-            heights = [np.exp((x * y * np.sin(t) - (x * x + y * y) / 2) / np.cos(t) ** 2) for t in half * (nodes + 1)]
-            excess = np.tensordot(weights, heights, axes=1) * half / math.tau
-        return float(np.sum(np.diff(np.diff(excess, axis=0), axis=1) ** 2 / independent))
-
-    return at
+    def chi2_of(excess: np.ndarray) -> float:
+        return np.sum(np.diff(np.diff(excess, axis=0), axis=1) ** 2 / independent)
+
+    def integral(start: float, width: float) -> np.ndarray:
+        angles = start + width * (nodes + 1) / 2
+        heights = [np.exp((x * y * np.sin(t) - (x * x + y * y) / 2) / np.cos(t) ** 2) for t in angles]
+        return np.tensordot(weights, heights, axes=1) * width / 2 / math.tau
+
+    target = share * chi2_of(np.minimum(cdf_x, cdf_y) - cdf_x * cdf_y)
+    angle, step, excess = 0.0, math.pi / 2, 0.0
+    for _ in range(BISECTIONS):
+        step /= 2
+        if chi2_of(further := excess + integral(angle, step)) < target:
+            angle, excess = angle + step, further
+    return math.sin(angle + step / 2)

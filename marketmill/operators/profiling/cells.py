@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, count, groupby
 from operator import attrgetter
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from marketmill.operators.distributions import measurements
 from marketmill.operators.joins import union_all
 from marketmill.runtime import literal_table
 
-type Tables = Mapping[str, DataFrame]
+Tables = Mapping[str, DataFrame]
+Item = TypeVar("Item", "ColumnInfo", "Pair")
 
 COLUMN_ID = "_column"
 PAIR_ID = "_pair"
@@ -88,7 +90,7 @@ def keep_columns(tables: Tables, kept: Collection[tuple[str, str]]) -> Tables:
     }
 
 
-def by_dataset[Item](items: Iterable[Item]) -> dict[str, list[Item]]:
+def by_dataset(items: Iterable[Item]) -> dict[str, list[Item]]:
     """Columns, or pairs of columns, under the name of their table."""
     return {dataset: list(group) for dataset, group in groupby(items, attrgetter("dataset"))}
 

@@ -33,16 +33,16 @@ def advanced_financial_cleaning(spark: SparkSession, source: str, output: str |
 
 
 def write_prepared_ledger(ledger: Ledger, store: Store) -> Ledger:
-    section = store.section("prepared")
-    stored = _write_ledger(finance.prepare_ledger(ledger), section)
-    section.write("report", finance.preparation_report(ledger, stored))
+    preparation, section = finance.Preparation(ledger), store.section("prepared")
+    stored = _write_ledger(preparation.ledger(), section)
+    section.write("report", preparation.report(stored.orders))
     return stored
 
 
 def advanced_cleaning_report(spark: SparkSession, source: str) -> DataFrame:
     """Count what preparing orders and payments for the warehouse would remove, correct and mark."""
-    ledger = Ledger.of(RawTables(spark, source))
-    return finance.preparation_report(ledger, finance.prepare_ledger(ledger))
+    preparation = finance.Preparation(Ledger.of(RawTables(spark, source)))
+    return preparation.report(preparation.ledger().orders)
 
 
 def payment_anomalies(spark: SparkSession, source: str) -> DataFrame:

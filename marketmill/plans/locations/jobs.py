@@ -27,7 +27,7 @@ def standardize_customers(spark: SparkSession, source: str, output: str | None =
     raw = RawTables(spark, source)
     return Store(spark, output).write_with_report(
         "standardized_customers",
-        geography.standardize_customers(raw.customers, geography.zip_reference(raw.geolocation)),
+        geography.standardize_customers(raw.customers, geography.area_lookup(raw.geolocation)),
         lambda customers: geography.standardization_report(customers, "city_name_standardized"),
     )
 
@@ -35,7 +35,7 @@ def standardize_customers(spark: SparkSession, source: str, output: str | None =
 def enrich_customers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build and store the customer dimension, with a report on its coverage by coordinates."""
     raw = RawTables(spark, source)
-    return write_enriched_customers(raw.customers, geography.zip_reference(raw.geolocation), Store(spark, output))
+    return write_enriched_customers(raw.customers, geography.area_lookup(raw.geolocation), Store(spark, output))
 
 
 def write_enriched_customers(customers: DataFrame, areas: DataFrame, store: Store) -> DataFrame:
@@ -46,14 +46,14 @@ def write_enriched_customers(customers: DataFrame, areas: DataFrame, store: Stor
 def seller_location_anomalies(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Flag seller cities that are malformed or differ from the canonical one, and store them with a report."""
     raw = RawTables(spark, source)
-    flagged = geography.seller_anomalies(raw.sellers, geography.zip_reference(raw.geolocation))
+    flagged = geography.seller_anomalies(raw.sellers, geography.area_lookup(raw.geolocation))
     return Store(spark, output).write_with_report("flagged_sellers", flagged, geography.seller_anomaly_report)
 
 
 def seller_anomaly_report(spark: SparkSession, source: str) -> DataFrame:
     """Count the sellers with each kind of doubtful city."""
     raw = RawTables(spark, source)
-    flagged = geography.seller_anomalies(raw.sellers, geography.zip_reference(raw.geolocation))
+    flagged = geography.seller_anomalies(raw.sellers, geography.area_lookup(raw.geolocation))
     return geography.seller_anomaly_report(flagged)
 
 
@@ -62,7 +62,7 @@ def standardize_sellers(spark: SparkSession, source: str, output: str | None = N
     raw = RawTables(spark, source)
     stored = Store(spark, output).write_with_report(
         "standardized_sellers",
-        geography.standardize_sellers(raw.sellers, geography.zip_reference(raw.geolocation)),
+        geography.standardize_sellers(raw.sellers, geography.area_lookup(raw.geolocation)),
         lambda sellers: geography.standardization_report(sellers, "was_standardized", geography.SELLER_FLAGS),
     )
     return stored.drop(*geography.SELLER_FLAGS)
@@ -71,7 +71,7 @@ def standardize_sellers(spark: SparkSession, source: str, output: str | None = N
 def enrich_sellers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build and store the seller dimension, with a report on its coverage by coordinates."""
     raw = RawTables(spark, source)
-    return write_enriched_sellers(raw.sellers, geography.zip_reference(raw.geolocation), Store(spark, output))
+    return write_enriched_sellers(raw.sellers, geography.area_lookup(raw.geolocation), Store(spark, output))
 
 
 def write_enriched_sellers(sellers: DataFrame, areas: DataFrame, store: Store) -> DataFrame:
@@ -82,7 +82,7 @@ def write_enriched_sellers(sellers: DataFrame, areas: DataFrame, store: Store) -
 def location_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Report how many customer and seller cities were standardised, and how well coordinates cover them."""
     raw = RawTables(spark, source)
-    areas = Store(spark).write("zip_code_reference", geography.zip_reference(raw.geolocation))
+    areas = geography.area_lookup(raw.geolocation)
     customers, sellers = geography.enrich_customers(raw.customers, areas), geography.enrich_sellers(raw.sellers, areas)
     return geography.location_quality(customers, "customers", "city_name_standardized").unionByName(
         geography.location_quality(sellers, "sellers", "was_standardized")

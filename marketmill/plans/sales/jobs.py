@@ -9,62 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.operators import cohorts, fulfilment, geography, revenue, segments
 from marketmill.operators.finance import Ledger
-from marketmill.operators.joins import union_all
-from marketmill.operators.orders import PERSON, PURCHASED, dated, sold, with_person, with_revenue
-from marketmill.runtime import checkpoint
+from marketmill.operators.orders import PERSON, dated, sold, with_person, with_revenue
+from marketmill.plans.sales.marts import write_marts
 from marketmill.sources.raw import RawTables
 from marketmill.sources.store import Store
+from marketmill.sources.warehouse import Warehouse
 
 # The day from which recency is counted unless a job is given another.
 AS_OF = date(2025, 1, 1)
 
-# Each mart's dashboard, and the SQL expression whose sum is its control total.
-MARTS = {
-    "revenue_by_period": ("sales", "if(grain = 'day', revenue, NULL)"),
-    "revenue_yoy": ("sales", "monthly_revenue"),
-    "top_products": ("sales", "total_revenue"),
-    "top_categories": ("sales", "total_revenue"),
-    "new_vs_returning": ("customer", "customer_count"),
-    "headline_metrics": ("customer", "total_revenue"),
-    "rfm_grid": ("customer", "customer_count"),
-    "cohort_retention": ("cohort", "customer_count"),
-    "retention_matrix": ("cohort", "cohort_size"),
-    "cohort_ltv": ("cohort", "total_cohort_ltv"),
-}
-
-
-def kpi_marts_refresh(spark: SparkSession, source: str, output: str | None = None, *, as_of: date = AS_OF) -> DataFrame:
-    """Store every table behind the three dashboards under marts/, and return their control totals."""
-    raw, store = RawTables(spark, source), Store(spark, output).section("marts")
-    # Orders meet their items once, and all marts about orders start from that.
-    orders = checkpoint(_orders(raw).select("customer_id", "order_status", PURCHASED, "item_count", "revenue"))
-    products = checkpoint(revenue.product_sales(raw.order_items, raw.products))
-    retention = checkpoint(cohorts.cohort_retention(orders))
-    translation = raw.translation
-    marts = store.write_all(
-        {
-            "cohort_ltv": lambda: cohorts.cohort_ltv(cohorts.lifetime_values(orders)),
-            "rfm_grid": lambda: segments.rfm_grid(segments.rfm_measures(sold(orders), as_of)),
-            "new_vs_returning": lambda: segments.new_vs_returning(orders, raw.customers),
-            "revenue_by_period": lambda: revenue.revenue_by_period(sold(orders)),
-            "revenue_days": lambda: revenue.revenue_days(sold(orders)),
-            "revenue_yoy": lambda: revenue.revenue_yoy(sold(orders)),
-            "top_products": lambda: revenue.top_products(products, translation),
-            "top_categories": lambda: revenue.top_categories(products, translation),
-            "headline_metrics": lambda: revenue.headline_metrics(orders),
-            "retention_matrix": lambda: cohorts.retention_matrix(retention),
-            "cohort_retention": retention,
-        }
-    )
-    return union_all(
-        marts[mart].selectExpr(
-            f"'{dashboard}' AS dashboard",
-            f"'{mart}' AS mart",
-            "count(*) AS row_count",
-            f"cast(zeroifnull(sum({control})) AS decimal(20,2)) AS control_total",
-        )
-        for mart, (dashboard, control) in MARTS.items()
-    )
+
+def kpi_marts_refresh(
+    spark: SparkSession, source: str, output: str | None = None, *, as_of: date = AS_OF, from_warehouse: bool = False
+) -> DataFrame:
+    """Store every table behind the three dashboards under marts/, and return their control totals.
+
+    With `from_warehouse`, `source` is the output folder of a warehouse load, and only its validated rows count.
+    """
+    tables = Warehouse(Store(spark, source)).by_raw_name() if from_warehouse else RawTables(spark, source)
+    return write_marts(tables, Store(spark, output), as_of)
 
 
 def revenue_by_period(spark: SparkSession, source: str) -> DataFrame:
@@ -179,7 +142,7 @@ def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
 def delivery_by_distance(spark: SparkSession, source: str, *, band_km: int = 250) -> DataFrame:
     """Relate transit time and late delivery to the distance between seller and customer."""
     raw = RawTables(spark, source)
-    areas = geography.zip_reference(raw.geolocation)
+    areas = geography.area_lookup(raw.geolocation)
     bands = fulfilment.delivery_by_distance(raw.orders, raw.order_items, raw.customers, raw.sellers, areas, band_km)
     return bands.orderBy("band_start_km")
 
@@ -193,4 +156,4 @@ def _sales(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _standardized_customers(raw: RawTables) -> DataFrame:
-    return geography.standardize_customers(raw.customers, geography.zip_reference(raw.geolocation))
+    return geography.standardize_customers(raw.customers, geography.area_lookup(raw.geolocation))

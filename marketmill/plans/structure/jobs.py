@@ -1,7 +1,8 @@
 """Jobs that find out how the raw tables are built and how they fit together.
 
-The three `write_*` reports take any set of named tables. Their advice on zip prefixes and declared relations
-covers whichever of the marketplace's tables are among them.
+The three stored reports take any set of named tables: through their `write_*` functions, or with `any_csv`, which
+reads whatever CSV files are in `source`. Their advice on zip prefixes and declared relations covers those of the
+marketplace's tables that are among them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from marketmill.operators.joins import union_all
 from marketmill.operators.profiling import columns
 from marketmill.operators.profiling.cells import Tables
 from marketmill.runtime import checkpoint, literal_table
+from marketmill.sources.csv_catalog import read_catalog
 from marketmill.sources.raw import RawTables
 from marketmill.sources.store import Store
 
@@ -32,9 +34,11 @@ KEY_RELATIONS = (
 )
 
 
-def schema_optimization_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def schema_optimization_report(
+    spark: SparkSession, source: str, output: str | None = None, *, any_csv: bool = False
+) -> DataFrame:
     """Advise on narrower types, column splits, dimension tables and denormalisation, under schema_optimization/."""
-    return write_schema_optimization(dict(RawTables(spark, source)), Store(spark, output))
+    return write_schema_optimization(_tables(spark, source, any_csv), Store(spark, output))
 
 
 def write_schema_optimization(tables: Tables, store: Store) -> DataFrame:
@@ -48,9 +52,11 @@ def write_schema_optimization(tables: Tables, store: Store) -> DataFrame:
     return store.section("schema_optimization").write_all(sections)["type_advice"]
 
 
-def index_constraint_advice(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def index_constraint_advice(
+    spark: SparkSession, source: str, output: str | None = None, *, any_csv: bool = False
+) -> DataFrame:
     """Find the columns to index, sort or partition by; store them with keys and constraints under index_advice/."""
-    return write_index_advice(dict(RawTables(spark, source)), Store(spark, output))
+    return write_index_advice(_tables(spark, source, any_csv), Store(spark, output))
 
 
 def write_index_advice(tables: Tables, store: Store) -> DataFrame:
@@ -64,9 +70,11 @@ def write_index_advice(tables: Tables, store: Store) -> DataFrame:
     return store.section("index_advice").write_all(sections)["indexes"]
 
 
-def relational_schema(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def relational_schema(
+    spark: SparkSession, source: str, output: str | None = None, *, any_csv: bool = False
+) -> DataFrame:
     """Derive each column's role and the relations between tables, and store them under relational_schema/."""
-    return write_relational_schema(dict(RawTables(spark, source)), Store(spark, output))
+    return write_relational_schema(_tables(spark, source, any_csv), Store(spark, output))
 
 
 def write_relational_schema(tables: Tables, store: Store) -> DataFrame:
@@ -115,6 +123,10 @@ def denormalization_candidates(spark: SparkSession, source: str) -> DataFrame:
     return _denormalization(RawTables(spark, source).only("geolocation", *ZIP_COLUMNS))
 
 
+def _tables(spark: SparkSession, source: str, any_csv: bool) -> Tables:
+    return read_catalog(spark, source) if any_csv else dict(RawTables(spark, source))
+
+
 def _zip_relations(tables: Tables, parent: str) -> list[Link]:
     children = [name for name in ZIP_COLUMNS if name in tables and "geolocation" in tables]
     return [Link(child, ZIP_COLUMNS[child], parent, "zip_code_prefix") for child in children]
@@ -126,7 +138,8 @@ def _with_located_prefixes(tables: Tables, name: str) -> Tables:
 
 
 def _integrity(tables: Tables) -> DataFrame:
-    declared = [link for link in KEY_RELATIONS if link.table_a in tables and link.table_b in tables]
+    present = {(name, column) for name, df in tables.items() for column in df.columns}
+    declared = [link for link in KEY_RELATIONS if present.issuperset(link.ends)]
     declared += _zip_relations(tables, "geolocation")
     return relations.referential_integrity(_with_located_prefixes(tables, "geolocation"), declared)
 

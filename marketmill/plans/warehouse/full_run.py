@@ -71,6 +71,7 @@ class FullRun:
             "enrich_customers": lambda: write_enriched_customers(raw.customers, store.read(AREAS), store),
             "enrich_sellers": lambda: write_enriched_sellers(raw.sellers, store.read(AREAS), store),
             "products_with_translations": self._translate_products,
+            "clean_reviews": lambda: store.write("clean_reviews", clean_reviews(store.read("cleaned/order_reviews"))),
             "advanced_financial_cleaning": lambda: write_prepared_ledger(Ledger.of(raw), store),
             "warehouse_load": self._load_warehouse,
             "customer_payment_rank": lambda: write_payment_rank(*loaded("payments", "orders", "customers"), store),
@@ -114,6 +115,6 @@ class FullRun:
             "sellers": self.store.read("enriched_sellers"),
             "products": self.store.read("products_with_translations"),
             **{name: self.store.section("prepared").read(name) for name in LEDGER_TABLES},
-            "reviews": clean_reviews(self.store.section("cleaned").read("order_reviews")),
+            "reviews": self.store.read("clean_reviews"),
         }
         self.store.write("warehouse_load_report", self.warehouse.load(tables))

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from marketmill.sources import files
 
+Result = TypeVar("Result")
+
 CONCURRENT_ACTIONS = 8
 
 
@@ -59,7 +62,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_together[K, V](spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
+def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Submit independent actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}

@@ -110,6 +110,8 @@ class RawTables(Mapping[str, DataFrame]):
         if (path := self._parquet_path(name)) is None:
             raise FileNotFoundError(f"no Parquet table {name} in {self.folder}")
         reader = self.spark.readStream.schema(self._stored_schema(path, RAW_SCHEMAS[name]))
+        # By default Spark passes over a file that is a week older than the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file only in the form of a pattern.

@@ -12,7 +12,7 @@ from marketmill.operators.constraints import validate
 from marketmill.operators.joins import union_all
 from marketmill.runtime import run_together
 from marketmill.sources import files
-from marketmill.sources.schemas import WAREHOUSE_TABLES
+from marketmill.sources.schemas import RAW_SCHEMAS, WAREHOUSE_TABLES
 from marketmill.sources.store import Store
 
 # The column whose sum, or number of true values, shows at a glance whether a table's load was complete.
@@ -41,6 +41,11 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in WAREHOUSE_TABLES}
 
+    def by_raw_name(self) -> dict[str, DataFrame]:
+        """The tables under the names of the raw ones they come from. The products carry their own translation."""
+        tables = {table.raw_name: self[name] for name, table in WAREHOUSE_TABLES.items()}
+        return tables | {"category_translation": tables["products"].select(*RAW_SCHEMAS["category_translation"].names)}
+
     def is_loaded(self) -> bool:
         """Whether every table has been written to its end."""
         return all(files.exists(self.spark, self.accepted.path(f"{name}/_SUCCESS")) for name in WAREHOUSE_TABLES)

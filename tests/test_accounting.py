@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from marketmill.operators.finance import Ledger, prepare_ledger
+from marketmill.operators.finance import Ledger, Preparation
 from marketmill.plans.accounting import jobs
 from marketmill.sources.raw import RawTables
 from marketmill.sources.store import Store
@@ -64,8 +64,8 @@ def test_only_shipped_orders_without_items_are_corrupt(spark, source, output):
 
 
 def test_preparing_twice_equals_preparing_once(spark, odd_source):
-    once = prepare_ledger(Ledger.of(RawTables(spark, odd_source)))
-    for again, first in zip(prepare_ledger(once), once, strict=True):
+    once = Preparation(Ledger.of(RawTables(spark, odd_source))).ledger()
+    for again, first in zip(Preparation(once).ledger(), once, strict=True):
         assert_same_rows(again, first)
 
 

@@ -1,5 +1,7 @@
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +14,9 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
-def test_help_lists_every_job():
+def test_the_help_and_the_documentation_list_every_job():
+    documented = re.findall(r"(?m)^\| `(\w+)`", Path(__file__).parents[1].joinpath("docs/jobs.md").read_text())
+    assert sorted(documented) == sorted(JOBS)
     assert set(JOBS) <= set(cli.build_parser().format_help().split())
 
 

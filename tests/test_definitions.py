@@ -11,6 +11,8 @@ from tests.comparison import assert_matches_definition, executed_plan
 
 DEFINED_JOBS = sorted(JOBS.keys() & definition_files().keys())
 
+MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def check(spark, name, folder):
     result = JOBS[name](spark, folder)
@@ -23,9 +25,13 @@ def checks(spark, request):
     """The selected jobs' checks on one set of tables. Small jobs mostly wait, so several run at a time."""
     folder = request.getfixturevalue(request.param)
     selected = {item.callspec.params["name"] for item in request.session.items if "checks" in item.fixturenames}
+    # The odd tables stay in several partitions, as large ones would; the others get Spark's usual merging.
+    earlier = spark.conf.get(MERGE_PARTITIONS)
+    spark.conf.set(MERGE_PARTITIONS, request.param != "odd_source")
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(check, spark, name, folder) for name in sorted(selected)}
     pool.shutdown(cancel_futures=True)
+    spark.conf.set(MERGE_PARTITIONS, earlier)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

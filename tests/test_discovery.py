@@ -87,6 +87,16 @@ def test_the_reports_take_any_tables(spark, library, output):
     assert_same_rows(stored, [("BookID", "books"), ("reader_id", "readers")])
 
 
+def test_a_schema_is_derived_from_unknown_csv_files(spark, tmp_path):
+    (tmp_path / "teams.csv").write_text("team_id,name\n1,a\n2,a\n")
+    (tmp_path / "players.csv").write_text("team_id\n1\n1\nNA\n")
+    columns = jobs.relational_schema(spark, str(tmp_path), any_csv=True).where("column_name = 'team_id'")
+    assert_same_rows(
+        columns.select("dataset", "data_type", "is_nullable", "is_primary_key", "parent_tables"),
+        [("teams", "bigint", False, True, None), ("players", "bigint", True, False, "teams")],
+    )
+
+
 def test_the_reports_store_their_supporting_tables(spark, odd_source, output):
     for job in (jobs.schema_optimization_report, jobs.index_constraint_advice, jobs.relational_schema):
         job(spark, odd_source, output)

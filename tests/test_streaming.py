@@ -1,6 +1,9 @@
 """The streams give the batch result for any batching, arrival order or restart."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,10 +26,11 @@ STREAMED_TABLES = {
 
 
 def deliver(folder, name, rows):
-    """Add one more file to a raw table."""
+    """Add one more file to a raw table. It is written under a hidden name, so that it appears all at once."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), table / ".arriving")
+    return (table / ".arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(("name", "streamed"), STREAMED_TABLES.items())
@@ -80,6 +84,27 @@ def test_a_stream_may_start_before_its_first_file_and_quarantines_bad_scores(spa
     assert_same_rows(quarantine.select("review_score"), [(0,), (6,)])
 
 
+def test_no_file_is_too_old(spark, tmp_path, output):
+    deliver(tmp_path, "order_reviews", [dict(review_id="recent")])
+    jobs.stream_review_upsert(spark, str(tmp_path), output)
+    os.utime(deliver(tmp_path, "order_reviews", [dict(review_id="ancient")]), (1, 1))
+    assert jobs.stream_review_upsert(spark, str(tmp_path), output).count() == 2
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
+    deliver(tmp_path, "order_reviews", [dict(review_id="r")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_review_upsert, spark, str(tmp_path), output, every_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            deliver(tmp_path, "order_reviews", [dict(review_id="r")])
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(running.result().select("times_seen"), [(2,)])
+
+
 def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, table, output):
     rng, expected = random.Random(6), {}
     for version in range(9):

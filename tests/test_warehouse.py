@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from marketmill.plans.sales.jobs import kpi_marts_refresh
 from marketmill.plans.warehouse import full_run, jobs
 from marketmill.sources import database
 from marketmill.sources.raw import RawTables
@@ -62,6 +63,16 @@ def test_a_statement_runs_on_the_loaded_warehouse_without_the_raw_tables(spark,
     assert [part.read_text() for part in Path(loaded.path("query_result.csv")).glob("*.csv")] == ["n\n0\n"]
 
 
+def test_marts_from_the_warehouse_count_only_loaded_rows(spark, loaded):
+    totals = kpi_marts_refresh(spark, loaded.folder, from_warehouse=True)
+    statement = """
+        SELECT sum(price) FROM orders JOIN order_items USING (order_id)
+        WHERE order_status IN ('delivered', 'shipped', 'approved')
+    """
+    revenue = totals.where("mart = 'headline_metrics'").select("control_total")
+    assert_same_rows(revenue, Warehouse(loaded).sql(statement))
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, loaded, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     warehouse = Warehouse(loaded)
