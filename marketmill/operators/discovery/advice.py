@@ -12,7 +12,7 @@ from marketmill.functions.columns import flag, named
 from marketmill.functions.text import mentions
 from marketmill.operators.discovery.relations import Link
 from marketmill.operators.joins import lookup
-from marketmill.operators.profiling.cells import COLUMN_ID, NUMERIC_KINDS, Cells, ColumnPairs, Tables
+from marketmill.operators.profiling.cells import NUMERIC_KINDS, ColumnPairs, Tables, keep_columns, list_columns
 from marketmill.runtime import literal_table
 
 CATEGORY_BELOW_RATIO = 0.5
@@ -111,22 +111,23 @@ def table_structure(statistics: DataFrame, inclusions: DataFrame) -> DataFrame:
     )
 
 
-def suggest_constraints(tables: Tables) -> DataFrame:
+def constrainable(tables: Tables) -> Tables:
+    """The tables with only the columns that `suggest_constraints` can say anything about."""
+    columns = (column for column in list_columns(tables) if column.is_named("id", *QUANTITY_WORDS))
+    return keep_columns(tables, {(column.dataset, column.name) for column in columns})
+
+
+def suggest_constraints(statistics: DataFrame) -> DataFrame:
     """The constraints that already hold: not_null and unique for id columns, non_negative for quantities."""
-    cells = Cells(tables, lambda c: c.is_named("id") or (c.is_numeric and c.is_named(*QUANTITY_WORDS)))
-    offences = {
-        "not_null": F.count_if(~cells.is_present()),
-        "unique": F.count_if(F.col("frequency") > 1),
-        "non_negative": F.count_if(cells.value("double", NUMERIC_KINDS) < 0),
-    }
-    counted = cells.per_column(cells.frequencies().groupBy(COLUMN_ID).agg(*named(**offences)), list(offences))
+    is_id = mentions("column_name", "id")
     is_quantity = F.col("kind").isin(*NUMERIC_KINDS) & mentions("column_name", *QUANTITY_WORDS)
-    applies = F.when(F.col("constraint_type") == "non_negative", is_quantity).otherwise(mentions("column_name", "id"))
-    return (
-        counted.unpivot(["dataset", "column_name", "kind"], list(offences), "constraint_type", "offences")
-        .where(applies & (F.col("offences") == 0))
-        .select("dataset", "column_name", "constraint_type")
-    )
+    constraints = {
+        "not_null": is_id & (F.col("null_count") == 0),
+        "unique": is_id & F.col("is_unique"),
+        "non_negative": is_quantity & ~flag(F.col("has_negative")),
+    }
+    holding = F.array_compact(F.array(*(F.when(holds, name) for name, holds in constraints.items())))
+    return statistics.select("dataset", "column_name", F.explode(holding).alias("constraint_type"))
 
 
 def denormalization_advice(tables: Tables, relation: Link, columns: Sequence[str], commonest: int = 10) -> DataFrame:

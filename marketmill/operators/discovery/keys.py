@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import named
-from marketmill.operators.joins import union_all
 from marketmill.operators.profiling.cells import (
     COLUMN_ID,
     PAIR_ID,
@@ -33,6 +32,8 @@ CANDIDATE_ID = "_candidate"
 
 @dataclass(frozen=True)
 class Candidate:
+    """Several columns of one table that may form a key together."""
+
     kind: str
     columns: tuple[ColumnInfo, ...]
 
@@ -56,22 +57,38 @@ class Candidate:
 
 
 def list_candidates(tables: Tables) -> Iterator[Candidate]:
-    """Every column, every pair of id columns and, in a fact table, its first two ids with its first date."""
+    """Every pair of id columns and, in a fact table, its first two ids with its first date."""
     for dataset, columns in by_dataset(list_columns(tables)).items():
         ids = [column for column in columns if column.is_named("id")]
         keys = [column for column in columns if column.is_named("id", "key")][:2]
         dates = [column for column in columns if column.is_named("date")][:1]
-        yield from (Candidate("single", (column,)) for column in columns)
         yield from (Candidate("pair", pair) for pair in combinations(ids, 2))
         if keys and dates and any(word in dataset.lower() for word in FACT_TABLE_WORDS):
             yield Candidate("fact", tuple(column for column in columns if column in keys + dates))
 
 
-def candidate_keys(tables: Tables) -> DataFrame:
-    """Test each of `list_candidates`: rows beyond the first per combination, rows with a null, and the verdict.
+def candidate_keys(tables: Tables, statistics: DataFrame) -> DataFrame:
+    """For every column, from its `column_statistics`, and for each of `list_candidates`: whether it is a key.
 
-    Null equals null. A single column must also be free of nulls. All candidates share one shuffle.
+    `surplus_rows` counts the rows beyond the first with each combination of values, where null equals null.
+    A single column must also be free of nulls.
     """
+    has_nulls = F.col("null_count") > 0
+    singles = statistics.select(
+        "dataset",
+        *named(
+            kind=F.lit("single"),
+            column_names=F.col("column_name"),
+            surplus_rows=F.col("row_count") - F.col("distinct_count") - has_nulls.cast("int"),
+            null_rows=F.col("null_count"),
+            holds=F.col("is_unique") & ~has_nulls,
+        ),
+    )
+    return singles.unionByName(_composite_keys(tables))
+
+
+def _composite_keys(tables: Tables) -> DataFrame:
+    """All candidates share one shuffle."""
     candidates = dict(enumerate(list_candidates(tables)))
     values, copies = _candidate_values(tables, candidates), F.col("count")
     figures = (
@@ -85,12 +102,11 @@ def candidate_keys(tables: Tables) -> DataFrame:
         [(number, candidate.dataset, candidate.kind, candidate.names) for number, candidate in candidates.items()],
         f"{CANDIDATE_ID} int, dataset string, kind string, column_names string",
     )
-    nulls_allowed = (F.col("kind") != "single") | (F.col("null_rows") == 0)
     return (
         catalog.join(F.broadcast(figures), CANDIDATE_ID, "left")
         .drop(CANDIDATE_ID)
         .fillna(0)
-        .withColumn("holds", (F.col("surplus_rows") == 0) & nulls_allowed)
+        .withColumn("holds", F.col("surplus_rows") == 0)
     )
 
 
@@ -107,7 +123,8 @@ def _candidate_values(tables: Tables, candidates: Mapping[int, Candidate]) -> Da
             columns.append(f"{choose_sql(CANDIDATE_ID, values, data_type=slot[0])} AS _slot_{index}")
         return repeat_rows(tables[dataset], CANDIDATE_ID, own).selectExpr(*columns)
 
-    return union_all(map(of_table, tables))
+    per_table = map(of_table, by_dataset(candidates.values()))
+    return stack(session_of(tables), per_table, f"{CANDIDATE_ID} int, has_null boolean")
 
 
 def functional_dependencies(tables: Tables) -> DataFrame:

@@ -1,16 +1,19 @@
 """Joins and unions that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Collection, Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import quoted
+from marketmill.runtime import checkpoint
 
 # Rows of keys and a few statistics; this many come to some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
+HOT_GROUPS = 1_000
+
 
 def lookup(
     rows: DataFrame,
@@ -46,6 +49,22 @@ def lookup(
     return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*keys)
 
 
+def with_group_figures(rows: DataFrame, groups: DataFrame, key: Sequence[str], size: str) -> DataFrame:
+    """Give each row the figures of its group, as a window over the whole group would. Null is a group too.
+
+    `groups` has one row per key, with its number of rows in the column `size`. If the groups are too many to
+    broadcast, the largest ones are broadcast alone: their rows stay where they are, and no group in the shuffle
+    of the rest has more than a thousandth of all rows. `rows` is then read twice, so checkpoint it if it is costly.
+    """
+    join = partial(lookup, on=key, match_nulls=key)
+    groups = checkpoint(groups)
+    if is_small(groups):
+        return join(rows, groups, broadcast=True)
+    hot = checkpoint(groups.orderBy(F.desc(size)).limit(HOT_GROUPS))
+    other_rows = join(rows, hot, how="left_anti", broadcast=True)
+    return join(rows, hot, how="inner", broadcast=True).unionByName(join(other_rows, groups))
+
+
 def is_small(summary: DataFrame) -> bool:
     """Whether a table of keys and statistics may be broadcast. This counts its rows, so checkpoint it first."""
     return summary.count() <= MAX_BROADCAST_ROWS

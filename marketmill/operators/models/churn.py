@@ -25,8 +25,10 @@ def churn_scores(orders: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     the cut-off. No order from the cut-off on has any effect on a probability.
     """
     purchases = checkpoint(dated(orders).where(is_valid()).select(PERSON, day_of(PURCHASED).alias("day")))
-    examples = checkpoint(_history(purchases, F.add_months(F.lit(cutoff), -months), F.lit(cutoff), months))
-    persons = _history(purchases, F.lit(cutoff), F.add_months(F.lit(cutoff), months), months)
+    persons = _history(purchases, F.lit(cutoff), months)
+    examples = _history(purchases.where(F.col("day") < cutoff), F.add_months(F.lit(cutoff), -months), months)
+    # A fixed order keeps the floating-point sums of the fit from depending on the order of the input rows.
+    examples = checkpoint(examples.sortWithinPartitions(PERSON))
 
     known, lost = examples.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < lost < known:
@@ -39,8 +41,8 @@ def churn_scores(orders: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     return persons.select(PERSON, "prior_orders", "recency_days", "churned", probability.alias("churn_probability"))
 
 
-def _history(purchases: DataFrame, start: Column, end: Column, months: int) -> DataFrame:
-    """Per person: what was known just before `start`, and whether they bought nothing from then until `end`."""
+def _history(purchases: DataFrame, start: Column, months: int) -> DataFrame:
+    """Per person: what was known just before `start`, and whether they bought nothing in the `months` from then."""
     day = F.col("day")
     before = day < start
     return (
@@ -51,7 +53,7 @@ def _history(purchases: DataFrame, start: Column, end: Column, months: int) -> D
                 recent_orders=F.count_if(before & (day >= F.add_months(start, -months))),
                 recency_days=F.datediff(start, F.max(F.when(before, day))),
                 tenure_days=F.datediff(start, F.min(day)),
-                churned=~F.bool_or(~before & (day < end)),
+                churned=~F.bool_or(~before & (day < F.add_months(start, months))),
             )
         )
         .where(F.col("prior_orders") > 0)

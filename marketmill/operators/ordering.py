@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import ColumnOrName, count_true, named, quoted
-from marketmill.operators.joins import lookup, union_all
+from marketmill.operators.joins import lookup, union_all, with_group_figures
 from marketmill.runtime import checkpoint
 
 SLICE = "_slice"
@@ -115,7 +115,8 @@ def with_rank(df: DataFrame, column: str, name: str, partition_by: Sequence[str]
     keys = [*partition_by, column]
     ties = df.groupBy(*keys).agg(F.count("*").alias("_ties"))
     counted = with_running_sums(ties, {"_so_far": "_ties"}, [F.desc_nulls_last(column)], partition_by)
-    return lookup(df, counted.selectExpr(*keys, f"_so_far - _ties + 1 AS {quoted(name)}"), keys, match_nulls=keys)
+    ranked = with_group_figures(df, counted, keys, size="_ties")
+    return ranked.withColumn(name, F.col("_so_far") - F.col("_ties") + 1).drop("_so_far", "_ties")
 
 
 def rows_at(df: DataFrame, order_by: Sequence[ColumnOrName], positions: Callable[[int], Iterable[int]]) -> list[Row]:

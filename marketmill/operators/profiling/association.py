@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.columns import named
 from marketmill.operators.distributions import bin_of, in_units_sql
 from marketmill.operators.duplicates import nan_to_null
-from marketmill.operators.joins import lookup
+from marketmill.operators.joins import with_group_figures
 from marketmill.operators.profiling.cells import COLUMN_ID, PAIR_ID, ColumnPairs, Tables
 from marketmill.operators.profiling.numeric import numeric_cells
 from marketmill.runtime import checkpoint, literal_table
@@ -35,9 +35,9 @@ def chi_squared(pairs: ColumnPairs) -> DataFrame:
     """
     count = F.col("count")
     cells = checkpoint(pairs.values("string").groupBy(PAIR_ID, "x", "y").count())
-    x_levels = cells.groupBy(PAIR_ID, "x").agg(*named(x_total=F.sum(count), first_y=F.min("y")))
+    x_levels = cells.groupBy(PAIR_ID, "x").agg(*named(x_cells=F.count("*"), x_total=F.sum(count), first_y=F.min("y")))
     y_levels = (
-        lookup(cells, x_levels, [PAIR_ID, "x"], "inner")
+        with_group_figures(cells, x_levels, [PAIR_ID, "x"], size="x_cells")
         .groupBy(PAIR_ID, "y")
         .agg(
             *named(

@@ -20,7 +20,7 @@ from marketmill.operators.joins import union_all
 from marketmill.runtime import literal_table
 
 Tables = Mapping[str, DataFrame]
-Item = TypeVar("Item", "ColumnInfo", "Pair")
+Item = TypeVar("Item")
 
 COLUMN_ID = "_column"
 PAIR_ID = "_pair"
@@ -91,7 +91,7 @@ def keep_columns(tables: Tables, kept: Collection[tuple[str, str]]) -> Tables:
 
 
 def by_dataset(items: Iterable[Item]) -> dict[str, list[Item]]:
-    """Columns, or pairs of columns, under the name of their table."""
+    """Columns, or sets of columns, under the name of their table."""
     return {dataset: list(group) for dataset, group in groupby(items, attrgetter("dataset"))}
 
 

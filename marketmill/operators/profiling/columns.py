@@ -72,6 +72,7 @@ def column_statistics(tables: Tables) -> DataFrame:
                 top_frequency=F.max(frequency),
                 min_integer=F.min(integer),
                 max_integer=F.max(integer),
+                has_negative=F.bool_or(cells.value("double", NUMERIC_KINDS) < 0),
                 fits_float32=F.bool_and(real == real.cast("float")),
                 word_total=F.sum(word_count(text) * frequency),
                 has_separator=F.bool_or(text.rlike("[ _-]")),

@@ -18,8 +18,10 @@ from marketmill.operators.profiling.quality import quality_summary
 from marketmill.operators.profiling.redundancy import duplicate_rows
 from marketmill.runtime import checkpoint
 
-# Text with more distinct values than this is taken for identifiers or prose rather than for categories.
-MAX_CATEGORY_LEVELS = 100
+# Categories are text whose values mostly repeat, unlike identifiers and prose, and integers with few values.
+IS_CATEGORICAL = """
+    (kind = 'text' AND 2 * distinct_count <= row_count - null_count) OR (kind = 'integer' AND distinct_count <= 100)
+"""
 
 COLUMN_FIGURES = ("dataset", "column_name", "data_type", "kind", "row_count", "null_count", "distinct_count")
 
@@ -46,8 +48,7 @@ def profile_sections(tables: Tables, *, minimal: bool = False) -> dict[str, Call
         "samples": partial(sample_rows, tables),
     }
     if not minimal:
-        few_levels = columns.where((F.col("kind") == "text") & (F.col("distinct_count") <= MAX_CATEGORY_LEVELS))
-        categories = {(row.dataset, row.column_name) for row in few_levels.collect()}
+        categories = {(row.dataset, row.column_name) for row in columns.where(IS_CATEGORICAL).collect()}
         numbers = {(column.dataset, column.name) for column in list_columns(tables) if column.is_numeric}
         sections |= {
             "pearson": partial(pearson_matrix, tables),

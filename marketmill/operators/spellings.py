@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.columns import named
 from marketmill.functions.numbers import most_frequent
 from marketmill.operators.geography import AREA, samples
-from marketmill.operators.joins import lookup
+from marketmill.operators.joins import lookup, with_group_figures
 from marketmill.runtime import checkpoint
 
 
@@ -36,7 +36,7 @@ def city_spelling_groups(geolocation: DataFrame) -> DataFrame:
             group_prefixes=F.sum("prefixes"),
         )
     )
-    return lookup(members, groups, ["state", "root"]).drop("prefixes", "root")
+    return with_group_figures(members, groups, ["state", "root"], size="group_spellings").drop("prefixes", "root")
 
 
 def connected_components(edges: DataFrame, within: str) -> DataFrame:

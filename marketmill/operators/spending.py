@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.columns import flag, named
 from marketmill.functions.numbers import MONEY, correlation, money_mean, money_sum, money_total, percent, total
 from marketmill.operators.distributions import box_stats, measurements
-from marketmill.operators.joins import lookup
+from marketmill.operators.joins import lookup, with_group_figures
 from marketmill.operators.ordering import with_rank, with_running_sums, with_top_flags
 from marketmill.operators.orders import PERSON, with_person
 from marketmill.runtime import checkpoint
@@ -106,10 +106,10 @@ def payers(details: DataFrame) -> DataFrame:
 
 
 def with_person_mean(details: DataFrame) -> DataFrame:
-    """Add `avg_order_amount`, the mean over the person's details. A window would hold a hot person in one task."""
+    """Add `avg_order_amount`, the mean over all of the person's details."""
     details = checkpoint(details)
-    means = payers(details).select(PERSON, money_mean(SPEND, "amount_count").alias("avg_order_amount"))
-    return lookup(details, means, PERSON)
+    with_payer = with_group_figures(details, payers(details), [PERSON], size="detail_count")
+    return with_payer.select(*details.columns, money_mean(SPEND, "amount_count").alias("avg_order_amount"))
 
 
 def details_report(details: DataFrame) -> DataFrame:

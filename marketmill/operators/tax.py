@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.columns import named
 from marketmill.functions.numbers import MONEY, money_total
 from marketmill.operators.finance import ITEM_KEY, order_item_totals, order_payment_totals
-from marketmill.operators.joins import lookup
+from marketmill.operators.joins import lookup, with_group_figures
 from marketmill.operators.ordering import with_running_sums
 from marketmill.runtime import checkpoint
 
@@ -44,7 +44,7 @@ def allocate_tax(items: DataFrame, payments: DataFrame) -> DataFrame:
     bases = taxed.groupBy("order_id").agg(*named(order_price=money_total("line_price"), line_count=F.count("*")))
 
     priced = F.col("order_price") > 0
-    weighted = lookup(taxed, bases, "order_id").withColumns(
+    weighted = with_group_figures(taxed, bases, ["order_id"], size="line_count").withColumns(
         {
             "weight": F.when(priced, F.col("line_price") * 100).otherwise(1).cast("bigint"),
             "all_weight": F.when(priced, F.col("order_price") * 100).otherwise(F.col("line_count")).cast("bigint"),

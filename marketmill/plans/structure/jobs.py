@@ -60,12 +60,13 @@ def index_constraint_advice(
 
 
 def write_index_advice(tables: Tables, store: Store) -> DataFrame:
+    statistics = checkpoint(columns.column_statistics(tables).drop("word_total", "has_separator"))
     sections = {
-        "indexes": lambda: advice.layout_advice(tables, columns.column_statistics(tables)),
-        "candidate_keys": lambda: keys.candidate_keys(tables),
+        "indexes": lambda: advice.layout_advice(tables, statistics),
+        "candidate_keys": lambda: keys.candidate_keys(tables, statistics),
         "foreign_key_discovery": lambda: relations.foreign_key_candidates(tables),
         "referential_integrity": lambda: _integrity(tables),
-        "suggest_constraints": lambda: advice.suggest_constraints(tables),
+        "suggest_constraints": lambda: advice.suggest_constraints(statistics),
     }
     return store.section("index_advice").write_all(sections)["indexes"]
 
@@ -100,7 +101,8 @@ def functional_dependencies(spark: SparkSession, source: str) -> DataFrame:
 
 def candidate_keys(spark: SparkSession, source: str) -> DataFrame:
     """Test single columns, pairs of id columns and likely fact table keys for uniqueness."""
-    return keys.candidate_keys(RawTables(spark, source))
+    raw = RawTables(spark, source)
+    return keys.candidate_keys(raw, columns.column_statistics(raw))
 
 
 def foreign_key_discovery(spark: SparkSession, source: str) -> DataFrame:
@@ -115,7 +117,7 @@ def referential_integrity(spark: SparkSession, source: str) -> DataFrame:
 
 def suggest_constraints(spark: SparkSession, source: str) -> DataFrame:
     """Propose the not-null, unique and non-negative constraints that the data already satisfies."""
-    return advice.suggest_constraints(RawTables(spark, source))
+    return advice.suggest_constraints(columns.column_statistics(advice.constrainable(RawTables(spark, source))))
 
 
 def denormalization_candidates(spark: SparkSession, source: str) -> DataFrame:

@@ -33,7 +33,8 @@ def test_a_determinant_needs_exactly_one_dependent_value(table, rows, violating)
 
 
 def test_a_pair_can_be_a_key_where_no_column_is(library):
-    found = keys.candidate_keys({"loans": library["loans"]}).drop("dataset")
+    tables = {"loans": library["loans"]}
+    found = keys.candidate_keys(tables, column_statistics(tables)).drop("dataset")
     singles = [("single", "BookID", 1, 1, False), ("single", "reader_id", 1, 0, False)]
     assert_same_rows(found, [*singles, ("pair", "BookID,reader_id", 0, 1, True)])
 

@@ -4,12 +4,19 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketmill import runtime
 from marketmill.operators import joins, ordering
 from marketmill.plans.catalog import JOBS
-from tests.comparison import assert_same_rows, executed_plan
+from tests.comparison import assert_same_rows, executed_plan, rows_of
+
+
+def largest_task(df):
+    """The most rows in one partition."""
+    partitions = runtime.checkpoint(df).groupBy(F.spark_partition_id()).count()
+    return partitions.agg(F.max("count")).first()[0]
 
 
 @pytest.fixture
@@ -55,10 +62,18 @@ def test_a_summary_is_broadcast_only_while_it_is_small(hot_rows, monkeypatch, li
     assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
 
 
+def test_a_hot_group_gets_its_figures_in_place_even_without_adaptive_execution(hot_rows, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    rows = hot_rows.withColumn("key", F.nullif("key", F.lit(1)))
+    counted = joins.with_group_figures(rows, rows.groupBy("key").count(), ["key"], size="count")
+    assert_same_rows(counted, rows.withColumn("count", F.count("*").over(Window.partitionBy("key"))))
+    assert largest_task(counted) < 10_000 / 3
+
+
 def test_a_hot_group_is_sequenced_by_many_tasks(hot_rows):
-    sequenced = ordering.with_previous(hot_rows, "id", "before", ["id"], ["key"]).where("key = 0")
-    largest_task = sequenced.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    assert largest_task < 10_000 / 3
+    sequenced = ordering.with_previous(hot_rows, "id", "before", ["id"], ["key"])
+    assert largest_task(sequenced) < 10_000 / 3
     assert sequenced.where("id - before = 3").count() == 9_999
 
 
@@ -67,6 +82,17 @@ def test_top_per_group_limits_before_the_shuffle(hot_rows):
     assert re.search("WindowGroupLimit .* Partial", executed_plan(leaders))
 
 
+@pytest.mark.parametrize(
+    "name", ["order_payment_details", "revenue_by_city", "rank_decile_stats", "item_tax_allocation", "warehouse_load"]
+)
+def test_jobs_give_the_same_when_no_table_is_small(spark, odd_source, configure, monkeypatch, name):
+    usual = rows_of(JOBS[name](spark, odd_source))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "HOT_GROUPS", 2)
+    assert_same_rows(JOBS[name](spark, odd_source), usual)
+
+
 def test_revenue_reads_only_what_it_needs(spark, sample_source, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(JOBS["revenue_monthly"](spark, sample_source))
