@@ -181,7 +181,8 @@ def histogram(values: DataFrame, by: Sequence[str], bins: int | Column = 50) ->
 
 def bin_of(value: Column, low: Column, high: Column, bins: Column) -> Column:
     """The value's bin, from 0, among equally wide bins from `low` to `high`."""
-    return F.when(value >= high, bins - 1).otherwise(F.floor(bins * (value - low) / (high - low))).cast("int")
+    inner_bin = F.least(F.floor(bins * (value - low) / (high - low)), bins - 1)
+    return F.when(value < high, inner_bin).when(value >= high, bins - 1).cast("int")
 
 
 def density_curve(df: DataFrame, column: str, points: int = 200) -> DataFrame:

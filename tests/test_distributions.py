@@ -83,6 +83,14 @@ def test_a_price_on_a_bin_edge_opens_the_bin(table):
     assert_same_rows(frequencies, enumerate([1, 1, 1, 1, 1, 1, 2]))
 
 
+def test_extreme_values_stop_nothing_and_all_count(table):
+    xs = [-math.inf, 0.0, 5e-324, 5e307, 1e308, math.inf, math.inf]
+    rows = table([(x, x if math.isfinite(x) else None) for x in xs], "x double, finite double")
+    values, by = measurements(rows, rows.columns), ["column_index"]
+    assert_same_rows(histogram(values, by).groupBy(*by).sum("frequency"), [(0, 7), (1, 4)])
+    assert_same_rows(describe(values, by).select(*by, "median"), [(0, 5e307), (1, 2.5e307)])
+
+
 def test_density_equals_the_sum_over_all_values(table):
     xs = np.append(np.random.default_rng(1).normal(100, 5, 4000).round(), 9000)
     bandwidth = xs.std(ddof=1) * len(xs) ** -0.2
