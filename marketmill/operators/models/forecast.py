@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from marketmill.functions.columns import named
 from marketmill.functions.numbers import MONEY
 
-# Days above this quantile count as that quantile, so that one bulk order does not tilt the trend.
-CAP_QUANTILE = 0.99
-
 # A seasonal factor starts out with this many ordinary days, which holds it near 1 until it has more evidence.
 PRIOR_DAYS = 28
 
@@ -32,7 +29,6 @@ def revenue_forecast(daily: DataFrame, horizon: int = 30, test_percent: int = 20
         .withColumn("split", F.explode(F.lit(["test", "future"])))
         .where(~is_test | (index < F.col("history_days")))
         .withColumn("seen", F.when(known, F.col("actual_revenue").cast("double")))
-        .withColumn("seen", F.when(known, F.least(seen, F.percentile(seen, CAP_QUANTILE).over(in_split))))
         .withColumn("level", F.avg(seen).over(in_split))
     )
     trend = F.regr_intercept(seen, index).over(in_split) + F.regr_slope(seen, index).over(in_split) * index

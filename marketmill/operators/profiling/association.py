@@ -4,7 +4,6 @@ Only the occupied cells of a contingency table are ever formed, so columns may h
 """
 
 import math
-from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,10 +21,13 @@ SIZES = ("pair_count", "levels_a", "levels_b")
 
 # Phi-K compares a table with a standard bivariate normal cut into equal bins over this many deviations each way.
 NORMAL_RANGE = 5.0
-# For a larger table than this the normal is cut more coarsely than the table, which lowers Phi-K slightly.
-MAX_NORMAL_CELLS = 250_000
+
+# Phi-K is solved to within this for a table of any size.
+TOLERANCE = 1e-4
+
 QUADRATURE_NODES = 8
-BISECTIONS = 26
+BISECTIONS = 20
+EDGES_AT_ONCE = 1 << 16
 
 
 def chi_squared(pairs: ColumnPairs) -> DataFrame:
@@ -101,22 +103,47 @@ def phi_k(chi2: float, count: int, rows: int, columns: int) -> float | None:
         return 0.0
     if math.isclose(chi2, greatest):
         return 1.0
-    fewer = min(rows, columns, math.isqrt(MAX_NORMAL_CELLS))
-    more = min(max(rows, columns), MAX_NORMAL_CELLS // fewer)
-    return _normal_correlation(fewer, more, (chi2 - noise) / (greatest - noise))
+    share = (chi2 - noise) / (greatest - noise)
+    return _normal_correlation(rows, columns, share * _chi2_at_full_correlation(*sorted((rows, columns))))
+
 
+def _normal_mass(start: np.ndarray, width: np.ndarray | float) -> np.ndarray:
+    """The standard normal's mass on intervals. A difference of its distribution function would lose narrow ones."""
+    nodes, weights = np.polynomial.legendre.leggauss(2 * QUADRATURE_NODES)
+    points = start + width * (nodes[:, None] + 1) / 2
+    return weights @ np.exp(-points * points / 2) * width / 2 / math.sqrt(math.tau)
 
-def _normal_correlation(rows: int, columns: int, share: float) -> float:
-    """The correlation at which the binned normal's chi-squared is this share of what it is at correlation 1.
+
+def _chi2_at_full_correlation(fewer: int, more: int) -> float:
+    """The binned normal's chi-squared per observation when all of it lies on the diagonal.
+
+    That would be `fewer - 1` if each narrow bin lay within one wide bin. Every edge of a wide bin that cuts a narrow
+    one takes something off, so only those edges have to be visited.
+    """
+    wide, narrow, chi2 = 2 * NORMAL_RANGE / fewer, 2 * NORMAL_RANGE / more, fewer - 1.0
+    for first in range(1, fewer, EDGES_AT_ONCE):
+        numbers = np.arange(first, min(first + EDGES_AT_ONCE, fewer))
+        edges, cut = numbers * wide - NORMAL_RANGE, numbers * (more % fewer / fewer) % 1 * narrow
+        below, above = _normal_mass(edges - cut, cut), _normal_mass(edges, narrow - cut)
+        neighbours = 1 / _normal_mass(edges - wide, wide) + 1 / _normal_mass(edges, wide)
+        chi2 -= np.sum(below * above / (below + above) * neighbours)
+    return chi2
+
+
+def _normal_correlation(rows: int, columns: int, target: float) -> float:
+    """The correlation at which the binned normal has this chi-squared per observation.
 
     Chi-squared follows from how far the joint distribution function exceeds the independent one. By Plackett's
     identity that excess is an integral over the angle whose sine is the correlation, so each step of the
     bisection only adds one more stretch of it.
+
+    Bins of width h act like noise of variance h^2 / 12, which moves the correlation by h^2 / 24 on each axis
+    (Sheppard's correction). A step of sqrt(6 * TOLERANCE) thus resolves any narrower bins to half the tolerance.
     """
-    x = np.linspace(-NORMAL_RANGE, NORMAL_RANGE, rows + 1)[:, None]
-    y = np.linspace(-NORMAL_RANGE, NORMAL_RANGE, columns + 1)[None, :]
-    cdf_x, cdf_y = map(np.vectorize(NormalDist().cdf), (x, y))
-    independent = np.diff(cdf_x, axis=0) * np.diff(cdf_y, axis=1)
+    steps = math.ceil(2 * NORMAL_RANGE / math.sqrt(6 * TOLERANCE))
+    x, y = (np.linspace(-NORMAL_RANGE, NORMAL_RANGE, min(bins, steps) + 1) for bins in (rows, columns))
+    independent = np.outer(*(_normal_mass(edges[:-1], np.diff(edges)) for edges in (x, y)))
+    products, squares = np.outer(x, y), np.add.outer(x * x, y * y) / 2
     nodes, weights = np.polynomial.legendre.leggauss(QUADRATURE_NODES)
 
     def chi2_of(excess: np.ndarray) -> float:
@@ -124,10 +151,9 @@ def _normal_correlation(rows: int, columns: int, share: float) -> float:
 
     def integral(start: float, width: float) -> np.ndarray:
         angles = start + width * (nodes + 1) / 2
-        heights = [np.exp((x * y * np.sin(t) - (x * x + y * y) / 2) / np.cos(t) ** 2) for t in angles]
+        heights = [np.exp((products * np.sin(t) - squares) / np.cos(t) ** 2) for t in angles]
         return np.tensordot(weights, heights, axes=1) * width / 2 / math.tau
 
-    target = share * chi2_of(np.minimum(cdf_x, cdf_y) - cdf_x * cdf_y)
     angle, step, excess = 0.0, math.pi / 2, 0.0
     for _ in range(BISECTIONS):
         step /= 2

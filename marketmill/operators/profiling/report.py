@@ -10,22 +10,26 @@ from pyspark.sql.types import NumericType
 from marketmill.operators.joins import union_all
 from marketmill.operators.ordering import top
 from marketmill.operators.profiling.association import cramers_v_matrix, phi_k_matrix
-from marketmill.operators.profiling.cells import Tables, keep_columns, list_columns
+from marketmill.operators.profiling.cells import ColumnInfo, Tables, keep_columns, list_columns
 from marketmill.operators.profiling.columns import column_statistics, frequent_values
 from marketmill.operators.profiling.correlation import pearson_matrix, spearman_matrix
 from marketmill.operators.profiling.numeric import describe_numeric, histograms
 from marketmill.operators.profiling.quality import quality_summary
 from marketmill.operators.profiling.redundancy import duplicate_rows
 from marketmill.runtime import checkpoint
-
-# Categories are text whose values mostly repeat, unlike identifiers and prose, and integers with few values.
-IS_CATEGORICAL = """
-    (kind = 'text' AND 2 * distinct_count <= row_count - null_count) OR (kind = 'integer' AND distinct_count <= 100)
-"""
+from marketmill.sources.schemas import CODE_ENDINGS, FREE_TEXT_ENDINGS
 
 COLUMN_FIGURES = ("dataset", "column_name", "data_type", "kind", "row_count", "null_count", "distinct_count")
 
 
+def is_categorical(column: ColumnInfo) -> bool:
+    """Whether a column holds categories. Its type and name decide, so the answer does not change as a table grows."""
+    name = f"_{column.name.lower()}"
+    if column.kind == "text":
+        return not name.endswith(("_id", *FREE_TEXT_ENDINGS))
+    return column.kind == "boolean" or (column.kind == "integer" and name.endswith(CODE_ENDINGS))
+
+
 def sample_rows(tables: Tables, n: int = 10) -> DataFrame:
     """`n` rows of each table as JSON. They are picked by hash, so the sample is the same on every run."""
     return union_all(
@@ -48,7 +52,7 @@ def profile_sections(tables: Tables, *, minimal: bool = False) -> dict[str, Call
         "samples": partial(sample_rows, tables),
     }
     if not minimal:
-        categories = {(row.dataset, row.column_name) for row in columns.where(IS_CATEGORICAL).collect()}
+        categories = {(column.dataset, column.name) for column in list_columns(tables) if is_categorical(column)}
         numbers = {(column.dataset, column.name) for column in list_columns(tables) if column.is_numeric}
         sections |= {
             "pearson": partial(pearson_matrix, tables),

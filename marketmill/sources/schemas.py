@@ -142,6 +142,10 @@ TEXT_LIMITS = {
 
 SCORE_RANGE = (1, 5)
 
+# By the end of a column's name: text that is prose, and integers that name or grade rather than measure.
+FREE_TEXT_ENDINGS = ("_title", "_message", "_comment", "_description")
+CODE_ENDINGS = ("_zip_code_prefix", "_score", "_sequential", "_installments")
+
 
 @dataclass(frozen=True)
 class WarehouseTable:

@@ -84,6 +84,13 @@ def test_the_forecast_beats_the_mean_on_held_out_days(spark, sample_source, outp
     assert_same_rows(Store(spark, output).read("revenue_forecast_report"), [(len(tested), error, baseline_error)])
 
 
+def test_the_forecast_is_fitted_on_the_true_revenue_of_the_best_days(table):
+    amounts = [100] * 100 + [20_200] + [100] * 100
+    days = [(date(2023, 1, 1) + timedelta(n), Decimal(amount)) for n, amount in enumerate(amounts)]
+    future = revenue_forecast(table(days, DAILY), horizon=28).where("split = 'future'").collect()
+    assert np.mean([row.forecast_revenue for row in future]) == pytest.approx(200, rel=0.02)
+
+
 def test_the_backtest_does_not_see_its_own_days_and_never_goes_negative(table):
     def backtest(last_revenue):
         amounts = [900 - 11 * n for n in range(80)] + [last_revenue] * 20

@@ -1,13 +1,15 @@
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from marketmill.operators.profiling import association, columns, correlation, quality, redundancy, report
-from marketmill.plans.exploration.jobs import table_profile_report
+from marketmill.plans.exploration.jobs import phi_k_matrix, table_profile_report
 from marketmill.plans.quality import jobs
 from marketmill.sources.store import Store
 from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows
@@ -120,6 +122,53 @@ def test_phi_k_rises_from_0_to_1_with_chi_squared():
     assert coefficients[1:] == sorted(set(coefficients))
 
 
+def binned_normal_chi2(rows, columns, correlation):
+    """Chi-squared per observation on the whole grid, from the normal's mass in narrow strips of each row."""
+    cdf = np.vectorize(NormalDist().cdf)
+    x, y = np.linspace(-5, 5, rows + 1), np.linspace(-5, 5, columns + 1)
+    if correlation == 1:
+        cells = np.diff(np.diff(np.minimum.outer(cdf(x), cdf(y)), axis=0), axis=1)
+    else:
+        strips, knots = np.linspace(-5, 5, 4000 + 1), np.linspace(-8, 8, 40_001)
+        centres = (strips[1:] + strips[:-1])[:, None] / 2
+        below = np.interp((y - correlation * centres) / math.sqrt(1 - correlation**2), knots, cdf(knots))
+        cells = (np.diff(cdf(strips))[:, None] * np.diff(below, axis=1)).reshape(rows, -1, columns).sum(axis=1)
+    independent = np.outer(np.diff(cdf(x)), np.diff(cdf(y)))
+    return np.sum((cells - independent) ** 2 / independent)
+
+
+# Close to 1, the chi-squared of a 2 x 3 table no longer changes, and so does not tell the correlation.
+@pytest.mark.parametrize(
+    ("shape", "rho"),
+    [*product([(1000, 1000), (800, 1784), (10, 3001)], [0.2, 0.709, 0.999]), ((2, 3), 0.2), ((2, 3), 0.709)],
+)
+def test_phi_k_is_as_exact_for_large_tables_as_for_small_ones(shape, rho):
+    (rows, columns), count = shape, 10**9
+    noise, greatest = (rows - 1) * (columns - 1), count * (rows - 1)
+    chi2 = noise + (greatest - noise) * binned_normal_chi2(rows, columns, rho) / binned_normal_chi2(rows, columns, 1)
+    assert association.phi_k(chi2, count, rows, columns) == pytest.approx(rho, abs=association.TOLERANCE)
+
+
+def test_the_phi_k_job_agrees_with_a_contingency_table(spark, sample_source):
+    samples = pd.read_parquet(f"{sample_source}/geolocation.parquet")
+    observed = pd.crosstab(samples["geolocation_city"], samples["geolocation_state"]).to_numpy()
+    expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
+    coefficient = association.phi_k(np.sum((observed - expected) ** 2 / expected), observed.sum(), *observed.shape)
+    matrix = {(row.column_a, row.column_b): row[3:] for row in phi_k_matrix(spark, sample_source).collect()}
+    figures = observed.sum(), *observed.shape, coefficient
+    assert matrix["geolocation_city", "geolocation_state"] == pytest.approx(figures)
+    assert len(matrix) == 6 + 28 + 10 and all(0 <= value <= 1 for *_, value in matrix.values())
+
+
+def test_the_profile_correlates_the_same_columns_at_every_size(spark):
+    def correlated(size):
+        columns = "string(id % 3) AS seller_id", "id AS seller_zip_code_prefix", "string(id % 150) AS seller_city"
+        sections = report.profile_sections({"sellers": spark.range(size).selectExpr(*columns)})
+        return sections["cramers_v"]().select("column_a", "column_b").collect()
+
+    assert correlated(20) == correlated(2000) == [("seller_zip_code_prefix", "seller_city")]
+
+
 def test_any_table_can_be_profiled(table):
     noon = datetime(2024, 1, 1, 12)
     rows = [
