@@ -1,11 +1,12 @@
 """Candidate keys and functional dependencies within a table."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import named
@@ -23,12 +24,15 @@ from marketmill.operators.profiling.cells import (
     session_of,
     stack,
 )
-from marketmill.runtime import literal_table
+from marketmill.runtime import literal_table, run_together
 
 FACT_TABLE_WORDS = ("order", "item", "payment")
 
 CANDIDATE_ID = "_candidate"
 
+# SQL for a hash of the text {0}; each number {1} gives an independent one.
+TEXT_HASH = "xxhash64({1}, {0})"
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -133,38 +137,60 @@ def functional_dependencies(tables: Tables) -> DataFrame:
     The rows with one non-null determinant value violate that unless they hold exactly one distinct non-null
     dependent value, which is so when their least and greatest agree. Each table is shuffled once, by
     determinant value, for all its pairs.
+
+    A dependent text travels as its hash. The counts are exact nonetheless: the same pass checks that each column's
+    distinct texts have distinct hashes, and is repeated with one more hash per text if they do not.
     """
-    pairs = ColumnPairs(tables)
-    cells = Cells(tables)
+    pairs, cells = ColumnPairs(tables), Cells(tables)
     columns_of = by_dataset(cells.columns)
-
-    def test_table(dataset: str) -> DataFrame:
-        *determinants, _ = columns_of[dataset]
-        dependents = {f"_dependent_{column.id}": column for column in columns_of[dataset][1:]}
-        rows = cells.rows_of(
-            determinants, *(f"if({COLUMN_ID} < {c.id}, {c.sql}, NULL) AS {name}" for name, c in dependents.items())
-        )
-        # Minima of text are found by sorting, and leading with a hash lets that sort compare numbers.
-        groups = (
-            rows.where(cells.is_present())
-            .groupBy(F.xxhash64(COLUMN_ID, *cells.slots), COLUMN_ID, *cells.slots)
-            .agg(*(F.expr(f"(min({name}) = max({name})) IS NOT TRUE AS {name}") for name in dependents))
-        )
-        counted = groups.groupBy(COLUMN_ID).agg(
-            F.count("*").alias("group_count"), *(F.expr(f"count_if({name}) AS {name}") for name in dependents)
-        )
-        results = ", ".join(
-            f"struct({pair.a.id} AS determinant, {pair.id} AS {PAIR_ID}, _dependent_{pair.b.id} AS violating_groups)"
-            for pair in pairs.pairs
-            if pair.dataset == dataset
-        )
-        listed = counted.selectExpr("*", f"inline(array({results}))").where(f"determinant = {COLUMN_ID}")
-        return listed.select(PAIR_ID, "group_count", "violating_groups")
-
-    schema = f"{PAIR_ID} int, group_count bigint, violating_groups bigint"
-    figures = stack(pairs.spark, map(test_table, by_dataset(pairs.pairs)), schema)
+    actions = {name: partial(_test_determinants, cells, columns_of[name]) for name in by_dataset(pairs.pairs)}
+    found = {row[COLUMN_ID]: row for rows in run_together(pairs.spark, actions).values() for row in rows}
+    counts = [
+        (pair.id, row["group_count"], row[f"violations_{pair.b.id}"])
+        for pair in pairs.pairs
+        if (row := found.get(pair.a.id))
+    ]
+    figures = literal_table(pairs.spark, counts, f"{PAIR_ID} int, group_count bigint, violating_groups bigint")
     return (
         pairs.per_pair(figures, ["group_count", "violating_groups"])
         .withColumnsRenamed({"column_a": "determinant", "column_b": "dependent"})
         .withColumn("holds", F.col("violating_groups") == 0)
     )
+
+
+def _test_determinants(cells: Cells, columns: Sequence[ColumnInfo], hashes: int = 1) -> list[Row]:
+    """Per column of one table: its `group_count`, and as `violations_<id>` those groups that violate a later column."""
+    dependents = columns[1:]
+    hashed = {column.id for column in dependents if column.kind == "text"}
+    stand_ins = {
+        c.id: [f"if({c.sql} IS NULL, NULL, {TEXT_HASH.format(c.sql, n)})" for n in range(hashes)]
+        if c.id in hashed
+        else [c.sql]
+        for c in dependents
+    }
+    carried = (
+        f"if({COLUMN_ID} < {number}, {part}, NULL) AS _{number}_{n}"
+        for number, parts in stand_ins.items()
+        for n, part in enumerate(parts)
+    )
+
+    def violates(number: int) -> Column:
+        agree = " AND ".join(f"min(_{number}_{n}) = max(_{number}_{n})" for n in range(len(stand_ins[number])))
+        return F.expr(f"({agree}) IS NOT TRUE AS violates_{number}")
+
+    # The last column determines nothing, but its hashes have to be checked as well.
+    rows = cells.rows_of(columns if columns[-1].id in hashed else columns[:-1], *carried)
+    groups = rows.where(cells.is_present()).groupBy(COLUMN_ID, *cells.slots).agg(*map(violates, stand_ins))
+    own_hashes = (F.when(F.col(COLUMN_ID).isin(hashed), F.expr(TEXT_HASH.format("_text", n))) for n in range(hashes))
+    counted = (
+        groups.withColumn("_text", cells.value("string", ["text"]))
+        .groupBy(COLUMN_ID)
+        .agg(
+            *named(group_count=F.count("*"), distinct_hashes=F.count_distinct(*own_hashes)),
+            *(F.count_if(f"violates_{number}").alias(f"violations_{number}") for number in stand_ins),
+        )
+        .collect()
+    )
+    if any(row["distinct_hashes"] < row["group_count"] for row in counted if row[COLUMN_ID] in hashed):
+        return _test_determinants(cells, columns, hashes + 1)
+    return counted

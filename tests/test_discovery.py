@@ -5,7 +5,7 @@ from marketmill.operators.discovery.relations import Link
 from marketmill.operators.profiling.columns import column_statistics
 from marketmill.plans.structure import jobs
 from marketmill.sources.store import Store
-from tests.comparison import assert_matches_definition, assert_same_rows
+from tests.comparison import assert_matches_definition, assert_same_rows, executed_plan
 
 
 @pytest.fixture
@@ -32,6 +32,21 @@ def test_a_determinant_needs_exactly_one_dependent_value(table, rows, violating)
     assert_same_rows(found.drop("group_count"), [("t", "a", "b", violating, violating == 0)])
 
 
+def test_dependencies_stay_exact_when_hashes_collide(table, monkeypatch):
+    monkeypatch.setattr(keys, "TEXT_HASH", "ascii(substring({0}, {1} + 1))")
+    rows = [(1, "aax"), (1, "aay"), (2, "aax"), (2, "aax"), (3, "ab")]
+    found = keys.functional_dependencies({"t": table(rows, "a int, b string")})
+    assert_same_rows(found, [("t", "a", "b", 3, 1, False)])
+
+
+def test_no_dependent_text_is_aggregated(table, monkeypatch):
+    rows, plans = table([(1, "x", "long text")], "a int, b string, c string"), []
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: plans.append(executed_plan(df)) or collect(df))
+    keys.functional_dependencies({"t": rows})
+    assert len(plans) == 1 and "SortAggregate" not in plans[0]
+
+
 def test_a_pair_can_be_a_key_where_no_column_is(library):
     tables = {"loans": library["loans"]}
     found = keys.candidate_keys(tables, column_statistics(tables)).drop("dataset")
