@@ -24,12 +24,12 @@ GAP_BANDS = {"same_day": f"{GAP} = 0", "very_short": f"{GAP} <= 1", "very_long":
 
 
 def order_intervals(orders: DataFrame) -> DataFrame:
-    """Each order with the time of the person's previous one and the gap. Orders without a time come last."""
+    """Each order with the time of the person's previous one and the gap, sorted by person and time, nulls last."""
     sequenced = with_previous(
         orders.select(PERSON, "order_id", PURCHASED),
         PURCHASED,
         "previous_order_timestamp",
-        order_by=[F.asc_nulls_last(PURCHASED), "order_id"],
+        order_by=[PURCHASED, "order_id"],
         partition_by=[PERSON],
     )
     return sequenced.withColumn(GAP, whole_days("previous_order_timestamp", PURCHASED))
@@ -120,6 +120,7 @@ def monthly_repeat_orders(orders: DataFrame) -> DataFrame:
 
 def customer_histograms(totals: DataFrame, intervals: DataFrame, bins: int = 50, order_bins: int = 20) -> DataFrame:
     """Histograms of `spend` and `order_count` per person and of `gap_days` per repeat order."""
+    intervals = checkpoint(intervals)
     measures = {
         "spend": checkpoint(totals.select(SPEND)),
         "order_count": checkpoint(intervals.groupBy(PERSON).count().select("count")),

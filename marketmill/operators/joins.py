@@ -5,12 +5,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from marketmill.functions.columns import quoted
 from marketmill.runtime import checkpoint
 
-# Rows of keys and a few statistics; this many come to some tens of megabytes.
+# Rows of keys and a few statistics; this many come to some tens of megabytes, besides their text.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_TEXT_BYTES = 32 * 2**20
 
 HOT_GROUPS = 1_000
 
@@ -66,8 +68,15 @@ def with_group_figures(rows: DataFrame, groups: DataFrame, key: Sequence[str], s
 
 
 def is_small(summary: DataFrame) -> bool:
-    """Whether a table of keys and statistics may be broadcast. This counts its rows, so checkpoint it first."""
-    return summary.count() <= MAX_BROADCAST_ROWS
+    """Whether a table has few enough rows and bytes to be broadcast. This reads it, so checkpoint it first."""
+    unbounded = (StringType, BinaryType, ArrayType, MapType, StructType)
+    lengths = [
+        f"zeroifnull(octet_length(string({quoted(field.name)})))"
+        for field in summary.schema
+        if isinstance(field.dataType, unbounded)
+    ]
+    rows, text_bytes = summary.selectExpr("count(*)", f"zeroifnull(sum({' + '.join(['0L', *lengths])}))").first()
+    return rows <= MAX_BROADCAST_ROWS and text_bytes <= MAX_BROADCAST_TEXT_BYTES
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

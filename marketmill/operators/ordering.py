@@ -1,108 +1,154 @@
 """Positions, ranks, running sums and predecessors over groups of any size.
 
 A plain window sends a whole group to one task, and a window without groups sends the whole table there. These
-functions range-partition the rows into slices of similar size instead, work within each slice, and correct
-the result with what the earlier slices hand on. That hand-over has one row per slice, which bounds it by the
-number of shuffle partitions and makes it safe to fetch and to broadcast.
+functions cut the sorted rows into slices of similar size instead, at bounds taken from a sample beforehand. The
+rows are shuffled once, each slice to a task of its own. Only the group of a bound can go on into the next slice, so
+what a slice hands on is a single row, and all of that is small enough to be part of the plan.
 
-`order_by` should tell rows apart: rows that tie on it stay in one slice, in no particular order.
+Rows sort by columns of numbers, text, dates or times without a zone, nulls last. `order_by` should tell rows apart:
+rows that tie on it stay in one slice, in no particular order.
 """
 
+import json
 import math
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
-from marketmill.functions.columns import ColumnOrName, count_true, named, quoted
-from marketmill.operators.joins import lookup, union_all, with_group_figures
-from marketmill.runtime import checkpoint
+from marketmill.functions.columns import ColumnOrName, all_of, as_column, count_true, named, quoted
+from marketmill.operators.joins import union_all, with_group_figures
+from marketmill.runtime import checkpoint, shuffle_partitions
 
 SLICE = "_slice"
-CARRIED = "_carried"
 
-# Hashing gives some tasks several slices and others none. That evens out over many waves of tasks; up to this
-# many waves, each slice is sent to a task of its own instead.
-FEW_WAVES = 4
+# A smaller slice is not worth a task.
+MIN_SLICE_ROWS = 2_000
+SAMPLED_PER_SLICE = 30
 
-# monotonically_increasing_id() keeps the partition above this bit, and the row's index in it below.
-PARTITION_SHIFT = 33
+# Fetching a few rows sorts only their slices, so these should be many even on a small cluster.
+SELECTION_SLICES = 256
 
 
-class _SlicedWindow:
-    """A window whose groups are cut wherever a slice ends."""
+class SortKey(NamedTuple):
+    name: str
+    descending: bool = False
 
-    def __init__(self, order_by: Sequence[ColumnOrName], partition_by: Sequence[str]):
-        self.order_by = order_by
+    @property
+    def order(self) -> Column:
+        return (F.desc_nulls_last if self.descending else F.asc_nulls_last)(quoted(self.name))
+
+    def follows(self, other: Column) -> Column:
+        """Whether the row's value sorts after another that differs from it."""
+        own = as_column(self.name)
+        return F.coalesce(own < other if self.descending else own > other, own.isNull())
+
+
+Order = Sequence[str | SortKey]
+
+
+def descending(name: str) -> SortKey:
+    return SortKey(name, descending=True)
+
+
+def _constants(texts: Iterable[str | None], data_type: DataType) -> Column:
+    """An array constant that is one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>").cast(ArrayType(data_type))
+
+
+class _Slices:
+    """`rows` are those of `df`, which is read several times, with their SLICE. Slice `n` ends with `bounds[n]`."""
+
+    def __init__(self, df: DataFrame, order_by: Order, partition_by: Sequence[str], most: int):
         self.partition_by = partition_by
-        self.spec = Window.partitionBy(*partition_by, SLICE).orderBy(*order_by)
-
-    def evaluate(self, df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-        """Add columns over `spec`. Slices are cut by sampling, so it takes a checkpoint to keep them the same."""
-        sliced = df.repartitionByRange(*self.partition_by, *self.order_by).withColumn(SLICE, F.spark_partition_id())
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if partitions <= FEW_WAVES * df.sparkSession.sparkContext.defaultParallelism:
-            sliced = sliced.repartitionById(partitions, F.col(SLICE))
-        return checkpoint(sliced.withColumns({**columns, "_last": F.lead(SLICE).over(self.spec).isNull()}))
-
-    def stitch(
-        self, rows: DataFrame, handed_on: Sequence[str], carried: Column, corrections: Mapping[str, Column]
-    ) -> DataFrame:
-        """Apply the corrections, in which CARRIED is null unless the row's group goes on from the slice before.
-
-        `carried` is worked out on the `handed_on` columns of the last row of each slice.
-        """
-        last_row = F.max(F.struct(*self.partition_by, *handed_on)).alias("last_row")
-        last_rows = rows.where("_last").groupBy(SLICE).agg(last_row).select(SLICE, "last_row.*")
-        fetched = last_rows.toArrow()
-        if fetched.num_rows <= 1:
-            return rows
-        hand_overs = rows.sparkSession.createDataFrame(fetched, last_rows.schema).select(
-            *self.partition_by, F.lead(SLICE).over(Window.orderBy(SLICE)).alias(SLICE), carried.alias(CARRIED)
-        )
-        joined = lookup(rows, hand_overs, [SLICE, *self.partition_by], match_nulls=self.partition_by, broadcast=True)
-        return joined.withColumns(dict(corrections))
+        self.keys = [SortKey(key) if isinstance(key, str) else key for key in (*partition_by, *order_by)]
+        self.bounds = self._sample_bounds(df, most)
+        self._columns = {
+            name: _constants((bound[name] for bound in self.bounds), df.schema[name].dataType) for name, _ in self.keys
+        }
+        self.rows = df.withColumn(SLICE, self._bounds_before())
+
+    def _sample_bounds(self, df: DataFrame, most: int) -> list[Row]:
+        count = df.count()
+        slices = min(most, count // MIN_SLICE_ROWS)
+        if slices < 2:
+            return []
+        size = slices * SAMPLED_PER_SLICE
+        sample = df.select(*(quoted(name) for name, _ in self.keys)).sample(min(size / count, 1.0), seed=0)
+        in_order = sample.orderBy(*(key.order for key in self.keys)).limit(3 * size)
+        rows = in_order.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, sample.columns))).collect()
+        return list(dict.fromkeys(rows[len(rows) * number // slices] for number in range(1, slices)))
+
+    def _bounds_before(self) -> Column:
+        """How many bounds sort before the row, by binary search."""
+
+        def advance(count: Column, step: Column) -> Column:
+            follows = F.lit(False)
+            for key in reversed(self.keys):
+                bound = self.bound(key.name, count + step - 1)
+                follows = F.when(as_column(key.name).eqNullSafe(bound), follows).otherwise(key.follows(bound))
+            return F.when((count + step <= len(self.bounds)) & follows, count + step).otherwise(count)
+
+        steps = [1 << bit for bit in reversed(range(max(len(self.bounds).bit_length(), 1)))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    def bound(self, name: str, number: Column) -> Column:
+        return F.get(self._columns[name], number)
+
+    def in_group_of_bound(self, number: Column) -> Column:
+        same_values = (as_column(name).eqNullSafe(self.bound(name, number)) for name in self.partition_by)
+        return all_of([number.between(0, len(self.bounds) - 1), *same_values])
+
+    def window(self) -> WindowSpec:
+        order = (key.order for key in self.keys[len(self.partition_by) :])
+        return Window.partitionBy(SLICE, *self.partition_by).orderBy(*order)
+
+    def exchanged(self) -> DataFrame:
+        """The rows with slice `n` in partition `n`, so that `window` leaves the whole table sorted."""
+        return self.rows.repartitionById(len(self.bounds) + 1, F.col(SLICE))
 
 
 def with_running_sums(
-    df: DataFrame,
-    sums: Mapping[str, ColumnOrName],
-    order_by: Sequence[ColumnOrName],
-    partition_by: Sequence[str] = (),
+    df: DataFrame, sums: Mapping[str, ColumnOrName], order_by: Order, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null value from the group's first row through the current one."""
-    window = _SlicedWindow(order_by, partition_by)
-    rows_so_far = window.spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slices_so_far = Window.partitionBy(*partition_by).orderBy(SLICE)
-    rows = window.stitch(
-        window.evaluate(df, {name: F.sum(value).over(rows_so_far) for name, value in sums.items()}),
-        handed_on=list(sums),
-        carried=F.struct(*(F.sum(name).over(slices_so_far).alias(name) for name in sums)),
-        corrections={name: F.col(name) + F.zeroifnull(f"{CARRIED}.{name}") for name in sums},
-    )
-    return rows.selectExpr(*map(quoted, [*df.columns, *sums]))
+    slices = _Slices(checkpoint(df), order_by, partition_by, shuffle_partitions(df))
+    last_groups = slices.rows.where(slices.in_group_of_bound(F.col(SLICE)))
+    totals = last_groups.groupBy(SLICE).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    by_slice = {row[SLICE]: row for row in totals.collect()} if slices.bounds else {}
+    groups = [bound[: len(partition_by)] for bound in slices.bounds]
+
+    def running_sum(name: str) -> Column:
+        handed_on, data_type = [], totals.schema[name].dataType
+        for number, group in enumerate(groups):
+            received = handed_on[-1] if number and groups[number - 1] == group else 0
+            handed_on.append(received + (by_slice[number][name] if number in by_slice else 0))
+        earlier = F.col(SLICE) - 1
+        carried = F.when(slices.in_group_of_bound(earlier), F.get(_constants(map(str, handed_on), data_type), earlier))
+        own = F.sum(sums[name]).over(slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return (own + F.zeroifnull(carried)).cast(data_type).alias(name)
+
+    return slices.exchanged().select(*map(quoted, df.columns), *map(running_sum, sums))
 
 
 def with_previous(
-    df: DataFrame, column: str, name: str, order_by: Sequence[ColumnOrName], partition_by: Sequence[str] = ()
+    df: DataFrame, column: str, name: str, order_by: Order, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the value that `column` has on the group's preceding row; null on its first row."""
-    window = _SlicedWindow(order_by, partition_by)
-    is_first = F.lag(SLICE).over(window.spec).isNull()
-    rows = window.stitch(
-        window.evaluate(df, {name: F.lag(column).over(window.spec), "_first": is_first}),
-        handed_on=[column],
-        carried=F.col(column),
-        corrections={name: F.when(F.col("_first"), F.col(CARRIED)).otherwise(F.col(name))},
-    )
-    return rows.selectExpr(*map(quoted, [*df.columns, name]))
+    """Add the value that `column` has on the group's preceding row; null on its first row. The result is sorted."""
+    if not {column, descending(column)} & {*order_by, *partition_by}:
+        order_by = [*order_by, column]
+    slices = _Slices(checkpoint(df), order_by, partition_by, shuffle_partitions(df))
+    earlier = F.col(SLICE) - 1
+    goes_on = F.lag(SLICE).over(slices.window()).isNull() & slices.in_group_of_bound(earlier)
+    previous = F.when(goes_on, slices.bound(column, earlier)).otherwise(F.lag(column).over(slices.window()))
+    return slices.exchanged().select(*map(quoted, df.columns), previous.alias(name))
 
 
-def with_position(
-    df: DataFrame, name: str, order_by: Sequence[ColumnOrName], partition_by: Sequence[str] = ()
-) -> DataFrame:
+def with_position(df: DataFrame, name: str, order_by: Order, partition_by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1."""
     return with_running_sums(df, {name: F.lit(1)}, order_by, partition_by)
 
@@ -114,32 +160,36 @@ def with_rank(df: DataFrame, column: str, name: str, partition_by: Sequence[str]
     """
     keys = [*partition_by, column]
     ties = df.groupBy(*keys).agg(F.count("*").alias("_ties"))
-    counted = with_running_sums(ties, {"_so_far": "_ties"}, [F.desc_nulls_last(column)], partition_by)
+    counted = with_running_sums(ties, {"_so_far": "_ties"}, [descending(column)], partition_by)
     ranked = with_group_figures(df, counted, keys, size="_ties")
     return ranked.withColumn(name, F.col("_so_far") - F.col("_ties") + 1).drop("_so_far", "_ties")
 
 
-def rows_at(df: DataFrame, order_by: Sequence[ColumnOrName], positions: Callable[[int], Iterable[int]]) -> list[Row]:
-    """Fetch a few rows of the sorted table, by zero-based `positions` that are a function of its row count."""
-    rows = checkpoint(df.orderBy(*order_by).withColumn("_id", F.monotonically_increasing_id()))
-    last_ids = rows.groupBy(F.shiftright("_id", PARTITION_SHIFT)).agg(F.max("_id")).collect()
-    slices = [range(index << PARTITION_SHIFT, last_id + 1) for index, last_id in sorted(last_ids)]
-    starts = [0, *accumulate(map(len, slices))]
+def rows_at(df: DataFrame, order_by: Order, positions: Callable[[int], Iterable[int]]) -> list[Row]:
+    """Fetch a few rows of the sorted table, by zero-based `positions` that are a function of its row count.
 
-    def id_at(position: int) -> int:
-        index = bisect_right(starts, position) - 1
-        return slices[index][position - starts[index]]
+    Counts per slice show where they lie, and only those slices are shuffled. `df` is read several times.
+    """
+    slices = _Slices(df, order_by, (), max(shuffle_partitions(df), SELECTION_SLICES))
+    sizes = dict(slices.rows.groupBy(SLICE).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(len(slices.bounds) + 1)), initial=0))
+    places = []
+    for position in positions(starts[-1]):
+        number = bisect_right(starts, position) - 1
+        places.append((number, position - starts[number] + 1))
 
-    ids = [id_at(position) for position in positions(starts[-1])]
-    found = {row["_id"]: row for row in rows.where(F.col("_id").isin(ids)).collect()}
-    return [found[row_id] for row_id in ids]
+    wanted = slices.rows.where(F.col(SLICE).isin([number for number, _ in places]))
+    numbered = wanted.withColumn("_place", F.row_number().over(slices.window()))
+    found = numbered.where(F.col("_place").isin([place for _, place in places])).collect()
+    by_place = {(row[SLICE], row["_place"]): row for row in found}
+    return [by_place[place] for place in places]
 
 
 def with_tiles(df: DataFrame, scores: Mapping[str, Column], key: str, tiles: int) -> DataFrame:
     """Add, under each name, SQL's `ntile(tiles)` by ascending value, nulls first, then by the unique key.
 
-    Values compare as doubles. All scores share one sort. Only the last row of each tile is fetched from it, and
-    the rows are scored by comparison with these, without a join.
+    Values compare as doubles. Only the last row of each tile is looked for, and the rows are scored by comparison
+    with these, without a sort or a join.
     """
     rows = checkpoint(df)
     values = [F.coalesce(value.cast("double"), F.lit(-math.inf)) for value in scores.values()]

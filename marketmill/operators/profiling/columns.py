@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.columns import named
 from marketmill.functions.numbers import percent_half_even
 from marketmill.functions.text import mentions, word_count
-from marketmill.operators.ordering import top_per_group, with_position
+from marketmill.operators.ordering import descending, top_per_group, with_position
 from marketmill.operators.profiling.cells import COLUMN_ID, NUMERIC_KINDS, Cells, Tables, keep_columns, stack
 
 # The severity of a gap whose rounded percentage is above the bound.
@@ -117,7 +117,7 @@ def value_counts(tables: Tables) -> DataFrame:
     """Every non-null value of every column as text, numbered from the most frequent, ties by that text."""
     cells = Cells(tables)
     values = cells.frequencies().select(COLUMN_ID, cells.value("string").alias("value"), "frequency").dropna()
-    numbered = with_position(values, "position", [F.desc("frequency"), "value"], [COLUMN_ID])
+    numbered = with_position(values, "position", [descending("frequency"), "value"], [COLUMN_ID])
     position = F.col("position").cast("int")
     return cells.labelled(numbered).select("dataset", "column_name", "value", "frequency", position)
 

@@ -21,7 +21,7 @@ from marketmill.operators.profiling.cells import (
     repeat_rows,
     stack,
 )
-from marketmill.runtime import run_together
+from marketmill.runtime import checkpoint, run_together
 
 
 def numeric_pairs(tables: Tables) -> ColumnPairs:
@@ -52,7 +52,7 @@ def _rank_correlations(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """
     columns = list(dict.fromkeys(column for pair in pairs for column in (pair.a, pair.b)))
     rows = df.selectExpr(*(f"double({column.sql}) AS value_{index}" for index, column in enumerate(columns)))
-    ranks = _mean_ranks(rows)
+    ranks = checkpoint(_mean_ranks(rows))
     distinct_values = dict(ranks.groupBy(COLUMN_ID).count().collect())
     for index, name in enumerate(rows.columns):
         own = ranks.where(F.col(COLUMN_ID) == index).selectExpr(f"value AS {name}", f"ranks AS ranks_{index}")

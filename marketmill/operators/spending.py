@@ -11,7 +11,7 @@ from marketmill.functions.columns import flag, named
 from marketmill.functions.numbers import MONEY, correlation, money_mean, money_sum, money_total, percent, total
 from marketmill.operators.distributions import box_stats, measurements
 from marketmill.operators.joins import lookup, with_group_figures
-from marketmill.operators.ordering import with_rank, with_running_sums, with_top_flags
+from marketmill.operators.ordering import descending, with_rank, with_running_sums, with_top_flags
 from marketmill.operators.orders import PERSON, with_person
 from marketmill.runtime import checkpoint
 
@@ -53,7 +53,8 @@ def zero_payers(totals: DataFrame) -> DataFrame:
 def cumulative_share(totals: DataFrame, share: int = 80) -> DataFrame:
     """From the biggest spender down: the running total, its percentage, and whether that is at most `share`."""
     totals = checkpoint(totals.where(F.isnotnull(SPEND)))
-    running = with_running_sums(totals, {"position": F.lit(1), "cumulative_amount": SPEND}, [F.desc(SPEND), PERSON])
+    sums = {"position": F.lit(1), "cumulative_amount": SPEND}
+    running = with_running_sums(totals, sums, [descending(SPEND), PERSON])
     all_spend = F.lit(totals.agg(money_total(SPEND)).first()[0])
     so_far = F.col("cumulative_amount").cast(MONEY)
     # Cross-multiplied, so that a share of exactly 80% is not lost to a division.

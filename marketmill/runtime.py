@@ -1,10 +1,15 @@
 """What jobs need from the running application: durable intermediate results and concurrent actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +23,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -35,6 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="marketmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -49,10 +57,28 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute `df` once into the shared folder, where it outlives any executor. A checkpoint is not copied again."""
+    if df not in _checkpoints:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _checkpoints.add(df)
+    return df
+
+
+def on_demand(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A function that checkpoints what `build` gives when it is first called, from whichever thread."""
+    lock, built = Lock(), cache(lambda: checkpoint(build()))
+
+    def get() -> DataFrame:
+        with lock:
+            return built()
+
+    return get
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -26,8 +26,8 @@ def rows(request, table, configure):
 
 @pytest.mark.parametrize("groups", [[], ["team"]])
 def test_running_sums_and_positions(rows, groups):
-    order = [F.desc_nulls_last("score"), "id"]
-    window = Window.partitionBy(*groups).orderBy(*order)
+    order = [ordering.descending("score"), "id"]
+    window = Window.partitionBy(*groups).orderBy(F.desc_nulls_last("score"), "id")
     assert_same_rows(
         ordering.with_running_sums(rows, {"position": F.lit(1), "so_far": "amount"}, order, groups),
         rows.select("*", F.row_number().over(window), F.sum("amount").over(window)),

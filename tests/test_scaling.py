@@ -77,6 +77,21 @@ def test_a_hot_group_is_sequenced_by_many_tasks(hot_rows):
     assert sequenced.where("id - before = 3").count() == 9_999
 
 
+def test_a_sliced_window_shuffles_once_and_leaves_the_rows_sorted(hot_rows):
+    sequenced = ordering.with_previous(hot_rows, "id", "before", ["id"], ["key"])
+    summed = ordering.with_running_sums(hot_rows, {"so_far": "id"}, ["id"], ["key"])
+    for result in (sequenced, summed):
+        assert executed_plan(result).count("Exchange") == 1
+        keys = [(row.key, row.id) for row in result.collect()]
+        assert keys == sorted(keys)
+
+
+def test_a_few_very_long_texts_are_not_broadcast(spark):
+    assert joins.is_small(spark.range(10).selectExpr("repeat('x', 1000) AS text"))
+    assert not joins.is_small(spark.range(10).selectExpr("repeat(string(id), 4000000) AS text"))
+    assert not joins.is_small(spark.range(10).selectExpr("array(repeat(string(id), 4000000)) AS texts"))
+
+
 def test_top_per_group_limits_before_the_shuffle(hot_rows):
     leaders = ordering.top_per_group(hot_rows, ["key"], ["text"], 5)
     assert re.search("WindowGroupLimit .* Partial", executed_plan(leaders))
