@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 from types import UnionType
@@ -16,7 +16,7 @@ from marketmill.session import build_session
 from marketmill.sources.csv_files import write_csv_table
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source", help="the folder of raw tables")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -25,7 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="marketmill", description=marketmill.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=purpose)
@@ -48,13 +48,13 @@ def _option_form(annotation: object) -> dict:
     return forms.get(get_origin(annotation) or annotation, {"type": annotation})
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketmill").setLevel(logging.INFO)
 
-    result = JOBS[job](build_session(master), **options)
+    result = jobs[job](build_session(master), **options)
     if save is None:
         result.show(show, truncate=60)
     elif save.endswith(".csv"):

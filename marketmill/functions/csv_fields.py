@@ -5,7 +5,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StringType, StructType, TimestampNTZType
 
 from marketmill.functions.columns import ColumnOrName, as_column
 
@@ -16,10 +16,16 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# Further notations that spreadsheets and data frame libraries write.
+WHOLE_NUMBER_PATTERN = r"\A[+-]?[0-9]++(?:\.0*+)?\z"
+INFINITY_PATTERN = r"\A(?i)[+-]?inf(?:inity)?\z"
+ISO_TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?)?\z"
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'\G("{_QUOTED_TEXT}"|[^,]*+),'
 _OPEN_QUOTE_AT_END = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_TEXT_AFTER_CLOSING_QUOTE = rf'\A{_QUOTED_TEXT}"(?!,|\r?\z)'
 
 
 def split_fields(record: ColumnOrName) -> Column:
@@ -29,12 +35,18 @@ def split_fields(record: ColumnOrName) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
         return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA)), unquote)
+    fields = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA)), unquote)
+    return F.when(as_column(record).contains('"'), fields).otherwise(F.split(record, ","))
 
 
 def ends_inside_quotes(line: ColumnOrName) -> Column:
     """Whether a line that starts a record stops in the middle of a quoted field."""
-    return as_column(line).rlike(_OPEN_QUOTE_AT_END)
+    return as_column(line).contains('"') & as_column(line).rlike(_OPEN_QUOTE_AT_END)
+
+
+def closes_within_a_field(line: ColumnOrName) -> Column:
+    """Whether a line that starts inside quotes closes them where no field ends, as after a stray opening quote."""
+    return as_column(line).contains('"') & as_column(line).rlike(_TEXT_AFTER_CLOSING_QUOTE)
 
 
 def is_missing(field: Column) -> Column:
@@ -48,6 +60,8 @@ def parse_field(field: Column, data_type: DataType) -> Column:
             return F.when(~is_missing(field), field)
         case IntegralType():
             well_formed = field.rlike(INTEGER_PATTERN)
+        case DecimalType():
+            well_formed = field.rlike(rf"\A[+-]?[0-9]++(?:\.(?=[0-9])[0-9]{{0,{data_type.scale}}})?\z")
         case NumericType():
             well_formed = field.rlike(NUMBER_PATTERN)
         case TimestampNTZType():
@@ -57,6 +71,21 @@ def parse_field(field: Column, data_type: DataType) -> Column:
     return F.when(well_formed, field.try_cast(data_type))
 
 
+def parse_exported_field(field: Column, data_type: DataType) -> Column:
+    """Like `parse_field`, but also takes padded values, integers written as 4.0, dates alone and ISO times."""
+    value = F.trim(field)
+    match data_type:
+        case IntegralType():
+            return F.when(value.rlike(WHOLE_NUMBER_PATTERN), F.substring_index(value, ".", 1).try_cast(data_type))
+        case NumericType():
+            well_formed = value.rlike(NUMBER_PATTERN) | value.rlike(INFINITY_PATTERN)
+        case TimestampNTZType():
+            well_formed = value.rlike(ISO_TIME_PATTERN)
+        case _:
+            return parse_field(field, data_type)
+    return F.when(well_formed, value.try_cast(data_type))
+
+
 def parse_fields(fields: ColumnOrName, schema: StructType) -> list[Column]:
     """An array of fields as the schema's columns, by position."""
     return [parse_field(F.get(fields, index), field.dataType).alias(field.name) for index, field in enumerate(schema)]

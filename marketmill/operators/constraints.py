@@ -41,10 +41,10 @@ def constraint_violations(df: DataFrame, table: WarehouseTable) -> DataFrame:
     return per_key.selectExpr(f"inline(array({results})) AS (rule_name, column_names, checked_rows, violations)")
 
 
-def validate(df: DataFrame, table: WarehouseTable) -> tuple[DataFrame, DataFrame]:
-    """Conform rows to the table and split them into those to load and those rejected, with a `reason`.
+def validate(df: DataFrame, table: WarehouseTable) -> DataFrame:
+    """Conform rows to the table and add the `reason` for rejecting each, which is empty for a sound row.
 
-    Only the keys are shuffled. `df` is read for them and for each result, so checkpoint it if it is costly.
+    Only the keys are shuffled. `df` is read for them and for the result, so checkpoint it if it is costly.
     """
     rows = conform(df, table.schema)
     faults: dict[str, Column] = {
@@ -55,5 +55,4 @@ def validate(df: DataFrame, table: WarehouseTable) -> tuple[DataFrame, DataFrame
         rows = lookup(rows, repeated, key, broadcast=is_small(repeated))
         faults[f"{PRIMARY_KEY}({','.join(key)})"] = F.isnotnull("copies") | any_of(map(F.isnull, key))
     reason = F.concat_ws("; ", *(F.when(broken, name) for name, broken in faults.items()))
-    judged = rows.select(*table.schema.names, reason.alias("reason"))
-    return judged.where(F.col("reason") == "").drop("reason"), judged.where(F.col("reason") != "")
+    return rows.select(*table.schema.names, reason.alias("reason"))

@@ -1,20 +1,24 @@
-"""Jobs about persons, across all their customer records and over orders of any status."""
+"""Jobs about persons, across all their customer records and over orders of any status.
+
+`source` is a folder of raw tables, or the output folder of a warehouse load, of which only the loaded rows count.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.operators import intervals, spending
 from marketmill.operators.distributions import density_curve
-from marketmill.operators.orders import PERSON, PURCHASED, with_person
+from marketmill.operators.orders import PERSON, with_person
 from marketmill.runtime import checkpoint
-from marketmill.sources.raw import RawTables
+from marketmill.sources.raw import ShopTables
 from marketmill.sources.store import Store
+from marketmill.sources.warehouse import report_tables
 
 
 def customer_payment_rank(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rank every person by total amount paid, and export the ranking as CSV."""
-    raw = RawTables(spark, source)
-    return write_payment_rank(raw.payments, raw.orders, raw.customers, Store(spark, output))
+    shop = report_tables(spark, source)
+    return write_payment_rank(shop.payments, shop.orders, shop.customers, Store(spark, output))
 
 
 def write_payment_rank(payments: DataFrame, orders: DataFrame, customers: DataFrame, store: Store) -> DataFrame:
@@ -22,14 +26,14 @@ def write_payment_rank(payments: DataFrame, orders: DataFrame, customers: DataFr
         "customer_payment_rank",
         spending.customer_payment_rank(spending.person_totals(payments, orders, customers)),
         spending.ranking_report,
-        export_by=["payment_rank", PERSON],
+        export=lambda ranking: ranking.orderBy("payment_rank", PERSON),
     )
 
 
 def order_payment_details(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List what each person paid per order and payment type beside their mean, and export it as CSV."""
-    raw = RawTables(spark, source)
-    return write_payment_details(raw.payments, raw.orders, raw.customers, Store(spark, output))
+    shop = report_tables(spark, source)
+    return write_payment_details(shop.payments, shop.orders, shop.customers, Store(spark, output))
 
 
 def write_payment_details(payments: DataFrame, orders: DataFrame, customers: DataFrame, store: Store) -> DataFrame:
@@ -37,99 +41,96 @@ def write_payment_details(payments: DataFrame, orders: DataFrame, customers: Dat
         "order_payment_details",
         spending.with_person_mean(spending.payment_details(payments, orders, customers)),
         spending.details_report,
-        export_by=[PERSON, "order_id", "payment_type"],
+        export=lambda details: details.orderBy(PERSON, "order_id", "payment_type"),
     )
 
 
 def customer_order_intervals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give every order the time since the same person's previous one, and export the list as CSV."""
-    raw = RawTables(spark, source)
-    return write_order_intervals(raw.orders, raw.customers, Store(spark, output))
+    shop = report_tables(spark, source)
+    return write_order_intervals(shop.orders, shop.customers, Store(spark, output))
 
 
 def write_order_intervals(orders: DataFrame, customers: DataFrame, store: Store) -> DataFrame:
-    return store.write_with_report(
-        "customer_order_intervals",
-        intervals.order_intervals(with_person(orders, customers)),
-        intervals.interval_summary,
-        export_by=[PERSON, F.asc_nulls_last(PURCHASED), "order_id"],
-    )
+    # A checkpoint keeps the order that sequencing has reached, so the export needs no sort of its own.
+    in_order = checkpoint(intervals.order_intervals(with_person(orders, customers)))
+    return store.write_with_report("customer_order_intervals", in_order, intervals.interval_summary, lambda _: in_order)
 
 
 def spend_pareto(spark: SparkSession, source: str, output: str | None = None, *, share: int = 80) -> DataFrame:
     """Trace the cumulative share of payments from the biggest spender down, and report who makes up 80% of it."""
-    shares = spending.cumulative_share(_totals(RawTables(spark, source)), share)
+    shares = spending.cumulative_share(_totals(report_tables(spark, source)), share)
     return Store(spark, output).write_with_report("spend_pareto", shares, lambda df: spending.pareto_report(df, share))
 
 
 def payment_overview(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Summarise payments per person in one row, and store the list of those who paid nothing in total."""
-    persons = checkpoint(spending.payers(_details(RawTables(spark, source))))
+    persons = checkpoint(spending.payers(_details(report_tables(spark, source))))
     Store(spark, output).write("zero_payers", spending.zero_payers(persons))
     return spending.payment_overview(persons)
 
 
 def rank_decile_stats(spark: SparkSession, source: str) -> DataFrame:
     """Describe spend within each decile of the payment ranking, with the figures for a box plot."""
-    return spending.rank_decile_stats(_totals(RawTables(spark, source))).orderBy("rank_decile")
+    return spending.rank_decile_stats(_totals(report_tables(spark, source))).orderBy("rank_decile")
 
 
 def spend_density_curve(spark: SparkSession, source: str, *, points: int = 200) -> DataFrame:
     """Estimate the smooth distribution of spend per person."""
-    return density_curve(_totals(RawTables(spark, source)), spending.SPEND, points).orderBy("point")
+    return density_curve(_totals(report_tables(spark, source)), spending.SPEND, points).orderBy("point")
 
 
 def customer_histograms(spark: SparkSession, source: str) -> DataFrame:
     """Bin persons by total spend and by order count, and repeat orders by their gap."""
-    raw = RawTables(spark, source)
-    return intervals.customer_histograms(_totals(raw), _intervals(raw)).orderBy("measure", "bin")
+    shop = report_tables(spark, source)
+    return intervals.customer_histograms(_totals(shop), _intervals(shop)).orderBy("measure", "bin")
 
 
 def payment_method_summary(spark: SparkSession, source: str) -> DataFrame:
     """Compare payment types by number of orders, total amount and mean amount per order."""
-    return spending.payment_method_summary(_details(RawTables(spark, source))).orderBy(F.desc("total_amount"))
+    return spending.payment_method_summary(_details(report_tables(spark, source))).orderBy(F.desc("total_amount"))
 
 
 def payment_method_diversity(spark: SparkSession, source: str) -> DataFrame:
     """Count persons by how many different payment types they have used."""
-    return spending.payment_method_diversity(_details(RawTables(spark, source)))
+    return spending.payment_method_diversity(_details(report_tables(spark, source)))
 
 
 def customer_payment_summary(spark: SparkSession, source: str, *, n: int = 10) -> DataFrame:
     """Summarise each person's payments, and mark the leaders by total, by count and by mean."""
-    return spending.customer_payment_summary(spending.payers(_details(RawTables(spark, source))), n)
+    return spending.customer_payment_summary(spending.payers(_details(report_tables(spark, source))), n)
 
 
 def interval_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarise repeat buying: how many persons return, how soon, and who orders most."""
-    return intervals.interval_summary(_intervals(RawTables(spark, source)))
+    return intervals.interval_summary(_intervals(report_tables(spark, source)))
 
 
 def repeat_customers(spark: SparkSession, source: str, *, n: int = 10) -> DataFrame:
     """Describe each repeat buyer's rhythm; mark the most frequent, quickest, slowest, most and least regular."""
-    return intervals.repeat_customers(_intervals(RawTables(spark, source)), n=n)
+    return intervals.repeat_customers(_intervals(report_tables(spark, source)), n=n)
 
 
 def interval_bands(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the very quick and very slow repeat orders, and store the list of those placed within 24 hours."""
-    sequenced = _intervals(RawTables(spark, source))
+    sequenced = checkpoint(_intervals(report_tables(spark, source)))
     Store(spark, output).write("zero_gap_orders", intervals.zero_gap_orders(sequenced))
     return intervals.interval_bands(sequenced)
 
 
 def monthly_repeat_orders(spark: SparkSession, source: str) -> DataFrame:
     """Follow the number of all orders and of repeat orders month by month."""
-    raw = RawTables(spark, source)
-    return intervals.monthly_repeat_orders(with_person(raw.orders, raw.customers)).orderBy("purchase_month")
+    shop = report_tables(spark, source)
+    return intervals.monthly_repeat_orders(with_person(shop.orders, shop.customers)).orderBy("purchase_month")
 
 
-def _totals(raw: RawTables) -> DataFrame:
-    return spending.person_totals(raw.payments, raw.orders, raw.customers)
+def _totals(shop: ShopTables) -> DataFrame:
+    return spending.person_totals(shop.payments, shop.orders, shop.customers)
 
 
-def _details(raw: RawTables) -> DataFrame:
-    return spending.payment_details(raw.payments, raw.orders, raw.customers)
+def _details(shop: ShopTables) -> DataFrame:
+    return spending.payment_details(shop.payments, shop.orders, shop.customers)
 
 
-def _intervals(raw: RawTables) -> DataFrame:
-    return intervals.order_intervals(with_person(raw.orders, raw.customers))
+def _intervals(shop: ShopTables) -> DataFrame:
+    return intervals.order_intervals(with_person(shop.orders, shop.customers))

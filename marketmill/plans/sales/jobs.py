@@ -1,6 +1,9 @@
 """Jobs that compute the dashboards' figures, one at a time or all together.
 
 As on the dashboards, a customer is a customer record (`customer_id`) unless a job speaks of persons.
+
+`source` is a folder of raw tables, or the output folder of a warehouse load, of which only the loaded rows count.
+The jobs about cities, sellers, distances and order facts always need the raw tables.
 """
 
 from datetime import date
@@ -11,9 +14,9 @@ from marketmill.operators import cohorts, fulfilment, geography, revenue, segmen
 from marketmill.operators.finance import Ledger
 from marketmill.operators.orders import PERSON, dated, sold, with_person, with_revenue
 from marketmill.plans.sales.marts import write_marts
-from marketmill.sources.raw import RawTables
+from marketmill.sources.raw import RawTables, ShopTables
 from marketmill.sources.store import Store
-from marketmill.sources.warehouse import Warehouse
+from marketmill.sources.warehouse import LoadedTables, Warehouse, report_tables
 
 # The day from which recency is counted unless a job is given another.
 AS_OF = date(2025, 1, 1)
@@ -24,9 +27,9 @@ def kpi_marts_refresh(
 ) -> DataFrame:
     """Store every table behind the three dashboards under marts/, and return their control totals.
 
-    With `from_warehouse`, `source` is the output folder of a warehouse load, and only its validated rows count.
+    With `from_warehouse`, the warehouse in `source` is read even if raw tables lie beside it.
     """
-    tables = Warehouse(Store(spark, source)).by_raw_name() if from_warehouse else RawTables(spark, source)
+    tables = LoadedTables(Warehouse(Store(spark, source))) if from_warehouse else report_tables(spark, source)
     return write_marts(tables, Store(spark, output), as_of)
 
 
@@ -68,25 +71,25 @@ def revenue_by_city(spark: SparkSession, source: str) -> DataFrame:
 
 def top_products(spark: SparkSession, source: str, *, n: int = 10) -> DataFrame:
     """Find the products with the highest revenue, over orders of any status."""
-    raw = RawTables(spark, source)
-    return revenue.top_products(revenue.product_sales(raw.order_items, raw.products), raw.translation, n)
+    shop = report_tables(spark, source)
+    return revenue.top_products(revenue.product_sales(shop.order_items, shop.products), shop.translation, n)
 
 
 def top_categories(spark: SparkSession, source: str, *, n: int = 10) -> DataFrame:
     """Find the categories with the highest revenue, by English name, over orders of any status."""
-    raw = RawTables(spark, source)
-    return revenue.top_categories(revenue.product_sales(raw.order_items, raw.products), raw.translation, n)
+    shop = report_tables(spark, source)
+    return revenue.top_categories(revenue.product_sales(shop.order_items, shop.products), shop.translation, n)
 
 
 def headline_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Give the headline figures: revenue, orders, customers, average cart and conversion rate."""
-    return revenue.headline_metrics(_orders(RawTables(spark, source)))
+    return revenue.headline_metrics(_orders(report_tables(spark, source)))
 
 
 def new_vs_returning(spark: SparkSession, source: str) -> DataFrame:
     """Split customers into one-time and returning buyers, once by customer record and once by person."""
-    raw = RawTables(spark, source)
-    return segments.new_vs_returning(raw.orders, raw.customers)
+    shop = report_tables(spark, source)
+    return segments.new_vs_returning(shop.orders, shop.customers)
 
 
 def rfm_scores(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> DataFrame:
@@ -101,29 +104,30 @@ def rfm_grid(spark: SparkSession, source: str, *, as_of: date = AS_OF) -> DataFr
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Track how many customers of each monthly cohort order again in each later month."""
-    return cohorts.cohort_retention(RawTables(spark, source).orders).orderBy("cohort_month", "period_number")
+    return cohorts.cohort_retention(report_tables(spark, source).orders).orderBy("cohort_month", "period_number")
 
 
 def retention_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Lay cohort retention out with one row per cohort and one cell per month since its first."""
-    return cohorts.retention_matrix(cohorts.cohort_retention(RawTables(spark, source).orders)).orderBy("cohort_month")
+    retention = cohorts.cohort_retention(report_tables(spark, source).orders)
+    return cohorts.retention_matrix(retention).orderBy("cohort_month")
 
 
 def cohort_ltv(spark: SparkSession, source: str) -> DataFrame:
     """Compute the mean, exact median and total lifetime value of each monthly cohort."""
-    return cohorts.cohort_ltv(cohorts.lifetime_values(_orders(RawTables(spark, source)))).orderBy("cohort_month")
+    return cohorts.cohort_ltv(cohorts.lifetime_values(_orders(report_tables(spark, source)))).orderBy("cohort_month")
 
 
 def approx_cohort_ltv(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median lifetime value of each monthly cohort of persons in a single pass."""
-    raw = RawTables(spark, source)
-    return cohorts.approx_cohort_ltv(cohorts.lifetime_values(with_person(dated(_orders(raw)), raw.customers), PERSON))
+    shop = report_tables(spark, source)
+    return cohorts.approx_cohort_ltv(cohorts.lifetime_values(with_person(dated(_orders(shop)), shop.customers), PERSON))
 
 
 def monthly_churn(spark: SparkSession, source: str) -> DataFrame:
     """Split each month's buying persons into new, retained and reactivated, and count those lost."""
-    raw = RawTables(spark, source)
-    return cohorts.monthly_churn(with_person(raw.orders, raw.customers), PERSON)
+    shop = report_tables(spark, source)
+    return cohorts.monthly_churn(with_person(shop.orders, shop.customers), PERSON)
 
 
 def order_fact_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -147,12 +151,12 @@ def delivery_by_distance(spark: SparkSession, source: str, *, band_km: int = 250
     return bands.orderBy("band_start_km")
 
 
-def _orders(raw: RawTables) -> DataFrame:
-    return with_revenue(raw.orders, raw.order_items)
+def _orders(shop: ShopTables) -> DataFrame:
+    return with_revenue(shop.orders, shop.order_items)
 
 
 def _sales(spark: SparkSession, source: str) -> DataFrame:
-    return sold(_orders(RawTables(spark, source)))
+    return sold(_orders(report_tables(spark, source)))
 
 
 def _standardized_customers(raw: RawTables) -> DataFrame:

@@ -1,5 +1,6 @@
 """All tables behind the dashboards, computed together."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from marketmill.operators import cohorts, revenue, segments
 from marketmill.operators.joins import union_all
 from marketmill.operators.orders import PURCHASED, sold, with_revenue
 from marketmill.operators.profiling.cells import Tables
-from marketmill.runtime import checkpoint
+from marketmill.runtime import on_demand
 from marketmill.sources.store import Store
 
 # Each mart's dashboard, and the SQL expression whose sum is its control total.
@@ -29,41 +30,44 @@ MARTS = {
 }
 
 
-def write_marts(tables: Tables, store: Store, as_of: date) -> DataFrame:
-    """Store the MARTS and the daily chart's series, and return the marts' control totals as read back.
+def sales_reports(tables: Tables, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+    """For each of the MARTS, the daily chart and the RFM scores, a function that builds it.
 
-    Items are joined to orders once and to products once, and every mart starts from one of the two.
+    Items are joined to orders at most once and to products at most once, and every report starts from one of the two.
     """
     items, customers, translation = tables["order_items"], tables["shop_customers"], tables["category_translation"]
-    orders = with_revenue(tables["shop_orders"], items)
-    orders = checkpoint(orders.select("customer_id", "order_status", PURCHASED, "item_count", "revenue"))
-    products = checkpoint(revenue.product_sales(items, tables["products"]))
-    section = store.section("marts")
-    marts = section.write_all(
-        {
-            "cohort_ltv": lambda: cohorts.cohort_ltv(cohorts.lifetime_values(orders)),
-            "cohort_retention": lambda: cohorts.cohort_retention(orders),
-            "rfm_grid": lambda: segments.rfm_grid(segments.rfm_measures(sold(orders), as_of)),
-            "new_vs_returning": lambda: segments.new_vs_returning(orders, customers),
-            "headline_metrics": lambda: revenue.headline_metrics(orders),
-            "revenue_by_period": lambda: revenue.revenue_by_period(sold(orders)),
-            "revenue_days": lambda: revenue.revenue_days(sold(orders)),
-            "revenue_yoy": lambda: revenue.revenue_yoy(sold(orders)),
-            "top_products": lambda: revenue.top_products(products, translation),
-            "top_categories": lambda: revenue.top_categories(products, translation),
-        }
-    )
-    marts["retention_matrix"] = section.write("retention_matrix", cohorts.retention_matrix(marts["cohort_retention"]))
-    return union_all(_control_total(name, marts[name]) for name in MARTS)
+    columns = "customer_id", "order_status", PURCHASED, "item_count", "revenue"
+    orders = on_demand(lambda: with_revenue(tables["shop_orders"], items).select(*columns))
+    products = on_demand(lambda: revenue.product_sales(items, tables["products"]))
+    measures = on_demand(lambda: segments.rfm_measures(sold(orders()), as_of))
+    retention = on_demand(lambda: cohorts.cohort_retention(orders()))
+    return {
+        "cohort_ltv": lambda: cohorts.cohort_ltv(cohorts.lifetime_values(orders())),
+        "cohort_retention": retention,
+        "rfm_grid": lambda: segments.rfm_grid(measures()),
+        "rfm_scores": lambda: segments.mark_top_spenders(segments.rfm_scores(measures())),
+        "top_products": lambda: revenue.top_products(products(), translation),
+        "top_categories": lambda: revenue.top_categories(products(), translation),
+        "new_vs_returning": lambda: segments.new_vs_returning(orders(), customers),
+        "headline_metrics": lambda: revenue.headline_metrics(orders()),
+        "revenue_by_period": lambda: revenue.revenue_by_period(sold(orders())),
+        "revenue_days": lambda: revenue.revenue_days(sold(orders())),
+        "revenue_yoy": lambda: revenue.revenue_yoy(sold(orders())),
+        "retention_matrix": lambda: cohorts.retention_matrix(retention()),
+    }
 
 
-def _control_total(name: str, mart: DataFrame) -> DataFrame:
-    dashboard, control = MARTS[name]
-    return mart.agg(
-        *named(
-            dashboard=F.lit(dashboard),
-            mart=F.lit(name),
-            row_count=F.count("*"),
-            control_total=money_total(F.expr(control)),
-        )
+def write_marts(tables: Tables, store: Store, as_of: date) -> DataFrame:
+    """Store the MARTS and the daily chart's series, and return the marts' control totals as read back."""
+    builders = sales_reports(tables, as_of)
+    marts = store.section("marts").write_all({name: builders[name] for name in (*reversed(MARTS), "revenue_days")})
+    return union_all(
+        control_total(marts[name], control, dashboard=dashboard, mart=name)
+        for name, (dashboard, control) in MARTS.items()
     )
+
+
+def control_total(report: DataFrame, control: str, /, **labels: str) -> DataFrame:
+    """One row: the labels, the report's `row_count`, and as `control_total` the sum of an SQL expression."""
+    figures = named(row_count=F.count("*"), control_total=money_total(F.expr(control)))
+    return report.agg(*(F.lit(text).alias(name) for name, text in labels.items()), *figures)

@@ -64,7 +64,7 @@ class FullRun:
             return [warehouse[name] for name in names]
 
         return {
-            "read_inputs": lambda: dict(raw),
+            "read_inputs": self._read_inputs,
             "data_quality_report": lambda: write_quality_report(dict(raw), store),
             "clean_raw_tables": lambda: write_cleaned_tables(dict(raw), store, self.blocked),
             "zip_code_reference": lambda: write_zip_reference(raw.geolocation, store),
@@ -104,6 +104,11 @@ class FullRun:
         outputs = {name: self.store.read(name) for name in (AREAS, *REPORTS)} | self.warehouse.tables()
         return union_all(totals(name, df) for name, df in outputs.items())
 
+    def _read_inputs(self) -> None:
+        self.raw.read_all()
+        if self.raw.parsing_reports:
+            self.store.write("csv_parsing_report", union_all(self.raw.parsing_reports))
+
     def _translate_products(self) -> None:
         cleaned = self.store.section("cleaned")
         translated = translate_categories(cleaned.read("products"), cleaned.read("category_translation"))
@@ -117,4 +122,4 @@ class FullRun:
             **{name: self.store.section("prepared").read(name) for name in LEDGER_TABLES},
             "reviews": self.store.read("clean_reviews"),
         }
-        self.store.write("warehouse_load_report", self.warehouse.load(tables))
+        self.store.write("warehouse_load_report", self.warehouse.load(tables, self.raw))

@@ -1,12 +1,14 @@
-"""Well-formed CSV tables, through Spark's own reader and writer."""
+"""Whole CSV tables: reading other people's, and writing our own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, TimestampNTZType
 
-from marketmill.functions.columns import as_column
-from marketmill.functions.csv_fields import parse_field
-from marketmill.sources.csv_records import read_records, under_header
+from marketmill.functions.columns import as_column, named
+from marketmill.functions.csv_fields import is_missing, parse_exported_field
+from marketmill.sources.csv_records import EMPTY, LOADED, read_files, under_header
 from marketmill.sources.schemas import resolve_columns
 
 # UTF-8 with a header; quotes are escaped by doubling, and white space belongs to the value.
@@ -19,28 +21,59 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# Spark reads a file with line breaks inside fields in a single task. Exports therefore keep their files small,
-# and a table with a larger file than this is put together from plain lines instead.
+# Spark's own reader takes a file with line breaks inside fields in a single task, so exports keep their files small.
 ROWS_PER_FILE = 1_000_000
-MAX_UNSPLIT_BYTES = 512 * 2**20
+
+# A struct with the original text of each value in the row that could not be given its type.
+UNPARSABLE = "_unparsable"
+
+# Control totals count times in seconds from this moment, which keeps their fractions within a double's digits.
+CONTROL_EPOCH = "2022-01-01"
+
+
+def read_csv_table(spark: SparkSession, sizes: Mapping[str, int], schema: StructType) -> DataFrame:
+    """Read the files of one table, given with their sizes, against a schema, matching columns by their header.
+
+    Tokens such as NA become null. So do values that are not of their column's type, which are kept in UNPARSABLE.
+    A damaged file or a record with the wrong number of fields stops the job; `csv_records.read_folder` and
+    `parse_records` set such input aside instead.
+    """
+    records, outcomes = read_files(spark, sizes)
+    if faulty := outcomes.where(~F.col("outcome").isin(LOADED, EMPTY)).first():
+        raise ValueError(f"malformed file {faulty.file_path}: {faulty.outcome}")
+    text = resolve_columns(under_header(records), schema.names)
+    values = {field.name: parse_exported_field(as_column(field.name), field.dataType) for field in schema}
+    typed = text.select(*named(**values), F.struct(*map(as_column, values)).alias(UNPARSABLE))
+    originals = {name: F.col(UNPARSABLE)[name] for name in values}
+    lost = {name: F.when(as_column(name).isNull() & ~is_missing(field), field) for name, field in originals.items()}
+    return typed.withColumn(UNPARSABLE, F.struct(*named(**lost)))
 
 
-def read_csv_table(spark: SparkSession, paths: list[str], schema: StructType, *, multi_line: bool = False) -> DataFrame:
-    """Read someone else's CSV against a schema, matching columns by their header.
+def parsing_report(table: DataFrame) -> DataFrame:
+    """Per column of what `read_csv_table` gave: its values, missing ones and unparsable ones, and a control total.
 
-    Tokens such as NA and values that are not of their column's type become null. A record with the wrong
-    number of fields stops the job; `csv_records.parse_records` quarantines such records instead.
+    That total sums numbers, the lengths of texts, or the seconds of times since CONTROL_EPOCH.
     """
-    if multi_line and _has_large_file(spark, paths):
-        text = under_header(read_records(spark, paths))
-    else:
-        text = spark.read.options(**DIALECT, multiLine=multi_line, mode="FAILFAST", enforceSchema=False).csv(paths)
-    text = resolve_columns(text, schema.names)
-    return text.select(*(parse_field(as_column(field.name), field.dataType).alias(field.name) for field in schema))
 
+    def figures(field: StructField) -> Column:
+        value = measure = as_column(field.name)
+        if isinstance(field.dataType, StringType):
+            measure = F.length(value)
+        elif isinstance(field.dataType, TimestampNTZType):
+            measure = F.timestamp_diff("MICROSECOND", F.lit(CONTROL_EPOCH).cast(field.dataType), value) / 1e6
+        unparsable = F.count(F.col(UNPARSABLE)[field.name])
+        return F.struct(
+            *named(
+                column_name=F.lit(field.name),
+                value_count=F.count(value),
+                missing_count=F.count("*") - F.count(value) - unparsable,
+                unparsable_count=unparsable,
+                control_total=F.zeroifnull(F.sum(measure.cast("double"))),
+            )
+        )
 
-def _has_large_file(spark: SparkSession, paths: list[str]) -> bool:
-    return not spark.read.load(paths, "binaryFile").where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty()
+    columns = F.array(*map(figures, table.drop(UNPARSABLE).schema))
+    return table.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

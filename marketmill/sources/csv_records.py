@@ -1,83 +1,178 @@
-"""Deliveries of CSV files that may be malformed, handled record by record.
+"""CSV files that may be malformed, judged file by file and then handled record by record.
 
 A table of records has `record_id`, `file_path`, `record_no` (0 is the header) and `record_text`.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketmill.functions.columns import named
-from marketmill.functions.csv_fields import ends_inside_quotes, is_missing, parse_fields, split_fields
-from marketmill.operators.joins import lookup
-from marketmill.operators.ordering import with_position, with_running_sums
-from marketmill.runtime import checkpoint
+from marketmill.functions.csv_fields import (
+    closes_within_a_field,
+    ends_inside_quotes,
+    parse_field,
+    parse_fields,
+    split_fields,
+)
+from marketmill.operators.joins import is_small, lookup
+from marketmill.runtime import checkpoint, literal_table
 from marketmill.sources import files
 
+# What can become of a file. The first that applies counts, and only a loaded file gives any records.
+NOT_CSV, EMPTY, UNREADABLE, UNCLOSED_QUOTE, LOADED = "not_csv", "empty", "unreadable", "unclosed_quote", "loaded"
+
+FILES_SCHEMA = "file_path string, byte_count bigint, line_count bigint, outcome string"
+
+# The line reader drops a byte order mark, so this many bytes of a sound file may be in no line.
+BYTE_ORDER_MARK = 3
+
+BLOCK = ["file_path", "block"]
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every CSV file in a folder and its direct subfolders. Spark logs and skips corrupt files."""
-    entries = files.join(files.escape_pattern(folder), "*")
-    return read_records(spark, [entries], pathGlobFilter="*.csv", ignoreCorruptFiles=True)
 
+class CsvFiles(NamedTuple):
+    """The records of the loaded files, and a row of FILES_SCHEMA for every file."""
 
-def read_records(spark: SparkSession, paths: list[str], **options: str | bool) -> DataFrame:
-    """The records of CSV files whose fields may span lines. Empty lines between records are ignored.
+    records: DataFrame
+    outcomes: DataFrame
 
-    Files are read as plain lines, so that even one huge file is shared between tasks, and the lines of a
-    record are joined afterwards. `record_id` follows the order of the paths, then that of the records.
+
+def read_folder(spark: SparkSession, folder: str, *, keep_blank: bool = False) -> CsvFiles:
+    """Take in the files of a folder and its direct subfolders, each whole or not at all.
+
+    A file goes by `<its folder's name>/<its name>`. Record ids come from that and the position alone, so they are
+    the same wherever, whenever and with whatever else the file is read.
     """
-    text = spark.read.options(lineSep="\n", **options).text(paths)
-    lines = _mark_record_ends(
-        text.select(
-            *named(
-                file_path=F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))),
-                block=F.col("_metadata.file_block_start"),
-                line_id=F.monotonically_increasing_id(),
-                line=F.col("value"),
-            )
-        )
+    sizes = files.sizes(spark, folder, "*", "*/*")
+    csv_sizes = {path: size for path, size in sizes.items() if path.endswith(".csv")}
+    records, outcomes = read_files(spark, csv_sizes, skip_unreadable=True, keep_blank=keep_blank)
+    others = [(path, size, None, NOT_CSV) for path, size in sizes.items() if path not in csv_sizes]
+    name, position = F.substring_index("file_path", "/", -2), F.col("record_no")
+    record_id = F.shiftrightunsigned(F.xxhash64(name), 2) + position
+    return CsvFiles(
+        records.select(*named(record_id=record_id, file_path=name, record_no=position.cast("int")), "record_text"),
+        outcomes.unionByName(literal_table(spark, others, FILES_SCHEMA)).withColumn("file_path", name),
     )
-    file_numbers = with_position(lines.select("file_path").distinct(), "file_number", ["file_path"])
-
-    ends = F.col("ends_record")
-    numbered = with_running_sums(
-        lines.where(~(ends & F.col("line").isin("", "\r"))),
-        {"records_ended": ends.cast("int")},
-        order_by=["block", "line_id"],
-        partition_by=["file_path"],
-    )
-    record_lines = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"]
-    records = numbered.groupBy(
-        "file_path", (F.col("records_ended") - ends.cast("int")).cast("int").alias("record_no")
-    ).agg(F.regexp_replace(F.array_join(record_lines, "\n"), r"\r\z", "").alias("record_text"))
-    return lookup(records, file_numbers, "file_path").select(
-        (F.shiftleft("file_number", 32) + F.col("record_no")).alias("record_id"), *records.columns
+
+
+def read_files(
+    spark: SparkSession, sizes: Mapping[str, int], *, skip_unreadable: bool = False, keep_blank: bool = False
+) -> CsvFiles:
+    """Judge files, given with their sizes, and find their records. Blank lines are records only with `keep_blank`.
+
+    Files are read as plain lines, so that even one huge file is shared between tasks. The lines of a record are
+    joined only after its file has been judged, so a stray quote never gathers the rest of a file into one row. An
+    error in reading stops the job, unless `skip_unreadable` is set.
+    """
+    paths = [files.escape_pattern(path) for path, size in sizes.items() if size]
+    text = spark.read.options(lineSep="\n", ignoreCorruptFiles=skip_unreadable).text(paths)
+    columns = named(
+        file_path=_plain_path(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))),
+        block=F.col("_metadata.file_block_start"),
+        line_id=F.monotonically_increasing_id(),
+        line=F.col("value"),
     )
+    lines = checkpoint(_follow_blocks(text.select(*columns)))
+    blocks = checkpoint(_chain_blocks(lines))
+    listing = literal_table(spark, sizes.items(), "file_path string, byte_count bigint")
+    outcomes = _judge(listing.withColumn("file_path", _plain_path(F.col("file_path"))), blocks, skip_unreadable)
+
+    loaded = blocks.join(outcomes.where(F.col("outcome") == LOADED), "file_path", "left_semi")
+    loaded = checkpoint(loaded.select(*BLOCK, "starts_open", "records_before"))
+    lines = lookup(lines, loaded, BLOCK, "inner", broadcast=is_small(loaded))
+    return CsvFiles(_join_lines(lines, keep_blank), outcomes)
 
 
-def _mark_record_ends(lines: DataFrame) -> DataFrame:
-    """Add `ends_record`: whether the line's break lies outside quotes.
+def _plain_path(path: Column) -> Column:
+    return F.replace(path, F.lit(":///"), F.lit(":/"))
 
-    Each block of a file is first followed as if it began outside quotes. A whole block then acts on the
-    quoting just as one line does, so following the blocks in the same way tells how each really begins.
+
+def _is_blank() -> Column:
+    return F.col("line").isin("", "\r")
+
+
+def _as_begun(name: str) -> Column:
+    """Of a figure that was worked out for both ways in which a block can begin, the one that applies."""
+    return F.when(F.col("starts_open"), F.col(f"{name}_if_inside")).otherwise(F.col(f"{name}_if_outside"))
+
+
+def _follow_blocks(lines: DataFrame) -> DataFrame:
+    """Follow the quotes through each block of a file twice: as if it began outside quotes, and as if inside.
+
+    Either way, a line learns whether it `continues` a record, whether it leaves a quote `open`, and how many
+    records have `ended` in the block with it, and how many of those are `blank`.
     """
     opens = ends_inside_quotes("line")
-    stays_open = ends_inside_quotes(F.concat(F.lit('"'), "line"))
-    lines = lines.withColumns({"opens": opens, "settles": opens == stays_open})
-    lines = checkpoint(_follow_quotes(lines, Window.partitionBy("file_path", "block").orderBy("line_id")))
-
+    stays_open = ~F.col("line").contains('"') | ends_inside_quotes(F.concat(F.lit('"'), "line"))
+    in_block = Window.partitionBy(*BLOCK).orderBy("line_id")
+    lines = _follow_quotes(lines.withColumns({"opens": opens, "settles": opens == stays_open}), in_block)
+    figures = {}
+    for way, is_open in (("outside", F.col("opens")), ("inside", F.col("opens") == F.col("settles"))):
+        figures |= {
+            f"open_if_{way}": is_open,
+            f"continues_if_{way}": F.lag(is_open, 1, way == "inside").over(in_block),
+            f"ended_if_{way}": F.count_if(~is_open).over(in_block),
+            f"blank_if_{way}": F.count_if(~is_open & _is_blank()).over(in_block),
+        }
+    return lines.withColumns(figures)
+
+
+def _chain_blocks(lines: DataFrame) -> DataFrame:
+    """A row per block. A whole block acts on the quoting just as one line does, which tells how each really begins."""
+    figures = {
+        "opens": F.max_by("opens", "line_id"),
+        "settles": F.bool_or("settles"),
+        "line_count": F.count("*"),
+        "bytes_read": F.sum(F.octet_length("line") + 1),
+        "is_utf8": F.bool_and(F.is_valid_utf8("line")),
+    }
+    for way in ("outside", "inside"):
+        figures |= {name: F.max(name) for name in (f"ended_if_{way}", f"blank_if_{way}")}
+        figures[f"stray_quote_if_{way}"] = F.bool_or(F.col(f"continues_if_{way}") & closes_within_a_field("line"))
     in_file = Window.partitionBy("file_path").orderBy("block")
-    blocks = lines.groupBy("file_path", "block").agg(
-        *named(opens=F.max_by("opens", "line_id"), settles=F.bool_or("settles"))
+    blocks = _follow_quotes(lines.groupBy(*BLOCK).agg(*named(**figures)), in_file)
+    before = {name: F.sum(_as_begun(name)).over(in_file) - _as_begun(name) for name in ("ended", "blank")}
+    return blocks.withColumn("starts_open", F.lag("opens", 1, False).over(in_file)).withColumn(
+        "records_before", F.struct(*named(**before))
     )
-    starts = _follow_quotes(blocks, in_file).select(
-        "file_path", "block", F.lag("opens", 1, False).over(in_file).alias("starts_open")
+
+
+def _judge(listing: DataFrame, blocks: DataFrame, may_be_cut_short: bool) -> DataFrame:
+    """Start from the listing, since a file may give no line at all. One that gave too few bytes was not read whole."""
+    read = blocks.groupBy("file_path").agg(
+        *named(
+            line_count=F.sum("line_count"),
+            bytes_read=F.sum("bytes_read"),
+            is_utf8=F.bool_and("is_utf8"),
+            unclosed=F.max_by("opens", "block") | F.bool_or(_as_begun("stray_quote")),
+        )
     )
-    inverted = F.col("starts_open") & ~F.col("settles")
-    return lookup(lines, starts, ["file_path", "block"]).select(
-        "file_path", "block", "line_id", "line", (F.col("opens") == inverted).alias("ends_record")
+    cut_short = F.lit(may_be_cut_short) & (F.zeroifnull("bytes_read") < F.col("byte_count") - BYTE_ORDER_MARK)
+    outcome = (
+        F.when(F.col("byte_count") == 0, EMPTY)
+        .when(cut_short | ~F.col("is_utf8"), UNREADABLE)
+        .when(F.col("unclosed"), UNCLOSED_QUOTE)
+        .otherwise(LOADED)
     )
+    judged = listing.join(read, "file_path", "left").withColumn("outcome", outcome)
+    return checkpoint(judged.select("file_path", "byte_count", "line_count", "outcome"))
+
+
+def _join_lines(lines: DataFrame, keep_blank: bool) -> DataFrame:
+    """Number the records. Only those of several lines are shuffled."""
+    is_open = _as_begun("open")
+    record_no = F.col("records_before.ended") + _as_begun("ended") - (~is_open).cast("int")
+    if not keep_blank:
+        lines = lines.where(is_open | ~_is_blank())
+        record_no = record_no - F.col("records_before.blank") - _as_begun("blank")
+    lines, is_part = lines.withColumn("record_no", record_no), is_open | _as_begun("continues")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_id", "line")))["line"]
+    joined = lines.where(is_part).groupBy("file_path", "record_no").agg(F.array_join(in_order, "\n").alias("line"))
+    records = lines.where(~is_part).select(*joined.columns).unionByName(joined)
+    return records.select("file_path", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record_text"))
 
 
 def _follow_quotes(steps: DataFrame, window: WindowSpec) -> DataFrame:
@@ -99,7 +194,7 @@ def _follow_quotes(steps: DataFrame, window: WindowSpec) -> DataFrame:
 
 def under_header(records: DataFrame) -> DataFrame:
     """The records of one table as text columns, named by its header. A record that does not fit stops the job."""
-    records = checkpoint(records.select("file_path", "record_no", split_fields("record_text").alias("fields")))
+    records = records.select("file_path", "record_no", split_fields("record_text").alias("fields"))
     is_header = F.col("record_no") == 0
     headers = [row.fields for row in records.where(is_header).select("fields").distinct().take(2)]
     if len(headers) != 1:
@@ -110,21 +205,28 @@ def under_header(records: DataFrame) -> DataFrame:
     return records.where(~is_header).select(*(fields[index].alias(name) for index, name in enumerate(names)))
 
 
-def parse_records(records: DataFrame, file_name: str, schema: StructType, key: str) -> tuple[DataFrame, DataFrame]:
+def parse_records(
+    records: DataFrame, file_name: str, schema: StructType, required: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """Split the records of the files with this name into typed rows and a quarantine.
 
-    The typed rows have `record_id`, `file_path` and the schema's columns. A record with another number of fields,
-    or without its key, is quarantined as it came, with a `reason`. Headers are in neither.
+    In the typed rows, the schema's columns take the place of `record_text`. A record with an unclosed quote, another
+    number of fields or without a required value is quarantined as it came, with a `reason`. Headers are in neither.
     """
     field_count = F.size("fields")
-    reason = F.when(
+    reason = F.when(ends_inside_quotes("record_text"), "unclosed quote").when(
         field_count != len(schema), F.format_string(f"expected {len(schema)} fields, found %d", field_count)
-    ).when(is_missing(F.get("fields", schema.names.index(key))), f"missing {key}")
+    )
+    for name in required:
+        value = parse_field(F.get("fields", schema.names.index(name)), schema[name].dataType)
+        reason = reason.when(value.isNull(), f"missing {name}")
     judged = checkpoint(
         records.where(F.col("file_path").endswith(f"/{file_name}") & (F.col("record_no") != 0))
         .withColumn("fields", split_fields("record_text"))
         .withColumn("reason", reason)
         .withColumn("record_text", F.when(F.isnotnull("reason"), F.col("record_text")))
     )
-    accepted = judged.where(F.isnull("reason")).select("record_id", "file_path", *parse_fields("fields", schema))
-    return accepted, judged.where(F.isnotnull("reason")).drop("fields")
+    origin = records.drop("record_text").columns
+    accepted = judged.where(F.isnull("reason")).select(*origin, *parse_fields("fields", schema))
+    malformed = judged.where(F.isnotnull("reason"))
+    return accepted, malformed.select("record_id", "file_path", "record_no", "record_text", "reason")

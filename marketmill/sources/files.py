@@ -1,6 +1,8 @@
 """Paths on any file system that the session can reach, such as HDFS, an object store or the local disk."""
 
 import re
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -43,6 +45,40 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def sizes(spark: SparkSession, folder: str, *patterns: str) -> dict[str, int]:
+    """The bytes of each file in a folder that matches one of the glob patterns. Spark's readers omit empty ones."""
+    found = {}
+    for pattern in patterns:
+        file_system, location = locate(spark, join(escape_pattern(folder), pattern))
+        for status in file_system.globStatus(location) or ():
+            if status.isFile():
+                found[status.getPath().toString()] = status.getLen()
+    return found
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at or below the path is added, removed or resized."""
+    file_system, location = locate(spark, path)
+    content = file_system.getContentSummary(location)
+    return f"{as_uri(spark, path)} {modified_at(spark, path)} {content.getFileCount()} {content.getLength()}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    file_system, location = locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} could not be made; is another job writing there?")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty marker file unless the path exists."""
     file_system, location = locate(spark, path)

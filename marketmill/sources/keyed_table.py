@@ -1,79 +1,158 @@
-"""A Parquet table that takes inserts, updates and removals by key without being rewritten each time."""
+"""A Parquet table that takes inserts, updates and removals by key, at a cost that follows their number."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketmill.operators.joins import lookup, union_all
+from marketmill.functions.columns import flag
+from marketmill.operators.joins import lookup
+from marketmill.runtime import checkpoint, shuffle_partitions
 from marketmill.sources import files
 from marketmill.sources.store import Store
 
 # A row with this column true removes its key.
 REMOVED = "_removed"
+VERSION = "_version"
+BUCKET = "_bucket"
 
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
+MANIFEST = "_manifest.json"
 COMMIT_MARKER = "_COMMITTED"
 
+# A new table gets a bucket per shuffle partition, and at least this many.
+MIN_BUCKETS = 32
+
+# A part is rewritten once the changes after it have reached this share of its rows.
+MERGE_SHARE = 0.5
+
+
+class Part(NamedTuple):
+    """What one version wrote to one bucket."""
+
+    version: int
+    rows: int
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The table as of one version: its columns and, for each bucket, the parts that count, oldest first."""
+
+    columns: dict
+    buckets: list[list[Part]]
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
 
 class KeyedTable:
-    """Numbered versions in a folder: most hold only the changed rows, and every so often one holds all rows.
+    """Numbered versions in a folder, each holding new parts for the hash buckets that it changes.
+
+    Looking up a few keys reads only their buckets. A bucket's parts are merged when later ones have grown to a
+    good share of an earlier one, so a bucket has few parts, and a small change never rewrites a large one.
 
     A version counts once its marker exists and never changes afterwards. An attempt that was cut short is so
-    invisible, and repeating a finished one does nothing. There must be only one writer at a time. Versions
-    before the second latest snapshot are no longer read, and are left to the folder's retention policy.
+    invisible, and repeating a finished one does nothing. There must be only one writer at a time. Nothing is
+    removed; parts that the last two manifests do not list are left to the folder's retention policy.
     """
 
-    def __init__(self, store: Store, key: Sequence[str], snapshot_every: int = 16):
+    def __init__(self, store: Store, key: Sequence[str], *, bucket_by: Sequence[str] = (), versions: int | None = None):
+        """`bucket_by` is the part of the key that lookups know. With `versions`, only that many count as committed."""
         self.store = store
         self.key = list(key)
-        self.snapshot_every = snapshot_every
-        markers = files.find(store.spark, store.folder, f"*/{COMMIT_MARKER}")
-        names = (marker.split("/")[-2] for marker in markers)
-        self._versions = {int(name.partition("-")[0]): name for name in names}
-        self._parts: dict[str, DataFrame] = {}
+        self.bucket_by = list(bucket_by or key)
+        found = (int(marker.split("/")[-2]) for marker in files.find(store.spark, store.folder, f"*/{COMMIT_MARKER}"))
+        self._versions = {version for version in found if versions is None or version < versions}
 
     @property
     def next_version(self) -> int:
         return max(self._versions, default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The current rows, or those just before a version; None if nothing had been committed."""
-        parts = [self._part(name) for name in self._since_snapshot(before)]
-        return self._apply(parts[0], parts[1:]) if parts else None
+    def read(self, before: int | None = None, *, near: DataFrame | None = None) -> DataFrame | None:
+        """The current rows, or those just before a version; None if nothing had been committed.
+
+        With `near`, only the buckets that can hold its keys are read, which is all that a join with it needs.
+        """
+        if (manifest := self._manifest(before)) is None:
+            return None
+        buckets = range(len(manifest.buckets)) if near is None else self._count_by_bucket(near, manifest)
+        oldest, later = (
+            [(bucket, part.version) for bucket in buckets for part in manifest.buckets[bucket][which]]
+            for which in (slice(1), slice(1, None))
+        )
+        rows = self._read_parts(oldest, manifest)
+        if later:
+            # Only the changes are merged by key. While they are few, the other rows are not even shuffled.
+            changes = self._latest(self._read_parts(later, manifest))
+            unchanged = lookup(rows, changes.select(*self.key), self.key, "left_anti", match_nulls=self.key)
+            rows = unchanged.unionByName(changes.where(~F.col(REMOVED)))
+        return rows.drop(REMOVED, VERSION)
 
     def commit(self, version: int, changes: DataFrame) -> DataFrame:
-        """Apply changed rows, at most one per key. Returns the version's rows: the changed ones, or all."""
+        """Apply changed rows, at most one per key, unless the version exists. Returns the rows that it set."""
         if version not in self._versions:
-            earlier = self._since_snapshot(version)
-            kind = CHANGES if 0 < len(earlier) < self.snapshot_every else SNAPSHOT
-            if kind == SNAPSHOT:
-                changes = self._apply(self.read(version), [changes]) if earlier else _without_removed(changes)
-            name = f"{version:010d}-{kind}"
-            self._parts[name] = self.store.write(name, changes)
-            files.touch(self.store.spark, files.join(self.store.path(name), COMMIT_MARKER))
-            self._versions[version] = name
-        return self._part(self._versions[version])
-
-    def _since_snapshot(self, before: int | None) -> list[str]:
-        names = sorted(name for version, name in self._versions.items() if before is None or version < before)
-        return names[max((index for index, name in enumerate(names) if name.endswith(SNAPSHOT)), default=0) :]
-
-    def _part(self, name: str) -> DataFrame:
-        return self._parts[name] if name in self._parts else self.store.read(name)
-
-    def _apply(self, rows: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        """Only the changes are merged by key. While they are few, the other rows are not even shuffled."""
-        if not changes:
-            return rows
-        latest = changes[0]
-        if len(changes) > 1:
-            history = union_all(part.withColumn("_age", F.lit(-index)) for index, part in enumerate(changes))
-            latest = history.groupBy(*self.key).agg(F.min_by(F.struct("*"), "_age").alias("row")).select("row.*")
-        unchanged = lookup(rows, latest.select(*self.key), self.key, "left_anti", match_nulls=self.key)
-        return unchanged.unionByName(_without_removed(latest).select(*rows.columns))
-
-
-def _without_removed(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in rows.columns else rows
+            manifest = self._write(version, changes)
+            files.write_text(self.store.spark, self._path(version, MANIFEST), json.dumps(asdict(manifest)))
+            files.touch(self.store.spark, self._path(version, COMMIT_MARKER))
+            self._versions.add(version)
+        manifest = self._manifest(before=version + 1)
+        newest = {bucket: parts[-1].version for bucket, parts in enumerate(manifest.buckets) if parts}
+        own = [(bucket, version) for bucket in newest if newest[bucket] == version]
+        return self._read_parts(own, manifest).where(f"{VERSION} = {version} AND NOT {REMOVED}").drop(REMOVED, VERSION)
+
+    def _write(self, version: int, changes: DataFrame) -> Manifest:
+        manifest = self._manifest(before=version) or Manifest(
+            changes.drop(REMOVED).schema.toNullable().jsonValue(), [[]] * max(MIN_BUCKETS, shuffle_partitions(changes))
+        )
+        rows = changes.select(
+            *(F.col(field.name).cast(field.dataType) for field in manifest.schema),
+            flag(F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)).alias(REMOVED),
+            F.lit(version).cast("long").alias(VERSION),
+        )
+        buckets, merged = [list(parts) for parts in manifest.buckets], []
+        if any(buckets):
+            rows = checkpoint(rows)
+            for bucket, size in self._count_by_bucket(rows, manifest).items():
+                while buckets[bucket] and size >= MERGE_SHARE * buckets[bucket][-1].rows:
+                    part = buckets[bucket].pop()
+                    merged.append((bucket, part.version))
+                    size += part.rows
+        if merged:
+            rows = self._latest(rows.unionByName(self._read_parts(merged, manifest)))
+
+        # A removal has to be remembered only above an older part.
+        has_older_part = F.substring(F.lit(bytes(map(bool, buckets))), F.col(BUCKET) + 1, 1) == F.lit(b"\1")
+        rows = rows.withColumn(BUCKET, self._bucket(manifest)).where(~F.col(REMOVED) | has_older_part)
+        stored = self.store.write(f"{version:010d}", rows.hint("rebalance", BUCKET), partition_by=BUCKET)
+        for bucket, size in stored.groupBy(BUCKET).count().collect():
+            buckets[bucket].append(Part(version, size))
+        return replace(manifest, buckets=buckets)
+
+    def _path(self, version: int, name: str) -> str:
+        return self.store.path(f"{version:010d}/{name}")
+
+    def _manifest(self, before: int | None) -> Manifest | None:
+        if not (earlier := [version for version in self._versions if before is None or version < before]):
+            return None
+        stored = json.loads(files.read_text(self.store.spark, self._path(max(earlier), MANIFEST)))
+        return Manifest(stored["columns"], [[Part(*part) for part in parts] for parts in stored["buckets"]])
+
+    def _bucket(self, manifest: Manifest) -> Column:
+        values = (F.col(name).cast(manifest.schema[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*values), F.lit(len(manifest.buckets))).cast("int")
+
+    def _count_by_bucket(self, rows: DataFrame, manifest: Manifest) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(manifest)).count().collect())
+
+    def _read_parts(self, parts: Iterable[tuple[int, int]], manifest: Manifest) -> DataFrame:
+        paths = (files.escape_pattern(self._path(version, f"{BUCKET}={bucket}")) for bucket, version in parts)
+        schema = manifest.schema.add(REMOVED, "boolean").add(VERSION, "long")
+        return self.store.spark.read.schema(schema).parquet(*paths)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        others = F.struct(*rows.drop(*self.key).columns)
+        return rows.groupBy(*self.key).agg(F.max_by(others, VERSION).alias("_row")).select(*self.key, "_row.*")

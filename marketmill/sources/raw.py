@@ -1,18 +1,25 @@
 """The folder of raw marketplace tables that every job starts from."""
 
+import hashlib
+import logging
 from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketmill.functions.columns import named
+from marketmill.runtime import checkpoint, literal_table, run_together
 from marketmill.sources import files
-from marketmill.sources.csv_files import read_csv_table
-from marketmill.sources.csv_records import read_folder
+from marketmill.sources.csv_files import UNPARSABLE, parsing_report, read_csv_table
+from marketmill.sources.csv_records import FILES_SCHEMA, CsvFiles, read_folder
 from marketmill.sources.schemas import CSV_RECORDS_SCHEMA, RAW_SCHEMAS, conform, resolve_columns
 from marketmill.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 # File names of a marketplace's bulk CSV export, tried when no file has the table's own name.
 EXPORT_FILE_PATTERNS = {
     "shop_orders": "*orders_dataset.csv",
@@ -29,29 +36,8 @@ EXPORT_FILE_PATTERNS = {
 NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
-class RawTables(Mapping[str, DataFrame]):
-    """The nine raw tables by name, each read on first use with its declared column names and types.
-
-    A table is `<name>.parquet` or `<name>` in Parquet, or `<name>.csv` with a header; each may be a file or a
-    folder of files. CSV is parsed once into scratch Parquet, because most jobs scan a table several times.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self._tables: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            schema, path = RAW_SCHEMAS[name], self._parquet_path(name)
-            self._tables[name] = self._read_parquet(path, schema) if path else self._read_csv(name)
-        return self._tables[name]
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(RAW_SCHEMAS)
-
-    def __len__(self) -> int:
-        return len(RAW_SCHEMAS)
+class ShopTables(Mapping[str, DataFrame]):
+    """The marketplace's tables under their raw names, wherever they are read from."""
 
     def only(self, *names: str) -> dict[str, DataFrame]:
         """The given tables by name."""
@@ -97,13 +83,59 @@ class RawTables(Mapping[str, DataFrame]):
     def translation(self) -> DataFrame:
         return self["category_translation"]
 
-    def deliveries(self, csv_folder: str | None = None) -> DataFrame:
-        """Unparsed CSV records: those of the files in `csv_folder`, or else the `csv_records` table."""
+
+class RawTables(ShopTables):
+    """The nine raw tables by name, each read on first use with its declared column names and types.
+
+    A table is `<name>.parquet` or `<name>` in Parquet, or `<name>.csv` with a header; each may be a file or a
+    folder of files. CSV is parsed once into scratch Parquet, because most jobs scan a table several times. Values
+    that cannot be parsed are logged, and counted in `parsing_reports`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self.parsing_reports: list[DataFrame] = []
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            schema, path = RAW_SCHEMAS[name], self._parquet_path(name)
+            self._tables[name] = self._read_parquet(path, schema) if path else self._read_csv(name)
+        return self._tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(RAW_SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(RAW_SCHEMAS)
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """All tables, read at the same time."""
+        return run_together(self.spark, {name: partial(self.__getitem__, name) for name in self})
+
+    def fingerprint(self, *names: str) -> str | None:
+        """A short text that changes with the files of these tables, or of all; None if none of them is there."""
+        signatures = []
+        for name in names or self:
+            paths = [path] if (path := self._parquet_path(name)) else sorted(self._csv_sizes(name))
+            signatures += [files.signature(self.spark, path) for path in paths]
+        return hashlib.sha256("\n".join(signatures).encode()).hexdigest()[:16] if signatures else None
+
+    def deliveries(self, csv_folder: str | None = None) -> CsvFiles:
+        """Unparsed CSV records: those of the files in `csv_folder`, or else the `csv_records` table.
+
+        A greater `arrival` was delivered later. Files follow the order of their names, the table that of its ids.
+        """
         if csv_folder:
-            return read_folder(self.spark, csv_folder)
-        if (path := self._parquet_path("csv_records")) is None:
+            records, outcomes = read_folder(self.spark, csv_folder)
+        elif path := self._parquet_path("csv_records"):
+            records = self._read_parquet(path, CSV_RECORDS_SCHEMA)
+            outcomes = literal_table(self.spark, [], FILES_SCHEMA)
+        else:
             raise FileNotFoundError(f"no table csv_records in {self.folder}, and no folder of CSV files given")
-        return self._read_parquet(path, CSV_RECORDS_SCHEMA)
+        delivery = F.col("file_path") if csv_folder else F.lit("")
+        return CsvFiles(records.withColumn("arrival", F.struct(*named(delivery=delivery), "record_id")), outcomes)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a table as a stream, including those that arrive later."""
@@ -134,13 +166,21 @@ class RawTables(Mapping[str, DataFrame]):
     def _read_parquet(self, path: str, schema: StructType) -> DataFrame:
         return _declared(self.spark.read.schema(self._stored_schema(path, schema)).parquet(path), schema)
 
-    def _read_csv(self, name: str) -> DataFrame:
+    def _csv_sizes(self, name: str) -> dict[str, int]:
         for pattern in (f"{name}.csv", EXPORT_FILE_PATTERNS[name]):
-            if paths := files.find(self.spark, self.folder, pattern):
-                # Only review comments span lines.
-                table = read_csv_table(self.spark, paths, RAW_SCHEMAS[name], multi_line=name == "order_reviews")
-                return Store(self.spark).write(name, table)
-        raise FileNotFoundError(f"no table {name} in {self.folder}")
+            if sizes := files.sizes(self.spark, self.folder, pattern, f"{pattern}/[^._]*"):
+                return sizes
+        return {}
+
+    def _read_csv(self, name: str) -> DataFrame:
+        if not (sizes := self._csv_sizes(name)):
+            raise FileNotFoundError(f"no table {name} in {self.folder}")
+        table = Store(self.spark).write(name, read_csv_table(self.spark, sizes, RAW_SCHEMAS[name]))
+        report = checkpoint(parsing_report(table).select(F.lit(name).alias("dataset"), "*"))
+        for row in report.where("unparsable_count > 0").collect():
+            logger.warning("%s.%s: %d values are unparsable, so null", name, row.column_name, row.unparsable_count)
+        self.parsing_reports.append(report)
+        return table.drop(UNPARSABLE)
 
 
 def _declared(df: DataFrame, schema: StructType) -> DataFrame:

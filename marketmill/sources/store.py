@@ -1,14 +1,13 @@
 """The folder of named tables that a job writes."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketmill.functions.columns import ColumnOrName
 from marketmill.runtime import run_together, scratch_folder
 from marketmill.sources import files
 from marketmill.sources.csv_files import write_csv_table
@@ -37,9 +36,16 @@ class Store:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        df.write.parquet(self._target(name, df), mode="overwrite")
+        df.write.parquet(self._target(name, df), mode="overwrite", partitionBy=partition_by)
+        return self.read(name, df.schema)
+
+    def add(self, name: str, df: DataFrame, key: list[str]) -> DataFrame:
+        """Append the rows whose key the table lacks, and return all of it. Adding rows again changes nothing."""
+        is_there = files.exists(self.spark, self.path(name))
+        new_rows = df.join(self.read(name, df.schema), key, "left_anti").select(*df.columns) if is_there else df
+        new_rows.write.parquet(self.path(name), mode="append")
         return self.read(name, df.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -60,13 +66,13 @@ class Store:
         name: str,
         df: DataFrame,
         report: Callable[[DataFrame], DataFrame],
-        export_by: Sequence[ColumnOrName] = (),
+        export: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Write a table, its one-row `<name>_report` and, given an order to `export_by`, a sorted CSV copy."""
+        """Write a table, its one-row `<name>_report` and, as CSV, the rows that `export` gives for the stored table."""
         stored = self.write(name, df)
         follow_ups = {"report": lambda: self.write(f"{name}_report", report(stored))}
-        if export_by:
-            follow_ups["export"] = lambda: self.export(name, stored.orderBy(*export_by))
+        if export:
+            follow_ups["export"] = lambda: self.export(name, export(stored))
         figures = run_together(self.spark, follow_ups)["report"]
         if logger.isEnabledFor(logging.INFO):
             logger.info("%s: %s", name, ", ".join(f"{key}={value}" for key, value in figures.first().asDict().items()))

@@ -1,17 +1,21 @@
 """The seven typed, validated tables that reports and users query."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import named
 from marketmill.functions.numbers import MONEY, money_total
 from marketmill.operators.constraints import validate
-from marketmill.operators.joins import union_all
+from marketmill.operators.joins import lookup, union_all
 from marketmill.runtime import run_together
 from marketmill.sources import files
+from marketmill.sources.keyed_table import REMOVED, KeyedTable
+from marketmill.sources.raw import RawTables, ShopTables
 from marketmill.sources.schemas import RAW_SCHEMAS, WAREHOUSE_TABLES
 from marketmill.sources.store import Store
 
@@ -26,48 +30,125 @@ CONTROL_COLUMNS = {
     "reviews": "review_score",
 }
 
+# The tables that take updates, and the column by which an update replaces their rows.
+UPDATE_KEYS = {"customers": "customer_id", "orders": "order_id", "payments": "order_id", "reviews": "review_id"}
+
+VERDICT = "if(reason = '', 'loaded', 'rejected') AS verdict"
+
+
+@dataclass(frozen=True)
+class State:
+    """One entry of the warehouse's log. The last one tells what the stored files amount to."""
+
+    entry: int = 0
+    load: int = 0
+    complete: bool = False
+    source: str | None = None
+    fingerprint: str | None = None
+    updates: int = 0
+
 
 class Warehouse:
-    """Kept under `warehouse/` in a job's output folder, with rejected rows under `quarantine/`."""
+    """Kept under `warehouse/` in a job's output folder.
+
+    A load writes each table in one pass, to `<table>/verdict=loaded` and, as its quarantine, `verdict=rejected`.
+    Later updates are stored beside it and laid over it in reading. A load or an update counts only once it is in the
+    log, for all tables at once. There must be only one writer at a time.
+    """
 
     def __init__(self, store: Store):
         self.spark = store.spark
-        self.accepted = store.section("warehouse")
-        self.quarantine = store.section("quarantine")
+        self.store = store.section("warehouse")
+        entries = files.find(self.spark, self.store.folder, "_log/*.json")
+        self.state = State(**json.loads(files.read_text(self.spark, entries[-1]))) if entries else State()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.accepted.read(name, WAREHOUSE_TABLES[name].schema)
+        return self._judged(name).where("verdict = 'loaded'").drop("reason", "verdict")
+
+    def rejected(self, name: str) -> DataFrame:
+        """The quarantined rows of a table, each with its `reason`."""
+        return self._judged(name).where("verdict = 'rejected'").drop("verdict")
 
     def tables(self) -> dict[str, DataFrame]:
+        if not self.is_loaded():
+            raise FileNotFoundError(f"no complete load in {self.store.folder}")
         return {name: self[name] for name in WAREHOUSE_TABLES}
 
-    def by_raw_name(self) -> dict[str, DataFrame]:
-        """The tables under the names of the raw ones they come from. The products carry their own translation."""
-        tables = {table.raw_name: self[name] for name, table in WAREHOUSE_TABLES.items()}
-        return tables | {"category_translation": tables["products"].select(*RAW_SCHEMAS["category_translation"].names)}
-
     def is_loaded(self) -> bool:
-        """Whether every table has been written to its end."""
-        return all(files.exists(self.spark, self.accepted.path(f"{name}/_SUCCESS")) for name in WAREHOUSE_TABLES)
-
-    def load(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """Validate and replace tables, make them readable by name in SQL, and return their control totals."""
-        totals = run_together(self.spark, {name: partial(self._load_table, name, df) for name, df in tables.items()})
-        return union_all(totals.values())
-
-    def _load_table(self, name: str, df: DataFrame) -> DataFrame:
-        accepted, rejected = validate(df, WAREHOUSE_TABLES[name])
-        accepted, rejected = self.accepted.write(name, accepted), self.quarantine.write(name, rejected)
-        accepted.createOrReplaceTempView(name)
-        controls = accepted.select(F.col(CONTROL_COLUMNS[name]).cast(MONEY).alias("control"))
-        return union_all([controls, rejected.select("reason")]).agg(
-            *named(
-                table_name=F.lit(name),
-                loaded_rows=F.count_if(F.isnull("reason")),
-                rejected_rows=F.count("reason"),
-                control_total=money_total("control"),
+        """Whether all tables come from one load that ran to its end."""
+        return self.state.complete
+
+    def differs_from(self, raw: RawTables) -> bool:
+        """Whether these raw tables, if they are there at all, are others than those that were loaded."""
+        return raw.fingerprint() not in (None, self.state.fingerprint)
+
+    def load(self, tables: Mapping[str, DataFrame], raw: RawTables | None = None) -> DataFrame:
+        """Validate and replace tables, make them readable by name in SQL, and return their control totals.
+
+        Earlier updates no longer count. `raw` is recorded as the input that the tables were made from.
+        """
+        origin = {"source": str(raw.folder), "fingerprint": raw.fingerprint()} if raw else {}
+        self._log(State(load=self.state.load + 1, **origin))
+        run_together(self.spark, {name: partial(self._load_table, name, df) for name, df in tables.items()})
+        self._log(replace(self.state, complete=tables.keys() == WAREHOUSE_TABLES.keys()))
+        return self.control_totals(tables)
+
+    def _load_table(self, name: str, df: DataFrame) -> None:
+        self.store.write(name, validate(df, WAREHOUSE_TABLES[name]).selectExpr("*", VERDICT), partition_by="verdict")
+        self[name].createOrReplaceTempView(name)
+
+    def update(self, changes: Mapping[str, tuple[DataFrame, DataFrame]]) -> None:
+        """For each table's (keys, rows): validate the rows, and put them in place of all that have those keys."""
+        run_together(self.spark, {name: partial(self._update_table, name, *change) for name, change in changes.items()})
+        self._log(replace(self.state, updates=self.state.updates + 1))
+        for name in changes:
+            self[name].createOrReplaceTempView(name)
+
+    def _update_table(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Each distinct row is stored with its `copies`, and each replaced key as a row without any `reason`."""
+        overlay, outdated = self._overlay(name), [keys]
+        if (earlier := overlay.read(near=keys)) is not None:
+            outdated.append(lookup(earlier, keys, UPDATE_KEYS[name], "left_semi").drop("copies"))
+        current = validate(rows, WAREHOUSE_TABLES[name]).withColumn("is_current", F.lit(True))
+        counted = union_all([current, *outdated]).groupBy(*overlay.key).agg(F.count("is_current").alias("copies"))
+        overlay.commit(self.state.updates, counted.selectExpr("*", f"copies = 0 AND reason IS NOT NULL AS {REMOVED}"))
+
+    def keyed_table(self, name: str, key: Sequence[str], bucket_by: str) -> KeyedTable:
+        """A table whose version `state.updates` counts only when the next `update` has run to its end."""
+        store = self.store.section(f"updates/{name}")
+        return KeyedTable(store, key, bucket_by=[bucket_by], versions=self.state.updates)
+
+    def _overlay(self, name: str) -> KeyedTable:
+        return self.keyed_table(name, [*WAREHOUSE_TABLES[name].schema.names, "reason"], UPDATE_KEYS[name])
+
+    def _judged(self, name: str) -> DataFrame:
+        rows = self.store.read(name, WAREHOUSE_TABLES[name].schema[:].add("reason", "string").add("verdict", "string"))
+        if not (self.state.updates and name in UPDATE_KEYS) or (overlay := self._overlay(name).read()) is None:
+            return rows
+        replaced = overlay.where("reason IS NULL").select(UPDATE_KEYS[name])
+        updated = overlay.selectExpr("*", VERDICT, "explode(array_repeat(0, int(copies)))").select(*rows.columns)
+        return lookup(rows, replaced, UPDATE_KEYS[name], "left_anti").unionByName(updated)
+
+    def _log(self, state: State) -> None:
+        state = replace(state, entry=self.state.entry + 1)
+        files.write_text(self.spark, self.store.path(f"_log/{state.entry:010d}.json"), json.dumps(asdict(state)))
+        self.state = state
+
+    def control_totals(self, names: Iterable[str] = tuple(WAREHOUSE_TABLES)) -> DataFrame:
+        """Per table, as read back: its loaded and its rejected rows, and the total of its control column."""
+
+        def totals(name: str) -> DataFrame:
+            is_loaded = F.col("verdict") == "loaded"
+            return self._judged(name).agg(
+                *named(
+                    table_name=F.lit(name),
+                    loaded_rows=F.count_if(is_loaded),
+                    rejected_rows=F.count_if(~is_loaded),
+                    control_total=money_total(F.when(is_loaded, F.col(CONTROL_COLUMNS[name]).cast(MONEY))),
+                )
             )
-        )
+
+        return union_all(map(totals, names))
 
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run Spark SQL against the tables by name. `:name` markers take their values from `parameters`."""
@@ -85,3 +166,29 @@ class Warehouse:
             key = "order_id" if "order_id" in table.schema.names else table.primary_key[0]
             writer = self[name].repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
             writer.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite")
+
+
+class LoadedTables(ShopTables):
+    """A warehouse's tables under the names of the raw ones they come from. Products carry their own translation."""
+
+    def __init__(self, warehouse: Warehouse):
+        tables = {WAREHOUSE_TABLES[name].raw_name: df for name, df in warehouse.tables().items()}
+        translation = tables["products"].select(*RAW_SCHEMAS["category_translation"].names)
+        self._tables = tables | {"category_translation": translation}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+
+def report_tables(spark: SparkSession, source: str) -> ShopTables:
+    """What a report reads: the raw tables in `source` or, if it holds a warehouse instead, the rows loaded there."""
+    raw = RawTables(spark, source)
+    if files.exists(spark, files.join(source, "warehouse/_log")) and raw.fingerprint() is None:
+        return LoadedTables(Warehouse(Store(spark, source)))
+    return raw

@@ -37,14 +37,15 @@ def keep_current(live: LiveTable, arrivals: DataFrame, store: Store, every_secon
 
 
 def accumulate(table: KeyedTable, version: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add rows to a table of totals, and return the version's rows.
+    """Add rows to a table of totals, and return the totals that changed.
 
     `merge` reduces rows of the table's shape to one per key. It is applied to the batch, and then to that result
     together with the stored totals of the same keys.
     """
     changed = merge(rows)
-    if (stored := table.read(before=version)) is not None:
+    if 0 < table.next_version <= version:
         changed = checkpoint(changed)
+        stored = table.read(near=changed)
         touched = lookup(stored, changed.select(*table.key), table.key, "left_semi", match_nulls=table.key)
         changed = merge(touched.unionByName(changed))
     return table.commit(version, changed)

@@ -23,7 +23,8 @@ def stream_daily_revenue(
     """Keep daily revenue current as item rows arrive."""
     raw, store = RawTables(spark, source), Store(spark, output).section("stream_daily_revenue")
     arrivals = raw.stream("order_items", files_per_batch)
-    return keep_current(totals.DailyRevenue(store, raw.orders), arrivals, store, every_seconds)
+    revenue = totals.DailyRevenue(store, raw.orders, raw.fingerprint("shop_orders"))
+    return keep_current(revenue, arrivals, store, every_seconds)
 
 
 def stream_zip_reference(

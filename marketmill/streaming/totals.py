@@ -12,23 +12,30 @@ from marketmill.operators import geography, reviews
 from marketmill.operators.finance import TOLERANCE, order_item_totals, order_payment_totals
 from marketmill.operators.geography import AREA
 from marketmill.operators.joins import lookup
-from marketmill.operators.orders import PURCHASED, dated, sold, with_revenue
+from marketmill.operators.orders import PURCHASED, dated, is_valid
+from marketmill.runtime import checkpoint
 from marketmill.sources.keyed_table import REMOVED, KeyedTable
 from marketmill.sources.store import Store
 from marketmill.streaming.batches import accumulate
 
 
 class DailyRevenue:
-    """Item rows and revenue per purchase day of the valid orders."""
+    """Item rows and revenue per purchase day of the valid orders.
 
-    def __init__(self, store: Store, orders: DataFrame):
+    The orders' days are stored by key, so that a batch looks up its own orders instead of scanning all. That index
+    is built once for each `orders_version`.
+    """
+
+    def __init__(self, store: Store, orders: DataFrame, orders_version: str):
         self.table = KeyedTable(store.section("days"), ["purchase_date"])
-        self.orders = dated(orders)
+        self.order_days = KeyedTable(store.section(f"order_days/{orders_version}"), ["order_id"])
+        days = dated(orders).where(is_valid()).select("order_id", day_of(PURCHASED).alias("purchase_date"))
+        self.order_days.commit(0, days)
 
     def apply(self, items: DataFrame, version: int) -> None:
-        sales = sold(with_revenue(self.orders, items)).select(
-            day_of(PURCHASED).alias("purchase_date"), "item_count", F.col("revenue").alias("daily_revenue")
-        )
+        carts = items.groupBy("order_id").agg(*named(item_count=F.count("*"), daily_revenue=money_sum("price")))
+        carts = checkpoint(carts)
+        sales = self.order_days.read(near=carts).join(carts, "order_id").drop("order_id")
         accumulate(self.table, version, sales, self._merge)
 
     @staticmethod
@@ -46,7 +53,7 @@ class ZipReference:
     """
 
     def __init__(self, store: Store):
-        self.spellings = KeyedTable(store.section("spellings"), [*AREA, "city"])
+        self.spellings = KeyedTable(store.section("spellings"), [*AREA, "city"], bucket_by=AREA)
         self.table = KeyedTable(store.section("areas"), AREA)
 
     def apply(self, geolocation: DataFrame, version: int) -> None:
@@ -54,7 +61,7 @@ class ZipReference:
         touched = accumulate(self.spellings, version, samples, self._merge).select(*AREA).distinct()
         sample_count = F.sum("samples")
         areas = (
-            lookup(self.spellings.read(before=version + 1), touched, AREA, "left_semi")
+            lookup(self.spellings.read(before=version + 1, near=touched), touched, AREA, "left_semi")
             .groupBy(*AREA)
             .agg(
                 *named(
@@ -119,7 +126,8 @@ class PaymentMismatches:
         arrived = order_payment_totals(payments).select(
             "order_id", *named(new_count=F.col("payment_count"), new_total=F.col("payment_total"))
         )
-        changed = self.balances.read(before=version).join(arrived, "order_id")
+        arrived = checkpoint(arrived)
+        changed = self.balances.read(before=version, near=arrived).join(arrived, "order_id")
         totals = named(
             payment_count=F.col("payment_count") + F.col("new_count"),
             payment_total=(F.col("payment_total") + F.col("new_total")).cast(MONEY),

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.operators import ordering
 from marketmill.runtime import literal_table
 from marketmill.session import build_session
+from marketmill.sources import keyed_table
 from tests.tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -30,6 +32,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def tiny_scale() -> Iterator[None]:
+    """Cut even tiny tables into slices, and keep them in a few buckets only."""
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(ordering, "MIN_SLICE_ROWS", 2)
+        patched.setattr(keyed_table, "MIN_BUCKETS", 1)
+        yield
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

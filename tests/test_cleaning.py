@@ -78,3 +78,14 @@ def test_the_earliest_review_is_kept_whole(spark, source):
     ]
     kept = jobs.clean_reviews(spark, source(order_reviews=reviews))
     assert_same_rows(kept.select("order_id", "review_score", "review_comment_title"), [("z", 5, "no comment")])
+
+
+def test_the_stored_product_report_counts_each_anomaly(spark, source, output):
+    cubes = dict(plain=(100, 10), unmeasured=(100, None), dense=(900, 2), millimetres=(60, 0.1), kilos=(2000, 10))
+    sides = "product_length_cm", "product_height_cm", "product_width_cm"
+    rows = [
+        dict(dict.fromkeys(sides, side), product_id=name, product_weight_g=weight)
+        for name, (weight, side) in cubes.items()
+    ]
+    jobs.product_quality_analysis(spark, source(products=rows), output)
+    assert_same_rows(Store(spark, output).read("analysed_products_report"), [(5, 1, 2, 1, 1)])

@@ -48,6 +48,7 @@ def test_an_order_paid_in_two_ways_has_two_details(spark, source, output):
     details = jobs.order_payment_details(spark, folder, output)
     assert_same_rows(details, [("a", "o", "credit_card", 80, 50.0), ("a", "o", "voucher", 20, 50.0)])
     assert [row["payment_type"] for row in exported(output, "order_payment_details")] == ["credit_card", "voucher"]
+    assert_same_rows(Store(spark, output).read("order_payment_details_report"), [(2, 100, 50.0)])
 
 
 def test_gaps_count_whole_24_hour_periods_across_a_persons_records(spark, source, output):
@@ -60,6 +61,8 @@ def test_gaps_count_whole_24_hour_periods_across_a_persons_records(spark, source
     jobs.customer_order_intervals(spark, folder, output)
     gaps = [(row["order_id"], row["days_between_orders"]) for row in exported(output, "customer_order_intervals")]
     assert gaps == [("4", ""), ("3", "0"), ("2", "1"), ("1", "")]
+    report = Store(spark, output).read("customer_order_intervals_report")
+    assert_same_rows(report, [(4, 1, 1, 0.5, 0.5, 50.0, "a", 4)])
     bands = jobs.interval_bands(spark, folder, output)
     assert_same_rows(bands, [("same_day", 1, 1), ("very_short", 2, 1), ("very_long", 0, 0)])
     assert_same_rows(Store(spark, output).read("zero_gap_orders").select("order_id"), [("3",)])

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketmill.plans.catalog import JOBS
 from marketmill.plans.definitions import definition_files
@@ -13,11 +14,37 @@ DEFINED_JOBS = sorted(JOBS.keys() & definition_files().keys())
 
 MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
+FORBIDDEN = "CartesianProduct|NestedLoopJoin|Python|Pandas|MapInArrow"
+
+# These take a folder of CSV files in place of the tables.
+FILE_JOBS = {"csv_folder_intake", "csv_ingest_raw_tables"}
+
+
+def assert_sound_plan(df):
+    assert not re.search(FORBIDDEN, executed_plan(df))
+
+
+def check_stored_plans(spark, patched):
+    """Check the plan behind every table and checkpoint too. What a job returns is often only a scan of these."""
+
+    def check_before(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def checked(self, *arguments, **options):
+            assert_sound_plan(frame_of(self))
+            return original(self, *arguments, **options)
+
+        patched.setattr(owner, method, checked)
+
+    check_before(type(spark.range(0)), "checkpoint", lambda df: df)
+    for method in ("parquet", "csv"):
+        check_before(DataFrameWriter, method, lambda writer: writer._df)
+
 
 def check(spark, name, folder):
     result = JOBS[name](spark, folder)
     assert_matches_definition(result, name, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
+    assert_sound_plan(result)
 
 
 @pytest.fixture(scope="module", params=["odd_source", "sample_source", "empty_source"])
@@ -29,8 +56,11 @@ def checks(spark, request):
     earlier = spark.conf.get(MERGE_PARTITIONS)
     spark.conf.set(MERGE_PARTITIONS, request.param != "odd_source")
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(check, spark, name, folder) for name in sorted(selected)}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patched:
+        if request.param == "odd_source":
+            check_stored_plans(spark, patched)
+        yield {name: pool.submit(check, spark, name, folder) for name in sorted(selected)}
+        pool.shutdown(cancel_futures=True)
     spark.conf.set(MERGE_PARTITIONS, earlier)
 
 
@@ -39,8 +69,14 @@ def test_job_matches_its_definition(checks, name):
     checks[name].result()
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - DEFINED_JOBS))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - DEFINED_JOBS - FILE_JOBS))
 def test_job_without_a_definition_takes_empty_tables(spark, empty_source, name):
     result = JOBS[name](spark, empty_source)
     counts = [column for column, data_type in result.dtypes if data_type == "bigint"]
     assert all(row[column] == 0 for row in result.collect() for column in counts)
+
+
+def test_a_cross_join_behind_a_stored_table_is_noticed(spark, monkeypatch, output):
+    check_stored_plans(spark, monkeypatch)
+    with pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(output)

@@ -4,18 +4,21 @@ import logging
 import random
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from marketmill.functions.csv_fields import MISSING_TOKENS
+from marketmill.operators.duplicates import nan_to_null
 from marketmill.plans.deliveries import jobs
-from marketmill.sources import csv_files
+from marketmill.sources import files
 from marketmill.sources.csv_catalog import read_catalog
 from marketmill.sources.csv_records import read_folder
 from marketmill.sources.raw import RawTables
 from marketmill.sources.schemas import RAW_SCHEMAS
 from marketmill.sources.store import Store
 from tests.comparison import assert_matches_definition, assert_same_rows
-from tests.tables import odd_tables
+from tests.tables import arrow_table, odd_tables
 
 REVIEW_HEADER = ",".join(RAW_SCHEMAS["order_reviews"].names)
 
@@ -46,9 +49,9 @@ def test_records_are_found_wherever_a_file_is_split(spark, configure, tmp_path,
     records = [as_record(pair) for pair in zip(texts[::2], texts[1::2], strict=True)]
     records[20:20] = ['a 5" disk,stray quote', as_record(["long\n\n" * 60, '""\n' * 60])]
     folder = write_files(tmp_path, {"a+b c/x.csv": line_end.join(records) + line_end * 2, "y.csv": "h\n\n1"})
-    found = read_folder(spark, folder).orderBy("record_id").collect()
+    found = read_folder(spark, folder).records.orderBy("file_path", "record_id").collect()
     assert [(row.record_no, row.record_text) for row in found] == [*enumerate(records), (0, "h"), (1, "1")]
-    assert found[0].file_path.endswith("/a+b c/x.csv")
+    assert found[0].file_path == "a+b c/x.csv"
 
 
 def test_reviews_are_read_from_a_folder_of_files(spark, tmp_path, output):
@@ -92,7 +95,7 @@ def test_skipped_files_are_logged_and_listed(spark, odd_source, output, caplog):
     with caplog.at_level(logging.WARNING):
         jobs.csv_catalog_scan(spark, odd_source, output)
     assert "d2/headless.csv" in caplog.text
-    skipped = Store(spark, output).read("skipped_files")
+    skipped = Store(spark, output).read("skipped_files").select("file_path", "reason")
     assert_same_rows(skipped, [("d1/notes.txt", "not a CSV file"), ("d2/headless.csv", "no header")])
 
 
@@ -116,20 +119,90 @@ def test_raw_csv_is_matched_by_header_and_must_be_well_formed(spark, tmp_path):
     }
     raw = RawTables(spark, write_files(tmp_path, contents))
     assert_same_rows(raw.sellers, [("s1", 1037, "a, b", None)])
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+    with pytest.raises(Exception, match="malformed record 1"):
         raw.translation.collect()
     with pytest.raises(FileNotFoundError, match="products"):
         raw.products.collect()
 
 
-@pytest.mark.parametrize("largest_unsplit", [10, 10**6])
-def test_raw_reviews_read_the_same_whether_or_not_their_file_is_split(spark, tmp_path, monkeypatch, largest_unsplit):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", largest_unsplit)
-    rows = [(f"r{n}", "o", 4, None, text, datetime(2023, 1, 1), None) for n, text in enumerate(awkward_texts(200))]
-    text = "\n".join([REVIEW_HEADER, *map(as_record, rows)])
-    assert_same_rows(RawTables(spark, write_files(tmp_path / "good", {"order_reviews.csv": text})).reviews, rows)
-    with pytest.raises(Exception, match="(?i)FAILED_READ_FILE|malformed"):
-        RawTables(spark, write_files(tmp_path / "bad", {"order_reviews.csv": f"{text}\ntoo,few"})).reviews.collect()
+@pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", "1000"), ("\r\n", "1000"), ("\r\n", "128m")])
+def test_raw_text_is_exact_whether_or_not_its_file_is_split(spark, configure, tmp_path, line_end, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    texts = [*awkward_texts(200), "a\r\nb"]
+    rows = [(f"r{n}", "o", 4, None, text, datetime(2023, 1, 1), None) for n, text in enumerate(texts)]
+    text = line_end.join(["\N{BYTE ORDER MARK}" + REVIEW_HEADER, *map(as_record, rows)])
+    assert_same_rows(RawTables(spark, write_files(tmp_path, {"order_reviews.csv": text})).reviews, rows)
+
+
+@pytest.mark.parametrize("last_record", ["too,few", 'r,o,4,"never closed,,,'])
+def test_a_malformed_raw_file_stops_the_job(spark, tmp_path, last_record):
+    folder = write_files(tmp_path, {"order_reviews.csv": f"{REVIEW_HEADER}\nr,o,4,,,,\n{last_record}"})
+    with pytest.raises(Exception, match="malformed"):
+        RawTables(spark, folder).reviews.collect()
+
+
+def test_all_raw_tables_come_back_from_csv_in_everyday_notations(spark, tmp_path, output, caplog):
+    def written(value):
+        if isinstance(value, datetime):
+            return value.isoformat(" " if value.microsecond else "T").removesuffix("T00:00:00")
+        return float(value) if isinstance(value, int) else value
+
+    tables = odd_tables()
+    tables["sellers"][0]["seller_city"] = "two\r\nlines"
+    tables["shop_orders"][0]["order_approved_at"] = datetime(2023, 1, 10)
+    typed = {name: arrow_table(name, tables[name]) for name in RAW_SCHEMAS}
+    records = {
+        name: [rows.column_names, *(map(written, row.values()) for row in rows.to_pylist())]
+        for name, rows in typed.items()
+    }
+    # Deliberately impossible values, made up for the test.
+    records["order_items"].append(["bad", "1.5", "p", "s", "2023-02-30", "refund", "1e9"])
+    contents = {f"{name}.csv": "\r\n".join(map(as_record, rows)) for name, rows in records.items()}
+    folder = write_files(tmp_path / "in", contents)
+
+    with caplog.at_level(logging.WARNING):
+        report = jobs.csv_ingest_raw_tables(spark, folder, output)
+    lost = [("order_items", name, 1) for name in ("order_item_id", "shipping_limit_date", "price", "freight_value")]
+    assert_same_rows(report.where("unparsable_count > 0").select("dataset", "column_name", "unparsable_count"), lost)
+    assert "order_items.price: 1 values" in caplog.text
+    for name, df in RawTables(spark, f"{output}/raw").items():
+        expected = nan_to_null(spark.createDataFrame(typed[name], df.schema)).replace(list(MISSING_TOKENS), None)
+        assert_same_rows(df.where("order_id != 'bad'") if name == "order_items" else df, expected)
+
+
+def test_a_file_is_taken_in_whole_or_not_at_all(spark, empty_source, configure, tmp_path, output, monkeypatch, caplog):
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
+    # Deliberately damaged files, made up for the test.
+    header, orders = "a,b,c,d,e,f,g,h\n", "".join(f"o{number},c,,,,,,\n" for number in range(500))
+    contents = {
+        "good/orders.csv": f'{header}kept,c,"two\nlines",,,,,\nshort\n',
+        "open/orders.csv": f'{header}x,"never closed\n{orders}',
+        "stray/orders.csv": f'{header}x,"stray\n{orders}y,"quoted",,,,,,\n',
+        "cut/orders.csv": header + orders,
+        "empty/orders.csv": "",
+        "latin/orders.csv": "",
+        "good/notes.txt": "hello",
+    }
+    folder, listed = write_files(tmp_path / "in", contents), files.sizes
+    Path(folder, "latin/orders.csv").write_bytes(f"{header}{orders}é,c,,,,,,".encode("latin-1"))
+    # A file that yields fewer bytes than it has is what an error in the middle of reading leaves.
+    monkeypatch.setattr(files, "sizes", lambda *a: {path: n + 99 * ("/cut/" in path) for path, n in listed(*a).items()})
+
+    with caplog.at_level(logging.WARNING):
+        outcomes = jobs.csv_folder_intake(spark, folder, output)
+    skipped = dict(open="unclosed_quote", stray="unclosed_quote", cut="unreadable", latin="unreadable", empty="empty")
+    expected = [(f"{day}/orders.csv", outcome, 0, 0) for day, outcome in skipped.items()]
+    expected += [("good/orders.csv", "loaded", 1, 1), ("good/notes.txt", "not_csv", 0, 0)]
+    assert_same_rows(outcomes.drop("byte_count"), expected)
+    assert all(f"{day}/orders.csv" in caplog.text for day in skipped) and "skipped 6 files" in caplog.text
+    store = Store(spark, output)
+    assert_same_rows(store.read("delivered_rows").selectExpr("dataset", "fields[2]"), [("orders", "two\nlines")])
+    assert_same_rows(store.read("quarantine/delivered_rows").select("record_no", "record_text"), [(2, "short")])
+
+    applied = jobs.orders_upsert_from_csv(spark, empty_source, output, csv_folder=folder)
+    assert_same_rows(applied.select("order_id"), [("kept",)])
+    left_out = store.read("skipped_files").where("reason LIKE '%not closed'").select("file_path", "line_count")
+    assert_same_rows(left_out, [("open/orders.csv", 502), ("stray/orders.csv", 503)])
 
 
 def test_deliveries_may_be_applied_in_any_order_and_twice(spark, source, odd_source, output):
@@ -141,10 +214,24 @@ def test_deliveries_may_be_applied_in_any_order_and_twice(spark, source, odd_sou
     assert_matches_definition(orders, "orders_upsert_from_csv", odd_source)
 
 
-@pytest.mark.parametrize("days", [("day1", "day2"), ("day2", "day1")])
-def test_the_later_of_two_delivery_folders_wins(spark, empty_source, tmp_path, output, days):
-    contents = {"day1/orders.csv": "h\nx,c,,,,,,\no,c,shipped,,,,,", "day2/orders.csv": "h\no,c,delivered,,,,,"}
+def test_orders_and_quarantine_are_the_same_however_folders_arrive(spark, empty_source, tmp_path, monkeypatch):
+    contents = {"day1/orders.csv": "h\nx,c,,,,,,\no,c,shipped,,,,,\nbad", "day2/orders.csv": "h\no,c,delivered,,,,,\n,"}
     folder = write_files(tmp_path / "in", contents)
-    for day in days:
-        orders = jobs.orders_upsert_from_csv(spark, empty_source, output, csv_folder=f"{folder}/{day}")
+
+    def apply(output, *days):
+        store = Store(spark, tmp_path / output)
+        for day in days:
+            orders = jobs.orders_upsert_from_csv(spark, empty_source, store.folder, csv_folder=f"{folder}/{day}")
+        return orders, store.read("quarantine/delivered_orders")
+
+    orders, quarantine = apply("together", "")
     assert_same_rows(orders.select("order_id", "order_status"), [("o", "delivered"), ("x", None)])
+    assert orders.select("source_record_id").distinct().count() == quarantine.count() == 2
+
+    apply("singly", "day2")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(files, "touch", Mock(side_effect=OSError("stopped")))
+        apply("singly", "day1")
+    for result in (apply("singly", "day1"), apply("together", "day1", "day2")):
+        assert_same_rows(result[0], orders)
+        assert_same_rows(result[1], quarantine)

@@ -96,3 +96,13 @@ def test_a_long_chain_of_spellings_is_one_group_within_its_state(table):
         groups.groupBy("state", "group_city", "group_spellings", "group_prefixes").count(),
         [("AA", chain[81][2], 100, 99, 100), ("AA", "alone", 1, 1, 1), ("BB", names[0], 1, 1, 1)],
     )
+
+
+def test_the_stored_customer_reports_count_changed_and_located_rows(spark, source, output):
+    places = [(1, "canon"), (1, "Canon"), (1, None), (2, "elsewhere")]
+    customers = [dict(customer_zip_code_prefix=n, customer_city=city, customer_state="AA") for n, city in places]
+    folder, store = source(shop_customers=customers, geolocation=[CANONICAL_SAMPLE] * 12), Store(spark, output)
+    jobs.standardize_customers(spark, folder, output)
+    jobs.enrich_customers(spark, folder, output)
+    assert_same_rows(store.read("standardized_customers_report"), [(4, 2, 50, 3, 2)])
+    assert_same_rows(store.read("enriched_customers_report"), [(4, 3, 75, 12.0, 0, 3, 0)])

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketmill.sources import files
+from marketmill.sources import files, keyed_table
 from marketmill.sources.keyed_table import REMOVED, KeyedTable
 from marketmill.sources.store import Store
 from marketmill.streaming import jobs
@@ -105,11 +105,11 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
     assert_same_rows(running.result().select("times_seen"), [(2,)])
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, table, output):
+def test_a_keyed_table_follows_a_dictionary_through_merges(spark, table, output):
     rng, expected = random.Random(6), {}
     for version in range(9):
         changes = [(key, version, rng.random() < 0.3) for key in rng.sample([None, *"abcdef"], 3)]
-        stored = KeyedTable(Store(spark, output), ["key"], snapshot_every=4)
+        stored = KeyedTable(Store(spark, output), ["key"])
         stored.commit(version, table(changes, f"key string, value int, {REMOVED} boolean"))
         if version:
             assert_same_rows(stored.read(before=version), expected.items())
@@ -118,4 +118,41 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, table, outp
             if removed:
                 del expected[key]
         assert_same_rows(stored.read(), expected.items())
-    assert len(list(Path(output).glob("*-snapshot"))) == 3
+
+
+def rows_in(paths):
+    return sum(pq.read_metadata(file).num_rows for path in paths for file in Path(path).rglob("*.parquet"))
+
+
+def test_merging_follows_the_volume_of_change(spark, output):
+    stored = KeyedTable(Store(spark, output), ["id"])
+    for version, (first, stop) in enumerate([(0, 4000), *((n, n + 1) for n in range(17)), (0, 3000)]):
+        stored.commit(version, spark.range(first, stop).selectExpr("id", f"{version} AS value"))
+    written = [rows_in([folder]) for folder in sorted(Path(output).iterdir())]
+    assert sum(written[1:-1]) < 60 and written[-1] == 4000
+    assert_same_rows(stored.read().groupBy("value").count(), [(0, 1000), (18, 3000)])
+
+
+@pytest.mark.parametrize(("name", "streamed"), STREAMED_TABLES.items())
+def test_a_batch_of_one_row_reads_a_small_share_of_what_is_stored(spark, tmp_path, output, monkeypatch, name, streamed):
+    monkeypatch.setattr(keyed_table, "MIN_BUCKETS", 32)
+    keys, folder = [str(number) for number in range(3000)], str(tmp_path / "raw")
+    sample = dict(geolocation_state="AA", geolocation_lat=1, geolocation_lng=2)
+    tables = {
+        "shop_orders": [order(key, "2023-01-01") for key in keys],
+        "order_items": [item for key in keys for item in items_of(key, 10)],
+        "order_payments": [payment for key in keys for payment in payments_of(key, 5)],
+        "order_reviews": [dict(review_id=key) for key in keys],
+        "geolocation": [dict(sample, geolocation_zip_code_prefix=int(key)) for key in keys],
+    }
+    for table, rows in tables.items():
+        deliver(folder, table, rows)
+    getattr(jobs, name)(spark, folder, output)
+
+    scanned, frame = set(), type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda df: scanned.update(df.inputFiles()) or checkpoint(df))
+    monkeypatch.setattr(frame, "write", property(lambda df: scanned.update(df.inputFiles()) or write(df)))
+    deliver(folder, streamed, tables[streamed][:1])
+    getattr(jobs, name)(spark, folder, output)
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in scanned) < len(keys) / 10

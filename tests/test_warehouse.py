@@ -1,10 +1,13 @@
+import logging
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from marketmill.plans.sales.jobs import kpi_marts_refresh
+from marketmill.plans.customers.jobs import spend_pareto
+from marketmill.plans.sales.jobs import kpi_marts_refresh, rfm_scores
 from marketmill.plans.warehouse import full_run, jobs
 from marketmill.sources import database
 from marketmill.sources.raw import RawTables
@@ -12,6 +15,7 @@ from marketmill.sources.schemas import WAREHOUSE_TABLES, conform
 from marketmill.sources.store import Store
 from marketmill.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_definition, assert_same_rows, executed_plan
+from tests.tables import odd_tables, order, payments_of
 
 SCORES = "review_id string, review_score int"
 
@@ -38,7 +42,7 @@ def test_rejected_rows_carry_all_their_reasons(spark, table, output):
     assert_same_rows(totals, [("reviews", 1, 4, Decimal(0))])
     assert_same_rows(spark.sql("SELECT review_id FROM reviews"), [("good",)])
     assert_same_rows(
-        warehouse.quarantine.read("reviews").select("review_score", "reason"),
+        warehouse.rejected("reviews").select("review_score", "reason"),
         [
             (1, "primary_key(review_id)"),
             (3, "primary_key(review_id)"),
@@ -50,7 +54,7 @@ def test_rejected_rows_carry_all_their_reasons(spark, table, output):
 
 def test_stored_tables_have_their_declared_schemas(loaded):
     for name, declared in WAREHOUSE_TABLES.items():
-        assert loaded.read(f"warehouse/{name}").schema == declared.schema
+        assert loaded.read(f"warehouse/{name}/verdict=loaded").drop("reason").schema == declared.schema
     assert loaded.read("warehouse/payments").where("is_free_voucher IS NOT NULL").isEmpty()
 
 
@@ -73,6 +77,89 @@ def test_marts_from_the_warehouse_count_only_loaded_rows(spark, loaded):
     assert_same_rows(revenue, Warehouse(loaded).sql(statement))
 
 
+def test_single_reports_on_the_warehouse_leave_out_its_rejected_rows(spark, odd_source, loaded):
+    statements = {
+        (rfm_scores, "monetary"): """
+            SELECT sum(price) FROM orders JOIN order_items USING (order_id)
+            WHERE order_status IN ('delivered', 'shipped', 'approved')
+        """,
+        (spend_pareto, "total_payment_amount"): """
+            SELECT sum(payment_value) FROM payments JOIN orders USING (order_id) JOIN customers USING (customer_id)
+        """,
+    }
+    for (job, amount), statement in statements.items():
+        raw, validated = (job(spark, folder).agg({amount: "sum"}).first() for folder in (odd_source, loaded.folder))
+        assert raw != validated == Warehouse(loaded).sql(statement).first()
+
+
+def test_reports_need_no_raw_tables_but_follow_other_ones(spark, source, loaded, tmp_path, output, caplog):
+    alone = jobs.warehouse_reports_run(spark, str(tmp_path), loaded.folder, reports=["spend_pareto"])
+    assert_same_rows(loaded.read("reports/spend_pareto"), spend_pareto(spark, loaded.folder))
+    assert alone.count() == 1
+
+    jobs.warehouse_load(spark, source(shop_orders=[order("a")]), output)
+    other, count = source(shop_orders=[order("a"), order("b")]), "SELECT count(*) FROM orders"
+    with caplog.at_level(logging.WARNING):
+        assert_same_rows(jobs.warehouse_adhoc_sql(spark, other, output, statement=count), [(1,)])
+    assert f"does not match {other}" in caplog.text
+    jobs.warehouse_reports_run(spark, other, output, reports=["headline_metrics"])
+    assert_same_rows(Warehouse(Store(spark, output)).sql(count), [(2,)])
+
+
+def test_a_load_writes_each_table_once_and_counts_only_as_a_whole(spark, loaded, output, monkeypatch):
+    tables, warehouse = Warehouse(loaded).tables(), Warehouse(Store(spark, output))
+    write, written = Store.write, []
+    monkeypatch.setattr(Store, "write", lambda *given, **options: written.append(given[1]) or write(*given, **options))
+    warehouse.load(tables)
+    assert sorted(written) == sorted(WAREHOUSE_TABLES) and Warehouse(Store(spark, output)).is_loaded()
+
+    failing = tables["reviews"].selectExpr("string(raise_error('stopped')) AS review_id")
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.load(tables | {"reviews": failing})
+    assert not Warehouse(Store(spark, output)).is_loaded()
+    with pytest.raises(FileNotFoundError, match="no complete load"):
+        rfm_scores(spark, output)
+
+
+def test_deliveries_in_any_order_and_after_a_stop_equal_a_full_load(spark, source, output, monkeypatch):
+    tables = odd_tables()
+    tables["shop_orders"] += [order("restored", status="shipped"), order("removed"), order("gift")]
+    tables["order_payments"] += payments_of("restored", 1, 1) + payments_of("removed", 2)
+    delivered = [
+        ("d1/orders.csv", "removed,a,created,,,,,"),
+        ("d1/orders.csv", "restored,a,delivered,,,,,"),
+        ("d1/order_payments.csv", "removed,2,not_defined,1,4.50"),
+        ("d1/order_payments.csv", "gift,1,voucher,1,8.00"),
+        ("d1/order_payments.csv", "gift,one,voucher,1,8.00"),
+        ("d1/customers.csv", "c1,u1,0,early,AA"),
+        ("d2/orders.csv", "removed,a,shipped,,,,,"),
+        ("d2/order_payments.csv", "gift,1,voucher,1,8"),
+        ("d2/order_payments.csv", "restored,1,,,1.00"),
+        ("d2/order_payments.csv", "restored,3,voucher,1,1.005"),
+        ("d2/customers.csv", "c1,u1,00037,late,TOO LONG"),
+        ("d2/customers.csv", "new,u1,0,late,AA"),
+    ]
+    tables["csv_records"] += [
+        dict(record_id=number, file_path=path, record_no=number, record_text=text)
+        for number, (path, text) in enumerate(delivered, 10_000)
+    ]
+
+    def apply(day):
+        records = [record for record in tables["csv_records"] if record["file_path"].startswith(day)]
+        return jobs.warehouse_apply_deliveries(spark, source(**tables | {"csv_records": records}), output)
+
+    before = apply("d2").drop("quarantined_records").collect()
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Warehouse, "_log", Mock(side_effect=OSError("stopped")))
+        apply("d1")
+    assert_same_rows(Warehouse(Store(spark, output)).control_totals(), before)
+    for day in ("d1", "d2"):
+        assert_matches_definition(apply(day), "warehouse_apply_deliveries", source(**tables))
+    paid = "SELECT order_id, count(*), sum(payment_value) FROM payments WHERE order_id NOT LIKE 'o%' GROUP BY ALL"
+    expected = [("gift", 1, Decimal("8.00")), ("restored", 4, Decimal("3.00"))]
+    assert_same_rows(Warehouse(Store(spark, output)).sql(paid), expected)
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, loaded, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     warehouse = Warehouse(loaded)
