@@ -18,19 +18,18 @@ from marketmill.llm.words import Words, byte_set, in_range
 
 SYMBOLS = "#*$%&|<>"
 PUNCTUATION = ".,;:!?"
-SENTENCE_ENDS = ".!?\"'"
 
 REPEAT_WINDOW = 5
 
 LINE_FEATURES = (
-    "log of the number of words",
+    "one",
     "log of the characters per word",
     "share of symbols",
     "share of punctuation",
     "share of capitals",
     "share of digits",
     "share of words in repeated windows",
-    "ends like a sentence",
+    "share of words that are a bare symbol",
     "equals an earlier line",
 )
 
@@ -74,7 +73,8 @@ class Lines:
         self.capitals = count_bytes(in_range(data, "A", "Z"))
         self.digits = count_bytes(in_range(data, "0", "9"))
         self.repeat_words = Ragged(_in_repeated_windows(words.hashes()), word_offsets).sums()
-        self.ends_sentence = byte_set(SENTENCE_ENDS)[data[words.stops[word_offsets[1:] - 1] - 1]]
+        is_separator = (words.stops - words.starts == 1) & byte_set(SYMBOLS)[data[words.starts]]
+        self.separators = Ragged(is_separator, word_offsets).sums()
 
         lines_and_gaps = Ragged(data, np.append(np.column_stack([starts, stops]), len(data)))
         numbers = lines_and_gaps.to_binary().dictionary_encode().indices.to_numpy()[::2]
@@ -85,11 +85,12 @@ class Lines:
         return Ragged(counts, self.offsets).sums()
 
     def features(self) -> np.ndarray:
-        """A row of `LINE_FEATURES` for each line."""
+        """A row of `LINE_FEATURES` for each line, scaled up with its words: a long line is stronger evidence."""
         characters = np.maximum(self.characters, 1)
         shares = [count / characters for count in (self.symbols, self.punctuation, self.capitals, self.digits)]
-        sizes = np.log(self.words), np.log(characters / self.words)
-        return np.column_stack([*sizes, *shares, self.repeat_words / self.words, self.ends_sentence, self.is_duplicate])
+        shares += [self.repeat_words / self.words, self.separators / self.words]
+        form = np.column_stack([np.ones(len(characters)), np.log(characters / self.words), *shares, self.is_duplicate])
+        return form * np.log1p(self.words)[:, None]
 
 
 def _pick_runs(texts: Ragged, batch: pa.RecordBatch) -> Columns:
