@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,8 @@ def _is_job(name: str, member: object) -> bool:
     return is_public_function and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member for subject in SUBJECTS for name, member in vars(subject).items() if _is_job(name, member)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {name: member for module in modules for name, member in vars(module).items() if _is_job(name, member)}
+
+
+JOBS = jobs_in(*SUBJECTS)
