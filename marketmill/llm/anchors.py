@@ -77,8 +77,8 @@ def _merge_periodic(anchors: Anchors, values: np.ndarray) -> Anchors:
     for first, last in np.flatnonzero(repeats[1:] != repeats[:-1]).reshape(-1, 2):
         stretch, period = values[starts[first] : anchors.stops[last]], starts[first + 1] - starts[first]
         breaks = starts[first] + np.flatnonzero(stretch[:-period] != stretch[period:])
-        earlier = starts[first:last]
-        repeats[first + 1 : last + 1] = np.searchsorted(breaks, earlier) == np.searchsorted(breaks, earlier + lengths[first])
+        before_start, before_stop = np.searchsorted(breaks, [starts[first:last], anchors.stops[first:last]])
+        repeats[first + 1 : last + 1] = before_start == before_stop
     kept = np.flatnonzero(~repeats)
     return anchors.where(kept[:-1])._replace(stretches=starts[kept[1:] - 1] - starts[kept[:-1]])
 
@@ -178,7 +178,8 @@ def texts_with_shared_seeds(
 
     owner = F.xxhash64("digest").alias("owner")
     corpus = docs.select(text_digest(), F.col("text").alias("text"))
-    sampled = map_partitions(corpus.select(owner, "text"), sample, "seed long, owner long, position int, shared boolean")
+    schema = "seed long, owner long, position int, shared boolean"
+    sampled = map_partitions(corpus.select(owner, "text"), sample, schema)
     shared_anchors = map_groups(sampled, "seed", keep_shared, "owner long, position int")
     listed = shared_anchors.groupBy("owner").agg(F.collect_set("position").alias("positions"))
     wanted = work.store(texts.select("*", owner).join(listed, "owner"))
@@ -191,6 +192,6 @@ def spans_by_text(texts: DataFrame, occurrences: DataFrame, window: int) -> Data
     Each of the `occurrences` is a segment at `start` whose windows `first` and `last` are the outermost to go. They
     are less than a window apart, so all between them goes too, as does the segment's periodic `stretch`.
     """
-    stop = F.col("start") + F.col("last") + F.col("stretch") + window
-    spans = occurrences.groupBy("digest").agg(F.collect_list(span(F.col("start") + F.col("first"), stop)).alias("spans"))
+    start, stop = F.col("start") + F.col("first"), F.col("start") + F.col("last") + F.col("stretch") + window
+    spans = occurrences.groupBy("digest").agg(F.collect_list(span(start, stop)).alias("spans"))
     return texts.join(spans, "digest", "left").where("copies > 1 OR spans IS NOT NULL")

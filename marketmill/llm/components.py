@@ -45,8 +45,8 @@ def merge_linked(links: DataFrame, work: Workspace) -> list[DataFrame]:
     """
     merges = []
     while True:
-        ordered = links.where("left != right").selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
-        links = work.store(ordered)
+        ordered = links.selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
+        links = work.store(ordered.where("left != right"))
         if links.isEmpty():
             return merges
         parents = links.groupBy(F.col("right").alias("child")).agg(F.min("left").alias("root"))

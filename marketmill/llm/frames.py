@@ -54,10 +54,6 @@ class Workspace:
         return _write_and_read(df, self._folders[-1])
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup_stored(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join to a stored table of a few fixed-width columns, which is counted and broadcast if it is short."""
     return lookup(rows, table, on, how, broadcast=table.count() <= MAX_BROADCAST_ROWS)

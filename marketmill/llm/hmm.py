@@ -89,8 +89,9 @@ class HiddenMarkovModel:
         future, moves = np.ones((len(sequences), len(self.initial))), np.zeros_like(self.transitions)
         backwards = np.ascontiguousarray(self.transitions.T)
         for step in range(len(edges) - 2, 0, -1):
-            running = edges[step + 1] - edges[step]
-            ahead, earlier = evidence[edges[step] : edges[step + 1]], beliefs[edges[step - 1] : edges[step - 1] + running]
+            previous, first, stop = edges[step - 1 : step + 2]
+            running = stop - first
+            ahead, earlier = evidence[first:stop], beliefs[previous : previous + running]
             ahead *= future[:running]
             moves += earlier.T.dot(ahead)
             earlier *= ahead.dot(backwards, out=future[:running])
@@ -120,7 +121,9 @@ def _count_across_partitions(sequences: DataFrame, model: HiddenMarkovModel) ->
     return totals
 
 
-def baum_welch(sequences: DataFrame, frequencies: np.ndarray, states: int, iterations: int, seed: int) -> HiddenMarkovModel:
+def baum_welch(
+    sequences: DataFrame, frequencies: np.ndarray, states: int, iterations: int, seed: int
+) -> HiddenMarkovModel:
     """Train on the binary column `symbols`. Each iteration reads all of it, and collects one model's worth of sums."""
     model = HiddenMarkovModel.random(frequencies, states, seed)
     for _ in range(iterations):

@@ -67,7 +67,8 @@ class Vocabulary:
         self.smoothed_total = self.total + PSEUDO_COUNT * (self.distinct + 1)
 
         too_low = int(levels[np.cumsum(types) > head_size].max(initial=0))
-        head = counts.where(F.col("count") > too_low).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+        head = counts.where(F.col("count") > too_low).toArrow()
+        head = head.sort_by([("count", "descending"), ("token", "ascending")])
         self.head, self.counts = pd.Index(head["token"].to_numpy()), head["count"].to_numpy()
         self.rare_symbol = min(int(np.sum(self.counts >= MIN_SYMBOL_COUNT)), MAX_SYMBOLS)
 
@@ -145,7 +146,8 @@ def score_documents(
     table gives an empty one.
     """
     corpus = docs.select(doc_id(), F.coalesce(held_out, F.lit(True)).alias("held_out"), F.col("text").alias("text"))
-    partial_counts = map_partitions(corpus.where("NOT held_out").select("text"), _count_tokens, "token long, count long")
+    training = corpus.where("NOT held_out").select("text")
+    partial_counts = map_partitions(training, _count_tokens, "token long, count long")
     with Workspace(docs.sparkSession) as work:
         counts = work.store(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
         vocabulary = Vocabulary(counts, head_size)

@@ -64,7 +64,7 @@ class LineModel:
         return cls(model.weights / spread, model.bias - model.weights @ (mean / spread), model.transitions)
 
     def marginals(self, features: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """By forward-backward: the summed log partition, each line's chance of being content, and the expected steps."""
+        """By forward-backward: the summed log partition, each line's chance of content, and the expected steps."""
         scores = (features @ self.weights + self.bias)[..., None] * [0, 1]
         forward, backward = scores.copy(), np.zeros_like(scores)
         for line in range(1, scores.shape[1]):
@@ -77,7 +77,7 @@ class LineModel:
         return log_partition.sum(), np.exp(forward + backward)[..., 1], steps.sum(axis=(0, 1))
 
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The Viterbi labelling of the lines of each document, whose first lines are at `offsets`. Ties go to content."""
+        """The Viterbi labelling of each document, whose first lines are at `offsets`. Ties go to content."""
         scores = (features @ self.weights + self.bias).tolist()
         (stay_out, enter), (leave, stay_in) = self.transitions.tolist()
         labels = [True] * len(scores)
@@ -85,7 +85,8 @@ class LineModel:
             outside, inside, came_from = 0.0, scores[first], []
             for score in scores[first + 1 : stop]:
                 came_from.append((inside + leave >= outside + stay_out, inside + stay_in >= outside + enter))
-                outside, inside = max(outside + stay_out, inside + leave), max(outside + enter, inside + stay_in) + score
+                outside, inside = max(outside + stay_out, inside + leave), max(outside + enter, inside + stay_in)
+                inside += score
             labels[stop - 1] = inside >= outside
             for line in range(stop - 2, first - 1, -1):
                 labels[line] = came_from[line - first][labels[line + 1]]

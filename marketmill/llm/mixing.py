@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import quoted
-from marketmill.llm.frames import Workspace, doc_id, shuffle_partitions, store, unwrap, wrap
+from marketmill.llm.frames import Workspace, doc_id, store, unwrap, wrap
 from marketmill.llm.hashing import mix
 from marketmill.llm.kernels import Columns, map_partitions, text_function
 from marketmill.llm.ragged import Ragged, ranges
 from marketmill.llm.spans import Spans
 from marketmill.llm.words import WORD_PATTERN, Words
 from marketmill.operators.joins import lookup
-from marketmill.runtime import literal_table
+from marketmill.runtime import literal_table, shuffle_partitions
 
 Sources = Sequence[str | None]
 Weights = Mapping[str | None, float] | Callable[[Sources], Mapping[str | None, float]]

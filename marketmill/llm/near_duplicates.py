@@ -227,7 +227,8 @@ def _group_texts(docs: DataFrame, search: Search) -> DataFrame:
             found = _merge_similar(_promising_pairs(members, texts, search, attempt), corpus, search, work)
             members, merges = work.store(_unsettled(relabel(members, "component", found))), merges + found
             # Another attempt pays while it halves the pairs in nodes that have more than one block of strays.
-            earlier, open_pairs = open_pairs, members.where(F.col("strays") > search.node_size).agg(F.sum("strays")).first()[0]
+            crowded = members.where(F.col("strays") > search.node_size)
+            earlier, open_pairs = open_pairs, crowded.agg(F.sum("strays")).first()[0]
             if not open_pairs or open_pairs > earlier / 2:
                 break
         merges += _merge_similar(_remaining_clusters(members, texts, search), corpus, search, work)
@@ -235,7 +236,8 @@ def _group_texts(docs: DataFrame, search: Search) -> DataFrame:
         labelled = relabel(texts.withColumn("component", F.col("text_no")), "component", merges)
         leader = F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("leader")
         grouped = lookup(labelled, labelled.groupBy("component").agg(leader), "component")
-        return store(grouped.selectExpr("digest", "n_shingles", "leader.first_id AS component_id", "leader.digest = digest AS leads"))
+        results = "leader.first_id AS component_id", "leader.digest = digest AS leads"
+        return store(grouped.selectExpr("digest", "n_shingles", *results))
 
 
 @dataclass(frozen=True)
@@ -246,7 +248,7 @@ class NearDuplicates:
     texts: DataFrame
 
     def labelled(self) -> DataFrame:
-        """All documents with `n_shingles`, the smallest id in their group as `component_id`, and whether that is theirs."""
+        """All documents with `n_shingles`, their group's smallest id as `component_id`, and `kept` if it is theirs."""
         rows = lookup(wrap(self.docs, doc_id(), text_digest()), self.texts, "digest")
         component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
         kept = component_id.eqNullSafe(F.col("doc_id"))

@@ -13,11 +13,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from marketmill.llm.frames import shuffle_partitions, store
+from marketmill.llm.frames import store
 from marketmill.llm.ragged import Ragged, ranges
+from marketmill.runtime import shuffle_partitions
 
 HASH_BITS = 32
 ROW_BITS = 22
@@ -55,7 +56,9 @@ class Forest:
         beside = self._entries.take([places - 1, places], mode="clip") >> ROW_BITS
         return places, HASH_BITS - int((beside ^ strings).min()).bit_length()
 
-    def search(self, query: np.ndarray, strings: np.ndarray, skip: np.ndarray, k: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, strings: np.ndarray, skip: np.ndarray, k: int, recall: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The `k` nearest rows found outside the mask `skip`, and their cosines. Ties go to the earlier row."""
         seen, best, scores = skip.copy(), np.zeros(0, np.int64), np.zeros(0)
         lows, longest = self._longest_match(strings)
@@ -95,6 +98,12 @@ def _visit_all(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
+def _tiles(rows: DataFrame, segment: Column, block: Column) -> GroupedData:
+    """The partitions are fixed, because a tile's work is far greater than its bytes would suggest."""
+    placed, tile = rows.withColumn("segment", segment).withColumn("block", block), ("dimension", "segment", "block")
+    return placed.repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -133,17 +142,14 @@ def nearest_neighbours(
         segment = segment.sort_by("id")
         ids, directions = segment["id"].to_numpy(), _unit_rows(block["vector"])
         forest, results = Forest(_unit_rows(segment["vector"]), trees, seed), []
-        for query_id, query, strings in zip(block["id"].to_numpy(), directions, forest.hash_strings(directions).T, strict=True):
+        hashed = forest.hash_strings(directions).T
+        for query_id, query, strings in zip(block["id"].to_numpy(), directions, hashed, strict=True):
             rows, scores = forest.search(query, strings, ids == query_id, k, recall)
             results.append((np.full(len(rows), query_id), ids[rows], scores))
         return pa.table([np.concatenate(column) for column in zip(*results, strict=True)], schema=found)
 
-    def tiles(rows: DataFrame, segment: Column, block: Column):
-        placed = rows.withColumn("segment", segment).withColumn("block", block)
-        return placed.repartition(shuffle_partitions(rows), *tile).groupBy(*tile)
-
-    tile = "dimension", "segment", "block"
-    pairs = tiles(indexed, _deal(segments), _visit_all(blocks)).cogroup(tiles(asking, _visit_all(segments), _deal(blocks)))
-    matches = pairs.applyInArrow(search, "query_id long, vec_id long, score double")
+    forests = _tiles(indexed, _deal(segments), _visit_all(blocks))
+    visitors = _tiles(asking, _visit_all(segments), _deal(blocks))
+    matches = forests.cogroup(visitors).applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -33,8 +33,12 @@ def _long_array(values: Sequence[int]) -> Column:
 def _count_up_to(boundaries: Sequence[int], key: Column) -> Column:
     """How many of the sorted boundaries are at most `key`, by binary search."""
     table = _long_array(boundaries)
-    steps = F.lit([1 << bit for bit in reversed(range(len(boundaries).bit_length() + 1))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= key, n + step).otherwise(n))
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
+
+    steps = [1 << bit for bit in reversed(range(len(boundaries).bit_length() + 1))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 @dataclass(frozen=True)

@@ -63,13 +63,13 @@ def _anchored_suffixes(docs: DataFrame, texts: DataFrame, window: int, block: in
         ]
 
     candidates = texts_with_shared_seeds(docs, texts, anchors_in, work, within_text=True)
-    suffixes = map_texts(candidates, cut, "digest binary, start int, stretch int, ranks array<long>, lead int, segment binary")
+    schema = "digest binary, start int, stretch int, ranks array<long>, lead int, segment binary"
     parts = {
         "leaf": F.unhex(F.md5("segment")),
         "before": F.substring("segment", 1, F.col("lead")),
         "after": F.substring("segment", F.col("lead") + head + 1, window),
     }
-    return suffixes.withColumns(parts).drop("lead", "segment")
+    return map_texts(candidates, cut, schema).withColumns(parts).drop("lead", "segment")
 
 
 def _rerank(pairs: DataFrame, work: Workspace) -> DataFrame:
@@ -114,7 +114,8 @@ def _finish_in_tasks(tied: DataFrame, flank: int) -> DataFrame:
         found = np.flatnonzero(last >= 0)
         return batch["leaf"].take(found), first[found], last[found]
 
-    return map_groups(tied.select("rank", "leaf", "weight", "before", "after"), "rank", search, "leaf binary, first int, last int")
+    members = tied.select("rank", "leaf", "weight", "before", "after")
+    return map_groups(members, "rank", search, "leaf binary, first int, last int")
 
 
 def _finish_by_sorting(tied: DataFrame, flank: int, work: Workspace) -> DataFrame:
@@ -122,7 +123,8 @@ def _finish_by_sorting(tied: DataFrame, flank: int, work: Workspace) -> DataFram
     numbers = F.explode(F.sequence(F.lit(0), F.length("before") + F.length("after") - flank))
     around = F.substring(F.concat("before", "after"), F.col("number") + 1, flank)
     right = F.struct((F.length("before") - F.col("number")).alias("lead"), around.alias("around"))
-    windows = tied.withColumn("number", numbers).select("leaf", "number", "weight", F.col("rank").alias("left"), right.alias("right"))
+    pair = F.col("rank").alias("left"), right.alias("right")
+    windows = tied.withColumn("number", numbers).select("leaf", "number", "weight", *pair)
     return _rerank(windows, work).groupBy("leaf").agg(F.min("number").alias("first"), F.max("number").alias("last"))
 
 

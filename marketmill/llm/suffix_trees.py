@@ -41,7 +41,8 @@ def _anchored_suffixes(docs: DataFrame, texts: DataFrame, window: int, work: Wor
     head = _head_words(window)
 
     def anchors_in(words: Words) -> tuple[Anchors, np.ndarray]:
-        return find_anchors(words.hashes(), lambda part: hash_windows(part, head), window, window - head + 1), words.offsets
+        anchors = find_anchors(words.hashes(), lambda part: hash_windows(part, head), window, window - head + 1)
+        return anchors, words.offsets
 
     def cut(slice_texts: Ragged, batch: pa.RecordBatch) -> Columns:
         words = Words.of(slice_texts)
@@ -56,8 +57,8 @@ def _anchored_suffixes(docs: DataFrame, texts: DataFrame, window: int, work: Wor
         ]
 
     candidates = texts_with_shared_seeds(docs, texts, lambda part: anchors_in(Words.of(part)), work, within_text=False)
-    suffixes = map_texts(candidates, cut, "digest binary, first_id long, start int, stretch int, before string, suffix string")
-    return suffixes.withColumn("leaf", F.unhex(F.md5(F.concat_ws("\n", "before", "suffix"))))
+    schema = "digest binary, first_id long, start int, stretch int, before string, suffix string"
+    return map_texts(candidates, cut, schema).withColumn("leaf", F.unhex(F.md5(F.concat_ws("\n", "before", "suffix"))))
 
 
 def _split_by_prefix(
@@ -87,7 +88,8 @@ def _earliest_in_subtrees(groups: DataFrame, window: int) -> DataFrame:
         first_ids = batch["first_id"].to_numpy()
         offsets = offsets_of(contexts.lengths + suffixes.lengths - window + 1)
         earliest = np.empty(offsets[-1], np.int64)
-        for rows, numbers, repeats in equal_windows(SortedStrings(contexts, backwards=True), SortedStrings(suffixes), window):
+        subtree = SortedStrings(suffixes)
+        for rows, numbers, repeats in equal_windows(SortedStrings(contexts, backwards=True), subtree, window):
             smallest = np.full(len(rows), np.iinfo(np.int64).max)
             np.minimum.at(smallest, repeats, first_ids[rows])
             earliest[offsets[rows] + numbers] = smallest[repeats]
@@ -103,7 +105,8 @@ def _earliest_in_crowds(leaves: DataFrame, window: int) -> DataFrame:
         F.sequence(F.lit(1), F.size("words") - window + 1),
         lambda first: F.unhex(F.md5(F.array_join(F.slice("words", first, window), " "))),
     )
-    windows = leaves.withColumn("words", words).select("leaf", "first_id", F.posexplode(digests).alias("number", "window"))
+    numbered = F.posexplode(digests).alias("number", "window")
+    windows = leaves.withColumn("words", words).select("leaf", "first_id", numbered)
     smallest = windows.groupBy("window").agg(F.min("first_id").alias("smallest"))
     in_order = F.array_sort(F.collect_list(F.struct("number", "smallest")))
     return lookup(windows, smallest, "window").groupBy("leaf").agg(in_order["smallest"].alias("earliest"))

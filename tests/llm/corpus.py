@@ -58,7 +58,8 @@ def odd_documents() -> list[tuple]:
     texts += [original.upper(), original.replace(" ", " \t"), long_text, long_text[300_000:303_000]]
     texts += [None, None, "", "", " \n\t", "one", "One", "one two", "one\xa0two", "x" * 3000, "x" * 199, "ab" * 101]
     texts += ["echo " * 400, "Start " + "echo " * 60 + "end", "same line\nother\nsame line\n\n \n \nsame line\r\nother"]
-    texts += ["é İstanbul ΣΑΣ it's 😀　 中文 \x00\x1c <|endoftext|>x<|startoftext|> 123", f"{passage}\n{passage}"]
+    texts += ["é İstanbul ΣΑΣ it's 😀\u3000 中文 \x00\x1c <|endoftext|>x<|startoftext|> 123"]
+    texts += [f"{passage}\n{passage}"]
     rng.shuffle(texts)
     sources = rng.choices(["web", "books", "Zines", "ünicode", None], [10, 4, 1, 2, 2], k=len(texts))
     rows = [(3 * number - 20, text, source) for number, (text, source) in enumerate(zip(texts, sources, strict=True))]

@@ -17,7 +17,8 @@ def recall_of(result: list, ids: np.ndarray, vectors: np.ndarray) -> float:
         cosines = {vec_id: score for vec_id, score in zip(ids, unit @ unit[query], strict=True) if vec_id != ids[query]}
         found = sorted(row for row in result if row.query_id == ids[query])
         assert [row.rank for row in found] == [1, 2, 3, 4, 5]
-        assert [row.score for row in found] == pytest.approx(sorted(cosines[row.vec_id] for row in found)[::-1], abs=1e-12)
+        exact = sorted((cosines[row.vec_id] for row in found), reverse=True)
+        assert [row.score for row in found] == pytest.approx(exact, abs=1e-12)
         hits += len({row.vec_id for row in found} & set(sorted(cosines, key=cosines.get)[-5:]))
     return hits / (5 * len(queries))
 

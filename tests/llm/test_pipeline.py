@@ -22,7 +22,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, odd_corpus):
 
     assert len(good) > 95 and not any(" | " in text or len(words_of(text)) < 10 for _, text in good)
 
-    leaders = dict(zip(near_groups(good, 5)[1], (smallest for _, _, smallest, _ in near_duplicates(good, 5)), strict=True))
+    leaders = dict(zip(near_groups(good, 5)[1], (first for _, _, first, _ in near_duplicates(good, 5)), strict=True))
     assert Counter(doc_id for doc_id, _ in distinct) == Counter(leaders.values())
     assert set(distinct) < set(good)
 

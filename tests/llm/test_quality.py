@@ -58,4 +58,5 @@ def test_the_share_of_content_lines_decides(spark, table, odd_corpus):
     article, menu = judge_quality(docs, train_line_model(examples, labels)).collect()
     assert (article.kept, article.content_share) == (True, pytest.approx(200 / 276))
     assert (menu.kept, menu.content_share) == (False, pytest.approx(60 / 250))
-    assert all(row.kept for row in judge_quality(docs, train_line_model(examples, labels.where("quality = 0"))).collect())
+    one_sided = train_line_model(examples, labels.where("quality = 0"))
+    assert all(row.kept for row in judge_quality(docs, one_sided).collect())

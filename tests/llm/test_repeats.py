@@ -37,18 +37,17 @@ def test_passages_of_earlier_documents_go(spark, corpus):
 def test_subtrees_that_are_too_large_are_split_without_loss(table):
     rows = tangled(" ")
     result = remove_repeated_passages(table(rows, "doc_id int, text string"), min_words=10, group_size=12)
-    expected = [(doc_id, " ".join(kept)) for (doc_id, _), kept in zip(rows, words_without_passages(rows, 10), strict=True)]
+    expected = [(row[0], " ".join(kept)) for row, kept in zip(rows, words_without_passages(rows, 10), strict=True)]
     assert_same_rows([(row.doc_id, row.text.strip(" ")) for row in result.collect()], expected)
 
 
 def test_what_is_left_keeps_its_white_space_and_other_columns(table):
     rows = [(1, "a b c d", "x", "y"), (2, " p\n\nq a  b\tc\nr ", "x", "y"), (3, None, "x", "y")]
-    result = remove_repeated_passages(table(rows, "doc_id long, text string, spans string, N_WORDS string"), min_words=3)
+    docs = table(rows, "doc_id long, text string, spans string, N_WORDS string")
+    result = remove_repeated_passages(docs, min_words=3)
     assert result.columns == ["doc_id", "spans", "text", "n_words", "n_removed", "removed_spans"]
-    assert_same_rows(
-        result,
-        [(1, "x", "a b c d", 4, 0, []), (2, "x", " p\n\nq r ", 6, 3, [{"start": 2, "stop": 5}]), (3, "x", None, 0, 0, [])],
-    )
+    cut = (2, "x", " p\n\nq r ", 6, 3, [{"start": 2, "stop": 5}])
+    assert_same_rows(result, [(1, "x", "a b c d", 4, 0, []), cut, (3, "x", None, 0, 0, [])])
 
 
 def test_repeated_bytes_go_everywhere(spark, corpus):

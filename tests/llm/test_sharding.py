@@ -25,8 +25,8 @@ def test_shards_have_nearly_equal_bytes_and_gapless_slots(spark, corpus):
 
 
 def test_uneven_keys_are_sorted_with_one_exchange_and_no_python(spark, tmp_path):
-    docs = spark.range(40_000).selectExpr("id AS doc_id", "repeat('x', id % 9) AS text", "nullif(id * id * id * id, 0) AS k")
-    sharded = shard_by_bytes(docs, 5, key=F.col("k"))
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "repeat('x', id % 9) AS text")
+    sharded = shard_by_bytes(docs, 5, key=F.expr("nullif(pow(doc_id, 4), 0)"))
     assert len(re.findall("Exchange|Python|Arrow", executed_plan(sharded))) == 1
     write_shards(sharded, str(tmp_path / "shards"))
     rows = spark.read.parquet(str(tmp_path / "shards")).toPandas().sort_values(["shard", "slot"])

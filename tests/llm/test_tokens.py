@@ -22,7 +22,7 @@ from tests.llm.corpus import read_rows
 
 FRAGMENTS = [
     *("a", "A", "aaaa", "the", "'s", "'", "1", "23", ".", ",", "*", "é", "é", "ß", "ÿ", "Σ", "İ", "中", "😀"),
-    *(" ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "᠎", " ", "　"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "\u180e", " ", "\u3000"),
     *("<|endoftext|>", "<|startoftext|>", "<|"),
 ]
 
