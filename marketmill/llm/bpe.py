@@ -107,6 +107,7 @@ class BytePairEncoder:
             "(" + ("|".join(map(re.escape, sorted(self._specials, key=len, reverse=True))) or "(?!)") + ")"
         )
         special_ids = [token["id"] for token in spec["added_tokens"]]
+        self.largest_id = max([*vocabulary.values(), *special_ids])
         self._inner_ids, self._last_ids = (
             np.array([vocabulary.get(chr(letter) + end, -1) for letter in range(first_special)] + special_ids, np.int32)
             for end in ("", word_end)

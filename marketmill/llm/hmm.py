@@ -27,7 +27,7 @@ def sequence_slices(column: pa.Array) -> Iterator[tuple[np.ndarray, Ragged]]:
     """The non-empty sequences of a binary column in slices, longest first, and the rows that they come from."""
     order = np.argsort(-Ragged.of_bytes(column).lengths, kind="stable")
     for rows, data in text_slices(column.take(order), SYMBOLS_AT_ONCE * SYMBOL.itemsize):
-        yield order[rows], Ragged(data.values.view(SYMBOL), data.offsets // SYMBOL.itemsize)
+        yield order[rows], data.view(SYMBOL)
 
 
 def _by_step(sequences: Ragged) -> tuple[np.ndarray, np.ndarray, list[int]]:

@@ -33,12 +33,6 @@ def cyclic_weights(sources: Sources) -> dict[str | None, int]:
     return {name: number % 3 + 1 for number, name in enumerate(sources)}
 
 
-def packing_plan(docs: DataFrame, tokenizer: str = PACKING_TOKENIZER) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = pack_documents(docs, tokenizer, end_id=END_ID, capacity=CONTEXT_TOKENS, with_ids=False)
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "doc_no")
-
-
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, with sources weighted 1, 2, 3 in turn."""
     return mix_sources(read_table(spark, source, "documents"), cyclic_weights).usage()
@@ -83,8 +77,10 @@ def byte_shards(spark: SparkSession, source: str, shards: int = 16) -> DataFrame
 
 
 def sequence_packing(spark: SparkSession, source: str, tokenizer: str = PACKING_TOKENIZER) -> DataFrame:
-    """The pieces of all documents, packed into sequences of 2048 tokens."""
-    return packing_plan(read_table(spark, source, "documents"), tokenizer)
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    docs = read_table(spark, source, "documents")
+    pieces = pack_documents(docs, tokenizer, end_id=END_ID, capacity=CONTEXT_TOKENS, with_ids=False)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "doc_no")
 
 
 def vector_search(spark: SparkSession, source: str, query_every: int = 50) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +44,8 @@ def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _tokenize(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
-    encoder = share_encoder(docs.sparkSession, tokenizer_file)
+def _tokenize(docs: DataFrame, encoder: Broadcast, capacity: int, end_id: int, id_type: np.dtype | None) -> DataFrame:
+    """The pieces of the documents. Given an `id_type`, each has its `ids` as the bytes of such numbers."""
 
     def cut(texts: Ragged, batch: pa.RecordBatch) -> Columns:
         ids = encoder.value.encode(texts)
@@ -55,10 +56,10 @@ def _tokenize(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
         checksums = [zlib.crc32(pieces[piece]) for piece in range(len(pieces))]
         owners = batch.select(["doc_id", "doc_no"]).take(rows).columns
         columns = [*owners, starts, pieces.lengths, checksums, ids.lengths[rows]]
-        return [*columns, pieces.to_lists()] if with_ids else columns
+        return [*columns, pieces.with_values(pieces.values.astype(id_type)).to_binary()] if id_type else columns
 
     numbered = docs.select(doc_id(), F.monotonically_increasing_id().alias("doc_no"), F.col("text").alias("text"))
-    return map_texts(numbered, cut, PIECE + (", ids array<int>" if with_ids else ""), ENCODER_SLICE_BYTES)
+    return map_texts(numbered, cut, PIECE + (", ids binary" if id_type else ""), ENCODER_SLICE_BYTES)
 
 
 def pack_documents(
@@ -81,8 +82,11 @@ def pack_documents(
     apart by `doc_no`. Pieces of equal length go in order of input. Other columns are left out, and an empty table
     gives an empty one. Sequence ids are unique but not consecutive.
     """
-    pieces = store(_tokenize(docs, tokenizer_file, capacity, end_id, with_ids))
-    groups = max(1, math.ceil(pieces.count() / group_size))
+    encoder = share_encoder(docs.sparkSession, tokenizer_file)
+    # Ids are stored and shuffled in as few bytes as the vocabulary allows, usually two.
+    id_type = np.min_scalar_type(max(encoder.value.largest_id, end_id)) if with_ids else None
+    pieces = store(_tokenize(docs, encoder, capacity, end_id, id_type))
+    groups, carried = max(1, math.ceil(pieces.count() / group_size)), pieces.drop("ids").columns
 
     def pack(batch: pa.RecordBatch) -> Columns:
         group, length, doc_no, start = (batch[name].to_numpy() for name in ("group", "length", "doc_no", "start"))
@@ -91,10 +95,12 @@ def pack_documents(
         for first, stop in pairwise(run_offsets(group)):
             members = order[first:stop]
             bins[members], offsets[members] = first_fit(length[members].tolist(), capacity)
-        return [*batch.drop_columns("group").columns, bins * groups + group, offsets]
+        columns = [*batch.select(carried).columns, bins * groups + group, offsets]
+        return [*columns, Ragged.of_bytes(batch["ids"]).view(id_type).to_lists()] if with_ids else columns
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_no", "start"), F.lit(groups)))
-    return map_groups(dealt, "group", pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    schema = f"{PIECE}, sequence_id long, offset long" + (", ids array<int>" if with_ids else "")
+    return map_groups(dealt, "group", pack, schema)
 
 
 def padded_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048) -> DataFrame:

@@ -78,6 +78,10 @@ class Ragged:
     def with_values(self, values: np.ndarray) -> "Ragged":
         return Ragged(values, self.offsets)
 
+    def view(self, dtype: np.dtype) -> "Ragged":
+        """Sequences of bytes, read as wider numbers."""
+        return Ragged(self.values.view(dtype), self.offsets // dtype.itemsize)
+
     def sums(self, dtype: type = np.int64) -> np.ndarray:
         sums = np.zeros(len(self), dtype)
         filled = np.flatnonzero(self.lengths)

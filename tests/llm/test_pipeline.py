@@ -1,6 +1,7 @@
 """Each stage is held against what it must make of its own input."""
 
 from collections import Counter
+from itertools import groupby
 
 import corpus_pipeline
 from marketmill.llm import jobs
@@ -34,7 +35,9 @@ def test_the_decisions_of_every_stage_take_effect(spark, odd_corpus):
     assert abs(after - before) <= 3 and max(Counter(mixed).values()) == 3
 
     ids = library_ids([text for _, text in mixed], jobs.PACKING_TOKENIZER)
-    assert sum(piece.length for piece in pieces) == sum(map(len, ids)) + len(mixed)
+    in_order = sorted(pieces, key=lambda piece: (piece.doc_no, piece.start))
+    packed = [[token for piece in own for token in piece.ids] for _, own in groupby(in_order, lambda p: p.doc_no)]
+    assert sorted(packed) == sorted([*own, jobs.END_ID] for own in ids)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
