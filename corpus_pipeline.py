@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.columns import quoted
 from marketmill.llm.frames import store
-from marketmill.llm.jobs import cyclic_weights, packing_plan, read_table
+from marketmill.llm.jobs import CONTEXT_TOKENS, END_ID, PACKING_TOKENIZER, cyclic_weights, read_table
 from marketmill.llm.mixing import mix_sources
 from marketmill.llm.near_duplicates import find_near_duplicates
+from marketmill.llm.packing import pack_documents
 from marketmill.llm.quality import judge_quality, train_line_model
 from marketmill.llm.suffix_trees import remove_repeated_passages
 
@@ -55,8 +56,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of at most 2048. Repeats of a document are told apart by `doc_no`."""
-    return packing_plan(docs)
+    """Each piece's token ids and its place in a sequence of at most 2048. `doc_no` tells repeated documents apart."""
+    return pack_documents(docs, PACKING_TOKENIZER, end_id=END_ID, capacity=CONTEXT_TOKENS)
 
 
 STAGES = [
