@@ -9,6 +9,9 @@ import numpy as np
 RIDGE = 1e-3
 MAX_STEPS = 60
 
+# Features are scaled by their spread. This floor keeps one that barely varies in training from getting a huge weight.
+MIN_SPREAD = 0.3
+
 
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """BFGS with backtracking, for a strictly convex objective that returns its value and gradient."""
@@ -29,29 +32,28 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
 
 @dataclass(frozen=True)
 class LineModel:
-    """A labelling scores `features @ weights + bias` for each content line, plus `transitions[a, b]` for each step."""
+    """A labelling scores `features @ weights` for each content line, plus `transitions[a, b]` for each step."""
 
     weights: np.ndarray
-    bias: float
     transitions: np.ndarray
 
     @classmethod
     def neutral(cls, features: int) -> "LineModel":
         """The model that has learnt nothing, and so takes every line for content."""
-        return cls(np.zeros(features), 0.0, np.zeros((2, 2)))
+        return cls(np.zeros(features), np.zeros((2, 2)))
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray) -> "LineModel":
         """Maximize the conditional likelihood of `labels[sequence, line]` given `features[sequence, line, :]`."""
-        mean, spread = features.mean(axis=(0, 1)), np.maximum(features.std(axis=(0, 1)), 0.05)
-        standard = (features - mean) / spread
+        spread = np.maximum(features.std(axis=(0, 1)), MIN_SPREAD)
+        standard = features / spread
 
         def unpack(point: np.ndarray) -> LineModel:
             # Only the reward for keeping a label is free: any other difference between steps would act as a bias.
-            return cls(point[:-2], point[-2], point[-1] * np.eye(2))
+            return cls(point[:-1], point[-1] * np.eye(2))
 
         def totals(content: np.ndarray, stays: float) -> np.ndarray:
-            return np.append(np.tensordot(content, standard, 2), [content.sum(), stays])
+            return np.append(np.tensordot(content, standard, 2), stays)
 
         observed = totals(labels, np.sum(labels[:, 1:] == labels[:, :-1]))
 
@@ -61,11 +63,11 @@ class LineModel:
             return loss, (totals(content, np.trace(steps)) - observed) / labels.size + RIDGE * point
 
         model = unpack(_minimize(objective, np.zeros(len(observed))))
-        return cls(model.weights / spread, model.bias - model.weights @ (mean / spread), model.transitions)
+        return cls(model.weights / spread, model.transitions)
 
     def marginals(self, features: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """By forward-backward: the summed log partition, each line's chance of content, and the expected steps."""
-        scores = (features @ self.weights + self.bias)[..., None] * [0, 1]
+        scores = (features @ self.weights)[..., None] * [0, 1]
         forward, backward = scores.copy(), np.zeros_like(scores)
         for line in range(1, scores.shape[1]):
             forward[:, line] += np.logaddexp.reduce(forward[:, line - 1, :, None] + self.transitions, axis=1)
@@ -78,7 +80,7 @@ class LineModel:
 
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The Viterbi labelling of each document, whose first lines are at `offsets`. Ties go to content."""
-        scores = (features @ self.weights + self.bias).tolist()
+        scores = (features @ self.weights).tolist()
         (stay_out, enter), (leave, stay_in) = self.transitions.tolist()
         labels = [True] * len(scores)
         for first, stop in pairwise(np.unique(offsets).tolist()):

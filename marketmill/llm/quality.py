@@ -90,7 +90,7 @@ class Lines:
         shares = [count / characters for count in (self.symbols, self.punctuation, self.capitals, self.digits)]
         shares += [self.repeat_words / self.words, self.separators / self.words]
         form = np.column_stack([np.ones(len(characters)), np.log(characters / self.words), *shares, self.is_duplicate])
-        return form * np.log1p(self.words)[:, None]
+        return form * np.sqrt(self.words)[:, None]
 
 
 def _pick_runs(texts: Ragged, batch: pa.RecordBatch) -> Columns:

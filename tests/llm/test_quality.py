@@ -31,10 +31,10 @@ def test_base_counts(spark, corpus):
 def test_viterbi_and_marginals_equal_an_enumeration_of_all_labellings():
     rng = np.random.default_rng(0)
     for _ in range(20):
-        model, features = LineModel(rng.normal(size=3), rng.normal(), rng.normal(size=(2, 2))), rng.normal(size=(6, 3))
+        model, features = LineModel(rng.normal(size=3), rng.normal(size=(2, 2))), rng.normal(size=(6, 3))
         labellings = np.array(list(product([0, 1], repeat=6)))
         steps = [sum(model.transitions[step] for step in pairwise(labels)) for labels in labellings]
-        odds = np.exp(labellings @ (features @ model.weights + model.bias) + steps)
+        odds = np.exp(labellings @ (features @ model.weights) + steps)
         twice = model.decode(np.vstack([features, features]), np.array([0, 6, 6, 12]))
         assert twice.tolist() == 2 * labellings[odds.argmax()].tolist()
         log_partition, content, _ = model.marginals(features[None])
