@@ -46,6 +46,7 @@ def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 def _tokenize(docs: DataFrame, encoder: Broadcast, capacity: int, end_id: int, id_type: np.dtype | None) -> DataFrame:
     """The pieces of the documents. Given an `id_type`, each has its `ids` as the bytes of such numbers."""
+    with_ids = id_type is not None
 
     def cut(texts: Ragged, batch: pa.RecordBatch) -> Columns:
         ids = encoder.value.encode(texts)
@@ -56,10 +57,10 @@ def _tokenize(docs: DataFrame, encoder: Broadcast, capacity: int, end_id: int, i
         checksums = [zlib.crc32(pieces[piece]) for piece in range(len(pieces))]
         owners = batch.select(["doc_id", "doc_no"]).take(rows).columns
         columns = [*owners, starts, pieces.lengths, checksums, ids.lengths[rows]]
-        return [*columns, pieces.with_values(pieces.values.astype(id_type)).to_binary()] if id_type else columns
+        return [*columns, pieces.with_values(pieces.values.astype(id_type)).to_binary()] if with_ids else columns
 
     numbered = docs.select(doc_id(), F.monotonically_increasing_id().alias("doc_no"), F.col("text").alias("text"))
-    return map_texts(numbered, cut, PIECE + (", ids binary" if id_type else ""), ENCODER_SLICE_BYTES)
+    return map_texts(numbered, cut, PIECE + (", ids binary" if with_ids else ""), ENCODER_SLICE_BYTES)
 
 
 def pack_documents(
