@@ -41,7 +41,13 @@ def _is_job(name: str, member: object) -> bool:
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    return {name: member for module in modules for name, member in vars(module).items() if _is_job(name, member)}
+    """The jobs that the modules define themselves."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if _is_job(name, member) and member.__module__ == module.__name__
+    }
 
 
 JOBS = jobs_in(*SUBJECTS)
