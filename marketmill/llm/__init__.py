@@ -1,6 +1,7 @@
 """Operators that turn a text corpus into training data: filter, deduplicate, score, mix, shard and pack.
 
-They take a DataFrame of documents with an integer `doc_id` and a `text`. Unless an operator says otherwise:
+They take a DataFrame of documents with an integer `doc_id` and a `text`. Most read it more than once and count on
+getting the same rows in the same order, so it should be a stored table. Unless an operator says otherwise:
 
 - Every row is a document of its own, even where its id is null or repeated.
 - A null text is an empty one, and no text is ever truncated.
