@@ -14,12 +14,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from marketmill.llm.frames import with_fields
-from marketmill.llm.kernels import Columns, bounded_slices, text_function
+from marketmill.llm.kernels import Columns, bounded_slices, share, text_function
 from marketmill.llm.ragged import Ragged, offsets_of, ranges
 from marketmill.llm.words import SPACE, byte_set, in_range, is_white
 
@@ -88,10 +87,13 @@ def _without_overlaps(hits: np.ndarray) -> np.ndarray:
 
 
 class BytePairEncoder:
-    """Encodes as the `tokenizers` library does with the same file, without begin or end tokens."""
+    """Encodes as the `tokenizers` library does with the same file, without begin or end tokens.
+
+    A relative path is looked up in the folder that the environment variable TOKENIZER_DIR names.
+    """
 
     def __init__(self, path: str):
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
+        spec = json.loads(Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8"))
         _check_supported(spec)
         model, alphabet = spec["model"], _byte_alphabet()
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -207,22 +209,13 @@ class BytePairEncoder:
         return pieces
 
 
-def share_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:
-    """Send the tables of a tokenizer to the executors. Their size is fixed by its vocabulary.
-
-    A relative path is looked up in the folder that the environment variable TOKENIZER_DIR names.
-    """
-    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
-    return spark.sparkContext.broadcast(BytePairEncoder(path))
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add `n_bytes` and `n_tokens`, in one scan without a shuffle.
 
     Both are 0 for a null or empty text. The string of a special token counts as that one token. Rows are counted
     independently, so ids, copies and other columns make no difference, and an empty table gives an empty one.
     """
-    encoder = share_encoder(docs.sparkSession, tokenizer_file)
+    encoder = share(docs.sparkSession, BytePairEncoder(tokenizer_file))
 
     def measure(texts: Ragged) -> Columns:
         return texts.lengths, encoder.value.count(texts)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.kernels import Columns, map_partitions, text_slices
+from marketmill.llm.kernels import Columns, map_partitions, share, text_slices
 from marketmill.llm.ragged import Ragged, offsets_of, ranges
 
 SYMBOL = np.dtype("<u2")
@@ -102,7 +102,7 @@ class HiddenMarkovModel:
 
 def _count_across_partitions(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     symbols, states = model.emissions.shape
-    shared, shape = sequences.sparkSession.sparkContext.broadcast(model), (1 + states + symbols, states)
+    shared, shape = share(sequences.sparkSession, model), (1 + states + symbols, states)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(shape)

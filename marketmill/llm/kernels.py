@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,21 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 SLICE_BYTES = 1 << 19
 
 
+class _WithItsCode:
+    """Unpickles as the wrapped value. Broadcasts use plain pickling, which would only name the value's class."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to the executors, where each worker keeps one copy for all its tasks."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of rows whose sizes add up to at most `limit`. A larger row is a run of its own."""
     edges, first = offsets_of(sizes), 0

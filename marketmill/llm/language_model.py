@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketmill.llm.frames import Workspace, doc_id, store
 from marketmill.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch, sequence_slices
-from marketmill.llm.kernels import Columns, map_partitions, map_texts, text_slices
+from marketmill.llm.kernels import Columns, map_partitions, map_texts, share, text_slices
 from marketmill.llm.ragged import Ragged, run_offsets
 from marketmill.llm.words import Words, lower_ascii
 from marketmill.operators.joins import lookup
@@ -80,7 +80,7 @@ class Vocabulary:
 
 def _encode(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each text's `symbols`, sums of log smoothed counts over its head tokens, and its other tokens as `tail`."""
-    shared = corpus.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(corpus.sparkSession, vocabulary)
 
     def encode(texts: Ragged, batch: pa.RecordBatch) -> Columns:
         known, tokens = shared.value, _tokens(texts)
@@ -114,7 +114,7 @@ def _tail_sums(encoded: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _with_likelihood(encoded: DataFrame, model: HiddenMarkovModel) -> DataFrame:
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = share(encoded.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

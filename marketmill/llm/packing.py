@@ -14,9 +14,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.bpe import ENCODER_SLICE_BYTES, share_encoder
+from marketmill.llm.bpe import ENCODER_SLICE_BYTES, BytePairEncoder
 from marketmill.llm.frames import doc_id, store
-from marketmill.llm.kernels import Columns, map_groups, map_texts
+from marketmill.llm.kernels import Columns, map_groups, map_texts, share
 from marketmill.llm.ragged import Ragged, ranges, run_offsets
 
 PIECE = "doc_id long, doc_no long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -83,10 +83,10 @@ def pack_documents(
     apart by `doc_no`. Pieces of equal length go in order of input. Other columns are left out, and an empty table
     gives an empty one. Sequence ids are unique but not consecutive.
     """
-    encoder = share_encoder(docs.sparkSession, tokenizer_file)
+    encoder = BytePairEncoder(tokenizer_file)
     # Ids are stored and shuffled in as few bytes as the vocabulary allows, usually two.
-    id_type = np.min_scalar_type(max(encoder.value.largest_id, end_id)) if with_ids else None
-    pieces = store(_tokenize(docs, encoder, capacity, end_id, id_type))
+    id_type = np.min_scalar_type(max(encoder.largest_id, end_id)) if with_ids else None
+    pieces = store(_tokenize(docs, share(docs.sparkSession, encoder), capacity, end_id, id_type))
     groups, carried = max(1, math.ceil(pieces.count() / group_size)), pieces.drop("ids").columns
 
     def pack(batch: pa.RecordBatch) -> Columns:

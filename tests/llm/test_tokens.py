@@ -29,7 +29,7 @@ FRAGMENTS = [
 
 @pytest.mark.parametrize("name", [jobs.COUNTING_TOKENIZER, jobs.PACKING_TOKENIZER])
 def test_merging_gives_the_ids_of_the_library(name):
-    rng, encoder = random.Random(1), BytePairEncoder(Path(os.environ["TOKENIZER_DIR"], name))
+    rng, encoder = random.Random(1), BytePairEncoder(name)
     for size in (1, 2000, 2000):
         texts = ["".join(rng.choices(FRAGMENTS, k=number % 30)) for number in range(size)]
         ids = encoder.encode(Ragged.of_bytes(pa.array(texts)))
