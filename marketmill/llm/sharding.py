@@ -24,15 +24,19 @@ MIN_RANGES, MAX_RANGES = 256, 32_768
 
 PROBES_PER_SPLITTER = 16
 
+# Wide enough for a 64-bit key followed by the bits that break its ties.
+KEY_TYPE = "decimal(38,0)"
+TIE_BITS = 56
 
-def _long_array(values: Sequence[int]) -> Column:
+
+def _constants(values: Sequence[int], data_type: str) -> Column:
     """An array constant that is one node of the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<long>")
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")
 
 
 def _count_up_to(boundaries: Sequence[int], key: Column) -> Column:
     """How many of the sorted boundaries are at most `key`, by binary search."""
-    table = _long_array(boundaries)
+    table = _constants(boundaries, KEY_TYPE)
 
     def advance(count: Column, step: Column) -> Column:
         return F.when(F.get(table, count + step - 1) <= key, count + step).otherwise(count)
@@ -60,7 +64,7 @@ class Histogram:
         )
         found = cells.toArrow().sort_by("cell").to_pydict()
         totals = (list(accumulate(found[name], initial=0)) for name in ("rows", "bytes"))
-        return cls(found["lowest"], found["highest"], *totals)
+        return cls(list(map(int, found["lowest"])), list(map(int, found["highest"])), *totals)
 
     def cell_at(self, target: float) -> int:
         return bisect_right(self.bytes_below, target) - 1
@@ -102,16 +106,17 @@ def _plan_ranges(sizes: DataFrame, shards: int, tolerance: float) -> tuple[int,
 def shard_by_bytes(docs: DataFrame, shards: int, *, key: Column | None = None, tolerance: float = 0.01) -> DataFrame:
     """Add `size` (the text's UTF-8 bytes plus one), `shard` and `slot`, which counts from 0 within the shard.
 
-    Shards and slots follow the order of the integer `key`, nulls first. By default that is a hash of id and text,
-    which shuffles the corpus and spreads large sources and groups of copies. Each splitter misses its share by at
-    most `tolerance` of a range, unless the rows of a single key are larger than that: equal keys stay together, in
-    order of id. A null text has size 1. Shards may be empty, and an empty table gives an empty one.
+    Shards and slots follow the order of the integer `key`, if any, nulls first, and then that of a hash of id and
+    text. The hash shuffles the corpus, and splits a frequent key, a large source or a group of copies. Each splitter
+    misses its share by at most `tolerance` of a range, or else by half a document. Only rows that repeat both id and
+    text stay together. A null text has size 1. Shards may be empty, and an empty table gives an empty one.
 
     `docs` is read twice and must give the same rows both times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    key = F.xxhash64("doc_id", "text") if key is None else F.coalesce(key.cast("long"), F.lit(-(1 << 63)))
+    leading = F.lit(0) if key is None else F.coalesce(key.cast("long"), F.lit(-(1 << 63)))
+    key = leading.cast(KEY_TYPE) * (1 << TIE_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - TIE_BITS)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     keyed = wrap(docs, key.alias("key"), size.alias("size"))
     with Workspace(docs.sparkSession) as work:
@@ -123,7 +128,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, *, key: Column | None = None, t
         placed,
         "size",
         F.floor(F.col("range") / per_shard).cast("int").alias("shard"),
-        (F.get(_long_array(first_slots), "range") + F.col("place")).alias("slot"),
+        (F.get(_constants(first_slots, "long"), "range") + F.col("place")).alias("slot"),
     )
 
 

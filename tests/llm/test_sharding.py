@@ -32,3 +32,9 @@ def test_uneven_keys_are_sorted_with_one_exchange_and_no_python(spark, tmp_path)
     rows = spark.read.parquet(str(tmp_path / "shards")).toPandas().sort_values(["shard", "slot"])
     assert rows["doc_id"].tolist() == list(range(40_000))
     assert rows.groupby("shard")["size"].sum().tolist() == pytest.approx([rows["size"].sum() / 5] * 5, rel=0.001)
+
+
+def test_a_key_and_a_text_that_a_third_of_the_rows_have_are_split(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "'same' AS text")
+    sharded = shard_by_bytes(docs, 9, key=F.expr("if(doc_id % 3 = 0, 5, doc_id)"))
+    assert_same_rows(sharded.groupBy("shard").count(), [(shard, 1000) for shard in range(9)])
