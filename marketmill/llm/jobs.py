@@ -3,29 +3,34 @@
 They return counts and checksums in place of texts, which makes two runs easy to compare.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.llm.bpe import count_tokens
 from marketmill.llm.language_model import score_documents
+from marketmill.llm.line_crf import LineModel
 from marketmill.llm.mixing import Sources, mix_sources
 from marketmill.llm.near_duplicates import find_near_duplicates
 from marketmill.llm.neighbours import nearest_neighbours
 from marketmill.llm.packing import pack_documents
-from marketmill.llm.quality import judge_quality, train_line_model
+from marketmill.llm.quality import LINE_FEATURES, judge_quality, train_line_model
 from marketmill.llm.sharding import shard_by_bytes
 from marketmill.llm.suffix_array import remove_repeated_bytes
 from marketmill.llm.suffix_trees import remove_repeated_passages
 from marketmill.sources import files
 
+logger = logging.getLogger(__name__)
+
 CONTEXT_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet(files.escape_pattern(files.join(source, f"{name}.parquet")))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(files.escape_pattern(files.join(folder, f"{name}.parquet")))
 
 
 def cyclic_weights(sources: Sources) -> dict[str | None, int]:
@@ -33,6 +38,14 @@ def cyclic_weights(sources: Sources) -> dict[str | None, int]:
     return {name: number % 3 + 1 for number, name in enumerate(sources)}
 
 
+def line_model_for(docs: DataFrame, source: str) -> LineModel:
+    """The line model fitted to the folder's `labels`. Without that table, it takes every line for content."""
+    if files.exists(docs.sparkSession, files.join(source, "labels.parquet")):
+        return train_line_model(docs, read_table(docs.sparkSession, source, "labels"))
+    logger.warning("no table labels in %s, so only the base rules judge quality", source)
+    return LineModel.neutral(len(LINE_FEATURES))
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, with sources weighted 1, 2, 3 in turn."""
     return mix_sources(read_table(spark, source, "documents"), cyclic_weights).usage()
@@ -60,7 +73,7 @@ def token_counts(spark: SparkSession, source: str, tokenizer: str = COUNTING_TOK
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality counts and verdict, by a line model that is fitted to the `labels` table."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")
-    return judge_quality(docs, train_line_model(docs, read_table(spark, source, "labels"))).drop("text")
+    return judge_quality(docs, line_model_for(docs, source)).drop("text")
 
 
 def byte_shards(spark: SparkSession, source: str, shards: int = 16) -> DataFrame:

@@ -50,7 +50,7 @@ def test_verdicts_agree_with_held_out_labels(spark, sample_source):
     assert np.mean([row.kept == bool(row.quality) for row in held_out]) > 0.93
 
 
-def test_the_share_of_content_lines_decides(spark, table, odd_corpus):
+def test_the_share_of_content_lines_decides(spark, table, odd_corpus, tmp_path):
     examples, labels = (jobs.read_table(spark, odd_corpus, name) for name in ("documents", "labels"))
     rng = random.Random(0)
     pages = [f"{junk(rng, 20)}\n{prose(rng, 200)}\n{junk(rng, 20)}", f"{junk(rng, 100)}\n{prose(rng, 60)}"]
@@ -58,5 +58,5 @@ def test_the_share_of_content_lines_decides(spark, table, odd_corpus):
     article, menu = judge_quality(docs, train_line_model(examples, labels)).collect()
     assert (article.kept, article.content_share) == (True, pytest.approx(200 / 276))
     assert (menu.kept, menu.content_share) == (False, pytest.approx(60 / 250))
-    one_sided = train_line_model(examples, labels.where("quality = 0"))
-    assert all(row.kept for row in judge_quality(docs, one_sided).collect())
+    for untrained in (train_line_model(examples, labels.where("quality = 0")), jobs.line_model_for(docs, tmp_path)):
+        assert all(row.kept for row in judge_quality(docs, untrained).collect())
