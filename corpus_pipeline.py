@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from marketmill.functions.columns import quoted
 from marketmill.llm.frames import store
-from marketmill.llm.jobs import CONTEXT_TOKENS, END_ID, PACKING_TOKENIZER, cyclic_weights, read_table
+from marketmill.llm.jobs import CONTEXT_TOKENS, END_ID, PACKING_TOKENIZER, cyclic_weights, line_model_for, read_table
 from marketmill.llm.mixing import mix_sources
 from marketmill.llm.near_duplicates import find_near_duplicates
 from marketmill.llm.packing import pack_documents
-from marketmill.llm.quality import judge_quality, train_line_model
+from marketmill.llm.quality import judge_quality
 from marketmill.llm.suffix_trees import remove_repeated_passages
 
 INPUTS = ("doc_id", "text", "source")
@@ -35,7 +35,7 @@ def _restored(result: DataFrame, docs: DataFrame, *, new_text: bool) -> DataFram
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules, as null and empty ones do, or that are mostly boilerplate."""
-    model = train_line_model(docs, read_table(spark, sf_dir, "labels"))
+    model = line_model_for(docs, sf_dir)
     return _restored(judge_quality(_shielded(docs), model).where("kept"), docs, new_text=False)
 
 
