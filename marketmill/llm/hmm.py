@@ -7,7 +7,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketmill.llm.kernels import Columns, map_partitions, share, text_slices
 from marketmill.llm.ragged import Ragged, offsets_of, ranges

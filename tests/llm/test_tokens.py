@@ -47,7 +47,7 @@ def test_a_tokenizer_that_would_be_cut_wrongly_is_refused(tmp_path):
 def test_token_counts(spark, corpus):
     rows = read_rows(corpus)
     counts = map(len, library_ids([text for _, text in rows], jobs.COUNTING_TOKENIZER))
-    expected = [(doc_id, len((text or "").encode()), n, n > 2048) for (doc_id, text), n in zip(rows, counts, strict=True)]
+    expected = [(key, len((text or "").encode()), n, n > 2048) for (key, text), n in zip(rows, counts, strict=True)]
     assert_same_rows(jobs.token_counts(spark, corpus), expected)
 
 
