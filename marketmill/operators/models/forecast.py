@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from marketmill.functions.columns import named
 from marketmill.functions.numbers import MONEY
 
-# A seasonal factor starts out with this many ordinary days, which holds it near 1 until it has more evidence.
-PRIOR_DAYS = 28
+# How far seasonal factors are expected to lie from 1. The noisier the days, the more of them it takes to move one.
+SEASONAL_SPREAD = 0.15
 
 
 def revenue_forecast(daily: DataFrame, horizon: int = 30, test_percent: int = 20) -> DataFrame:
@@ -33,10 +33,11 @@ def revenue_forecast(daily: DataFrame, horizon: int = 30, test_percent: int = 20
     )
     trend = F.regr_intercept(seen, index).over(in_split) + F.regr_slope(seen, index).over(in_split) * index
     days = days.withColumn("trend", F.greatest(F.coalesce(trend, "level"), F.lit(0.0)))
+    noise = F.avg((seen - F.col("trend")) ** 2).over(in_split)
+    days = days.withColumn("prior", F.try_divide(noise, F.col("level") * SEASONAL_SPREAD**2))
 
     def factor(*season: Column) -> Column:
-        in_season = Window.partitionBy("split", *season)
-        prior = PRIOR_DAYS * F.col("level")
+        in_season, prior = Window.partitionBy("split", *season), F.col("prior")
         expected = F.sum(F.when(known, F.col("trend"))).over(in_season)
         return F.coalesce(F.try_divide(F.sum(seen).over(in_season) + prior, expected + prior), F.lit(1.0))
 
