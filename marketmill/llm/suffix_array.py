@@ -134,14 +134,15 @@ def _find_repeats(docs: DataFrame, window: int, block: int, group_size: int) ->
         texts = work.store(distinct_texts(docs))
         suffixes = work.store(_anchored_suffixes(docs, texts, window, block, work))
         weight = F.sum(F.when(F.col("stretch") > 0, 2).otherwise(1)).alias("weight")
-        merged = suffixes.groupBy("leaf", "ranks", "before", "after").agg(weight)
+        merged = suffixes.groupBy("leaf", "ranks").agg(weight)
         leaves = work.store(merged.withColumn("leaf_no", F.monotonically_increasing_id()))
+        ranks = work.store(_double(leaves, head // block, work).join(leaves.drop("ranks"), "leaf_no").drop("leaf_no"))
 
-        ranks = work.store(_double(leaves, head // block, work))
+        flanks = suffixes.select("leaf", "before", "after").dropDuplicates(["leaf"])
         is_crowded = F.col("ties") > group_size
-        repeated = _finish_in_tasks(leaves.join(ranks.where(~is_crowded), "leaf_no"), window - head)
+        repeated = _finish_in_tasks(flanks.join(ranks.where(~is_crowded), "leaf"), window - head)
         if not ranks.where(is_crowded).isEmpty():
-            crowds = leaves.join(ranks.where(is_crowded), "leaf_no")
+            crowds = work.store(flanks.join(ranks.where(is_crowded), "leaf"))
             repeated = repeated.unionByName(_finish_by_sorting(crowds, window - head, work))
         return store(spans_by_text(texts, lookup(suffixes, repeated, "leaf", "inner"), window))
 
