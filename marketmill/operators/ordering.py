@@ -27,7 +27,7 @@ from marketmill.runtime import checkpoint, shuffle_partitions
 SLICE = "_slice"
 
 # A smaller slice is not worth a task.
-MIN_SLICE_ROWS = 2_000
+MIN_SLICE_ROWS = 50_000
 SAMPLED_PER_SLICE = 30
 
 # Fetching a few rows sorts only their slices, so these should be many even on a small cluster.
@@ -66,6 +66,7 @@ class _Slices:
     def __init__(self, df: DataFrame, order_by: Order, partition_by: Sequence[str], most: int):
         self.partition_by = partition_by
         self.keys = [SortKey(key) if isinstance(key, str) else key for key in (*partition_by, *order_by)]
+        self.count = df.count()
         self.bounds = self._sample_bounds(df, most)
         self._columns = {
             name: _constants((bound[name] for bound in self.bounds), df.schema[name].dataType) for name, _ in self.keys
@@ -73,12 +74,11 @@ class _Slices:
         self.rows = df.withColumn(SLICE, self._bounds_before())
 
     def _sample_bounds(self, df: DataFrame, most: int) -> list[Row]:
-        count = df.count()
-        slices = min(most, count // MIN_SLICE_ROWS)
+        slices = min(most, self.count // MIN_SLICE_ROWS)
         if slices < 2:
             return []
         size = slices * SAMPLED_PER_SLICE
-        sample = df.select(*(quoted(name) for name, _ in self.keys)).sample(min(size / count, 1.0), seed=0)
+        sample = df.select(*(quoted(name) for name, _ in self.keys)).sample(min(size / self.count, 1.0), seed=0)
         in_order = sample.orderBy(*(key.order for key in self.keys)).limit(3 * size)
         rows = in_order.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, sample.columns))).collect()
         return list(dict.fromkeys(rows[len(rows) * number // slices] for number in range(1, slices)))
@@ -171,7 +171,7 @@ def rows_at(df: DataFrame, order_by: Order, positions: Callable[[int], Iterable[
     Counts per slice show where they lie, and only those slices are shuffled. `df` is read several times.
     """
     slices = _Slices(df, order_by, (), max(shuffle_partitions(df), SELECTION_SLICES))
-    sizes = dict(slices.rows.groupBy(SLICE).count().collect())
+    sizes = dict(slices.rows.groupBy(SLICE).count().collect()) if slices.bounds else {0: slices.count}
     starts = list(accumulate((sizes.get(number, 0) for number in range(len(slices.bounds) + 1)), initial=0))
     places = []
     for position in positions(starts[-1]):
