@@ -67,11 +67,15 @@ class Forest:
             prefixes, free_bits = strings >> (HASH_BITS - length), HASH_BITS - length + ROW_BITS
             wider_lows, wider_highs = np.searchsorted(self._entries, [prefixes << free_bits, prefixes + 1 << free_bits])
             added = ranges(np.append(wider_lows, highs), np.append(lows - wider_lows, wider_highs - highs))
+            if not len(added):
+                continue
             lows, highs, unseen = wider_lows, wider_highs, ~seen
             seen[self._entries[added] & (1 << ROW_BITS) - 1] = True
             rows = np.flatnonzero(seen & unseen)
 
-            best, scores = np.append(best, rows), np.append(scores, (self._vectors[rows] * query).sum(axis=1))
+            # Unlike a matrix product, this sums every row in the same order, so that equal vectors tie exactly.
+            cosines = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+            best, scores = np.append(best, rows), np.append(scores, cosines)
             if len(best) >= k:
                 worst = np.partition(scores, -k)[-k]
                 best, scores = best[scores >= worst], scores[scores >= worst]
