@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.llm.frames import Workspace, unwrap, wrap
+from marketmill.runtime import shuffle_partitions
 
 # The number of key ranges follows the data within these bounds, which also bound the histograms that are collected.
 RANGE_BYTES = 256 << 20
@@ -123,7 +124,9 @@ def shard_by_bytes(docs: DataFrame, shards: int, *, key: Column | None = None, t
         per_shard, splitters, first_slots = _plan_ranges(work.store(keyed.select("key", "size")), shards, tolerance)
 
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id")) - 1
-    placed = keyed.withColumn("range", _count_up_to(splitters, F.col("key"))).withColumn("place", place)
+    ranged = keyed.withColumn("range", _count_up_to(splitters, F.col("key")))
+    # The ranges are equally large, so dealing them out in turn is more even than hashing them.
+    placed = ranged.repartitionById(shuffle_partitions(docs), F.col("range")).withColumn("place", place)
     return unwrap(
         placed,
         "size",
