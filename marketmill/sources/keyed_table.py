@@ -23,8 +23,9 @@ BUCKET = "_bucket"
 MANIFEST = "_manifest.json"
 COMMIT_MARKER = "_COMMITTED"
 
-# A new table gets a bucket per shuffle partition, and at least this many.
+# The buckets of a new table grow with the session's shuffle partitions, which are set to suit the size of the data.
 MIN_BUCKETS = 32
+PARTITIONS_PER_BUCKET = 8
 
 # A part is rewritten once the changes after it have reached this share of its rows.
 MERGE_SHARE = 0.5
@@ -44,6 +45,11 @@ class Manifest:
     columns: dict
     buckets: list[list[Part]]
 
+    @classmethod
+    def empty(cls, rows: DataFrame) -> "Manifest":
+        buckets = max(MIN_BUCKETS, shuffle_partitions(rows) // PARTITIONS_PER_BUCKET)
+        return cls(rows.schema.toNullable().jsonValue(), [[] for _ in range(buckets)])
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
@@ -105,9 +111,7 @@ class KeyedTable:
         return self._read_parts(own, manifest).where(f"{VERSION} = {version} AND NOT {REMOVED}").drop(REMOVED, VERSION)
 
     def _write(self, version: int, changes: DataFrame) -> Manifest:
-        manifest = self._manifest(before=version) or Manifest(
-            changes.drop(REMOVED).schema.toNullable().jsonValue(), [[]] * max(MIN_BUCKETS, shuffle_partitions(changes))
-        )
+        manifest = self._manifest(before=version) or Manifest.empty(changes.drop(REMOVED))
         rows = changes.select(
             *(F.col(field.name).cast(field.dataType) for field in manifest.schema),
             flag(F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)).alias(REMOVED),

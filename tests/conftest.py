@@ -37,7 +37,7 @@ def tiny_scale() -> Iterator[None]:
     """Cut even tiny tables into slices, and keep them in a few buckets only."""
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(ordering, "MIN_SLICE_ROWS", 2)
-        patched.setattr(keyed_table, "MIN_BUCKETS", 1)
+        patched.setattr(keyed_table, "MIN_BUCKETS", 4)
         yield
 
 
