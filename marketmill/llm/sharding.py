@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmill.llm.frames import Workspace, unwrap, wrap
+from marketmill.llm.frames import Workspace, store, unwrap, wrap
 from marketmill.runtime import shuffle_partitions
 
 # The number of key ranges follows the data within these bounds, which also bound the histograms that are collected.
@@ -29,6 +29,9 @@ PROBES_PER_SPLITTER = 16
 KEY_TYPE = "decimal(38,0)"
 TIE_BITS = 56
 
+# The last of those bits tell repeated rows apart, where a splitter has to fall between them.
+COPY_BITS = 24
+
 
 def _constants(values: Sequence[int], data_type: str) -> Column:
     """An array constant that is one node of the plan, however long it is."""
@@ -67,6 +70,9 @@ class Histogram:
         totals = (list(accumulate(found[name], initial=0)) for name in ("rows", "bytes"))
         return cls(list(map(int, found["lowest"])), list(map(int, found["highest"])), *totals)
 
+    def rows_in(self, cell: int) -> int:
+        return self.rows_below[cell + 1] - self.rows_below[cell]
+
     def cell_at(self, target: float) -> int:
         return bisect_right(self.bytes_below, target) - 1
 
@@ -74,11 +80,15 @@ class Histogram:
         cell = self.cell_at(target)
         return min(cell, cell + 1, key=lambda edge: abs(self.bytes_below[edge] - target))
 
+    def missed_cells(self, targets: Sequence[float], slack: float) -> Counter[int]:
+        """For each cell, how many targets lie in it further than `slack` from both its edges."""
+        missed = (target for target in targets if abs(self.bytes_below[self.nearest_edge(target)] - target) > slack)
+        return Counter(map(self.cell_at, missed))
+
     def refined_probes(self, targets: Sequence[float], slack: float) -> list[int]:
         """The probes of the next pass, or none if each target is within `slack` of an edge or inside a single key."""
-        missed = (target for target in targets if abs(self.bytes_below[self.nearest_edge(target)] - target) > slack)
         probes = set()
-        for cell, count in Counter(map(self.cell_at, missed)).items():
+        for cell, count in self.missed_cells(targets, slack).items():
             width, steps = self.highest[cell] - self.lowest[cell], count * PROBES_PER_SPLITTER
             if width:
                 probes.update(self.lowest[cell] + 1 + width * step // steps for step in range(1, steps))
@@ -88,20 +98,40 @@ class Histogram:
         return sorted(probes)
 
 
-def _plan_ranges(sizes: DataFrame, shards: int, tolerance: float) -> tuple[int, list[int], list[int]]:
-    """The number of ranges per shard, the key that opens each range but the first, and each range's first slot."""
-    histogram = Histogram.count(sizes, [])
-    total = histogram.bytes_below[-1]
-    if not total:
-        return 1, [], [0]
-    per_shard = math.ceil(min(max(total / RANGE_BYTES, MIN_RANGES), MAX_RANGES) / shards)
-    targets = [total * number / (shards * per_shard) for number in range(1, shards * per_shard)]
-    while probes := histogram.refined_probes(targets, tolerance * total / (shards * per_shard)):
-        histogram = Histogram.count(sizes, probes)
+@dataclass(frozen=True)
+class Ranges:
+    """The key that opens each range but the first, and each range's first slot in its shard."""
+
+    per_shard: int
+    splitters: list[int]
+    first_slots: list[int]
+    blocked_by_ties: bool
+
+
+def _plan_ranges(keyed: DataFrame, shards: int, tolerance: float) -> Ranges:
+    with Workspace(keyed.sparkSession) as work:
+        sizes = work.store(keyed.select("key", "size"))
+        histogram = Histogram.count(sizes, [])
+        total = histogram.bytes_below[-1]
+        if not total:
+            return Ranges(1, [], [0], blocked_by_ties=False)
+        per_shard = math.ceil(min(max(total / RANGE_BYTES, MIN_RANGES), MAX_RANGES) / shards)
+        targets = [total * number / (shards * per_shard) for number in range(1, shards * per_shard)]
+        slack = tolerance * total / (shards * per_shard)
+        while probes := histogram.refined_probes(targets, slack):
+            histogram = Histogram.count(sizes, probes)
     edges = [edge for edge in map(histogram.nearest_edge, targets) if edge < len(histogram.lowest)]
     rows_below = [histogram.rows_below[edge] for edge in [0, *edges]]
     first_slots = [rows - rows_below[number - number % per_shard] for number, rows in enumerate(rows_below)]
-    return per_shard, [histogram.lowest[edge] for edge in edges], first_slots
+    blocked = any(histogram.rows_in(cell) > 1 for cell in histogram.missed_cells(targets, slack))
+    return Ranges(per_shard, [histogram.lowest[edge] for edge in edges], first_slots, blocked)
+
+
+def _break_ties(keyed: DataFrame) -> DataFrame:
+    """Draw the last bits of each key from the row's position. The rows are stored, so that a retry keeps them."""
+    copies = F.lit(1 << COPY_BITS)
+    key = F.col("key") - F.pmod("key", copies) + F.pmod(F.xxhash64(F.monotonically_increasing_id()), copies)
+    return store(keyed.withColumn("key", key.cast(KEY_TYPE)))
 
 
 def shard_by_bytes(docs: DataFrame, shards: int, *, key: Column | None = None, tolerance: float = 0.01) -> DataFrame:
@@ -109,8 +139,9 @@ def shard_by_bytes(docs: DataFrame, shards: int, *, key: Column | None = None, t
 
     Shards and slots follow the order of the integer `key`, if any, nulls first, and then that of a hash of id and
     text. The hash shuffles the corpus, and splits a frequent key, a large source or a group of copies. Each splitter
-    misses its share by at most `tolerance` of a range, or else by half a document. Only rows that repeat both id and
-    text stay together. A null text has size 1. Shards may be empty, and an empty table gives an empty one.
+    misses its share by at most `tolerance` of a range, or else by half a document. If that takes a splitter between
+    rows that repeat both id and text, their positions break the tie, at the cost of one stored copy of the table.
+    A null text has size 1. Shards may be empty, and an empty table gives an empty one.
 
     `docs` is read twice and must give the same rows both times.
     """
@@ -120,18 +151,20 @@ def shard_by_bytes(docs: DataFrame, shards: int, *, key: Column | None = None, t
     key = leading.cast(KEY_TYPE) * (1 << TIE_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - TIE_BITS)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     keyed = wrap(docs, key.alias("key"), size.alias("size"))
-    with Workspace(docs.sparkSession) as work:
-        per_shard, splitters, first_slots = _plan_ranges(work.store(keyed.select("key", "size")), shards, tolerance)
+    ranges = _plan_ranges(keyed, shards, tolerance)
+    if ranges.blocked_by_ties:
+        keyed = _break_ties(keyed)
+        ranges = _plan_ranges(keyed, shards, tolerance)
 
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id")) - 1
-    ranged = keyed.withColumn("range", _count_up_to(splitters, F.col("key")))
+    ranged = keyed.withColumn("range", _count_up_to(ranges.splitters, F.col("key")))
     # The ranges are equally large, so dealing them out in turn is more even than hashing them.
     placed = ranged.repartitionById(shuffle_partitions(docs), F.col("range")).withColumn("place", place)
     return unwrap(
         placed,
         "size",
-        F.floor(F.col("range") / per_shard).cast("int").alias("shard"),
-        (F.get(_constants(first_slots, "long"), "range") + F.col("place")).alias("slot"),
+        F.floor(F.col("range") / ranges.per_shard).cast("int").alias("shard"),
+        (F.get(_constants(ranges.first_slots, "long"), "range") + F.col("place")).alias("slot"),
     )
 
 

@@ -38,3 +38,11 @@ def test_a_key_and_a_text_that_a_third_of_the_rows_have_are_split(spark):
     docs = spark.range(9000).selectExpr("id AS doc_id", "'same' AS text")
     sharded = shard_by_bytes(docs, 9, key=F.expr("if(doc_id % 3 = 0, 5, doc_id)"))
     assert_same_rows(sharded.groupBy("shard").count(), [(shard, 1000) for shard in range(9)])
+
+
+@pytest.mark.parametrize("key", [None, "-1 - doc_id"])
+def test_one_row_that_makes_up_a_third_of_the_table_is_split(spark, key):
+    docs = spark.range(2700).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'same' AS text")
+    sharded = shard_by_bytes(docs, 9, key=F.expr(key) if key else None).collect()
+    assert_same_rows([(row.doc_id, row.text) for row in sharded], docs)
+    assert sorted((row.shard, row.slot) for row in sharded) == [divmod(place, 300) for place in range(2700)]
