@@ -35,6 +35,9 @@ MAX_SOURCES = 100_000
 # Shards are drawn in independent sections of this many, each with its exact share of every source.
 SECTION_SHARDS = 64
 
+# The copies of a repeated row are laid out in runs of at most this many, each at a place of its own.
+RUN_COPIES = 4096
+
 FEISTEL_STEPS = 4
 
 
@@ -161,7 +164,11 @@ class Mix:
         return texts.join(F.broadcast(self.sources), "source_no").select("shard", "slot", "source", "text")
 
     def _with_rows(self, wanted: DataFrame) -> DataFrame:
-        return wrap(self.docs, _row_digest(self.docs)).dropDuplicates(["digest"]).join(wanted, "digest")
+        rows = wrap(self.docs, _row_digest(self.docs)).dropDuplicates(["digest"])
+        # A join that can be split shuffles the texts once more, which pays only where a row has very many copies.
+        if self.layout.where("run > 0").isEmpty():
+            return rows.join(wanted, "digest")
+        return lookup(wanted, rows, "digest", "inner")
 
 
 def _source_sizes(sized: DataFrame) -> dict[str | None, int]:
@@ -172,20 +179,30 @@ def _source_sizes(sized: DataFrame) -> dict[str | None, int]:
     return dict(sorted(totals, key=lambda total: (total.source is None, total.source)))
 
 
+def _runs_of_copies(sized: DataFrame) -> DataFrame:
+    """One row for each `run` of equal rows, with its number of `copies`."""
+    counted = sized.groupBy("doc_id", "digest", "source_no", "size").count()
+    runs = counted.withColumn("run", F.explode(F.expr(f"sequence(0, (count - 1) DIV {RUN_COPIES})")))
+    return runs.withColumn("copies", F.least(F.col("count") - F.col("run") * RUN_COPIES, F.lit(RUN_COPIES)))
+
+
 def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
     """Add each document's word `offset` within its source, summed in stripes so that no source falls to one task."""
-    rank = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "digest"), 33)
-    striped = sized.withColumns({"rank": rank, "stripe": F.shiftright(rank * shuffle_partitions(sized), 31)})
+    rank = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "digest", "run"), 33)
+    runs = _runs_of_copies(sized).withColumn("words", F.col("size") * F.col("copies"))
+    striped = runs.withColumns({"rank": rank, "stripe": F.shiftright(rank * shuffle_partitions(sized), 31)})
 
     def words_before(partition: list[str], *order: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("size").over(window) - F.col("size")
+        return F.sum("words").over(window) - F.col("words")
 
     stripe = ["source_no", "stripe"]
-    totals = striped.groupBy(*stripe).agg(F.sum("size").alias("size"))
+    totals = striped.groupBy(*stripe).agg(F.sum("words").alias("words"))
     bases = totals.select(*stripe, words_before(["source_no"], "stripe").alias("base"))
-    offset = F.col("base") + words_before(stripe, "rank", "digest")
-    return striped.join(bases, stripe).select("doc_id", "digest", "source_no", "size", offset.alias("offset"))
+    run_offset = F.col("base") + words_before(stripe, "rank", "digest", "run")
+    placed = striped.join(bases, stripe).withColumn("run_offset", run_offset)
+    copies = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return copies.selectExpr("doc_id", "digest", "run", "source_no", "size", "run_offset + copy * size AS offset")
 
 
 def _join_blocks(layout: DataFrame, schedule: Schedule) -> DataFrame:

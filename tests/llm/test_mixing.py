@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from marketmill.llm import jobs
+from marketmill.llm import jobs, mixing
 from marketmill.llm.mixing import Schedule, capped_targets, mix_sources, permute
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import read_rows, words_of
@@ -70,3 +70,13 @@ def test_shards_are_even_and_each_is_mixed_like_the_whole():
 
 def test_the_excess_of_capped_sources_is_shared_again():
     assert capped_targets([1, 10, 89, 0, 5], [3, 2, 1, 1, 0], 100, 3) == [3, 30, 67, 0, 0]
+
+
+def test_the_copies_of_one_row_are_spread_over_their_source(table, monkeypatch):
+    monkeypatch.setattr(mixing, "RUN_COPIES", 7)
+    rows = [(0, "same three words", "web")] * 200 + [(n, f"a{n} b{n} c{n}", "web") for n in range(1, 401)]
+    mix = mix_sources(table(rows, "doc_id long, text string, source string"), {"web": 1}, block_words=16)
+    layout = mix.layout.collect()
+    assert sorted(row.offset for row in layout) == list(range(0, 1800, 3))
+    assert {row.offset // 450 for row in layout if row.doc_id == 0} == {0, 1, 2, 3}
+    assert_same_rows(mix.documents().select("doc_id", "text", "source"), rows)
