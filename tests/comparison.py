@@ -8,17 +8,14 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from marketmill.plans.definitions import sql_definition
-from marketmill.sources.schemas import RAW_SCHEMAS
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the raw tables of a folder as views."""
+    """DuckDB with the tables of a folder as views."""
     connection = duckdb.connect()
-    for name in (*RAW_SCHEMAS, "csv_records"):
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
     return connection
 
 
