@@ -15,6 +15,9 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups bound a writer's memory and let readers split the files.
 ROW_GROUP_BYTES = 16 << 20
 
+# The most 64-bit words in a broadcast filter. It still holds back most other rows when 40 million are wanted.
+FILTER_WORDS = 1 << 20
+
 
 def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
     spark, path = df.sparkSession, files.join(folder, "table")
@@ -59,6 +62,19 @@ def lookup_stored(rows: DataFrame, table: DataFrame, on: str | Sequence[str], ho
     return lookup(rows, table, on, how, broadcast=table.count() <= MAX_BROADCAST_ROWS)
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """All rows whose value in `column` is `wanted`, and a few others, without a shuffle of `rows`.
+
+    Each wanted value sets one bit of a filter of fixed size, of which only the words in use are broadcast.
+    """
+    hashed = F.xxhash64(column)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    is_set = (word == F.col("filter_word")) & (bit.bitwiseAND(F.col("filter_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def doc_id(column: str = "doc_id") -> Column:
     return F.col(column).cast("long").alias("doc_id")
 

@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm.components import local_components, merge_linked, relabel
-from marketmill.llm.frames import Workspace, doc_id, store, text_digest, unwrap, wrap
+from marketmill.llm.frames import Workspace, doc_id, possibly_among, store, text_digest, unwrap, wrap
 from marketmill.llm.hashing import mix
 from marketmill.llm.kernels import SLICE_BYTES, Columns, bounded_slices, map_groups, map_texts, text_slices
 from marketmill.llm.ragged import Ragged, run_offsets
 from marketmill.llm.shingles import minwise_tokens, overlaps, shingle_sets
 from marketmill.llm.words import WORD_PATTERN
-from marketmill.operators.joins import MAX_BROADCAST_ROWS, lookup, union_all
+from marketmill.operators.joins import lookup, union_all
 
 TOKENS = 128
 
@@ -202,12 +202,10 @@ def _remaining_clusters(members: DataFrame, texts: DataFrame, search: Search) ->
 def _merge_similar(clusters: DataFrame, corpus: DataFrame, search: Search, work: Workspace) -> list[DataFrame]:
     """Fetch the texts of the clusters, and merge the components between which a link is confirmed."""
     clusters = work.store(clusters)
-    wanted = clusters.count()
-    if not wanted:
+    if clusters.isEmpty():
         return []
-    if wanted <= MAX_BROADCAST_ROWS:
-        corpus = corpus.join(F.broadcast(clusters.select("digest")), "digest", "left_semi")
-    members = lookup(clusters, corpus.select("digest", "text").dropDuplicates(["digest"]), "digest", "inner")
+    wanted = possibly_among(corpus.select("digest", "text"), clusters, "digest")
+    members = lookup(clusters, wanted.dropDuplicates(["digest"]), "digest", "inner")
     return merge_linked(map_groups(members.drop("digest"), "cluster", search.confirm, "left long, right long"), work)
 
 

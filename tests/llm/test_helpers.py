@@ -9,8 +9,8 @@ from unittest.mock import Mock
 import numpy as np
 
 from marketmill import cli, runtime
-from marketmill.llm import jobs
-from marketmill.llm.frames import Workspace, store
+from marketmill.llm import frames, jobs
+from marketmill.llm.frames import Workspace, possibly_among, store
 from marketmill.llm.hmm import HiddenMarkovModel
 from marketmill.llm.kernels import bounded_slices, map_groups, share
 from marketmill.plans.catalog import jobs_in
@@ -45,6 +45,17 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_its_own_tables(s
     assert not any(path.exists() for path in paths) and lasting.count() == 5
 
 
+def test_a_crowded_filter_lets_more_rows_pass_but_loses_none(spark, monkeypatch):
+    def passing() -> set[int]:
+        return {row.id for row in possibly_among(spark.range(5000), spark.range(0, 5000, 50), "id").collect()}
+
+    roomy = passing()
+    monkeypatch.setattr(frames, "FILTER_WORDS", 4)
+    crowded = passing()
+    assert set(range(0, 5000, 50)) <= roomy < crowded
+    assert len(roomy) < 105 and len(crowded) < 2500
+
+
 def test_the_command_line_offers_all_ten_reports():
     reports = jobs_in(jobs)
     assert len(reports) == 10
