@@ -79,6 +79,14 @@ def _cut_into_chunks(texts: Ragged) -> Ragged:
     return Ragged(data, np.flatnonzero(cuts))
 
 
+def _joinable_letters(merges: list[list[str]], letters: int) -> np.ndarray:
+    """At `[a, b]`, whether any rule merges a symbol that ends in letter `a` with one that starts with `b`."""
+    seams = np.array([(ord(left[-1]), ord(right[0])) for left, right in merges], np.int64).reshape(-1, 2)
+    joinable = np.zeros((letters, letters), bool)
+    joinable[tuple(seams[seams.max(axis=1) < letters].T)] = True
+    return joinable
+
+
 def _without_overlaps(hits: np.ndarray) -> np.ndarray:
     """Of neighbouring positions, as in `aaa`, every other one from the left."""
     index = np.arange(len(hits))
@@ -114,6 +122,7 @@ class BytePairEncoder:
             np.array([vocabulary.get(chr(letter) + end, -1) for letter in range(first_special)] + special_ids, np.int32)
             for end in ("", word_end)
         )
+        self._joinable = _joinable_letters(merges, len(self._inner_ids))
         self._splitter_spec = json.dumps({**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}})
         self._keeps_spaces = bool(self._pre_tokens(" "))
         self._known_chunks = pa.array([], pa.large_binary())
@@ -189,7 +198,18 @@ class BytePairEncoder:
         symbols[last] = self._last_ids[letters.values[last]]
         per_chunk = offsets_of([1] * len(plain) + list(map(len, split)))
         order = np.argsort(np.concatenate([plain, others]), kind="stable")
-        return self.merge(letters.with_values(symbols)).joined(per_chunk).take(order)
+        edges = self._independent_parts(letters)
+        return self.merge(Ragged(symbols, edges)).joined(np.searchsorted(edges, letters.offsets[per_chunk])).take(order)
+
+    def _independent_parts(self, letters: Ragged) -> np.ndarray:
+        """The offsets of the pre-tokens, and of the places in them that no token can span.
+
+        A sequence takes one step per rule that applies to it, so a long one is merged far sooner in parts.
+        """
+        cuts = np.zeros(len(letters.values) + 1, bool)
+        cuts[1:-1] = ~self._joinable[letters.values[:-1], letters.values[1:]]
+        cuts[letters.offsets] = True
+        return np.flatnonzero(cuts)
 
     @cached_property
     def _splitter(self) -> tuple:

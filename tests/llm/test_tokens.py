@@ -3,11 +3,13 @@
 import json
 import os
 import random
+import string
 import struct
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -36,6 +38,16 @@ def test_merging_gives_the_ids_of_the_library(name):
         assert ids.to_lists().to_pylist() == library_ids(texts, name)
 
 
+@pytest.mark.parametrize("name", [jobs.COUNTING_TOKENIZER, jobs.PACKING_TOKENIZER])
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, "中文的一是不了人我在有他这为之大来以个"], ids=["latin", "han"])
+def test_a_long_text_without_breaks_is_merged_in_short_parts(name, alphabet):
+    text, encoder = "".join(random.Random(3).choices(alphabet, k=50_000)), BytePairEncoder(name)
+    with patch.object(encoder, "merge", wraps=encoder.merge) as merge:
+        ids = encoder.encode(Ragged.of_bytes(pa.array([text])))
+    assert ids.to_lists().to_pylist() == library_ids([text], name)
+    assert merge.call_args.args[0].lengths.max() < 1000
+
+
 def test_a_tokenizer_that_would_be_cut_wrongly_is_refused(tmp_path):
     spec = json.loads(Path(os.environ["TOKENIZER_DIR"], jobs.PACKING_TOKENIZER).read_text(encoding="utf-8"))
     spec["pre_tokenizer"]["use_regex"] = False
