@@ -205,6 +205,23 @@ def test_a_file_is_taken_in_whole_or_not_at_all(spark, empty_source, configure,
     assert_same_rows(left_out, [("open/orders.csv", 502), ("stray/orders.csv", 503)])
 
 
+@pytest.mark.parametrize("split_bytes", ["100k", "128m"])
+def test_no_order_is_applied_from_a_file_that_fails_its_checksum(
+    spark, empty_source, configure, tmp_path, output, split_bytes
+):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    folder = write_files(tmp_path / "in", {"good/orders.csv": "h\nkept,c,,,,,,\n"})
+    damaged = Path(folder, "bad/orders.csv")
+    files.write_text(spark, str(damaged), "h\n" + "".join(f"o{number},c,,,,,,\n" for number in range(20_000)))
+    # Deliberate damage, made up for the test: still valid CSV, but not what the file system's checksum was taken of.
+    damaged.write_bytes(damaged.read_bytes().replace(b"o15000,", b"x15000,"))
+
+    applied = jobs.orders_upsert_from_csv(spark, empty_source, output, csv_folder=folder)
+    assert_same_rows(applied.select("order_id"), [("kept",)])
+    skipped = Store(spark, output).read("skipped_files").select("file_path", "reason")
+    assert_same_rows(skipped, [("bad/orders.csv", "damaged or not UTF-8")])
+
+
 def test_deliveries_may_be_applied_in_any_order_and_twice(spark, source, odd_source, output):
     tables = odd_tables()
     for day in ("d2", "d1", "d2"):
