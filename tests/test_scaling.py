@@ -1,6 +1,7 @@
 """Properties of the plans that matter on a cluster but do not show in the results."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -8,8 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketmill import runtime
-from marketmill.operators import joins, ordering
+from marketmill.operators import duplicates, finance, joins, ordering, spending
+from marketmill.operators.orders import with_person
 from marketmill.plans.catalog import JOBS
+from marketmill.sources.raw import RawTables
+from marketmill.sources.store import Store
 from tests.comparison import assert_same_rows, executed_plan, rows_of
 
 
@@ -86,6 +90,57 @@ def test_a_sliced_window_shuffles_once_and_leaves_the_rows_sorted(hot_rows):
         assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        duplicates.count_copies,
+        duplicates.drop_exact_duplicates,
+        lambda rows: duplicates.keep_first_by_key(rows, ["order_id"], ["text"]),
+        lambda rows: finance.flag_unusual_orders(rows, rows.where("order_id > 5")),
+    ],
+)
+def test_ordinary_rows_stay_out_of_the_shuffle(spark, configure, operator):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = spark.range(2000, numPartitions=4).selectExpr("id % 1990 AS order_id")
+    rows = ids.selectExpr("order_id", "'delivered' AS order_status", "md5(string(order_id)) AS text")
+    placed = operator(rows).select("order_id", F.spark_partition_id()).collect()
+    assert {order_id for order_id, task in placed if task != order_id // 500} <= set(range(10))
+
+
+def test_repeated_keys_are_looked_for_by_their_fingerprints(hot_rows):
+    repeated = duplicates.repeated_keys(hot_rows, ["key"])
+    assert repeated.collect() == [(0, 10_000)]
+    assert "hashpartitioning(_fingerprint" in executed_plan(repeated)
+
+
+@pytest.mark.parametrize(("bits", "words"), [(40, 2**20), (40, 2), (6, 2**20)])
+def test_copies_are_exact_however_often_fingerprints_match_by_chance(table, monkeypatch, bits, words):
+    monkeypatch.setattr(duplicates, "FINGERPRINT_BITS", bits)
+    monkeypatch.setattr(duplicates, "BITMAP_WORDS", words)
+    odd = [("zero", 0.0), ("zero", -0.0), ("lone", -0.0), ("gap", None), ("gap", float("nan")), *[(None, None)] * 3]
+    rows = table([*odd, *((str(number % 150), 1.0) for number in range(200))], "`a.b` string, value double")
+    expected = duplicates.nan_to_null(rows).groupBy("`a.b`", "value").count()
+    assert sorted(map(str, duplicates.count_copies(rows, "count").collect())) == sorted(map(str, expected.collect()))
+    assert_same_rows(duplicates.drop_exact_duplicates(rows), expected.drop("count"))
+
+
+def test_texts_that_are_equal_under_their_collation_are_copies(table):
+    rows = table([("a",), ("A",), ("b",)], "text string").select(F.collate("text", "UTF8_LCASE").alias("text"))
+    assert_same_rows(duplicates.count_copies(rows).select("copies"), [(2,), (1,)])
+
+
+@pytest.mark.parametrize("report", [spending.person_totals, spending.payment_details])
+def test_reports_can_share_the_join_of_orders_and_persons(spark, odd_source, report):
+    raw = RawTables(spark, odd_source)
+    shared = report(raw.payments, with_person(raw.orders, raw.customers))
+    assert_same_rows(shared, report(raw.payments, raw.orders, raw.customers))
+
+
+def test_random_ids_are_stored_in_fewer_bytes_than_their_text(spark, output):
+    Store(spark, output).write("ids", spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS id"))
+    assert sum(part.stat().st_size for part in Path(output, "ids").glob("*.parquet")) < 20_000 * 32 * 0.7
+
+
 def test_a_few_very_long_texts_are_not_broadcast(spark):
     assert joins.is_small(spark.range(10).selectExpr("repeat('x', 1000) AS text"))
     assert not joins.is_small(spark.range(10).selectExpr("repeat(string(id), 4000000) AS text"))
