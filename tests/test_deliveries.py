@@ -7,11 +7,12 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketmill.functions.csv_fields import MISSING_TOKENS
 from marketmill.operators.duplicates import nan_to_null
 from marketmill.plans.deliveries import jobs
-from marketmill.sources import files
+from marketmill.sources import csv_records, files
 from marketmill.sources.csv_catalog import read_catalog
 from marketmill.sources.csv_records import read_folder
 from marketmill.sources.raw import RawTables
@@ -54,6 +55,35 @@ def test_records_are_found_wherever_a_file_is_split(spark, configure, tmp_path,
     assert found[0].file_path == "a+b c/x.csv"
 
 
+@pytest.mark.parametrize("text", ["one line", "on\nthree\nlines"])
+def test_a_large_split_is_shared_between_tasks_however_few_partitions_the_session_has(
+    spark, configure, tmp_path, monkeypatch, text
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(csv_records, "BLOCK_BITS", 5, raising=False)
+    monkeypatch.setattr(csv_records, "TEXT_BYTES_PER_TASK", 4000, raising=False)
+    records = [as_record([number, text]) for number in range(4000)]
+    found = read_folder(spark, write_files(tmp_path, {"x.csv": "\n".join(records)})).records
+    assert_same_rows(found.select("record_no", "record_text"), enumerate(records))
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000 / 4
+
+
+def test_quotes_are_followed_across_the_blocks_of_every_split(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(csv_records, "BLOCK_BITS", 1)
+    records = [as_record([number, text]) for number, text in enumerate(awkward_texts(300))]
+    found = read_folder(spark, write_files(tmp_path, {"x.csv": "\n\n".join(records)})).records
+    assert_same_rows(found.select("record_no", "record_text"), enumerate(records))
+
+
+def test_control_totals_count_an_hour_that_the_local_clocks_skip(spark, tmp_path):
+    contents = {"order_reviews.csv": f"{REVIEW_HEADER}\nr,o,4,,,2022-03-13 02:30:00.750,"}
+    raw = RawTables(spark, write_files(tmp_path, contents))
+    assert raw.reviews.count() == 1
+    created = raw.parsing_reports[0].where("column_name = 'review_creation_date'").first()
+    assert created.control_total == (datetime(2022, 3, 13, 2, 30, 0, 750_000) - datetime(2022, 1, 1)).total_seconds()
+
+
 def test_reviews_are_read_from_a_folder_of_files(spark, tmp_path, output):
     # Deliberately malformed records, made up for the test.
     lines = [
