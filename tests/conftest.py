@@ -5,7 +5,9 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmill.operators import ordering
 from marketmill.runtime import literal_table
@@ -56,6 +58,23 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def row_counter(spark: SparkSession) -> Callable[[DataFrame], tuple[DataFrame, Accumulator]]:
+    """Give a table back with a counter of the rows that are read from it, by however many jobs."""
+
+    def watch(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+        rows = spark.sparkContext.accumulator(0)
+
+        @F.udf("boolean")
+        def counted() -> bool:
+            rows.add(1)
+            return True
+
+        return df.where(counted.asNondeterministic()()), rows
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

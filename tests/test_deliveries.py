@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmill.functions.csv_fields import MISSING_TOKENS
+from marketmill.operators import joins
 from marketmill.operators.duplicates import nan_to_null
 from marketmill.plans.deliveries import jobs
 from marketmill.sources import csv_records, files
@@ -22,6 +23,7 @@ from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.tables import arrow_table, odd_tables
 
 REVIEW_HEADER = ",".join(RAW_SCHEMAS["order_reviews"].names)
+SELLER_HEADER = ",".join(RAW_SCHEMAS["sellers"].names)
 
 
 def awkward_texts(count):
@@ -76,6 +78,15 @@ def test_quotes_are_followed_across_the_blocks_of_every_split(spark, configure,
     assert_same_rows(found.select("record_no", "record_text"), enumerate(records))
 
 
+def test_records_are_found_when_the_blocks_are_too_many_to_broadcast(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(csv_records, "BLOCK_BITS", 2)
+    records = [as_record([number, text]) for number, text in enumerate(awkward_texts(100))]
+    found = read_folder(spark, write_files(tmp_path, {"x.csv": "\n".join(records)})).records
+    assert_same_rows(found.select("record_no", "record_text"), enumerate(records))
+
+
 def test_control_totals_count_an_hour_that_the_local_clocks_skip(spark, tmp_path):
     contents = {"order_reviews.csv": f"{REVIEW_HEADER}\nr,o,4,,,2022-03-13 02:30:00.750,"}
     raw = RawTables(spark, write_files(tmp_path, contents))
@@ -164,6 +175,45 @@ def test_raw_text_is_exact_whether_or_not_its_file_is_split(spark, configure, tm
     assert_same_rows(RawTables(spark, write_files(tmp_path, {"order_reviews.csv": text})).reviews, rows)
 
 
+@pytest.mark.parametrize(("city", "passes"), [("one, line", 2), ("two\nlines", 3)])
+def test_stored_lines_are_read_for_their_blocks_and_their_records_only(
+    spark, tmp_path, monkeypatch, row_counter, city, passes
+):
+    stored, checkpoint = [], csv_records.checkpoint
+
+    def watched_checkpoint(df):
+        if "line" not in df.columns:
+            return checkpoint(df)
+        stored.append(row_counter(checkpoint(df)))
+        return stored[-1][0]
+
+    monkeypatch.setattr(csv_records, "checkpoint", watched_checkpoint)
+    rows = [(f"s{number}", number, city, "SP") for number in range(50)]
+    text = "\n".join([SELLER_HEADER, *map(as_record, rows)])
+    assert_same_rows(RawTables(spark, write_files(tmp_path, {"sellers.csv": text})).sellers, rows)
+    [(lines, read)] = stored
+    assert read.value == passes * len(text.split("\n"))
+    assert "file_path" not in lines.columns
+
+
+@pytest.mark.parametrize(
+    ("blank_lines", "last_name"), [(0, "note"), (1, "note"), (9, "note"), (0, '"a\nb"'), (0, '"a\nb\nc\nd\ne\nf"')]
+)
+def test_a_header_is_found_wherever_it_lies_and_odd_rows_stay(spark, tmp_path, monkeypatch, blank_lines, last_name):
+    monkeypatch.setattr(csv_records, "BLOCK_BITS", 2)
+    header = "\r\n" * blank_lines + f"{SELLER_HEADER},{last_name}\r\n"
+    parts = [f'{header}s,1,"x\n\ny",SP,\n\ns,1,"x\n\ny",SP,\n', f"{header}\n,,,,\n", header, "\n\n", ""]
+    folder = write_files(tmp_path, {f"sellers.csv/{number}.csv": text for number, text in enumerate(parts)})
+    assert_same_rows(RawTables(spark, folder).sellers, [*[("s", 1, "x\n\ny", "SP")] * 2, (None,) * 4])
+
+
+@pytest.mark.parametrize("parts", [(SELLER_HEADER, "other"), (SELLER_HEADER, '"two\nlines"'), ("\n", "")])
+def test_the_files_of_a_table_need_one_common_header(spark, tmp_path, parts):
+    folder = write_files(tmp_path, {f"sellers.csv/{number}.csv": text for number, text in enumerate(parts)})
+    with pytest.raises(ValueError, match="one common header"):
+        RawTables(spark, folder).sellers.collect()
+
+
 @pytest.mark.parametrize("last_record", ["too,few", 'r,o,4,"never closed,,,'])
 def test_a_malformed_raw_file_stops_the_job(spark, tmp_path, last_record):
     folder = write_files(tmp_path, {"order_reviews.csv": f"{REVIEW_HEADER}\nr,o,4,,,,\n{last_record}"})
