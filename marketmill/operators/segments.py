@@ -62,10 +62,13 @@ def mark_top_spenders(scores: DataFrame, customer_key: str = "customer_id", n: i
     return with_top_flags(scores, {f"in_top_{n}": F.desc_nulls_last("monetary")}, customer_key, n)
 
 
-def rfm_grid(measures: DataFrame, customer_key: str = "customer_id", tiles: int = 5) -> DataFrame:
-    """Count the customers per recency and frequency score."""
+def rfm_grid(
+    measures: DataFrame, customer_key: str = "customer_id", tiles: int = 5, *, scored: DataFrame | None = None
+) -> DataFrame:
+    """Count the customers per recency and frequency score. `scored` are their `rfm_scores`, if at hand."""
     scores = {name: order for name, order in _score_orders().items() if name != "m_score"}
-    return with_tiles(measures, scores, customer_key, tiles).groupBy(*scores).agg(F.count("*").alias("customer_count"))
+    scored = with_tiles(measures, scores, customer_key, tiles) if scored is None else scored
+    return scored.groupBy(*scores).agg(F.count("*").alias("customer_count"))
 
 
 def _score_orders() -> dict[str, Column]:

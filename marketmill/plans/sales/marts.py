@@ -30,22 +30,24 @@ MARTS = {
 }
 
 
-def sales_reports(tables: Tables, as_of: date) -> dict[str, Callable[[], DataFrame]]:
+def sales_reports(tables: Tables, as_of: date, *, share_scores: bool = False) -> dict[str, Callable[[], DataFrame]]:
     """For each of the MARTS, the daily chart and the RFM scores, a function that builds it.
 
     Items are joined to orders at most once and to products at most once, and every report starts from one of the two.
+    With `share_scores` the grid counts the RFM scores, which pays if those are built anyway: alone it needs only two.
     """
     items, customers, translation = tables["order_items"], tables["shop_customers"], tables["category_translation"]
     columns = "customer_id", "order_status", PURCHASED, "item_count", "revenue"
     orders = on_demand(lambda: with_revenue(tables["shop_orders"], items).select(*columns))
     products = on_demand(lambda: revenue.product_sales(items, tables["products"]))
     measures = on_demand(lambda: segments.rfm_measures(sold(orders()), as_of))
+    scores = on_demand(lambda: segments.rfm_scores(measures()))
     retention = on_demand(lambda: cohorts.cohort_retention(orders()))
     return {
         "cohort_ltv": lambda: cohorts.cohort_ltv(cohorts.lifetime_values(orders())),
         "cohort_retention": retention,
-        "rfm_grid": lambda: segments.rfm_grid(measures()),
-        "rfm_scores": lambda: segments.mark_top_spenders(segments.rfm_scores(measures())),
+        "rfm_grid": lambda: segments.rfm_grid(measures(), scored=scores() if share_scores else None),
+        "rfm_scores": lambda: segments.mark_top_spenders(scores()),
         "top_products": lambda: revenue.top_products(products(), translation),
         "top_categories": lambda: revenue.top_categories(products(), translation),
         "new_vs_returning": lambda: segments.new_vs_returning(orders(), customers),

@@ -37,32 +37,34 @@ REPORTS = {name: control for name, (_, control) in MARTS.items()} | {
 
 def _person_reports(tables: ShopTables) -> dict[str, Callable[[], DataFrame]]:
     """For each report about persons, a function that builds it. What several need is computed once, if at all."""
-    totals = on_demand(lambda: spending.person_totals(tables.payments, tables.orders, tables.customers))
-    details = on_demand(lambda: spending.payment_details(tables.payments, tables.orders, tables.customers))
-    payers = on_demand(lambda: spending.payers(details()))
     orders = on_demand(lambda: with_person(tables.orders, tables.customers).select(PERSON, "order_id", PURCHASED))
+    details = on_demand(lambda: spending.payment_details(tables.payments, orders()))
+    totals = on_demand(lambda: spending.person_totals(details()))
+    ranking = on_demand(lambda: spending.customer_payment_rank(totals()))
+    payers = on_demand(lambda: spending.payers(details()))
     gaps = on_demand(lambda: intervals.order_intervals(orders()))
+    rhythm = on_demand(lambda: intervals.buying_rhythm(gaps()))
     return {
-        "customer_payment_rank": lambda: spending.customer_payment_rank(totals()),
+        "customer_payment_rank": ranking,
         "spend_pareto": lambda: spending.cumulative_share(totals()),
-        "rank_decile_stats": lambda: spending.rank_decile_stats(totals()),
+        "rank_decile_stats": lambda: spending.rank_decile_stats(totals(), ranking=ranking()),
         "spend_density_curve": lambda: density_curve(totals(), spending.SPEND),
-        "order_payment_details": lambda: spending.with_person_mean(details()),
+        "order_payment_details": lambda: spending.with_person_mean(details(), persons=payers()),
         "payment_method_summary": lambda: spending.payment_method_summary(details()),
         "payment_method_diversity": lambda: spending.payment_method_diversity(details()),
         "payment_overview": lambda: spending.payment_overview(payers()),
         "customer_payment_summary": lambda: spending.customer_payment_summary(payers()),
-        "monthly_repeat_orders": lambda: intervals.monthly_repeat_orders(orders()),
+        "monthly_repeat_orders": lambda: intervals.monthly_repeat_orders(orders(), intervals=gaps()),
         "customer_order_intervals": gaps,
-        "interval_summary": lambda: intervals.interval_summary(gaps()),
-        "repeat_customers": lambda: intervals.repeat_customers(gaps()),
+        "interval_summary": lambda: intervals.interval_summary(gaps(), rhythm=rhythm()),
+        "repeat_customers": lambda: intervals.repeat_customers(gaps(), rhythm=rhythm()),
         "interval_bands": lambda: intervals.interval_bands(gaps()),
-        "customer_histograms": lambda: intervals.customer_histograms(totals(), gaps()),
+        "customer_histograms": lambda: intervals.customer_histograms(totals(), gaps(), rhythm=rhythm()),
     }
 
 
 def write_reports(tables: ShopTables, names: Sequence[str], store: Store, as_of: date) -> DataFrame:
     """Store the named REPORTS under reports/, and return their control totals as read back."""
-    builders = sales_reports(tables, as_of) | _person_reports(tables)
+    builders = sales_reports(tables, as_of, share_scores="rfm_scores" in names) | _person_reports(tables)
     stored = store.section("reports").write_all({name: builders[name] for name in names})
     return union_all(control_total(df, REPORTS[name], report=name) for name, df in stored.items())

@@ -6,14 +6,17 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from marketmill.operators import intervals, segments, spending
+from marketmill.plans.catalog import JOBS
 from marketmill.plans.customers.jobs import spend_pareto
-from marketmill.plans.sales.jobs import kpi_marts_refresh, rfm_scores
+from marketmill.plans.sales.jobs import AS_OF, kpi_marts_refresh, rfm_scores
 from marketmill.plans.warehouse import full_run, jobs
+from marketmill.plans.warehouse.reports import REPORTS, write_reports
 from marketmill.sources import database
 from marketmill.sources.raw import RawTables
 from marketmill.sources.schemas import WAREHOUSE_TABLES, conform
 from marketmill.sources.store import Store
-from marketmill.sources.warehouse import Warehouse
+from marketmill.sources.warehouse import LoadedTables, Warehouse
 from tests.comparison import assert_matches_definition, assert_same_rows, executed_plan
 from tests.tables import odd_tables, order, payments_of
 
@@ -106,6 +109,33 @@ def test_reports_need_no_raw_tables_but_follow_other_ones(spark, source, loaded,
     assert_same_rows(Warehouse(Store(spark, output)).sql(count), [(2,)])
 
 
+def test_reports_run_together_compute_what_they_share_once(spark, loaded, output, monkeypatch, row_counter):
+    tables, read = Warehouse(loaded).tables(), {}
+    sizes = {name: tables[name].count() for name in ("payments", "orders", "customers")}
+    for name in sizes:
+        tables[name], read[name] = row_counter(tables[name])
+    steps = {"payers": spending, "with_rank": spending, "buying_rhythm": intervals, "with_tiles": segments}
+    for name, module in steps.items():
+        monkeypatch.setattr(module, name, Mock(wraps=getattr(module, name)))
+
+    write_reports(LoadedTables(Mock(tables=lambda: tables)), list(REPORTS), Store(spark, output), AS_OF)
+    assert {name: read[name].value / rows for name, rows in sizes.items()} == dict(payments=1, orders=2, customers=2)
+    assert {name: getattr(module, name).call_count for name, module in steps.items()} == dict.fromkeys(steps, 1)
+
+
+@pytest.mark.parametrize("kind", ["odd", "empty"])
+def test_reports_that_share_their_steps_equal_their_own_jobs(spark, request, output, kind):
+    names = (
+        *("rfm_grid", "rfm_scores", "customer_payment_rank", "rank_decile_stats", "order_payment_details"),
+        *("monthly_repeat_orders", "interval_summary", "repeat_customers", "customer_histograms"),
+    )
+    jobs.warehouse_reports_run(spark, request.getfixturevalue(f"{kind}_source"), output, reports=names)
+    for name in names:
+        stored, alone = Store(spark, output).read(f"reports/{name}"), JOBS[name](spark, output)
+        assert stored.dtypes == alone.dtypes
+        assert_same_rows(stored, alone)
+
+
 def test_a_load_writes_each_table_once_and_counts_only_as_a_whole(spark, loaded, output, monkeypatch):
     tables, warehouse = Warehouse(loaded).tables(), Warehouse(Store(spark, output))
     write, written = Store.write, []
