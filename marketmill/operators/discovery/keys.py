schema_optimization_report: group each table by value once

Symptom: Column statistics and functional dependencies each scanned and shuffled every value, and a third scan sketched distinct counts that the statistics already had.
Evidence: On 0.12 GB with three executors the report read 16,865,224 rows in 48 file scans and 77 stages, shuffled 614 MB, took 71 CPU seconds and peaked at 101 MB in a task.
Fix: The dependency pass also sums up the column statistics, and their exact counts pick the repetitive columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1060 -> 768 s, shuffle 5.96 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 1.76 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 5432 -> 3713 s, shuffle 33.71 -> 24.58 GB, spill 11.47 -> 11.48 GB, read 24.51 -> 10.59 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 906 -> 885 MB; with hot keys, at 1 GB of input CPU 1058 -> 864 s, shuffle 5.90 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 1.74 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -1,7 +1,7 @@
 """Candidate keys and functional dependencies within a table."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, count
@@ -131,20 +131,15 @@ def _candidate_values(tables: Tables, candidates: Mapping[int, Candidate]) -> Da
     return stack(session_of(tables), per_table, f"{CANDIDATE_ID} int, has_null boolean")
 
 
-def functional_dependencies(tables: Tables) -> DataFrame:
+def functional_dependencies(tables: Tables, summaries: Iterable[Row] | None = None) -> DataFrame:
     """For each column and each column to its right: whether the first determines the second.
 
     The rows with one non-null determinant value violate that unless they hold exactly one distinct non-null
-    dependent value, which is so when their least and greatest agree. Each table is shuffled once, by
-    determinant value, for all its pairs.
-
-    A dependent text travels as its hash. The counts are exact nonetheless: the same pass checks that each column's
-    distinct texts have distinct hashes, and is repeated with one more hash per text if they do not.
+    dependent value, which is so when their least and greatest agree. If the tables' `determinant_summaries` are
+    given, nothing is scanned.
     """
-    pairs, cells = ColumnPairs(tables), Cells(tables)
-    columns_of = by_dataset(cells.columns)
-    actions = {name: partial(_test_determinants, cells, columns_of[name]) for name in by_dataset(pairs.pairs)}
-    found = {row[COLUMN_ID]: row for rows in run_together(pairs.spark, actions).values() for row in rows}
+    pairs = ColumnPairs(tables)
+    found = {row[COLUMN_ID]: row for row in (determinant_summaries(tables) if summaries is None else summaries)}
     counts = [
         (pair.id, row["group_count"], row[f"violations_{pair.b.id}"])
         for pair in pairs.pairs
@@ -158,16 +153,35 @@ def functional_dependencies(tables: Tables) -> DataFrame:
     )
 
 
-def _test_determinants(cells: Cells, columns: Sequence[ColumnInfo], hashes: int = 1) -> list[Row]:
+def determinant_summaries(tables: Tables, extras: Sequence[Column] = ()) -> list[Row]:
+    """At most a row per column, with what `functional_dependencies` needs to know about it as a determinant.
+
+    Each table is shuffled once, by determinant value, for all its pairs. That also yields its `Cells.frequencies`,
+    so further aggregates over those can be had as `extras`, without a scan or shuffle of their own.
+
+    A dependent text travels as its hash. The counts are exact nonetheless: the same pass checks that each column's
+    distinct texts have distinct hashes, and is repeated with one more hash per text if they do not.
+    """
+    cells = Cells(tables)
+    actions = {
+        name: partial(_test_determinants, cells, columns, extras)
+        for name, columns in by_dataset(cells.columns).items()
+        if extras or len(columns) > 1
+    }
+    return [row for rows in run_together(cells.spark, actions).values() for row in rows]
+
+
+def _test_determinants(
+    cells: Cells, columns: Sequence[ColumnInfo], extras: Sequence[Column], hashes: int = 1
+) -> list[Row]:
     """Per column of one table: its `group_count`, and as `violations_<id>` those groups that violate a later column."""
     dependents = columns[1:]
     hashed = {column.id for column in dependents if column.kind == "text"}
-    stand_ins = {
-        c.id: [f"if({c.sql} IS NULL, NULL, {TEXT_HASH.format(c.sql, n)})" for n in range(hashes)]
-        if c.id in hashed
-        else [c.sql]
-        for c in dependents
-    }
+
+    def hashes_of(text: str) -> list[str]:
+        return [f"if({text} IS NULL, NULL, {TEXT_HASH.format(text, n)})" for n in range(hashes)]
+
+    stand_ins = {c.id: hashes_of(c.sql) if c.id in hashed else [c.sql] for c in dependents}
     carried = (
         f"if({COLUMN_ID} < {number}, {part}, NULL) AS _{number}_{n}"
         for number, parts in stand_ins.items()
@@ -178,19 +192,26 @@ def _test_determinants(cells: Cells, columns: Sequence[ColumnInfo], hashes: int
         agree = " AND ".join(f"min(_{number}_{n}) = max(_{number}_{n})" for n in range(len(stand_ins[number])))
         return F.expr(f"({agree}) IS NOT TRUE AS violates_{number}")
 
-    # The last column determines nothing, but its hashes have to be checked as well.
-    rows = cells.rows_of(columns if columns[-1].id in hashed else columns[:-1], *carried)
-    groups = rows.where(cells.is_present()).groupBy(COLUMN_ID, *cells.slots).agg(*map(violates, stand_ins))
-    own_hashes = (F.when(F.col(COLUMN_ID).isin(hashed), F.expr(TEXT_HASH.format("_text", n))) for n in range(hashes))
+    # The last column determines nothing, but it has its extras, and its hashes have to be checked as well.
+    rows = cells.rows_of(columns if extras or columns[-1].id in hashed else columns[:-1], *carried)
+    # Slots that only other tables fill would widen every group's key.
+    present, unused = cells.is_present(), cells.unused_slots(columns)
+    groups = (
+        rows.groupBy(COLUMN_ID, *(slot for slot in cells.slots if slot not in unused))
+        .agg(F.count("*").alias("frequency"), *map(violates, stand_ins))
+        .withColumns(unused)
+    )
+    own_hashes = (F.when(F.col(COLUMN_ID).isin(hashed), F.expr(part)) for part in hashes_of("_text"))
     counted = (
         groups.withColumn("_text", cells.value("string", ["text"]))
         .groupBy(COLUMN_ID)
         .agg(
-            *named(group_count=F.count("*"), distinct_hashes=F.count_distinct(*own_hashes)),
-            *(F.count_if(f"violates_{number}").alias(f"violations_{number}") for number in stand_ins),
+            *named(group_count=F.count_if(present), distinct_hashes=F.count_distinct(*own_hashes)),
+            *(F.count_if(present & F.col(f"violates_{number}")).alias(f"violations_{number}") for number in stand_ins),
+            *extras,
         )
         .collect()
     )
     if any(row["distinct_hashes"] < row["group_count"] for row in counted if row[COLUMN_ID] in hashed):
-        return _test_determinants(cells, columns, hashes + 1)
+        return _test_determinants(cells, columns, extras, hashes + 1)
     return counted

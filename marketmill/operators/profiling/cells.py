@@ -144,6 +144,11 @@ class Cells:
         """Each distinct value of each column, null included, with its `frequency`."""
         return self.rows().groupBy(COLUMN_ID, *self.slots).agg(F.count("*").alias("frequency"))
 
+    def unused_slots(self, columns: Sequence[ColumnInfo]) -> dict[str, Column]:
+        """The slots that none of these columns fills, each as a null of its type."""
+        used = {column.wide_type for column in columns}
+        return {slot: F.lit(None).cast(of_type) for slot, of_type in self._slot_types.items() if of_type not in used}
+
     def is_present(self) -> Column:
         return F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in self.slots))
 

@@ -1,6 +1,8 @@
 """Missing, distinct and frequent values of every column. NaN counts as missing; blank text does not."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketmill.functions.columns import named
@@ -8,6 +10,7 @@ from marketmill.functions.numbers import percent_half_even
 from marketmill.functions.text import mentions, word_count
 from marketmill.operators.ordering import descending, top_per_group, with_position
 from marketmill.operators.profiling.cells import COLUMN_ID, NUMERIC_KINDS, Cells, Tables, keep_columns, stack
+from marketmill.runtime import literal_table
 
 # The severity of a gap whose rounded percentage is above the bound.
 SEVERITIES = {"CRITICAL": 50, "HIGH": 20, "MEDIUM": 5}
@@ -41,44 +44,54 @@ def missing_values(counts: DataFrame) -> DataFrame:
     )
 
 
-def approx_cardinality(tables: Tables) -> DataFrame:
-    """Per column: exact row and null counts and a sketched distinct count, in one scan that shuffles no values."""
+def approx_cardinality(tables: Tables, statistics: DataFrame | None = None) -> DataFrame:
+    """Per column: exact row and null counts and a sketched distinct count, in one scan that shuffles no values.
+
+    If the tables' `column_statistics` are at hand, their counts serve and nothing is scanned.
+    """
     estimate = f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {SKETCH_BITS}))"
     figures = {
         "row_count": "count(*)",
         "null_count": "count(*) - count({0})",
         "approx_distinct": f"least({estimate}, count({{0}}))",
     }
-    return Cells(tables).aggregate(**figures).select("dataset", "column_name", *figures)
-
+    if statistics is None:
+        counts = Cells(tables).aggregate(**figures)
+    else:
+        counts = statistics.withColumnRenamed("distinct_count", "approx_distinct")
+    return counts.select("dataset", "column_name", *figures)
 
-def column_statistics(tables: Tables) -> DataFrame:
-    """Per column, the exact figures that profiles and schema advice rest on.
 
-    They all come from one count of distinct values, and Spark computes only those that the caller selects.
-    """
-    cells = Cells(tables)
+def statistics_aggregates(cells: Cells) -> list[Column]:
+    """The aggregates that sum up a column's `Cells.frequencies` for `column_statistics`."""
     frequency, present = F.col("frequency"), cells.is_present()
     integer, real = cells.value("bigint", ["integer"]), cells.value("double", ["float"])
     text = cells.value("string", ["text"])
-    figures = (
-        cells.frequencies()
-        .groupBy(COLUMN_ID)
-        .agg(
-            *named(
-                row_count=F.sum(frequency),
-                non_null_count=F.sum(F.when(present, frequency)),
-                distinct_count=F.count_if(present),
-                top_frequency=F.max(frequency),
-                min_integer=F.min(integer),
-                max_integer=F.max(integer),
-                has_negative=F.bool_or(cells.value("double", NUMERIC_KINDS) < 0),
-                fits_float32=F.bool_and(real == real.cast("float")),
-                word_total=F.sum(word_count(text) * frequency),
-                has_separator=F.bool_or(text.rlike("[ _-]")),
-            )
-        )
+    return named(
+        row_count=F.sum(frequency),
+        non_null_count=F.sum(F.when(present, frequency)),
+        distinct_count=F.count_if(present),
+        top_frequency=F.max(frequency),
+        min_integer=F.min(integer),
+        max_integer=F.max(integer),
+        has_negative=F.bool_or(cells.value("double", NUMERIC_KINDS) < 0),
+        fits_float32=F.bool_and(real == real.cast("float")),
+        word_total=F.sum(word_count(text) * frequency),
+        has_separator=F.bool_or(text.rlike("[ _-]")),
     )
+
+
+def column_statistics(tables: Tables, summaries: Iterable[Row] | None = None) -> DataFrame:
+    """Per column, the exact figures that profiles and schema advice rest on.
+
+    They all come from one count of distinct values, and Spark computes only those that the caller selects. If
+    another pass has computed the `statistics_aggregates` per column, give its `summaries` and nothing is scanned.
+    """
+    cells = Cells(tables)
+    figures = cells.frequencies().groupBy(COLUMN_ID).agg(*statistics_aggregates(cells))
+    if summaries is not None:
+        known = ([row[name] for name in figures.columns] for row in summaries)
+        figures = literal_table(cells.spark, known, figures.schema.toDDL())
     return cells.per_column(figures, ["row_count", "non_null_count", "distinct_count", "top_frequency"]).withColumns(
         {
             "null_count": F.col("row_count") - F.col("non_null_count"),
@@ -122,13 +135,15 @@ def value_counts(tables: Tables) -> DataFrame:
     return cells.labelled(numbered).select("dataset", "column_name", "value", "frequency", position)
 
 
-def repetitive_columns(tables: Tables, below: float = 0.1, n: int = 5) -> DataFrame:
+def repetitive_columns(
+    tables: Tables, below: float = 0.1, n: int = 5, *, statistics: DataFrame | None = None
+) -> DataFrame:
     """The `frequent_values` of the columns whose distinct values number less than this share of the rows.
 
     Sketches first rule out the columns with over twice as many, a margin of more than a hundred standard errors.
-    Those are also the costly ones to count exactly.
+    Those are also the costly ones to count exactly. The tables' `column_statistics`, if given, save that scan.
     """
-    estimates = approx_cardinality(tables).where(F.col("approx_distinct") <= 2 * below * F.col("row_count"))
+    estimates = approx_cardinality(tables, statistics).where(F.col("approx_distinct") <= 2 * below * F.col("row_count"))
     candidates = {(row.dataset, row.column_name) for row in estimates.collect()}
     frequent = frequent_values(keep_columns(tables, candidates), n)
     return frequent.where(F.col("distinct_count") / F.col("row_count") < below).drop("row_count")

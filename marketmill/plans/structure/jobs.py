@@ -13,7 +13,7 @@ from marketmill.operators.discovery import advice, keys, relations
 from marketmill.operators.discovery.relations import Link
 from marketmill.operators.joins import union_all
 from marketmill.operators.profiling import columns
-from marketmill.operators.profiling.cells import Tables
+from marketmill.operators.profiling.cells import Cells, Tables
 from marketmill.runtime import checkpoint, literal_table
 from marketmill.sources.csv_catalog import read_catalog
 from marketmill.sources.raw import RawTables
@@ -42,10 +42,13 @@ def schema_optimization_report(
 
 
 def write_schema_optimization(tables: Tables, store: Store) -> DataFrame:
+    """Dependencies and column statistics both group each column by value, so they share that pass."""
+    summaries = keys.determinant_summaries(tables, columns.statistics_aggregates(Cells(tables)))
+    statistics = columns.column_statistics(tables, summaries)
     sections = {
-        "type_advice": lambda: advice.type_advice(columns.column_statistics(tables)),
-        "repetitive_columns": lambda: columns.repetitive_columns(tables),
-        "functional_dependencies": lambda: keys.functional_dependencies(tables),
+        "type_advice": lambda: advice.type_advice(statistics),
+        "repetitive_columns": lambda: columns.repetitive_columns(tables, statistics=statistics),
+        "functional_dependencies": lambda: keys.functional_dependencies(tables, summaries),
     }
     if _zip_relations(tables, ZIP_REFERENCE):
         sections["denormalization_candidates"] = lambda: _denormalization(tables)

@@ -2,7 +2,7 @@ import pytest
 
 from marketmill.operators.discovery import advice, keys, relations
 from marketmill.operators.discovery.relations import Link
-from marketmill.operators.profiling.columns import column_statistics
+from marketmill.operators.profiling.columns import column_statistics, repetitive_columns
 from marketmill.plans.structure import jobs
 from marketmill.sources.store import Store
 from tests.comparison import assert_matches_definition, assert_same_rows, executed_plan
@@ -39,6 +39,12 @@ def test_dependencies_stay_exact_when_hashes_collide(table, monkeypatch):
     assert_same_rows(found, [("t", "a", "b", 3, 1, False)])
 
 
+def test_a_null_text_does_not_hide_a_collision(table, monkeypatch):
+    monkeypatch.setattr(keys, "TEXT_HASH", "xxhash64(substring({0}, {1} + 1, 1))")
+    found = keys.functional_dependencies({"t": table([(1, "ax"), (1, "ay"), (1, None)], "a int, b string")})
+    assert_same_rows(found, [("t", "a", "b", 1, 1, False)])
+
+
 def test_no_dependent_text_is_aggregated(table, monkeypatch):
     rows, plans = table([(1, "x", "long text")], "a int, b string, c string"), []
     collect = type(rows).collect
@@ -103,6 +109,35 @@ def test_the_reports_take_any_tables(spark, library, output):
     assert_same_rows(stored, [("BookID", "books"), ("reader_id", "readers")])
 
 
+def test_schema_advice_reads_a_table_once_and_again_for_its_repetitive_columns(spark, output, row_counter):
+    varied, varied_read = row_counter(spark.range(100).selectExpr("id", "string(id) AS name"))
+    repetitive, repetitive_read = row_counter(spark.range(100).selectExpr("id", "id % 2 AS parity"))
+    jobs.write_schema_optimization({"varied": varied, "repetitive": repetitive}, Store(spark, output))
+    assert (varied_read.value, repetitive_read.value) == (100, 200)
+
+
+@pytest.mark.parametrize("text_hash", [keys.TEXT_HASH, "ascii(substring({0}, {1} + 1))"])
+def test_schema_advice_equals_its_operators_run_alone(spark, table, output, monkeypatch, text_hash):
+    monkeypatch.setattr(keys, "TEXT_HASH", text_hash)
+    rows = [(1, "a b", None, 0.0), (1, "ab", None, -0.0), (None, "", None, 0.1), (-2, None, None, float("nan"))]
+    tables = {
+        "odd": table([*rows * 10, (None,) * 4], "id int, text string, void string, value double"),
+        "empty": table([], "id int, text string"),
+        "single": table([("x y",)] * 20 + [(None,)], "text string"),
+    }
+    store = Store(spark, output)
+    jobs.write_schema_optimization(tables, store)
+    alone = {
+        "type_advice": advice.type_advice(column_statistics(tables)),
+        "repetitive_columns": repetitive_columns(tables),
+        "functional_dependencies": keys.functional_dependencies(tables),
+    }
+    for name, expected in alone.items():
+        stored = store.read(f"schema_optimization/{name}")
+        assert stored.dtypes == expected.dtypes
+        assert_same_rows(stored, expected)
+
+
 def test_a_schema_is_derived_from_unknown_csv_files(spark, tmp_path):
     (tmp_path / "teams.csv").write_text("team_id,name\n1,a\n2,a\n")
     (tmp_path / "players.csv").write_text("team_id\n1\n1\nNA\n")
